@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logwright.clustering import kmeans
 from logwright.operators.lookup import Lookup
 from logwright.operators.parsing import require
-from logwright.operators.ranking import most_frequent_first, rank_all
+from logwright.operators.ranking import most_frequent_first, rank_all, top_rows
 from logwright.sources import filesystem
 from logwright.sources.literals import literal_table
 from logwright.sources.scratch import materialize
@@ -23,6 +23,9 @@ FEATURES = ("status", "method_index")
 METHOD_SCHEMA = "method string, method_index int"
 CLUSTER_SCHEMA = "cluster int, centre_status double, centre_method double, size bigint, cost double"
 
+# Up to this many methods, one top-k pass numbers them all. Only junk lines bring more, which need a full sort.
+FEW_METHODS = 1000
+
 _COMPLETE = "_COMPLETE"
 
 
@@ -97,16 +100,22 @@ def tally_requests(requests: DataFrame) -> DataFrame:
 
 def index_methods(requests: DataFrame) -> DataFrame:
     """`method, count, method_index`: the methods numbered from 0, the most frequent first."""
-    return _numbered(require(requests, "method").groupBy("method").count())
+    return _numbered(materialize(require(requests, "method").groupBy("method").count(), "method-counts"))
 
 
 def _numbered(method_counts: DataFrame, first: int = 0) -> DataFrame:
-    ranked = rank_all(method_counts, most_frequent_first("method"))
-    return ranked.select("method", "count", (F.col("rank") + (first - 1)).cast("int").alias("method_index"))
+    """Add `method_index` from `first` on. The result is computed here, so that it is cheap to read many times."""
+    order = most_frequent_first("method")
+    columns = ["method", "count", (F.col("rank") + (first - 1)).cast("int").alias("method_index")]
+    leading = top_rows(method_counts, order, FEW_METHODS + 1).select(columns)
+    rows = leading.collect()
+    if len(rows) <= FEW_METHODS:
+        return literal_table(leading.sparkSession, rows, leading.schema)
+    return materialize(rank_all(method_counts, order).select(columns), "methods")
 
 
 def _as_lookup(numbered: DataFrame) -> Lookup:
-    return Lookup(materialize(numbered.select("method", "method_index"), "methods"), "method")
+    return Lookup(numbered.select("method", "method_index"), "method")
 
 
 def with_method_index(requests: DataFrame, methods: Lookup) -> DataFrame:

@@ -1,9 +1,19 @@
-"""Expressions about a row's place in its input."""
+"""Expressions about rows as such, whatever they hold."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def evaluated_once(*columns: Column | str) -> Column:
+    """The given columns, computed at this point of the plan and nowhere else.
+
+    Catalyst pushes filters down by copying the expressions that they depend on, which would run a costly pattern
+    several times per row, and even before an aggregation. It moves nothing across a generator, and this is a
+    generator of exactly one row.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def position_in_task() -> Column:
     """A row's position from 0 within its task, which `monotonically_increasing_id` keeps in its lower 33 bits."""
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)

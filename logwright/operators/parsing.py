@@ -14,6 +14,7 @@ from logwright.functions.log_fields import (
     log_field,
     wall_clock_time,
 )
+from logwright.functions.rows import evaluated_once
 
 # The fields as a line spells them, and as reports use them, with `time` in place of the timestamp's text.
 LINE_FIELDS = ("host", "timestamp", "method", "endpoint", "protocol", "status", "content_size")
@@ -34,9 +35,7 @@ def parse_lines(
     parsed = lines.select(*keep, *(log_field(name, "value", log_format).alias(name) for name in written))
     if "time" in fields:
         parsed = parsed.withColumn("time", wall_clock_time("timestamp"))
-    # Catalyst would push later filters below the projection and repeat the patterns inside them. It cannot push them
-    # through a generator, so this one-row generator has each pattern run once per line.
-    return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))
+    return parsed.select(*keep, evaluated_once(*fields))
 
 
 def parse_not_found(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +46,8 @@ def parse_not_found(lines: DataFrame, fields: Sequence[str], keep: Sequence[str]
 
 def first_lines(lines: DataFrame, n: int = 15) -> DataFrame:
     """The `n` lines with the smallest `line_id`, beside their fields."""
-    return parse_lines(lines.orderBy("line_id").limit(n), keep=["line_id", "value"])
+    first = lines.orderBy("line_id").limit(n).select(evaluated_once("line_id", "value"))
+    return parse_lines(first, keep=first.columns)
 
 
 def with_calendar(requests: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def fill_content_size(requests: DataFrame, size: int = 0) -> DataFrame:
 
 def require(requests: DataFrame, *fields: str) -> DataFrame:
     """The requests that have all of the given fields."""
-    return requests.dropna(subset=list(fields))
+    return requests.where(" AND ".join(f"`{name}` IS NOT NULL" for name in fields))
 
 
 def filter_status(requests: DataFrame, status: int = NOT_FOUND) -> DataFrame:

@@ -27,8 +27,8 @@ _ERROR_TIMES_COUNTERS = 3.5
 _MERGING_TASKS = 512
 
 
-def frequent_items(items: DataFrame, n: int, error: float, by: Sequence[str] = ()) -> DataFrame:
-    """`item, estimate, total` for up to `n` most frequent values of `item`, per group.
+def frequent_items(items: DataFrame, n: int, error: float) -> DataFrame:
+    """`kind, item, estimate, total` for up to `n` most frequent values of `item` within each `kind`.
 
     An estimate is never too low, and at most `error * total` too high. Items too rare to tell apart from that error
     may be absent, even if fewer than `n` are returned.
@@ -36,14 +36,14 @@ def frequent_items(items: DataFrame, n: int, error: float, by: Sequence[str] = (
     counters = F.lit(max(n, math.ceil(_ERROR_TIMES_COUNTERS / error)))
     partly_merged = (
         items.withColumn("merger", F.pmod(F.spark_partition_id(), _MERGING_TASKS))
-        .groupBy(*by, "merger")
+        .groupBy("kind", "merger")
         .agg(F.call_function("approx_top_k_accumulate", "item", counters).alias("sketch"), F.count("*").alias("total"))
     )
-    merged = partly_merged.groupBy(*by).agg(
+    merged = partly_merged.groupBy("kind").agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("total").alias("total")
     )
     leaders = F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(n))).alias("item", "estimate")
-    return merged.select(*by, leaders, "total")
+    return merged.select("kind", leaders, "total")
 
 
 def approx_top_words(
@@ -53,7 +53,7 @@ def approx_top_words(
 
     If the text is so even that fewer than `n` words stand out from the error, its words are counted exactly.
     """
-    occurrences = word_occurrences(lines, stop_words).toDF("item")
+    occurrences = word_occurrences(lines, stop_words).select(F.lit("word").alias("kind"), F.col("word").alias("item"))
     estimates = frequent_items(occurrences, n, error).select(F.col("item").alias("word"), "estimate")
     leaders = estimates.collect()
     if len(leaders) == n:
@@ -66,7 +66,7 @@ def heavy_hitters(requests: DataFrame, share: float = 0.005, error: float = 0.00
     if not 0 < 2 * error <= share:
         raise ValueError("error must be positive and at most half of share")
     most_possible = math.ceil(1 / (share - error))
-    estimates = frequent_items(hosts_and_endpoints(requests), most_possible, error, by=["kind"])
+    estimates = frequent_items(hosts_and_endpoints(requests), most_possible, error)
     return estimates.where(F.col("estimate") / F.col("total") >= share).drop("total")
 
 

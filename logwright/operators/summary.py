@@ -5,7 +5,7 @@ Counting and ranking are separate steps, because counts can be added up across b
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions.calendar import weekday_name
@@ -67,19 +67,25 @@ def fewest_not_found_years(year_counts: DataFrame, n: int = REPORT_ROWS) -> Data
     return top_rows(year_counts, FEWEST_FIRST, n)
 
 
-def summary_counts(requests: DataFrame) -> DataFrame:
+def summary_counts(requests: DataFrame, *tallies: Column) -> DataFrame:
     """`report, weekday, endpoint, year, count`: the counts behind both reports from a single aggregation.
 
     That reads a batch only once, and it is all that a stream may have. Keys that a report does not use are null.
+    Each of the `tallies` names a further report, without keys, that a request counts towards.
     """
-    reports = F.array(F.when(F.col("endpoint").isNotNull(), ENDPOINT_WEEKDAY), F.when(is_not_found(), NOT_FOUND_YEARS))
-    counted = require(requests, "time").withColumn("report", F.explode(reports)).where(F.col("report").isNotNull())
+    has_time = F.col("time").isNotNull()
+    reports = F.array(
+        F.when(has_time & F.col("endpoint").isNotNull(), ENDPOINT_WEEKDAY),
+        F.when(has_time & is_not_found(), NOT_FOUND_YEARS),
+        *tallies,
+    )
+    counted = require(requests.withColumn("report", F.explode(reports)), "report")
     is_pair = F.col("report") == ENDPOINT_WEEKDAY
     return counted.groupBy(
         "report",
         F.when(is_pair, weekday_name(F.dayofweek("time"))).alias("weekday"),
         F.when(is_pair, F.col("endpoint")).alias("endpoint"),
-        F.when(~is_pair, F.year("time")).alias("year"),
+        F.when(F.col("report") == NOT_FOUND_YEARS, F.year("time")).alias("year"),
     ).count()
 
 

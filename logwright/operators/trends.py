@@ -53,11 +53,13 @@ def traffic_rollup(requests: DataFrame) -> DataFrame:
 
 def top_endpoints_per_month(requests: DataFrame, n: int = 20) -> DataFrame:
     """`month, endpoint, count, rank, previous_count`: each month's top endpoints and their count a month earlier."""
-    counts = require(requests, "endpoint", "time").groupBy(month_start("time").alias("month"), "endpoint").count()
+    dated = require(requests.withColumn("month", month_start("time")), "month", "endpoint")
+    counts = dated.groupBy("month", "endpoint").count()
     leaders = top_rows_per_group(counts, ["month"], most_frequent_first("endpoint"), n)
-    previous = counts.toDF("previous_month", "previous_endpoint", "previous_count")
-    month_before = [F.add_months("month", -1) == F.col("previous_month"), F.col("endpoint") == F.col("previous_endpoint")]
-    return leaders.hint("shuffle_hash").join(previous, month_before, "left").select(
+    # The counts are already partitioned by the join keys, so only the few leaders move and nothing is sorted.
+    leaders = leaders.withColumn("previous_month", F.add_months("month", -1)).hint("shuffle_hash")
+    previous = counts.toDF("previous_month", "endpoint", "previous_count")
+    return leaders.join(previous, ["previous_month", "endpoint"], "left").select(
         month_label("month").alias("month"),
         "endpoint",
         "count",

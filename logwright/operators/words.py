@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwright.functions.rows import evaluated_once
 from logwright.functions.text import (
     ENGLISH_STOP_WORDS,
     LONG_WORD_LENGTH,
@@ -23,7 +24,7 @@ def tokenize(texts: DataFrame, column: str = "value", keep: Sequence[str] = ())
 
 def clean_tokens(tokens: DataFrame) -> DataFrame:
     """Reduce each `word` to letters and digits, and drop it if nothing is left."""
-    return tokens.withColumn("word", strip_symbols("word")).where(F.col("word") != "")
+    return tokens.withColumn("word", evaluated_once(strip_symbols("word"))).where(F.col("word") != "")
 
 
 def remove_stop_words(words: DataFrame, stop_words: Collection[str] = ENGLISH_STOP_WORDS) -> DataFrame:

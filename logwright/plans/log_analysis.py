@@ -57,6 +57,9 @@ def analyse_log(spark: SparkSession, paths: str | Sequence[str]) -> LogAnalysis:
         traffic.unique_host_count(requests).toDF("hosts"),
         traffic.status_totals(requests).toDF("statuses", "not_found"),
     ]
+    daily = traffic.daily_requests_per_host(requests).selectExpr(
+        "string(day) AS label", "total_hosts AS daily_hosts", "avg_reqs AS daily_average"
+    )
     status_label = F.coalesce(F.col("status").cast("string"), F.lit("null"))
     reports = [
         _report("nulls", profile, "field", "nulls_before"),
@@ -69,8 +72,7 @@ def analyse_log(spark: SparkSession, paths: str | Sequence[str]) -> LogAnalysis:
         _report("not_found_endpoints", traffic.top_not_found_endpoints(requests), "endpoint"),
         _report("not_found_hosts", traffic.top_not_found_hosts(requests), "host"),
         _report("not_found_hours", traffic.not_found_by_hour(requests), "hour"),
-        _report("daily_hosts", traffic.daily_unique_hosts(requests), "day"),
-        _report("daily_average", traffic.daily_requests_per_host(requests), "day", "avg_reqs"),
+        daily.unpivot("label", ["daily_hosts", "daily_average"], "report", "value"),
     ]
     return LogAnalysis(reduce(DataFrame.unionByName, reports), profile, null_lines, malformed_lines)
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.functions.log_fields import is_usable
@@ -16,31 +16,32 @@ from logwright.sources.text_files import read_lines
 
 log = logging.getLogger(__name__)
 
+_PARSED = "parsed"
+_UNREADABLE = "unreadable"
 
-class LogSummary(NamedTuple):
-    """Both `reports` as one table, and the rows that went into the parser, came out of it, and were usable.
 
-    The row counts are Spark metrics, meant for monitoring: a stage that has to run again counts its rows again. The
-    reports are exact in any case.
-    """
+class LogSummary(NamedTuple):
+    """Both `reports` as one table, the lines read, and those that parsed into a time, an endpoint and a status."""
 
     reports: DataFrame
     raw_rows: int
     parsed_rows: int
-    usable_rows: int
 
 
 def summarise_logs(spark: SparkSession, paths: str | Sequence[str]) -> LogSummary:
-    """Compute both reports and the row counts in a single pass over plain and gzip log files."""
-    raw, parsed = Observation(), Observation()
-    rows = F.count("*").alias("rows")
-    lines = read_lines(spark, paths).select("value").observe(raw, rows)
-    requests = parse_lines(lines, summary.SUMMARY_FIELDS).observe(parsed, rows, F.count_if(is_usable()).alias("usable"))
-    ranked = summary.rank_summary(summary.summary_counts(requests))
-    reports = literal_table(spark, ranked.collect(), summary.SUMMARY_SCHEMA)
-    result = LogSummary(reports, raw.get["rows"], parsed.get["rows"], parsed.get["usable"])
-    log.info("Read %d lines and parsed %d, of which %d are usable", *result[1:])
-    return result
+    """Compute both reports and the row counts in a single pass over plain and gzip log files.
+
+    The row counts are part of the aggregation and not metrics, which would count twice if a stage ran again.
+    """
+    requests = parse_lines(read_lines(spark, paths), summary.SUMMARY_FIELDS)
+    outcome = F.when(is_usable(), _PARSED).otherwise(_UNREADABLE)
+    ranked = summary.rank_summary(summary.summary_counts(requests, outcome)).collect()
+
+    outcomes = {row.report: row["count"] for row in ranked if row.report in (_PARSED, _UNREADABLE)}
+    raw_rows, parsed_rows = sum(outcomes.values()), outcomes.get(_PARSED, 0)
+    log.info("Read %d raw rows and parsed %d of them", raw_rows, parsed_rows)
+    reports = literal_table(spark, [row for row in ranked if row.report not in outcomes], summary.SUMMARY_SCHEMA)
+    return LogSummary(reports, raw_rows, parsed_rows)
 
 
 def save_endpoint_weekday_report(lines: DataFrame, output: str) -> DataFrame:

@@ -4,10 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # This is also the least size of an input split. Parsing costs far more than reading, so small splits pay off.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 
 def build_session(app_name: str = "logwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that leaves master, memory and shuffle width to `spark-submit`, unless `settings` name them."""
-    builder = SparkSession.builder.appName(app_name)
-    # Recording the Python call site of every column expression doubles the time that it takes to build a plan.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

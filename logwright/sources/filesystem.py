@@ -16,6 +16,12 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_file(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file, and not a folder, at a URI."""
+    filesystem, path = _resolve(spark, uri)
+    return filesystem.isFile(path)
+
+
 def qualified(spark: SparkSession, uri: str) -> str:
     """The full URI of a path, with the scheme of the file system that serves it."""
     filesystem, path = _resolve(spark, uri)

@@ -1,4 +1,4 @@
-"""Parquet sources and sinks. Each write replaces its own folder, so a job or batch can safely run again."""
+"""Parquet sinks. Each write replaces its own folder, so a job or batch can safely run again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,14 +29,3 @@ def read_saved(spark: SparkSession, folder: str, schema: StructType | str) -> Da
     if not filesystem.exists(spark, folder):
         return literal_table(spark, [], schema)
     return spark.read.schema(schema).parquet(folder)
-
-
-def watch_parquet(spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows in one Parquet file, or in every file that appears in a folder."""
-    filesystem.make_folder(spark, path)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # The file source accepts a single file only as a glob.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")

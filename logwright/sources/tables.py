@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwright.sources.parquet import watch_parquet
+from logwright.sources.file_streams import watch_parquet
 from logwright.sources.topics import MESSAGE_SCHEMA, FolderTopic
 
 SCHEMAS = {

@@ -17,14 +17,14 @@ GZIP_SUFFIX = ".gz"
 # Only one task can unpack a file. Beyond this size, its lines are handed on to many tasks for parsing.
 LARGE_FILE_BYTES = 32 << 20
 
-# Spark ignores files a week older than the newest that it has seen, which would lose files that are shipped late.
-_ANY_FILE_AGE = "3650000d"
-
 _BLOCK_CHARACTERS = 1 << 20
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """`file_name, value` for every line of the given files, folders or globs, repeats included."""
+    """`file_name, value` for every line of the given files, folders or globs, repeats included.
+
+    As everywhere in Spark, files whose names start with a dot or an underscore count as hidden.
+    """
     text = spark.read.text(paths if isinstance(paths, str) else list(paths))
     # Spark reports names as in a URI, where a plus sign is not a space.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
@@ -40,14 +40,6 @@ def file_names(lines: DataFrame) -> list[str]:
     return sorted({unquote(uri.rpartition("/")[2]) for uri in lines.inputFiles()})
 
 
-def watch_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the lines of every file that appears in a folder. Files must be moved in complete."""
-    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.text(folder)
-
-
 def unpack_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """`file_name, value` for every line of a table of `file_name, content`. A file without text gives one null line."""
     is_large = F.octet_length("content") > large_file_bytes

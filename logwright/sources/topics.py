@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.functions.rows import position_in_task
-from logwright.sources.parquet import read_saved, watch_parquet
+from logwright.sources import filesystem
+from logwright.sources.file_streams import watch_parquet
+from logwright.sources.parquet import read_saved
 
 MESSAGE_SCHEMA = "partition_id bigint, msg_offset bigint, sent_at timestamp, value binary"
 
@@ -95,6 +97,8 @@ class FolderTopic:
         messages.write.parquet(self.path, mode="append")
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        # A consumer may start before the first message is sent.
+        filesystem.make_folder(spark, self.path)
         return watch_parquet(spark, self.path, MESSAGE_SCHEMA, self.max_files_per_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:

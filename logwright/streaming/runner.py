@@ -42,6 +42,9 @@ _LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# The defaults suit a cluster: 200 state stores per aggregation, and a listing task for every new file.
+_ONE_TASK_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 def receive_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     """A topic's decoded messages as a stream that reports its end markers to `run_stream`."""
@@ -60,10 +63,10 @@ def started(spark: SparkSession, writer: DataStreamWriter, output: str, interval
     trigger = {"availableNow": True} if interval == AVAILABLE_NOW else {"processingTime": interval}
     with _stream_settings(spark, output):
         query = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
-    try:
-        yield query
-    finally:
-        query.stop()
+        try:
+            yield query
+        finally:
+            query.stop()
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str) -> None:
@@ -94,12 +97,12 @@ def _has_seen_marker(query: StreamingQuery) -> bool:
 
 @contextmanager
 def _stream_settings(spark: SparkSession, output: str) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them as it starts."""
+    """Fill in the settings that the session leaves open, for the length of the block."""
     wanted = dict(_STATE_SETTINGS)
     if filesystem.qualified(spark, output).startswith("file:"):
         wanted |= _LOCAL_DISK_SETTINGS
     if runs_on_one_machine(spark):
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        wanted |= dict.fromkeys(_ONE_TASK_PER_CORE, str(spark.sparkContext.defaultParallelism))
     added = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in added:
         spark.conf.set(key, wanted[key])
