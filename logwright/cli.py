@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from logwright.clustering.request_model import RequestModel, fit_request_model
 from logwright.operators.parsing import parse_lines
 from logwright.plans import corpus, log_analysis, log_summary, request_table
+from logwright.plans.endpoint_report import EndpointReport
 from logwright.session import build_session
 from logwright.sources.file_streams import watch_lines
-from logwright.sources.text_files import read_lines
+from logwright.sources.scratch import temporary_scratch
+from logwright.sources.text_files import read_lines, read_whole_files
 from logwright.sources.topics import open_topic
 from logwright.streaming import activity, batch_reports, clusters, ingest, intervals, publishing, rankings
 from logwright.streaming.runner import AVAILABLE_NOW, DEFAULT_INTERVAL
@@ -39,7 +41,7 @@ TOPIC_CONSUMERS = {
     "stream-deliveries": (ingest.count_deliveries, "Count a topic's lines and markers per partition."),
     "stream-statuses": (ingest.count_statuses_once, "Keep status counts that ignore redeliveries."),
     "stream-summary": (rankings.stream_summary, "Keep both summary reports over a whole topic."),
-    "stream-hours": (activity.stream_hourly_traffic, "Keep requests, hosts and 404s per hour."),
+    "stream-hours": (activity.stream_hours, "Keep requests, hosts and 404s per hour."),
     "stream-visits": (activity.stream_visits, "Keep the visits of every host."),
     "interval-pairs": (intervals.busiest_pair_per_interval, "Save the busiest pair of every ten seconds."),
     "interval-years": (intervals.not_found_years_per_interval, "Save the 404 years of every ten seconds."),
@@ -72,6 +74,18 @@ def load_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return request_table.load_request_table(spark.read.parquet(args.source), args.output).requests
 
 
+def start_report(spark: SparkSession, args: Namespace) -> None:
+    """Store the endpoint and weekday counts of an archive, to merge new files into later."""
+    EndpointReport(spark, args.output).store_archive(read_lines(spark, args.paths))
+
+
+def merge_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the log files that a stored report has not seen into it."""
+    report = EndpointReport(spark, args.output)
+    report.merge_files(read_whole_files(spark, args.paths))
+    return report.read()
+
+
 def fit_clusters(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn request clusters from log files and save the model."""
     model = fit_request_model(parse_lines(read_lines(spark, args.paths), ["status", "method"]), args.clusters)
@@ -130,6 +144,8 @@ JOBS: dict[Job, Sequence[str]] = {
     analyse: ("paths",),
     summarise: ("paths",),
     load_requests: ("source", "--output"),
+    start_report: ("paths", "--output"),
+    merge_report: ("paths", "--output"),
     fit_clusters: ("paths", "--model", "--clusters"),
     label: ("paths", "--model"),
     publish: ("paths", "--topic"),
@@ -166,10 +182,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("logwright").setLevel(logging.INFO)
-    result = args.job(build_session(f"logwright {args.command}"), args)
-    if result is None:
-        return
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.show, truncate=100)
+    spark = build_session(f"logwright {args.command}")
+    with temporary_scratch(spark):
+        result = args.job(spark, args)
+        if result is None:
+            return
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.show, truncate=100)

@@ -53,7 +53,7 @@ class RequestModel:
 
     def describe(self) -> DataFrame:
         """The clusters as a table of `CLUSTER_SCHEMA`."""
-        return literal_table(self.methods.table.sparkSession, self.clusters, CLUSTER_SCHEMA)
+        return literal_table(self.methods.table.sparkSession, self.clusters, CLUSTER_SCHEMA).coalesce(1)
 
     def label(self, requests: DataFrame) -> DataFrame:
         """The requests that have status and method, with `method_index`, `prediction` and that cluster's centre."""
@@ -75,7 +75,7 @@ class RequestModel:
     def save(self, folder: str) -> None:
         """Store the model as two Parquet tables."""
         self.methods.table.write.parquet(f"{folder}/methods", mode="overwrite")
-        self.describe().coalesce(1).write.parquet(f"{folder}/clusters", mode="overwrite")
+        self.describe().write.parquet(f"{folder}/clusters", mode="overwrite")
         filesystem.touch(self.methods.table.sparkSession, f"{folder}/methods/{_COMPLETE}")
 
     @staticmethod

@@ -33,9 +33,9 @@ class LogFormat:
 
 
 # Common Log Format. A host has an inner dot, the protocol is optional, and the size is the number that ends the line.
-# No two neighbouring repetitions can match the same text, or a long damaged line would take quadratic time.
+# The host's atomic group and the space before the protocol keep long damaged lines from taking quadratic time.
 COMMON_LOG = LogFormat(
-    host=r"^(\S[^\s.]*\.\S{2,})\s",
+    host=r"^((?>\S+\.\S{2,}))\s",
     timestamp=r"\[(\d\d/\w{3}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]",
     request=r'"(\S+)\s(\S+)(?:\s+(\S*))?"',
     status=r"\s(\d\d\d)\s",

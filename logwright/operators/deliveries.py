@@ -10,6 +10,8 @@ from logwright.sources.scratch import materialize
 
 OFFSETS_PER_BLOCK = 1 << 16
 
+_ALL_ROWS_BEFORE = (Window.unboundedPreceding, -1)
+
 
 def delivery_audit(deliveries: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """Per partition: messages, redeliveries, offset gaps, and lines older than one at a smaller offset.
@@ -23,13 +25,13 @@ def delivery_audit(deliveries: DataFrame, offsets_per_block: int = OFFSETS_PER_B
     )
     messages = materialize(messages, "messages").withColumn("block", F.expr(f"msg_offset div {offsets_per_block}"))
 
-    earlier_blocks = Window.partitionBy("partition_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("partition_id").orderBy("block").rowsBetween(*_ALL_ROWS_BEFORE)
     carried = messages.groupBy("partition_id", "block").agg(
         F.max(F.max("msg_offset")).over(earlier_blocks).alias("carried_offset"),
         F.max(F.max("second")).over(earlier_blocks).alias("carried_second"),
     )
 
-    earlier = Window.partitionBy("partition_id", "block").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("partition_id", "block").orderBy("msg_offset").rowsBetween(*_ALL_ROWS_BEFORE)
     walked = messages.join(carried, ["partition_id", "block"]).select(
         "partition_id",
         "copies",

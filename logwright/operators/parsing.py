@@ -38,8 +38,14 @@ def parse_lines(
     return parsed.select(*keep, evaluated_once(*fields))
 
 
+def parse_not_ok(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The `fields` and `status` of the responses other than 200. Of all other lines, only the status is read."""
+    not_ok = filter_not_ok(parse_lines(lines, ["status"], keep=lines.columns))
+    return parse_lines(not_ok, fields, keep=[*keep, "status"]).select(*keep, *fields, "status")
+
+
 def parse_not_found(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """`parse_lines` for only the 404 responses. A plain text search spares most other lines the patterns."""
+    """The `fields` and `status` of the 404 responses. A plain text search spares most other lines the patterns."""
     candidates = lines.where(F.col("value").contains(str(NOT_FOUND)))
     return filter_status(parse_lines(candidates, [*fields, "status"], keep), NOT_FOUND)
 

@@ -61,9 +61,10 @@ def content_size_percentiles(requests: DataFrame, percents: Sequence[int] = PERC
 
     # `wanted` has one row per three-digit status and percent. Null-safe keys keep Catalyst from adding a filter to
     # just this side, so both sides share one scan and shuffle.
-    same_class = F.col("status").eqNullSafe(F.col("wanted_status")) & F.col("size_class").eqNullSafe(F.col("wanted_class"))
+    same_class = F.expr("status <=> wanted_status AND size_class <=> wanted_class")
     so_far = F.sum("count").over(Window.partitionBy("status", "percent").orderBy("content_size"))
     reached = sizes.join(F.broadcast(wanted), same_class).withColumn("so_far", so_far).where("so_far >= position")
-    return reached.groupBy("status", F.col("total").alias("count")).agg(
-        *(F.min(F.when(F.col("percent") == percent, F.col("content_size"))).alias(f"p{percent}") for percent in percents)
-    )
+    first_reached = [
+        F.min(F.when(F.col("percent") == percent, F.col("content_size"))).alias(f"p{percent}") for percent in percents
+    ]
+    return reached.groupBy("status", F.col("total").alias("count")).agg(*first_reached)

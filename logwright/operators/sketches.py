@@ -62,7 +62,7 @@ def approx_top_words(
 
 
 def heavy_hitters(requests: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """`kind, item, estimate` for every host and endpoint with `share` of the requests, and none below `share - error`."""
+    """`kind, item, estimate` for each host and endpoint with `share` of the requests; none below `share - error`."""
     if not 0 < 2 * error <= share:
         raise ValueError("error must be positive and at most half of share")
     most_possible = math.ceil(1 / (share - error))

@@ -33,8 +33,8 @@ def busiest_first() -> Order:
 
 def endpoint_weekday_counts(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`weekday, endpoint, count` for every pair that occurs, within each group of the `by` columns."""
-    counts = require(requests, "endpoint", "time").groupBy(*by, F.dayofweek("time").alias("weekday"), "endpoint").count()
-    return counts.withColumn("weekday", weekday_name(F.col("weekday")))
+    pairs = require(requests, "endpoint", "time").groupBy(*by, F.dayofweek("time").alias("weekday"), "endpoint")
+    return pairs.count().withColumn("weekday", weekday_name(F.col("weekday")))
 
 
 def not_found_year_counts(requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:

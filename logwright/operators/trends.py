@@ -19,10 +19,11 @@ def traffic_rollup(requests: DataFrame) -> DataFrame:
     A host is counted on its first date within a period. That makes hosts add up like the other measures, and all
     levels come from the one row per date.
     """
+    measures = {"requests": F.count("*"), "not_found": F.count_if(is_not_found()), "bytes": total_bytes()}
     host_days = (
         require(requests, "time")
         .groupBy("host", calendar_date("time").alias("date"))
-        .agg(F.count("*").alias("requests"), F.count_if(is_not_found()).alias("not_found"), total_bytes().alias("bytes"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
         .withColumn("seen_on", F.lag("date").over(Window.partitionBy("host").orderBy("date")))
     )
     is_first_in = {
@@ -33,7 +34,7 @@ def traffic_rollup(requests: DataFrame) -> DataFrame:
     }
     first_hosts = [F.count(F.when(is_first, F.col("host"))) for is_first in is_first_in.values()]
     days = host_days.groupBy("date").agg(
-        *(F.sum(measure).alias(measure) for measure in ("requests", "not_found", "bytes")),
+        *(F.sum(name).alias(name) for name in measures),
         F.map_from_arrays(F.lit(list(is_first_in)), F.array(*first_hosts)).alias("first_hosts"),
     )
 

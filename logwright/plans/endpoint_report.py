@@ -9,6 +9,7 @@ from logwright.sources.literals import literal_table
 from logwright.sources.running_table import RunningTable
 from logwright.sources.text_files import unpack_lines
 
+_COUNTS_SCHEMA = "weekday string, endpoint string, archived bigint, shipped bigint"
 _LEDGER_SCHEMA = "file_name string"
 
 
@@ -21,7 +22,7 @@ class EndpointReport:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._counts = RunningTable(spark, f"{folder}/counts", "weekday string, endpoint string, archived bigint, shipped bigint")
+        self._counts = RunningTable(spark, f"{folder}/counts", _COUNTS_SCHEMA)
         self._ledger = RunningTable(spark, f"{folder}/files", _LEDGER_SCHEMA)
 
     def store_archive(self, lines: DataFrame) -> None:
@@ -32,7 +33,7 @@ class EndpointReport:
         self._ledger.append(0, literal_table(self._spark, [], _LEDGER_SCHEMA))
 
     def merge_files(self, files: DataFrame) -> None:
-        """Upsert the counts of the files (`file_name, content`) whose names have not been merged before."""
+        """Upsert the counts of those files (`file_name, content`, one row per name) that have not been merged yet."""
         update = self._next_update()
         new_files = files.join(self._ledger.read(), "file_name", "left_anti")
         if new_files.isEmpty():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logwright.functions.log_fields import is_usable
 from logwright.operators.parsing import REQUEST_FIELDS, fill_content_size, parse_lines
-from logwright.sources.parquet import save_table
+from logwright.sources.parquet import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ class LoadedLog(NamedTuple):
 
 
 def load_request_table(lines: DataFrame, output: str) -> LoadedLog:
-    """Store the usable lines under `<output>/part=requests/year=N` and all others under `<output>/part=quarantine`.
+    """Store the usable lines in `<output>/log/part=requests/year=N` and all others in `<output>/log/part=quarantine`.
 
     One write fills both, so the lines are parsed once, and a second run replaces the two parts together.
     """
@@ -34,7 +34,7 @@ def load_request_table(lines: DataFrame, output: str) -> LoadedLog:
         }
     )
     # Late lines would otherwise leave a tiny file per input split in every year. Large years are split, not gathered.
-    stored = save_table(routed.hint("rebalance", "part", "year"), output, "part", "year")
+    stored = replace_table(routed.hint("rebalance", "part", "year"), output, "log", "part", "year")
 
     is_request = F.col("part") == "requests"
     n_requests, n_set_aside = stored.agg(F.count_if(is_request), F.count_if(~is_request)).first()

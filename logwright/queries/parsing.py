@@ -61,8 +61,9 @@ LOAD_REQUEST_TABLE_SQL = f"""
 
 def not_ok_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that did not end in status 200, with the 404s marked."""
-    requests = access_requests(spark, data_dir, "host", "time", "endpoint", "status")
-    return parsing.filter_not_ok(requests).withColumn("not_found", is_not_found())
+    lines = read_table(spark, data_dir, "access_log")
+    requests = parsing.parse_not_ok(lines, ["host", "time", "endpoint"], keep=["line_id"])
+    return requests.withColumn("not_found", is_not_found())
 
 
 NOT_OK_REQUESTS_SQL = f"""

@@ -41,5 +41,6 @@ def broken_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BROKEN_ENDPOINTS_SQL = f"""
     SELECT endpoint, last_ok, min("time") AS first_missing, count(*) AS not_found, count(DISTINCT host) AS hosts
-    FROM (SELECT *, max("time") FILTER (status = 200) OVER (PARTITION BY endpoint) AS last_ok FROM {sql.ACCESS_REQUESTS})
+    FROM (SELECT *, max("time") FILTER (status = 200) OVER (PARTITION BY endpoint) AS last_ok
+          FROM {sql.ACCESS_REQUESTS})
     WHERE endpoint IS NOT NULL AND status = 404 AND "time" > last_ok GROUP BY endpoint, last_ok"""

@@ -89,10 +89,12 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOPIC_DELIVERY_AUDIT_SQL = f"""
-    SELECT partition_id, count(*) AS messages, sum(copies - 1)::BIGINT AS redeliveries, count(*) FILTER (step > 1) AS gaps,
-        count(*) FILTER (delay > 0) AS late_messages, greatest(max(delay), 0)::BIGINT AS max_lag_seconds
+    SELECT partition_id, count(*) AS messages, sum(copies - 1)::BIGINT AS redeliveries,
+        count(*) FILTER (step > 1) AS gaps, count(*) FILTER (delay > 0) AS late_messages,
+        greatest(max(delay), 0)::BIGINT AS max_lag_seconds
     FROM (
-        SELECT *, msg_offset::HUGEINT - lag(msg_offset) OVER w AS step, max(epoch("time")) OVER w - epoch("time") AS delay
+        SELECT *, msg_offset::HUGEINT - lag(msg_offset) OVER w AS step,
+            max(epoch("time")) OVER w - epoch("time") AS delay
         FROM (SELECT partition_id, msg_offset, "time", count(*) AS copies FROM {sql.MESSAGES} GROUP BY ALL)
         WINDOW w AS (PARTITION BY partition_id ORDER BY msg_offset))
     GROUP BY partition_id"""

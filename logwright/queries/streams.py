@@ -1,4 +1,4 @@
-"""Queries that run a streaming job over a stored table, from its first file to its last, and return the final result."""
+"""Queries that run a streaming job over a stored table, from its first file to its last, and return the result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,7 +87,7 @@ STREAM_TOTAL_REPORTS_SQL = sql.summary(sql.STREAMED_REQUESTS)
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests, different hosts and 404s of each hour of log time."""
-    return activity.stream_hourly_traffic(spark, stored_topic(data_dir), scratch_folder(spark, "hours"), AVAILABLE_NOW)
+    return activity.stream_hours(spark, stored_topic(data_dir), scratch_folder(spark, "hours"), AVAILABLE_NOW)
 
 
 STREAM_HOURLY_TRAFFIC_SQL = f"""

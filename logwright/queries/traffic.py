@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logwright.operators import traffic
+from logwright.operators.parsing import parse_not_ok
 from logwright.queries import sql
 from logwright.queries.inputs import access_not_found, access_requests
+from logwright.sources.tables import read_table
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ TOP_ENDPOINTS_SQL = sql.top(sql.ACCESS_REQUESTS, "endpoint", 20)
 
 def top_error_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten endpoints with the most responses other than 200."""
-    return traffic.top_error_endpoints(access_requests(spark, data_dir, "endpoint", "status"))
+    return traffic.top_error_endpoints(parse_not_ok(read_table(spark, data_dir, "access_log"), ["endpoint"]))
 
 
 TOP_ERROR_ENDPOINTS_SQL = sql.top(sql.ACCESS_REQUESTS, "endpoint", 10, "status <> 200")

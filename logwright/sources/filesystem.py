@@ -61,9 +61,9 @@ class OwnFolders:
         if not exists(self._spark, folder):
             self._folders.add(folder)
 
-    def remove_except(self, needed: Collection[str]) -> None:
-        """Remove the claimed folders that are no longer needed."""
-        for folder in self._folders.difference(needed):
+    def remove(self, keep: Collection[str] = ()) -> None:
+        """Remove the claimed folders, except those to `keep`."""
+        for folder in self._folders.difference(keep):
             filesystem, path = _resolve(self._spark, folder)
             filesystem.delete(path, True)
             self._folders.remove(folder)

@@ -1,4 +1,8 @@
-"""Parquet sinks. Each write replaces its own folder, so a job or batch can safely run again."""
+"""Parquet sinks.
+
+None of them overwrites a folder that the caller chose. What has to be replaceable, so that a job or batch can run
+again, lies in a subfolder that the job itself names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,24 +12,32 @@ from logwright.sources.literals import literal_table
 
 
 def save_table(df: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Replace the table in a folder and return it as read back."""
-    df.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Write a table to a folder that does not exist yet, and return it as read back."""
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def save_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Save one micro-batch's rows in `folder/batch_id=N`, leaving the other batches as they are."""
-    df.write.parquet(f"{folder}/batch_id={batch_id}", mode="overwrite")
+def replace_table(df: DataFrame, output: str, name: str, *partition_by: str) -> DataFrame:
+    """Write or replace the table `<output>/<name>`, and return it as read back."""
+    df.write.parquet(f"{output}/{name}", mode="overwrite", partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{output}/{name}")
+
+
+def replace_batch(df: DataFrame, output: str, name: str, batch_id: int) -> None:
+    """Write or replace `<output>/<name>/batch_id=N`, leaving the other batches as they are."""
+    df.write.parquet(f"{output}/{name}/batch_id={batch_id}", mode="overwrite")
 
 
-def save_partitions(df: DataFrame, folder: str, *partition_by: str) -> None:
-    """Replace only the partition folders that `df` has rows for."""
+def replace_partitions(df: DataFrame, output: str, name: str, *partition_by: str) -> None:
+    """Write or replace those partition folders of `<output>/<name>` that `df` has rows for."""
     writer = df.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
+    writer.parquet(f"{output}/{name}", mode="overwrite", partitionBy=list(partition_by))
 
 
 def read_saved(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows saved in a folder; none if nothing has been saved there yet."""
+    """Just the schema's columns of the rows saved in a folder; no rows if nothing has been saved there yet."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     if not filesystem.exists(spark, folder):
         return literal_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(schema).parquet(folder).select(schema.names)

@@ -82,4 +82,4 @@ class RunningTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(piece), mode="overwrite")
         # The pieces before this update stay until the next one, in case this one has to run again.
-        self._own_pieces.remove_except([self._path(kept) for kept in (piece, *self._pieces(before=piece[-1]))])
+        self._own_pieces.remove(keep=[self._path(kept) for kept in (piece, *self._pieces(before=piece[-1]))])

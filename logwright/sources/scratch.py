@@ -4,13 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwright.sources.filesystem import OwnFolders
 from logwright.sources.parquet import save_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
@@ -29,13 +33,27 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach.
+    """A new path under `logwright/<application id>` in the shared folder.
 
-    Results are read lazily from these paths, so they outlive the call that made them. All of an application's paths
-    lie under `logwright/<application id>`, which can be expired once the application has ended.
+    Results are read lazily from these paths, so they stay until an enclosing `temporary_scratch` block ends.
     """
     root = _shared_folder(spark).rstrip("/")
-    return f"{root}/logwright/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    folder = f"{root}/logwright/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    if made_in_scope := _scope.get():
+        made_in_scope.claim(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block. Results must be used or saved inside it."""
+    made_in_scope = OwnFolders(spark)
+    token = _scope.set(made_in_scope)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        made_in_scope.remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

@@ -5,6 +5,7 @@ LF, CRLF or CR ends a line, the last line needs no ending, and a leading byte or
 
 import gzip
 import io
+import math
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
@@ -28,16 +29,25 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], large_file_bytes
     text = spark.read.text(paths if isinstance(paths, str) else list(paths))
     # Spark reports names as in a URI, where a plus sign is not a space.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
-    if not any(path.endswith(GZIP_SUFFIX) for path in text.inputFiles()):
-        return text.select(file_name, "value")
     is_large = F.col("_metadata.file_name").endswith(GZIP_SUFFIX) & (F.col("_metadata.file_size") > large_file_bytes)
     spread = text.where(is_large).select(file_name, "value").hint("rebalance")
     return text.where(~is_large).select(file_name, "value").unionByName(spread)
 
 
-def file_names(lines: DataFrame) -> list[str]:
-    """The distinct names of the files behind `read_lines`, in order, without reading them."""
-    return sorted({unquote(uri.rpartition("/")[2]) for uri in lines.inputFiles()})
+def split_by_file(lines: DataFrame, parts: int) -> list[DataFrame]:
+    """The result of `read_lines` in up to `parts` tables, in the order of file names. Each reads only its own files."""
+    if parts == 1:
+        return [lines]
+    names = sorted({unquote(uri.rpartition("/")[2]) for uri in lines.inputFiles()})
+    size = max(1, math.ceil(len(names) / parts))
+    groups = (names[start : start + size] for start in range(0, len(names), size))
+    return [lines.where(F.col("file_name").between(group[0], group[-1])) for group in groups]
+
+
+def read_whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """`file_name, content` for each of many small files, as `unpack_lines` takes them."""
+    files = spark.read.load(paths if isinstance(paths, str) else list(paths), "binaryFile")
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 
 
 def unpack_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:

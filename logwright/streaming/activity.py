@@ -1,4 +1,4 @@
-"""Hourly traffic and visits from a stream. Lines may be years late, so neither uses a watermark, which would drop them."""
+"""Hourly traffic and visits from a stream. Lines may be years late, so there is no watermark, which would drop them."""
 
 from functools import partial
 
@@ -13,22 +13,26 @@ from logwright.sources.running_table import RunningTable
 from logwright.sources.topics import Topic
 from logwright.streaming.runner import DEFAULT_INTERVAL, receive_lines, run_batches
 
-HOUR_SCHEMA = "hour_start timestamp_ntz, requests bigint, hosts bigint, not_found bigint"
-VISIT_SCHEMA = "host string, start_time timestamp_ntz, end_time timestamp_ntz, requests bigint"
 
+def hour_table(spark: SparkSession, output: str) -> RunningTable:
+    """The table that `stream_hours` keeps."""
+    schema = "hour_start timestamp_ntz, requests bigint, hosts bigint, not_found bigint"
+    return RunningTable(spark, f"{output}/hours", schema)
 
-def stream_hourly_traffic(spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL) -> DataFrame:
-    """Keep the requests, exact distinct hosts and 404s of each hour of log time in `<output>/hours`.
+
+def stream_hours(spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL) -> DataFrame:
+    """Keep the requests, exact distinct hosts and 404s of each hour of log time.
 
     Streams have no distinct count. So the state holds a row per hour and host, which tells whether the host is new in
-    this batch, and a row without host for the hour's totals. The changed hours are upserted into the table.
+    this batch, and a row without host for the hour's totals. The changed hours are upserted into the stored table.
     """
-    hours = RunningTable(spark, f"{output}/hours", HOUR_SCHEMA)
+    hours = hour_table(spark, output)
     requests = require(parse_lines(receive_lines(spark, topic), ["host", "time", "status"]), "time")
     keyed = requests.select(
         hour_start("time").alias("hour_start"),
         "host",
         is_not_found().alias("is_not_found"),
+        # In a stream this is the time at which the batch started, the same for all of its rows.
         F.current_timestamp().alias("batch_time"),
     ).withColumn("host", F.explode(F.array_distinct(F.array("host", F.lit(None)))))
     is_new_host = F.col("host").isNotNull() & (F.min("batch_time") == F.max("batch_time"))
@@ -39,28 +43,35 @@ def stream_hourly_traffic(spark: SparkSession, topic: Topic, output: str, interv
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        # An hour's new totals exceed both its stored ones and those of any single host.
-        merged = changed.unionByName(hours.read(before=batch_id)).groupBy("hour_start")
-        totals = [F.max("requests").alias("requests"), F.sum("hosts").alias("hosts"), F.max("not_found").alias("not_found")]
-        hours.replace(batch_id, merged.agg(*totals))
+        old_and_new = changed.unionByName(hours.read(before=batch_id))
+        # An hour's new totals are at least its stored ones and those of any single host, so they are the maximum.
+        merged = old_and_new.groupBy("hour_start").agg(
+            F.max("requests").alias("requests"), F.sum("hosts").alias("hosts"), F.max("not_found").alias("not_found")
+        )
+        hours.replace(batch_id, merged)
 
     run_batches(state.drop("host"), upsert, output, interval, mode="update")
     return hours.read()
 
 
+def visit_table(spark: SparkSession, output: str, idle_seconds: int = IDLE_SECONDS) -> RunningTable:
+    """The table that `stream_visits` keeps."""
+    schema = "host string, start_time timestamp_ntz, end_time timestamp_ntz, requests bigint"
+    return RunningTable(spark, f"{output}/visits", schema, combine=partial(join_spans, idle_seconds=idle_seconds))
+
+
 def stream_visits(
     spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL, idle_seconds: int = IDLE_SECONDS
 ) -> DataFrame:
-    """Keep every host's visits in `<output>/visits`, those still open included.
+    """Keep every host's visits, those still open included.
 
     Each batch adds the visits that its own lines make. They join the stored ones whenever the table's pieces are folded
     or read, which is how a late line connects two visits without every batch rewriting them all.
     """
-    join = partial(join_spans, idle_seconds=idle_seconds)
-    visits = RunningTable(spark, f"{output}/visits", VISIT_SCHEMA, combine=join)
+    visits = visit_table(spark, output, idle_seconds)
 
     def add_visits(requests: DataFrame, batch_id: int) -> None:
-        visits.append(batch_id, join(activity_spans(requests, idle_seconds)))
+        visits.append(batch_id, join_spans(activity_spans(requests, idle_seconds), idle_seconds))
 
     run_batches(parse_lines(receive_lines(spark, topic), ["host", "time"]), add_visits, output, interval)
     return visits.read()

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from logwright.operators import summary
 from logwright.operators.parsing import parse_lines
-from logwright.sources.parquet import read_saved, save_batch
+from logwright.sources.parquet import read_saved, replace_batch
 from logwright.sources.scratch import cached
 from logwright.sources.topics import Topic
 from logwright.streaming.runner import DEFAULT_INTERVAL, receive_lines, run_stream
@@ -24,8 +24,8 @@ def save_batch_reports(counts: DataFrame, output: str, batch_id: int, top_pairs:
         pairs = summary.pair_counts_in(counts)
         pairs = summary.largest_first(pairs) if top_pairs is None else summary.busiest_pairs(pairs, top_pairs)
         years = summary.fewest_not_found_years(summary.year_counts_in(counts))
-        save_batch(pairs, f"{output}/{summary.ENDPOINT_WEEKDAY}", batch_id)
-        save_batch(years, f"{output}/{summary.NOT_FOUND_YEARS}", batch_id)
+        replace_batch(pairs, output, summary.ENDPOINT_WEEKDAY, batch_id)
+        replace_batch(years, output, summary.NOT_FOUND_YEARS, batch_id)
 
 
 def report_writer(spark: SparkSession, topic: Topic, output: str) -> DataStreamWriter:
@@ -42,5 +42,4 @@ def consume_reports(spark: SparkSession, topic: Topic, output: str, interval: st
 
 def total_pair_counts(spark: SparkSession, output: str) -> DataFrame:
     """`weekday, endpoint, count`, added up over all saved batches."""
-    batches = read_saved(spark, f"{output}/{summary.ENDPOINT_WEEKDAY}", summary.PAIR_SCHEMA)
-    return summary.add_up(batches.drop("batch_id"))
+    return summary.add_up(read_saved(spark, f"{output}/{summary.ENDPOINT_WEEKDAY}", summary.PAIR_SCHEMA))

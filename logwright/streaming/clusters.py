@@ -13,12 +13,11 @@ from logwright.clustering.request_model import (
 from logwright.operators.parsing import parse_lines, require
 from logwright.operators.summary import add_up, summary_counts
 from logwright.sources import filesystem
-from logwright.sources.parquet import read_saved, save_batch
+from logwright.sources.parquet import read_saved, replace_batch
 from logwright.sources.running_table import RunningTable
 from logwright.sources.scratch import cached
-from logwright.sources.topics import Topic
+from logwright.sources.topics import MESSAGE_KEY, Topic
 from logwright.streaming.batch_reports import save_batch_reports
-from logwright.streaming.ingest import MESSAGE_KEY
 from logwright.streaming.runner import DEFAULT_INTERVAL, receive_lines, run_batches
 
 LABEL_SCHEMA = (
@@ -45,7 +44,6 @@ def consume_clusters(
     batch also saves its busiest endpoint and weekday pair and its ten years with fewest 404s.
     """
     model = RequestModel.load(spark, model_folder) if RequestModel.is_saved(spark, model_folder) else None
-    labels_folder = f"{output}/labels"
 
     def label_and_report(batch: DataFrame, batch_id: int) -> None:
         nonlocal model
@@ -59,12 +57,12 @@ def consume_clusters(
                 model.save(model_folder)
             if model is not None:
                 marked = requests.withColumn("in_training", F.lit(filesystem.exists(spark, training_note)))
-                save_batch(model.label(marked), labels_folder, batch_id)
+                replace_batch(model.label(marked), output, "labels", batch_id)
             save_batch_reports(summary_counts(batch), output, batch_id, top_pairs=1)
 
     fields = ["host", "time", "method", "endpoint", "status"]
     run_batches(parse_lines(receive_lines(spark, topic), fields, keep=MESSAGE_KEY), label_and_report, output, interval)
-    return read_saved(spark, labels_folder, LABEL_SCHEMA).drop("batch_id")
+    return read_saved(spark, f"{output}/labels", LABEL_SCHEMA)
 
 
 def refresh_clusters(
@@ -85,7 +83,6 @@ def refresh_clusters(
     if not 0 <= decay <= 1:
         raise ValueError("decay must lie between 0 and 1")
     traffic = RunningTable(spark, f"{output}/_traffic", "status int, method string, count double")
-    history_folder = f"{output}/history"
 
     def refit(requests: DataFrame, batch_id: int) -> None:
         if requests.isEmpty():
@@ -98,9 +95,8 @@ def refresh_clusters(
         previous = None if last_fit is None else RequestModel.load(spark, f"{output}/models/batch_id={last_fit}")
         model = fit_to_tallies(traffic.read(before=batch_id + 1), k, seed, previous)
         model.save(f"{output}/models/batch_id={batch_id}")
-        save_batch(model.describe().coalesce(1), history_folder, batch_id)
+        replace_batch(model.describe(), output, "history", batch_id)
 
     requests = require(parse_lines(receive_lines(spark, topic), ["status", "method"]), "status", "method")
     run_batches(requests, refit, output, interval)
-    history = read_saved(spark, history_folder, f"batch_id bigint, {CLUSTER_SCHEMA}")
-    return history.select("batch_id", *history.drop("batch_id").columns)
+    return read_saved(spark, f"{output}/history", f"batch_id bigint, {CLUSTER_SCHEMA}")

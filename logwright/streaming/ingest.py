@@ -9,11 +9,9 @@ from logwright.operators.summary import add_up
 from logwright.sources.parquet import read_saved
 from logwright.sources.running_table import RunningTable
 from logwright.sources.scratch import cached
-from logwright.sources.topics import Topic
+from logwright.sources.topics import MESSAGE_KEY, Topic
 from logwright.streaming.runner import DEFAULT_INTERVAL, receive_lines, receive_messages, run_batches, run_stream
 
-MESSAGE_KEY = ("partition_id", "msg_offset")
-
 _BLOCK_KEY = ["partition_id", "block"]
 _MAX_OFFSET_RANGES = 64
 
@@ -29,6 +27,12 @@ def stream_requests(spark: SparkSession, topic: Topic, output: str, interval: st
     return read_saved(spark, table, requests.schema)
 
 
+def partition_table(spark: SparkSession, output: str) -> RunningTable:
+    """The table that `count_deliveries` keeps."""
+    schema = "partition_id bigint, n_lines bigint, n_markers bigint, last_offset bigint"
+    return RunningTable(spark, f"{output}/partitions", schema)
+
+
 def count_deliveries(spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL) -> DataFrame:
     """Consume a topic to its end and return `partition_id, n_lines, n_markers, last_offset`."""
     partitions = receive_messages(spark, topic).groupBy("partition_id")
@@ -37,11 +41,16 @@ def count_deliveries(spark: SparkSession, topic: Topic, output: str, interval: s
         F.count_if(is_end_marker()).alias("n_markers"),
         F.max("msg_offset").alias("last_offset"),
     )
-    table = RunningTable(spark, f"{output}/partitions", counts.schema.toDDL())
+    table = partition_table(spark, output)
     run_batches(counts, lambda totals, batch_id: table.replace(batch_id, totals), output, interval, mode="complete")
     return table.read()
 
 
+def status_table(spark: SparkSession, output: str) -> RunningTable:
+    """The table that `count_statuses_once` keeps."""
+    return RunningTable(spark, f"{output}/status_counts", "status int, count bigint")
+
+
 def count_statuses_once(spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL) -> DataFrame:
     """Keep `status, count` current, counting each message once however often and however late it is redelivered.
 
@@ -49,7 +58,7 @@ def count_statuses_once(spark: SparkSession, topic: Topic, output: str, interval
     `dropDuplicates` would keep a state row for each.
     """
     seen = RunningTable(spark, f"{output}/_seen", "partition_id bigint, block bigint, offsets bigint", _merge_blocks)
-    totals = RunningTable(spark, f"{output}/status_counts", "status int, count bigint")
+    totals = status_table(spark, output)
 
     def count_new(batch: DataFrame, batch_id: int) -> None:
         blocks = batch.groupBy("partition_id", F.shiftright("msg_offset", 6).alias("block"), "status")

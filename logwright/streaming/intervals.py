@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logwright.operators import summary
 from logwright.operators.parsing import parse_lines, parse_not_found
 from logwright.operators.ranking import top_rows_per_group
-from logwright.sources.parquet import read_saved, save_partitions
+from logwright.sources.parquet import read_saved, replace_partitions
 from logwright.sources.scratch import cached
 from logwright.sources.topics import Topic
 from logwright.streaming.runner import DEFAULT_INTERVAL, BatchHandler, receive_lines, run_batches
@@ -34,7 +34,7 @@ def busiest_pair_per_interval(
         return summary.busiest_pair_per(counts, "interval_id")
 
     run_batches(_lines_by_interval(spark, topic, seconds), _reporter(count, rank, output), output, interval)
-    return _read_report(spark, output, summary.PAIR_SCHEMA)
+    return read_saved(spark, f"{output}/report", f"interval_id bigint, {summary.PAIR_SCHEMA}")
 
 
 def not_found_years_per_interval(
@@ -49,11 +49,12 @@ def not_found_years_per_interval(
         return top_rows_per_group(counts, _BY, summary.FEWEST_FIRST, summary.REPORT_ROWS)
 
     run_batches(_lines_by_interval(spark, topic, seconds), _reporter(count, rank, output), output, interval)
-    return _read_report(spark, output, summary.YEAR_SCHEMA)
+    return read_saved(spark, f"{output}/report", f"interval_id bigint, {summary.YEAR_SCHEMA}")
 
 
 def _lines_by_interval(spark: SparkSession, topic: Topic, seconds: int) -> DataFrame:
-    return receive_lines(spark, topic).select(F.floor(F.unix_seconds("sent_at") / seconds).alias("interval_id"), "value")
+    interval_id = F.floor(F.unix_seconds("sent_at") / seconds)
+    return receive_lines(spark, topic).select(interval_id.alias("interval_id"), "value")
 
 
 def _reporter(count: Step, rank: Step, output: str) -> BatchHandler:
@@ -65,14 +66,9 @@ def _reporter(count: Step, rank: Step, output: str) -> BatchHandler:
             if not touched:
                 return
             filed = counts.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "interval_id")
-            save_partitions(filed, counts_folder, "interval_id", "batch_id")
+            replace_partitions(filed, output, "counts", "interval_id", "batch_id")
         reader = lines.sparkSession.read.schema(counts.schema).option("basePath", counts_folder)
         all_batches = reader.parquet(*(f"{counts_folder}/interval_id={interval_id}" for interval_id in touched))
-        save_partitions(rank(summary.add_up(all_batches.drop("batch_id"))), f"{output}/report", "interval_id")
+        replace_partitions(rank(summary.add_up(all_batches.drop("batch_id"))), output, "report", "interval_id")
 
     return report
-
-
-def _read_report(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    report = read_saved(spark, f"{output}/report", f"interval_id bigint, {schema}")
-    return report.select("interval_id", *report.drop("interval_id").columns)

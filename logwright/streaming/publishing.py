@@ -1,20 +1,18 @@
 """Publishing a log to a topic, alone or together with its consumer."""
 
 import logging
-import math
 import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logwright.operators import summary
 from logwright.operators.messages import END_MARKER, encode_lines
 from logwright.sources.literals import literal_table
-from logwright.sources.parquet import save_table
+from logwright.sources.parquet import replace_table
 from logwright.sources.running_table import RunningTable
-from logwright.sources.text_files import file_names, read_lines
+from logwright.sources.text_files import read_lines, split_by_file
 from logwright.sources.topics import Topic
 from logwright.streaming.batch_reports import count_batch, report_writer, total_pair_counts
 from logwright.streaming.runner import AVAILABLE_NOW, receive_lines, run_batches, started
@@ -35,12 +33,8 @@ def publish_log(spark: SparkSession, paths: str | Sequence[str], topic: Topic, i
     A folder topic shows messages only when their job commits. With several `instalments`, the files go out in that many
     jobs in the order of their names, so that a consumer can start on the first.
     """
-    lines = read_lines(spark, paths)
-    names = file_names(lines)
-    step = max(1, math.ceil(len(names) / instalments))
-    for start in range(0, len(names), step):
-        instalment = names[start : start + step]
-        topic.send(encode_lines(lines.where(F.col("file_name").between(instalment[0], instalment[-1]))))
+    for lines in split_by_file(read_lines(spark, paths), instalments):
+        topic.send(encode_lines(lines))
     topic.send(encode_lines(literal_table(spark, [(END_MARKER,)], "value string")))
 
 
@@ -56,8 +50,8 @@ def publish_then_consume(spark: SparkSession, paths: str | Sequence[str], topic:
     run_batches(lines, lambda batch, batch_id: totals.append(batch_id, count_batch(batch)), output, AVAILABLE_NOW)
 
     counts = totals.read()
-    save_table(summary.largest_first(summary.pair_counts_in(counts)), f"{output}/{summary.ENDPOINT_WEEKDAY}")
-    save_table(summary.fewest_not_found_years(summary.year_counts_in(counts)), f"{output}/{summary.NOT_FOUND_YEARS}")
+    replace_table(summary.largest_first(summary.pair_counts_in(counts)), output, summary.ENDPOINT_WEEKDAY)
+    replace_table(summary.fewest_not_found_years(summary.year_counts_in(counts)), output, summary.NOT_FOUND_YEARS)
     return summary.rank_summary(counts, pairs=1)
 
 

@@ -31,10 +31,15 @@ def _refresh(leaders: RunningTable, rank: Callable[[DataFrame], DataFrame], chan
     leaders.replace(batch_id, ranked.coalesce(1))
 
 
+def summary_table(spark: SparkSession, output: str) -> RunningTable:
+    """The table that `stream_summary` keeps."""
+    return RunningTable(spark, f"{output}/summary", summary.SUMMARY_SCHEMA)
+
+
 def stream_summary(spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL) -> DataFrame:
     """Keep the ten busiest endpoint and weekday pairs and the ten years with fewest 404s current."""
     leaders = RunningTable(spark, f"{output}/_leaders", summary.SUMMARY_SCHEMA)
-    reports = RunningTable(spark, f"{output}/summary", summary.SUMMARY_SCHEMA)
+    reports = summary_table(spark, output)
 
     def contenders(counts: DataFrame) -> DataFrame:
         # A year can become one of the fewest without changing, so every year is kept, as a group of its own.
@@ -49,9 +54,14 @@ def stream_summary(spark: SparkSession, topic: Topic, output: str, interval: str
     return reports.read()
 
 
+def not_found_table(spark: SparkSession, output: str) -> RunningTable:
+    """The table that `stream_not_found_leaders` keeps."""
+    return RunningTable(spark, f"{output}/leaders", "kind string, item string, count bigint, rank int")
+
+
 def stream_not_found_leaders(lines: DataFrame, output: str, interval: str = DEFAULT_INTERVAL, n: int = 20) -> DataFrame:
     """Keep `kind, item, count, rank` current: the endpoints and the hosts with most 404s in a stream of log lines."""
-    leaders = RunningTable(lines.sparkSession, f"{output}/leaders", "kind string, item string, count bigint, rank int")
+    leaders = not_found_table(lines.sparkSession, output)
 
     def rank(counts: DataFrame) -> DataFrame:
         return top_rows_per_group(counts, ["kind"], most_frequent_first("item"), n)
@@ -61,6 +71,11 @@ def stream_not_found_leaders(lines: DataFrame, output: str, interval: str = DEFA
     return leaders.read()
 
 
+def word_list_table(spark: SparkSession, output: str) -> RunningTable:
+    """The table that `stream_top_words` keeps."""
+    return RunningTable(spark, f"{output}/lists", "word_list string, word string, count bigint, rank int")
+
+
 def stream_top_words(
     lines: DataFrame,
     output: str,
@@ -69,7 +84,7 @@ def stream_top_words(
     n: int = 100,
 ) -> DataFrame:
     """Keep `word_list, word, count, rank` current: the most frequent words and long words in a stream of text."""
-    lists = RunningTable(lines.sparkSession, f"{output}/lists", "word_list string, word string, count bigint, rank int")
+    lists = word_list_table(lines.sparkSession, output)
     counts = word_occurrences(lines, stop_words).groupBy("word").count()
     run_batches(counts, partial(_refresh, lists, partial(top_word_lists, n=n)), output, interval, mode="update")
     return lists.read()

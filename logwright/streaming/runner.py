@@ -2,7 +2,8 @@
 
 Every streaming job takes an `output` folder, which also holds its checkpoint, and an `interval` between batches. Run
 again with the same folder, it resumes where it stopped. With the interval `AVAILABLE_NOW` it processes what has been
-published so far and returns; with any other it returns after the end marker.
+published so far and returns. With any other, a topic's consumer returns once it has seen the end marker and caught up,
+and a watcher of text files runs until its query is stopped.
 """
 
 from collections.abc import Callable, Iterator
@@ -34,7 +35,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Hadoop's local file system keeps checksums itself, and the default manager starts shell commands for each rename there.
+# Hadoop's local file system keeps checksums itself, and there the default manager runs shell commands for each rename.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -75,24 +76,29 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, inter
     if filesystem.exists(spark, marker_note):
         interval = AVAILABLE_NOW
     with started(spark, writer, output, interval) as query:
-        has_ended = False
-        while not has_ended:
-            has_ended = query.awaitTermination(_POLL_SECONDS)
-            if _has_seen_marker(query):
-                filesystem.touch(spark, marker_note)
-                # Order holds only within a partition, so the marker may have overtaken lines of the others.
-                query.processAllAvailable()
-                return
+        if _await_marker(query):
+            filesystem.touch(spark, marker_note)
+            # Order holds only within a partition, so the marker may have overtaken lines of the others.
+            query.processAllAvailable()
 
 
 def run_batches(stream: DataFrame, handler: BatchHandler, output: str, interval: str, mode: str = "append") -> None:
-    """`run_stream` with a handler for each micro-batch. After a failure the last batch comes again, with the same id."""
+    """`run_stream` with a handler per micro-batch. After a failure the last batch comes again, with the same id."""
     run_stream(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handler), output, interval)
 
 
-def _has_seen_marker(query: StreamingQuery) -> bool:
-    metrics = (progress.observedMetrics.get(_MARKER_METRIC) for progress in query.recentProgress)
-    return any(metric and metric.seen for metric in metrics)
+def _await_marker(query: StreamingQuery) -> bool:
+    """Wait until a batch with a marker has finished, or return False when the query ends without one."""
+    has_ended, checked_until = False, None
+    while not has_ended:
+        has_ended = query.awaitTermination(_POLL_SECONDS)
+        latest = query.lastProgress
+        if latest and latest.timestamp != checked_until:
+            checked_until = latest.timestamp
+            metrics = (progress.observedMetrics.get(_MARKER_METRIC) for progress in query.recentProgress)
+            if any(metric and metric.seen for metric in metrics):
+                return True
+    return False
 
 
 @contextmanager

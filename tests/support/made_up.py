@@ -59,7 +59,7 @@ _BAD_STAMPS = [
     "01/Jan/2021:10:00:60",
 ]
 _NOISE = [" ", "  ", "\t", "\v", "\f", '"', '" "', "[", ".", "\xa0", "\x85", "\u2028", "\x1c", " 404 ", "４０４"]
-_TOKENS = ["The", "cat,", "CAT", "because,", "planet,", "planets", "well-known", "café", "İz", "\u212aelvin", "42", "--"]
+_TOKENS = "The cat, CAT because, planet, planets well-known café İz \u212aelvin 42 --".split()
 
 
 def log_line(host="a.example.com", time=NOON, endpoint="/a", status=200, size=10, method="GET") -> str:
@@ -139,14 +139,15 @@ def odd_files(seed: int) -> dict[str, bytes]:
 
 
 def odd_tables() -> dict[str, list[tuple]]:
-    languages = ["en", "EN", None]
+    files = odd_files(4)
+    documents = odd_texts(6, [" ", "\n", "\r\n", "\r", "\t"])
     return {
         "access_log": [(97 * n - 500, ["a.log", "b.log.gz"][n % 2], line) for n, line in enumerate(odd_log(1))],
         "server_log": list(enumerate(odd_log(2))),
         "log_messages": odd_messages(3),
-        "log_files": [(name, SENT - timedelta(days=400 * n), data) for n, (name, data) in enumerate(odd_files(4).items())],
+        "log_files": [(name, SENT - timedelta(days=400 * n), files[name]) for n, name in enumerate(files)],
         "corpus_lines": list(enumerate(odd_texts(5, [" "] * 6 + ["  ", "\t", "\xa0"]))),
-        "documents": [(n, text, languages[n % 3]) for n, text in enumerate(odd_texts(6, [" ", "\n", "\r\n", "\r", "\t"]))],
+        "documents": [(n, text, ["en", "EN", None][n % 3]) for n, text in enumerate(documents)],
         "stop_words": [(word,) for word in ENGLISH_STOP_WORDS],
     }
 

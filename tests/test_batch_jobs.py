@@ -26,7 +26,7 @@ def test_analysis_audits_and_reports_a_gzip_log(spark, tmp_path):
     analysis = analyse_log(spark, str(log))
 
     assert (analysis.null_lines, analysis.malformed_lines) == (1, 3)
-    assert_rows(analysis.null_profile.where("field IN ('host', 'content_size')"), [("host", 2, 2), ("content_size", 3, 0)])
+    assert {("host", 2, 2), ("content_size", 3, 0)} <= set(analysis.null_profile.collect())
     reports = {(row.report, row.label): row.value for row in analysis.reports.collect()}
     expected = {
         ("totals", "lines"): 5,
@@ -75,14 +75,15 @@ def test_loading_twice_replaces_the_request_table(spark, output):
     loaded = load_request_table(lines_table(spark, LINES), output)
     assert_rows(loaded.requests.select("line_id", "content_size", "year"), [(0, 10, 2021), (1, 0, 2021), (2, 10, 2020)])
     assert_rows(loaded.quarantine, [(3, "junk"), (4, None)])
-    assert sorted(path.name for path in Path(output, "part=requests").iterdir()) == ["year=2020", "year=2021"]
+    assert sorted(path.name for path in Path(output, "log/part=requests").iterdir()) == ["year=2020", "year=2021"]
 
 
 def test_merged_counts_equal_a_full_recount(spark, data_dir):
     archived = plain.pair_counts(row["value"] for row in plain.table(data_dir, "access_log"))
     shipped = plain.pair_counts(chain.from_iterable(plain.shipped_lines(data_dir).values()))
     change = {(True, False): "kept", (False, True): "inserted", (True, True): "updated"}
-    expected = [(*pair, count, change[pair in archived, pair in shipped]) for pair, count in (archived + shipped).items()]
+    recount = archived + shipped
+    expected = [(*pair, count, change[pair in archived, pair in shipped]) for pair, count in recount.items()]
     assert_rows(merge_endpoint_counts(spark, data_dir), expected)
 
 

@@ -42,6 +42,12 @@ def test_a_fitted_model_labels_a_log(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "labels")).select("status", "prediction"), [(200, 0), (404, 1)])
 
 
+def test_shipped_files_are_merged_into_a_started_report_once(run):
+    run("start-report {dir}/logs --output {dir}/report")
+    for _ in range(2):
+        assert "4|updated" in run("merge-report {dir}/logs --output {dir}/report")
+
+
 def test_a_published_log_is_consumed(run):
     run("publish {dir}/logs --topic {dir}/topic")
     assert "Tuesday" in run("consume --topic {dir}/topic --output {dir}/a --interval available-now --batch-limit 1")

@@ -56,7 +56,7 @@ def test_only_the_extended_format_accepts_dotless_hosts(spark):
     assert rows_of(parsing.parse_lines(lines, ["host"], log_format=EXTENDED_LOG)) == [("localhost",)]
 
 
-@pytest.mark.parametrize("line", [PREFIX + '"GET /' + "a" * 300_000, "a." * 150_000], ids=["cut request", "dotted junk"])
+@pytest.mark.parametrize("line", [PREFIX + '"GET /' + "a" * 300_000, "a." * 150_000], ids=["cut request", "dots"])
 def test_huge_damaged_lines_do_not_stall_a_task(spark, line):
     start = time.monotonic()
     assert requests_table(spark, [line]).first().endpoint is None

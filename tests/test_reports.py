@@ -71,5 +71,6 @@ def test_steps_can_span_more_than_a_day(spark):
 
 
 def test_a_peak_can_straddle_midnight(spark):
-    requests = requests_table(spark, [log_line(HOST, at(second)) for second in (-60, -59, -59, 0, 0, 500, 500, 500, 500)])
+    seconds = [-60, -59, -59, 0, 0, 500, 500, 500, 500]
+    requests = requests_table(spark, [log_line(HOST, at(second)) for second in seconds])
     assert rows_of(visits.host_peak_rate(requests)) == [(HOST, 4, at(0), 9)]

@@ -2,7 +2,7 @@ import gzip
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from logwright.operators.messages import encode_lines
@@ -10,8 +10,8 @@ from logwright.queries.quality import log_file_quality
 from logwright.sources import scratch
 from logwright.sources.file_streams import watch_lines
 from logwright.sources.literals import literal_table
-from logwright.sources.parquet import read_saved, save_batch
-from logwright.sources.text_files import LARGE_FILE_BYTES, file_names, read_lines, unpack_lines
+from logwright.sources.parquet import read_saved, replace_batch, save_table
+from logwright.sources.text_files import LARGE_FILE_BYTES, read_lines, split_by_file, unpack_lines
 from logwright.sources.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic, open_topic
 from logwright.streaming.rankings import stream_top_words
 from logwright.streaming.runner import AVAILABLE_NOW
@@ -34,7 +34,7 @@ def log_folder(tmp_path) -> Path:
 def test_read_lines_of_a_folder(spark, log_folder, large_file_bytes):
     lines = read_lines(spark, str(log_folder), large_file_bytes)
     assert_rows(lines, FILE_LINES)
-    assert file_names(lines) == sorted(FILES)
+    assert sum(part.count() for part in split_by_file(lines, 4)) == len(FILE_LINES)
 
 
 def test_read_lines_of_listed_paths(spark, log_folder):
@@ -86,8 +86,23 @@ def test_a_watched_name_with_a_glob_character_never_counts_lines_twice(spark, tm
 def test_a_batch_replaces_only_its_own_folder(spark, output):
     assert read_saved(spark, output, "id bigint").isEmpty()
     for batch_id, size in [(0, 1), (1, 3), (1, 2)]:
-        save_batch(spark.range(size), output, batch_id)
-    assert_rows(read_saved(spark, output, "id bigint"), [(0, 0), (0, 1), (1, 1)])
+        replace_batch(spark.range(size), output, "ids", batch_id)
+    assert_rows(read_saved(spark, f"{output}/ids", "batch_id int, id bigint"), [(0, 0), (1, 0), (1, 1)])
+
+
+def test_saving_never_overwrites_the_callers_folder(spark, log_folder):
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_table(spark.range(1), str(log_folder))
+    assert sorted(path.name for path in log_folder.iterdir()) == sorted(FILES)
+
+
+def test_a_scratch_block_removes_only_what_was_made_inside_it(spark):
+    outside = scratch.materialize(spark.range(3), "outside")
+    with scratch.temporary_scratch(spark):
+        inside = Path(scratch.scratch_folder(spark, "inside"))
+        inside.mkdir()
+    assert not inside.exists()
+    assert outside.count() == 3
 
 
 def test_scratch_folders_are_new_and_shared(spark):

@@ -31,7 +31,7 @@ JOBS = {
     intervals.busiest_pair_per_interval: streams.STREAM_INTERVAL_BUSIEST_ENDPOINT_SQL,
     intervals.not_found_years_per_interval: streams.STREAM_INTERVAL_NOT_FOUND_YEARS_SQL,
     rankings.stream_summary: streams.STREAM_TOTAL_REPORTS_SQL,
-    activity.stream_hourly_traffic: streams.STREAM_HOURLY_TRAFFIC_SQL,
+    activity.stream_hours: streams.STREAM_HOURLY_TRAFFIC_SQL,
     activity.stream_visits: streams.STREAM_HOST_SESSIONS_SQL,
 }
 
