@@ -52,7 +52,11 @@ def is_long_word(word: Column | str) -> Column:
     return F.length(word) >= LONG_WORD_LENGTH
 
 
+def cleaned_tokens(text: Column | str) -> Column:
+    """The cleaned tokens of a text in their order, empty ones and stop words included."""
+    return F.split(strip_symbols(lower_case_line(text)), " ")
+
+
 def words_of(text: Column | str, stop_words: Collection[str] = ENGLISH_STOP_WORDS) -> Column:
     """The cleaned words of a text in their order, without stop words. Null text has none."""
-    tokens = F.split(strip_symbols(lower_case_line(F.coalesce(text, F.lit("")))), " ")
-    return F.filter(tokens, lambda token: ~token.isin("", *stop_words))
+    return F.filter(cleaned_tokens(F.coalesce(text, F.lit(""))), lambda token: ~token.isin("", *stop_words))

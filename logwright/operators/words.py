@@ -9,6 +9,7 @@ from logwright.functions.rows import evaluated_once
 from logwright.functions.text import (
     ENGLISH_STOP_WORDS,
     LONG_WORD_LENGTH,
+    cleaned_tokens,
     is_long_word,
     lower_case_line,
     strip_symbols,
@@ -39,7 +40,7 @@ def long_words(words: DataFrame, min_length: int = LONG_WORD_LENGTH) -> DataFram
 
 def word_occurrences(lines: DataFrame, stop_words: Collection[str] = ENGLISH_STOP_WORDS) -> DataFrame:
     """One row per cleaned `word` of the text, without a shuffle; the input for streams and sketches."""
-    return lines.select(F.explode(words_of("value", stop_words)).alias("word"))
+    return remove_stop_words(lines.select(F.explode(cleaned_tokens("value")).alias("word")), ["", *stop_words])
 
 
 def line_words(lines: DataFrame, stop_words: Collection[str] = ENGLISH_STOP_WORDS) -> DataFrame:

@@ -40,7 +40,10 @@ def analyse_log(spark: SparkSession, paths: str | Sequence[str]) -> LogAnalysis:
     Text files hold a null line as an empty one, so empty lines are what `null_lines` counts.
     """
     lines = read_lines(spark, paths).withColumn("is_null_line", F.col("value") == "")
-    requests = materialize(parse_lines(lines, [*LINE_FIELDS, "time"], keep=["is_null_line"]), "requests")
+    parsed = parse_lines(lines, [*LINE_FIELDS, "time"], keep=["is_null_line"])
+    # Of these fields the audits need to know only whether they are there, so their text is not stored.
+    presence = {name: F.when(F.isnotnull(name), True) for name in ("timestamp", "method", "protocol")}
+    requests = materialize(parsed.withColumns(presence), "requests")
 
     audit = requests.agg(F.count("*"), F.count_if("is_null_line"), F.count_if(quality.missing_fields() != ""))
     n_lines, null_lines, malformed_lines = audit.first()

@@ -6,7 +6,7 @@ from logwright.operators import words
 from logwright.plans import corpus
 from logwright.queries import sql
 from logwright.sources.scratch import scratch_folder
-from logwright.sources.tables import read_stop_words, read_table, table_path
+from logwright.sources.tables import on_all_cores, read_stop_words, read_table, table_path
 
 
 def line_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ WORD_RANK_COVERAGE_SQL = f"""
 
 def top_words_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent words and long words of each language of the documents."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = on_all_cores(read_table(spark, data_dir, "documents"))
     counts = words.word_counts(documents, read_stop_words(spark, data_dir), column="text", by=["lang"])
     return words.top_word_lists(counts, by=["lang"])
 

@@ -78,6 +78,8 @@ class RunningTable:
         return pieces
 
     def _write(self, piece: range, rows: DataFrame) -> None:
+        if (self.last_update() or 0) > piece[-1]:
+            raise ValueError(f"{self._folder} is already past update {piece[-1]}. Was its checkpoint removed?")
         self._own_pieces.claim(self._path(piece))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(piece), mode="overwrite")

@@ -29,6 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal a small table over all cores, since it may be a single row group. A larger one is left as it is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() <= cores else table
+
+
 def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder as a stream."""
     return watch_parquet(spark, table_path(data_dir, name), SCHEMAS[name], FILES_PER_BATCH)

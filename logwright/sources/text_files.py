@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 GZIP_SUFFIX = ".gz"
 
 # Only one task can unpack a file. Beyond this size, its lines are handed on to many tasks for parsing.
-LARGE_FILE_BYTES = 32 << 20
+LARGE_FILE_BYTES = 8 << 20
 
 _BLOCK_CHARACTERS = 1 << 20
 

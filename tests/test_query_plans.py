@@ -66,4 +66,4 @@ def test_scans_get_only_the_needed_column_and_the_404_search(executed_plan):
 def test_words_are_cleaned_only_after_they_have_been_counted(executed_plan):
     plan = executed_plan(words.top_words_per_language)
     assert plan.count("regexp_replace") == 1
-    assert plan.index("regexp_replace") < plan.rindex("Exchange")
+    assert plan.index("regexp_replace") < plan.rindex("Exchange hashpartitioning")

@@ -1,5 +1,7 @@
 from pathlib import Path
 
+import pytest
+
 from logwright.operators.summary import add_up
 from logwright.sources.literals import literal_table
 from logwright.sources.running_table import RunningTable
@@ -52,6 +54,13 @@ def test_an_unfinished_update_is_invisible_and_can_run_again(spark, output):
     assert_rows(restarted.read(), [("cat", 3)])
 
 
+def test_updates_cannot_start_over(spark, output):
+    table = RunningTable(spark, output, SCHEMA)
+    table.replace(3, counted(spark, 1))
+    with pytest.raises(ValueError, match="already past update 0"):
+        table.append(0, counted(spark, 1))
+
+
 def test_only_pieces_of_the_same_run_are_removed(spark, output):
     RunningTable(spark, output, SCHEMA).replace(0, counted(spark, 0))
     Path(output, "notes").mkdir()
