@@ -10,6 +10,7 @@ from logwright.clustering.request_model import RequestModel, fit_request_model
 from logwright.operators.parsing import parse_lines
 from logwright.plans import corpus, log_analysis, log_summary, request_table
 from logwright.plans.endpoint_report import EndpointReport
+from logwright.queries.catalog import all_queries
 from logwright.session import build_session
 from logwright.sources.file_streams import watch_lines
 from logwright.sources.scratch import temporary_scratch
@@ -23,6 +24,8 @@ Job = Callable[[SparkSession, Namespace], DataFrame | None]
 ARGUMENTS = {
     "paths": {"nargs": "+", "help": "text files, folders or globs, plain or gzip"},
     "source": {"help": "file or folder to read"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "data_dir": {"help": "folder of Parquet tables"},
     "--topic": {"required": True, "help": "kafka://host:port/name, or a folder"},
     "--output": {"required": True, "help": "folder for the job's tables and progress"},
     "--model": {"required": True, "help": "folder of the cluster model"},
@@ -49,6 +52,11 @@ TOPIC_CONSUMERS = {
 }
 
 
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a data folder."""
+    return all_queries()[args.name](spark, args.data_dir)
+
+
 def top_words(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the most frequent words of a corpus."""
     return corpus.most_frequent_words(spark, args.paths, args.words, args.min_length)
@@ -139,6 +147,7 @@ def consume_topic(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 JOBS: dict[Job, Sequence[str]] = {
+    query: ("name", "data_dir"),
     top_words: ("paths", "--words", "--min-length"),
     spread: ("source", "--output", "--shards"),
     analyse: ("paths",),

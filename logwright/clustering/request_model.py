@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.clustering import kmeans
+from logwright.operators.counts import add_up
 from logwright.operators.lookup import Lookup
 from logwright.operators.parsing import require
 from logwright.operators.ranking import most_frequent_first, rank_all, top_rows
@@ -136,7 +137,7 @@ def fit_request_model(requests: DataFrame, k: int = 4, seed: int = 1) -> Request
 
 def fit_to_tallies(tallies: DataFrame, k: int = 4, seed: int = 1, previous: RequestModel | None = None) -> RequestModel:
     """Learn a model from stored `tally_requests`. A `previous` model passes on its method numbers and centres."""
-    method_counts = tallies.groupBy("method").agg(F.sum("count").alias("count"))
+    method_counts = add_up(tallies.drop("status"))
     if previous is None:
         methods = _as_lookup(_numbered(method_counts))
     else:

@@ -42,11 +42,6 @@ def not_found_year_counts(requests: DataFrame, by: Sequence[str] = ()) -> DataFr
     return require(filter_status(requests), "time").groupBy(*by, F.year("time").alias("year")).count()
 
 
-def add_up(counts: DataFrame) -> DataFrame:
-    """Add the `count` of rows that agree in all other columns."""
-    return counts.groupBy(*counts.drop("count").columns).agg(F.sum("count").alias("count"))
-
-
 def largest_first(pair_counts: DataFrame) -> DataFrame:
     """All pairs in order. The tie-breakers also let the sort split the many pairs of equal count between tasks."""
     return pair_counts.orderBy(*busiest_first())

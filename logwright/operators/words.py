@@ -15,6 +15,7 @@ from logwright.functions.text import (
     strip_symbols,
     words_of,
 )
+from logwright.operators.counts import add_up
 from logwright.operators.ranking import most_frequent_first, rank_all, top_rows, top_rows_per_group
 
 
@@ -60,8 +61,7 @@ def word_counts(
     Tokens are counted as they stand and cleaned afterwards, so the cleaning runs once per spelling.
     """
     spellings = tokenize(texts, column, by).groupBy(*by, "word").count()
-    words = remove_stop_words(clean_tokens(spellings), stop_words)
-    return words.groupBy(*by, "word").agg(F.sum("count").alias("count"))
+    return add_up(remove_stop_words(clean_tokens(spellings), stop_words))
 
 
 def top_words(counts: DataFrame, n: int = 100, min_length: int = 1) -> DataFrame:

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # This is also the least size of an input split. Parsing costs far more than reading, so small splits pay off.
     "spark.sql.files.openCostInBytes": "512k",
+    # A whole job compiles dozens of classes, which the default cache of 100 soon evicts when several jobs take turns.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

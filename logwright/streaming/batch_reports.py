@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from logwright.operators import summary
+from logwright.operators.counts import add_up
 from logwright.operators.parsing import parse_lines
 from logwright.sources.parquet import read_saved, replace_batch
 from logwright.sources.scratch import cached
@@ -42,4 +43,4 @@ def consume_reports(spark: SparkSession, topic: Topic, output: str, interval: st
 
 def total_pair_counts(spark: SparkSession, output: str) -> DataFrame:
     """`weekday, endpoint, count`, added up over all saved batches."""
-    return summary.add_up(read_saved(spark, f"{output}/{summary.ENDPOINT_WEEKDAY}", summary.PAIR_SCHEMA))
+    return add_up(read_saved(spark, f"{output}/{summary.ENDPOINT_WEEKDAY}", summary.PAIR_SCHEMA))

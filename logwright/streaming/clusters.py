@@ -10,8 +10,9 @@ from logwright.clustering.request_model import (
     fit_to_tallies,
     tally_requests,
 )
+from logwright.operators.counts import add_up
 from logwright.operators.parsing import parse_lines, require
-from logwright.operators.summary import add_up, summary_counts
+from logwright.operators.summary import summary_counts
 from logwright.sources import filesystem
 from logwright.sources.parquet import read_saved, replace_batch
 from logwright.sources.running_table import RunningTable

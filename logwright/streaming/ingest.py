@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.operators.counts import add_up
 from logwright.operators.messages import is_end_marker
 from logwright.operators.parsing import parse_lines
-from logwright.operators.summary import add_up
 from logwright.sources.parquet import read_saved
 from logwright.sources.running_table import RunningTable
 from logwright.sources.scratch import cached

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.operators import summary
+from logwright.operators.counts import add_up
 from logwright.operators.parsing import parse_lines, parse_not_found
 from logwright.operators.ranking import top_rows_per_group
 from logwright.sources.parquet import read_saved, replace_partitions
@@ -69,6 +70,6 @@ def _reporter(count: Step, rank: Step, output: str) -> BatchHandler:
             replace_partitions(filed, output, "counts", "interval_id", "batch_id")
         reader = lines.sparkSession.read.schema(counts.schema).option("basePath", counts_folder)
         all_batches = reader.parquet(*(f"{counts_folder}/interval_id={interval_id}" for interval_id in touched))
-        replace_partitions(rank(summary.add_up(all_batches.drop("batch_id"))), output, "report", "interval_id")
+        replace_partitions(rank(add_up(all_batches.drop("batch_id"))), output, "report", "interval_id")
 
     return report

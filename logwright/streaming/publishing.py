@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from logwright.operators import summary
+from logwright.operators.counts import add_up
 from logwright.operators.messages import END_MARKER, encode_lines
 from logwright.sources.literals import literal_table
 from logwright.sources.parquet import replace_table
@@ -45,7 +46,7 @@ def publish_then_consume(spark: SparkSession, paths: str | Sequence[str], topic:
     the ten years as one table.
     """
     publish_log(spark, paths, topic)
-    totals = RunningTable(spark, f"{output}/_counts", summary.COUNTS_SCHEMA, combine=summary.add_up)
+    totals = RunningTable(spark, f"{output}/_counts", summary.COUNTS_SCHEMA, combine=add_up)
     lines = receive_lines(spark, topic)
     run_batches(lines, lambda batch, batch_id: totals.append(batch_id, count_batch(batch)), output, AVAILABLE_NOW)
 

@@ -42,6 +42,7 @@ def test_analysis_audits_and_reports_a_gzip_log(spark, tmp_path):
 
 
 def test_summary_reads_plain_and_gzip_and_counts_rows(spark, tmp_path):
+    # The bytes that are not UTF-8 are made up for the test.
     (tmp_path / "a.log").write_bytes(TEXT + b"\xff\xfe not text\n")
     (tmp_path / "b.log.gz").write_bytes(gzip.compress(TEXT))
     result = summarise_logs(spark, [str(tmp_path / "a.log"), str(tmp_path / "b.log.gz")])

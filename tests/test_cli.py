@@ -21,6 +21,7 @@ def run(spark, tmp_path, odd_data, capsys):
 @pytest.mark.parametrize(
     ("command", "expected"),
     [
+        ("query endpoint_profiles {data}", "mean_size"),
         ("top-words {dir}/logs --words 2 --min-length 7", "aexamplecom"),
         ("spread {dir}/logs --output {dir}/out --shards 2", "shard"),
         ("analyse {dir}/logs", "daily_average"),

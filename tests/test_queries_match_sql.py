@@ -1,19 +1,17 @@
 """Every query that has SQL beside it returns what that SQL returns, on sample, odd and empty tables."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-import logwright.queries
+from logwright.queries.catalog import all_queries
 from tests.support.compare import assert_matches_sql
 
 QUERY_OF_STATEMENT = {"STREAMED_PAIR_COUNTS_SQL": "consume_reports_job"}
 
 
 def queries_with_sql():
-    for found in pkgutil.iter_modules(logwright.queries.__path__, "logwright.queries."):
-        module = importlib.import_module(found.name)
+    for module in dict.fromkeys(map(inspect.getmodule, all_queries().values())):
         for constant, sql in vars(module).items():
             if constant.endswith("_SQL"):
                 name = QUERY_OF_STATEMENT.get(constant, constant.removesuffix("_SQL").lower())

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from logwright.operators.summary import add_up
+from logwright.operators.counts import add_up
 from logwright.sources.literals import literal_table
 from logwright.sources.running_table import RunningTable
 from tests.support.compare import assert_rows
