@@ -136,7 +136,7 @@ def fit_request_model(requests: DataFrame, k: int = 4, seed: int = 1) -> Request
 
 
 def fit_to_tallies(tallies: DataFrame, k: int = 4, seed: int = 1, previous: RequestModel | None = None) -> RequestModel:
-    """Learn a model from stored `tally_requests`. A `previous` model passes on its method numbers and centres."""
+    """Learn a model from stored or cached `tally_requests`. A `previous` one passes on its numbers and centres."""
     method_counts = add_up(tallies.drop("status"))
     if previous is None:
         methods = _as_lookup(_numbered(method_counts))

@@ -21,3 +21,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 def is_end_marker() -> Column:
     """Whether a decoded message is exactly the end marker; never null."""
     return F.col("value").eqNullSafe(END_MARKER)
+
+
+def list_payloads(messages: DataFrame) -> DataFrame:
+    """`message, n_bytes`: each payload as text, with its length as sent."""
+    return decode_messages(messages).select(F.col("value").alias("message"), F.octet_length("value").alias("n_bytes"))

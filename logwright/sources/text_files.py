@@ -30,6 +30,9 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], large_file_bytes
     # Spark reports names as in a URI, where a plus sign is not a space.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
     is_large = F.col("_metadata.file_name").endswith(GZIP_SUFFIX) & (F.col("_metadata.file_size") > large_file_bytes)
+    # This filter prunes whole files, so the check reads nothing if no file is large.
+    if text.where(is_large).isEmpty():
+        return text.select(file_name, "value")
     spread = text.where(is_large).select(file_name, "value").hint("rebalance")
     return text.where(~is_large).select(file_name, "value").unionByName(spread)
 

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.clustering.request_model import (
-    CLUSTER_SCHEMA,
-    RequestModel,
-    fit_request_model,
-    fit_to_tallies,
-    tally_requests,
-)
+from logwright.clustering.request_model import CLUSTER_SCHEMA, RequestModel, fit_to_tallies, tally_requests
 from logwright.operators.counts import add_up
 from logwright.operators.parsing import parse_lines, require
 from logwright.operators.summary import summary_counts
@@ -54,7 +48,8 @@ def consume_clusters(
             requests = require(batch, "status", "method").select(*MESSAGE_KEY, "host", "status", "method")
             if model is None and not requests.isEmpty():
                 filesystem.touch(spark, training_note)
-                model = fit_request_model(requests, k, seed)
+                with cached(tally_requests(requests)) as tallies:
+                    model = fit_to_tallies(tallies, k, seed)
                 model.save(model_folder)
             if model is not None:
                 marked = requests.withColumn("in_training", F.lit(filesystem.exists(spark, training_note)))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from logwright.operators.messages import encode_lines
+from logwright.operators.messages import encode_lines, list_payloads
 from logwright.queries.quality import log_file_quality
 from logwright.sources import scratch
 from logwright.sources.file_streams import watch_lines
@@ -126,6 +126,12 @@ def test_folder_messages_have_distinct_identities_across_sends(spark, output):
     assert topic.read(spark).select("partition_id", "msg_offset").distinct().count() == 40
 
 
+def test_lines_come_back_from_a_topic_trimmed(spark, output):
+    topic = FolderTopic(output)
+    topic.send(encode_lines(made_up.lines_table(spark, ["\t é  b\xa0", " ", None])))
+    assert_rows(list_payloads(topic.read(spark)), [("é  b", 5), ("", 0), ("", 0)])
+
+
 def test_topic_addresses():
     assert open_topic("hdfs://namenode/topics/logs", 5) == FolderTopic("hdfs://namenode/topics/logs", 5)
     assert open_topic("kafka://a:9092,b:9092/logs", 5) == KafkaTopic("a:9092,b:9092", "logs", 5)
