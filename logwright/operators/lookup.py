@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwright.operators.ranking import top_values
+from logwright.operators.ranking import frequent_items
 
 BROADCAST_BYTES = 64 << 20
 
-# Any key outside this many most frequent ones holds less than a thousandth of the rows.
+# Any key outside this many most frequent ones holds about a thousandth of the rows at most.
 HOT_KEYS = 1000
 
 _BYTES_PER_FIELD = 16
@@ -35,8 +35,9 @@ class Lookup:
     def _salted_join(self, rows: DataFrame) -> DataFrame:
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key_hash = F.xxhash64(self.key)
-        hottest = top_values(rows.select(key_hash.alias("key_hash")), "key_hash", HOT_KEYS).collect()
-        salts = F.when(key_hash.isin([row.key_hash for row in hottest]), tasks).otherwise(1)
+        keys = rows.select(F.lit(self.key).alias("kind"), key_hash.alias("item"))
+        hottest = frequent_items(keys, HOT_KEYS, error=0.1 / HOT_KEYS).collect()
+        salts = F.when(key_hash.isin([row.item for row in hottest]), tasks).otherwise(1)
         # The salt depends only on the row, so a task that runs again sends every row the same way.
         salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
         copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

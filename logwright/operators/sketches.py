@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logwright.functions.calendar import calendar_date, enclosing_periods
 from logwright.functions.text import ENGLISH_STOP_WORDS
 from logwright.operators.parsing import fill_content_size, require
+from logwright.operators.ranking import frequent_items
 from logwright.operators.sizes import PERCENTS
 from logwright.operators.traffic import hosts_and_endpoints
 from logwright.operators.words import top_words, word_counts, word_occurrences
@@ -20,31 +21,6 @@ HOST_SKETCH_PRECISION = 14
 # A rank error of about 0.14%; groups of up to this many rows are exact.
 SIZE_SKETCH_CAPACITY = 2048
 
-# A frequent-items sketch with M counters overestimates by at most 3.5 / M of all occurrences.
-_ERROR_TIMES_COUNTERS = 3.5
-
-# The sketches of all input splits are merged by this many tasks, before one task merges what they deliver.
-_MERGING_TASKS = 512
-
-
-def frequent_items(items: DataFrame, n: int, error: float) -> DataFrame:
-    """`kind, item, estimate, total` for up to `n` most frequent values of `item` within each `kind`.
-
-    An estimate is never too low, and at most `error * total` too high. Items too rare to tell apart from that error
-    may be absent, even if fewer than `n` are returned.
-    """
-    counters = F.lit(max(n, math.ceil(_ERROR_TIMES_COUNTERS / error)))
-    partly_merged = (
-        items.withColumn("merger", F.pmod(F.spark_partition_id(), _MERGING_TASKS))
-        .groupBy("kind", "merger")
-        .agg(F.call_function("approx_top_k_accumulate", "item", counters).alias("sketch"), F.count("*").alias("total"))
-    )
-    merged = partly_merged.groupBy("kind").agg(
-        F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("total").alias("total")
-    )
-    leaders = F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(n))).alias("item", "estimate")
-    return merged.select("kind", leaders, "total")
-
 
 def approx_top_words(
     lines: DataFrame, stop_words: Collection[str] = ENGLISH_STOP_WORDS, n: int = 100, error: float = 0.0001
