@@ -10,31 +10,42 @@ from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GZIP_SUFFIX = ".gz"
 
-# Only one task can unpack a file. Beyond this size, its lines are handed on to many tasks for parsing.
+# Only one task can unpack a file. Beyond this size, it can pay to hand its lines on to many tasks for parsing.
 LARGE_FILE_BYTES = 8 << 20
 
 _BLOCK_CHARACTERS = 1 << 20
 
 
+def _load(spark: SparkSession, paths: str | Sequence[str], file_format: str) -> DataFrame:
+    return spark.read.load(paths if isinstance(paths, str) else list(paths), file_format)
+
+
+def _is_gzip_larger_than(size: int) -> Column:
+    """A filter that prunes whole files before anything is read."""
+    return F.col("_metadata.file_name").endswith(GZIP_SUFFIX) & (F.col("_metadata.file_size") > size)
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str], large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """`file_name, value` for every line of the given files, folders or globs, repeats included.
 
-    As everywhere in Spark, files whose names start with a dot or an underscore count as hidden.
+    The lines of a large gzip file are shuffled only if it is also more than one core's share of the input; many large
+    files keep a cluster busy as they are. Names that start with a dot or an underscore count as hidden, as in Spark.
     """
-    text = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    text = _load(spark, paths, "text")
     # Spark reports names as in a URI, where a plus sign is not a space.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
-    is_large = F.col("_metadata.file_name").endswith(GZIP_SUFFIX) & (F.col("_metadata.file_size") > large_file_bytes)
-    # This filter prunes whole files, so the check reads nothing if no file is large.
-    if text.where(is_large).isEmpty():
+    if text.where(_is_gzip_larger_than(large_file_bytes)).isEmpty():
         return text.select(file_name, "value")
-    spread = text.where(is_large).select(file_name, "value").hint("rebalance")
-    return text.where(~is_large).select(file_name, "value").unionByName(spread)
+
+    [total_bytes] = _load(spark, paths, "binaryFile").agg(F.sum("length")).first()
+    is_outsized = _is_gzip_larger_than(max(large_file_bytes, total_bytes // spark.sparkContext.defaultParallelism))
+    spread = text.where(is_outsized).select(file_name, "value").hint("rebalance")
+    return text.where(~is_outsized).select(file_name, "value").unionByName(spread)
 
 
 def split_by_file(lines: DataFrame, parts: int) -> list[DataFrame]:
@@ -49,8 +60,7 @@ def split_by_file(lines: DataFrame, parts: int) -> list[DataFrame]:
 
 def read_whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """`file_name, content` for each of many small files, as `unpack_lines` takes them."""
-    files = spark.read.load(paths if isinstance(paths, str) else list(paths), "binaryFile")
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    return _load(spark, paths, "binaryFile").select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 
 
 def unpack_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:

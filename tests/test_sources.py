@@ -62,6 +62,16 @@ def test_a_large_packed_file_is_parsed_by_several_tasks(spark, tmp_path, set_con
         assert n_tasks > 1
 
 
+def test_only_a_file_beyond_its_share_is_shuffled(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = {f"{number}.log.gz": 100 for number in range(10)} | {"huge.log.gz": 50_000}
+    for name, size in sizes.items():
+        (tmp_path / name).write_bytes(gzip.compress("\n".join(map(str, range(size))).encode()))
+    lines = read_lines(spark, str(tmp_path), large_file_bytes=10).withColumn("task", F.spark_partition_id())
+    files = lines.groupBy("file_name").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_rows(files, [(name, size, name == "huge.log.gz") for name, size in sizes.items()])
+
+
 def test_log_file_quality(spark, data_dir):
     expected = []
     for name, lines in plain.shipped_lines(data_dir).items():
