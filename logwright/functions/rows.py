@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TASKS_PER_GROUP = 1024
+
 
 def evaluated_once(*columns: Column | str) -> Column:
     """The given columns, computed at this point of the plan and nowhere else.
@@ -17,3 +19,11 @@ def evaluated_once(*columns: Column | str) -> Column:
 def position_in_task() -> Column:
     """A row's position from 0 within its task, which `monotonically_increasing_id` keeps in its lower 33 bits."""
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
+def task_group() -> Column:
+    """A number that `TASKS_PER_GROUP` neighbouring tasks share.
+
+    Every task makes its own sketch for a hot key. Merging them per group first keeps one task from receiving all.
+    """
+    return F.floor(F.spark_partition_id() / TASKS_PER_GROUP)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwright.functions.rows import task_group
 from logwright.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -13,9 +14,6 @@ Order = Sequence[Column | str]
 # A frequent-items sketch with M counters overestimates by at most 3.5 / M of all occurrences.
 _ERROR_TIMES_COUNTERS = 3.5
 
-# The sketches of all input splits are merged by this many tasks, before one task merges what they deliver.
-_MERGING_TASKS = 512
-
 
 def most_frequent_first(*tie_breakers: str) -> Order:
     """The order of a ranking: `count` descending, ties by the given columns."""
@@ -51,8 +49,8 @@ def frequent_items(items: DataFrame, n: int, error: float) -> DataFrame:
     """
     counters = F.lit(max(n, math.ceil(_ERROR_TIMES_COUNTERS / error)))
     partly_merged = (
-        items.withColumn("merger", F.pmod(F.spark_partition_id(), _MERGING_TASKS))
-        .groupBy("kind", "merger")
+        items.withColumn("task_group", task_group())
+        .groupBy("kind", "task_group")
         .agg(F.call_function("approx_top_k_accumulate", "item", counters).alias("sketch"), F.count("*").alias("total"))
     )
     merged = partly_merged.groupBy("kind").agg(

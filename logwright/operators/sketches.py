@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions.calendar import calendar_date, enclosing_periods
+from logwright.functions.rows import task_group
 from logwright.functions.text import ENGLISH_STOP_WORDS
 from logwright.operators.parsing import fill_content_size, require
 from logwright.operators.ranking import frequent_items
@@ -48,8 +49,14 @@ def heavy_hitters(requests: DataFrame, share: float = 0.005, error: float = 0.00
 
 def daily_host_sketches(requests: DataFrame) -> DataFrame:
     """`date, sketch`: a HyperLogLog summary of each date's hosts."""
-    dates = require(requests, "host", "time").groupBy(calendar_date("time").alias("date"))
-    return dates.agg(F.hll_sketch_agg("host", HOST_SKETCH_PRECISION).alias("sketch"))
+    return (
+        require(requests, "host", "time")
+        .withColumns({"date": calendar_date("time"), "task_group": task_group()})
+        .groupBy("date", "task_group")
+        .agg(F.hll_sketch_agg("host", HOST_SKETCH_PRECISION).alias("sketch"))
+        .groupBy("date")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def unique_host_estimates(sketches: DataFrame) -> DataFrame:
@@ -63,9 +70,15 @@ def approx_size_percentiles(requests: DataFrame, percents: Sequence[int] = PERCE
 
     A KLL sketch keeps sizes as 64-bit integers, so every estimate is a size that really occurred.
     """
-    sketch = F.kll_sketch_agg_bigint("content_size", SIZE_SKETCH_CAPACITY)
+    partly_merged = (
+        fill_content_size(require(requests, "endpoint"))
+        .withColumn("task_group", task_group())
+        .groupBy("endpoint", "task_group")
+        .agg(F.count("*").alias("count"), F.kll_sketch_agg_bigint("content_size", SIZE_SKETCH_CAPACITY).alias("sketch"))
+    )
+    sketch = F.kll_merge_agg_bigint("sketch", SIZE_SKETCH_CAPACITY)
     quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percent / 100 for percent in percents]))
-    endpoints = fill_content_size(require(requests, "endpoint")).groupBy("endpoint")
-    return endpoints.agg(F.count("*").alias("count"), quantiles.alias("sizes")).select(
+    endpoints = partly_merged.groupBy("endpoint").agg(F.sum("count").alias("count"), quantiles.alias("sizes"))
+    return endpoints.select(
         "endpoint", "count", *(F.col("sizes")[index].alias(f"p{percent}") for index, percent in enumerate(percents))
     )

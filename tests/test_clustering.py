@@ -157,6 +157,19 @@ def test_the_fit_comes_from_all_points_and_not_from_the_sample(spark, monkeypatc
     np.testing.assert_allclose(fitted.centres, points.reshape(3, 500, 2).mean(axis=1))
 
 
+def test_a_sample_stays_small_and_keeps_a_heavy_point(spark):
+    points = spark.range(200_000).selectExpr("double(id) AS x", "if(id = 7, 100000, 1) AS weight")
+    sample = seeding.Sample.draw(points, seed=1)
+    assert len(sample.points) < seeding.SAMPLE_SIZE
+    assert [7.0] in sample.points.tolist()
+    assert sample.weights.sum() == pytest.approx(300_000, rel=0.05)
+
+
+def test_rare_points_get_their_own_centres_if_there_are_few_points(spark):
+    points = literal_table(spark, [(200, 10**12), (404, 10**12), (500, 1), (503, 1)], "status int, weight bigint")
+    assert kmeans.fit(points, k=4, seed=1).centres.tolist() == [[200], [404], [500], [503]]
+
+
 def test_the_fit_does_not_depend_on_partitioning(spark):
     _, table = blobs(spark)
     np.testing.assert_allclose(*(kmeans.fit(table.repartition(parts), k=5, seed=1).centres for parts in (1, 7)))

@@ -10,6 +10,11 @@ from logwright.queries import estimates
 from tests.support import plain
 
 
+@pytest.fixture(autouse=True)
+def several_task_groups(monkeypatch):
+    monkeypatch.setattr("logwright.functions.rows.TASKS_PER_GROUP", 2)
+
+
 def assert_top_words(result, truth: Counter, n: int = 100) -> None:
     found = dict(result.collect())
     error = truth.total() / 10_000
