@@ -1,7 +1,7 @@
 """Counts and rankings of requests by status, host, endpoint, day and hour.
 
-Each report skips the requests that lack its keys, and each ranking breaks ties by its key. All of them aggregate
-before they shuffle, so a host or endpoint with much of the traffic costs no more than any other.
+Each report skips the requests that lack its keys. Days and hours come in order, and rankings break ties by their key.
+All of them aggregate before they shuffle, so a host or endpoint with much of the traffic costs no more than any other.
 """
 
 from typing import Literal
@@ -53,24 +53,25 @@ def host_day_pairs(requests: DataFrame, grain: Grain = "day_of_month") -> DataFr
 
 def daily_unique_hosts(requests: DataFrame, grain: Grain = "day_of_month") -> DataFrame:
     """`day, count`: the different hosts of each day."""
-    return host_day_pairs(requests, grain).groupBy("day").count()
+    return host_day_pairs(requests, grain).groupBy("day").count().orderBy("day")
 
 
 def daily_requests(requests: DataFrame, grain: Grain = "day_of_month") -> DataFrame:
     """`day, count`: the requests of each day."""
-    return _with_day(requests, grain).groupBy("day").count()
+    return _with_day(requests, grain).groupBy("day").count().orderBy("day")
 
 
 def daily_requests_per_host(requests: DataFrame, grain: Grain = "day_of_month") -> DataFrame:
     """`day, total_reqs, total_hosts, avg_reqs` for each day with a host. Requests without a host count too."""
     days = _with_day(requests, grain).groupBy("day")
     totals = days.agg(F.count("*").alias("total_reqs"), F.count_distinct("host").alias("total_hosts"))
-    return totals.where(F.col("total_hosts") > 0).withColumn("avg_reqs", F.try_divide("total_reqs", "total_hosts"))
+    averages = totals.withColumn("avg_reqs", F.try_divide("total_reqs", "total_hosts"))
+    return averages.where(F.col("total_hosts") > 0).orderBy("day")
 
 
 def not_found_by_hour(requests: DataFrame) -> DataFrame:
     """`hour, count`: the 404 responses of each hour of the day that has any."""
-    return require(filter_status(requests), "time").groupBy(F.hour("time").alias("hour")).count()
+    return require(filter_status(requests), "time").groupBy(F.hour("time").alias("hour")).count().orderBy("hour")
 
 
 def weekday_hour_traffic(requests: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ class KafkaTopic:
     name: str
     max_messages_per_batch: int | None = None
     group_id: str | None = None
+    starting_offsets: str = "earliest"
 
     def writer_options(self) -> dict[str, str]:
         """Options for Spark's Kafka sink."""
@@ -50,7 +51,7 @@ class KafkaTopic:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "startingOffsets": self.starting_offsets,
             "maxOffsetsPerTrigger": self.max_messages_per_batch,
             "kafka.group.id": self.group_id,
         }

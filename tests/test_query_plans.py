@@ -36,7 +36,7 @@ def executed_plan(spark, sample_data, capsys):
         (quality.repeated_lines, 0),
     ],
 )
-def test_the_log_is_read_once_and_each_pattern_runs_once(executed_plan, query, patterns):
+def test_the_log_is_read_once_and_each_field_is_extracted_once(executed_plan, query, patterns):
     plan = executed_plan(query)
     assert plan.count("FileScan") == 1
     assert plan.count("regexp_extract") == patterns

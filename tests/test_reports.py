@@ -23,6 +23,14 @@ def test_days_of_different_months_merge_unless_the_grain_is_the_date(spark):
     assert_rows(by_date, [(date(2021, 3, 2), 1, 1, 1.0), (date(2021, 4, 2), 2, 1, 2.0)])
 
 
+def test_days_and_hours_come_in_order(spark):
+    times = [NOON.replace(day=number, hour=number) for number in (10, 2, 21, 1)]
+    requests = requests_table(spark, [log_line(time=time, status=404) for time in times])
+    reports = [traffic.daily_requests, traffic.daily_unique_hosts, traffic.daily_requests_per_host]
+    for report in [*reports, traffic.not_found_by_hour]:
+        assert [row[0] for row in report(requests).collect()] == [1, 2, 10, 21]
+
+
 def test_ties_go_by_code_point(spark):
     requests = requests_table(spark, [log_line(endpoint=path) for path in ("/\U0001f30d", "/～", "/a", "/B")])
     assert [row.endpoint for row in traffic.top_endpoints(requests, n=3).collect()] == ["/B", "/a", "/～"]
