@@ -14,7 +14,7 @@ from logwright.queries.catalog import all_queries
 from logwright.session import build_session
 from logwright.sources.file_streams import watch_lines
 from logwright.sources.scratch import temporary_scratch
-from logwright.sources.text_files import read_lines, read_whole_files
+from logwright.sources.text_files import read_lines, read_whole_files, with_line_ids
 from logwright.sources.topics import open_topic
 from logwright.streaming import activity, batch_reports, clusters, ingest, intervals, publishing, rankings
 from logwright.streaming.runner import AVAILABLE_NOW, DEFAULT_INTERVAL
@@ -78,8 +78,8 @@ def summarise(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def load_requests(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Parse a Parquet archive of line_id and value into a request table by year."""
-    return request_table.load_request_table(spark.read.parquet(args.source), args.output).requests
+    """Parse log files into a request table by year, setting unusable lines aside."""
+    return request_table.load_request_table(with_line_ids(read_lines(spark, args.paths)), args.output).requests
 
 
 def start_report(spark: SparkSession, args: Namespace) -> None:
@@ -152,7 +152,7 @@ JOBS: dict[Job, Sequence[str]] = {
     spread: ("source", "--output", "--shards"),
     analyse: ("paths",),
     summarise: ("paths",),
-    load_requests: ("source", "--output"),
+    load_requests: ("paths", "--output"),
     start_report: ("paths", "--output"),
     merge_report: ("paths", "--output"),
     fit_clusters: ("paths", "--model", "--clusters"),

@@ -30,9 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def on_all_cores(table: DataFrame) -> DataFrame:
-    """Deal a table of few files over all cores, since a file of one row group cannot be split. Others stay put."""
+    """Deal a one-file table over all cores, since it may be one row group, which cannot be split. Others stay put."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if len(table.inputFiles()) < cores else table
+    return table.repartition(cores) if len(table.inputFiles()) == 1 else table
 
 
 def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -48,6 +48,11 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], large_file_bytes
     return text.where(~is_outsized).select(file_name, "value").unionByName(spread)
 
 
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add a unique `line_id` that rises within each input split. Store the result to keep the ids for later jobs."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
 def split_by_file(lines: DataFrame, parts: int) -> list[DataFrame]:
     """The result of `read_lines` in up to `parts` tables, in the order of file names. Each reads only its own files."""
     if parts == 1:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from logwright.operators.visits import host_sessions
 from logwright.plans.endpoint_report import EndpointReport
 from logwright.plans.log_analysis import analyse_log, save_malformed_lines
 from logwright.plans.log_summary import save_endpoint_weekday_report, summarise_logs
@@ -12,6 +13,7 @@ from logwright.plans.request_table import load_request_table
 from logwright.queries.summary import merge_endpoint_counts
 from logwright.sources.literals import literal_table
 from logwright.sources.running_table import RunningTable
+from logwright.sources.text_files import read_lines, with_line_ids
 from tests.support import made_up, plain
 from tests.support.compare import assert_rows
 from tests.support.made_up import NOON, lines_table, log_line
@@ -79,6 +81,12 @@ def test_loading_twice_replaces_the_request_table(spark, output):
     assert sorted(path.name for path in Path(output, "log/part=requests").iterdir()) == ["year=2020", "year=2021"]
 
 
+def test_reports_run_on_a_request_table_loaded_from_files(spark, tmp_path, output):
+    (tmp_path / "a.log").write_text("\n".join(log_line(endpoint=endpoint) for endpoint in ("/c", "/a", "/b")))
+    loaded = load_request_table(with_line_ids(read_lines(spark, str(tmp_path / "a.log"))), output)
+    assert_rows(host_sessions(loaded.requests), [("a.example.com", NOON, NOON, 3, 0, "/c", "/b")])
+
+
 def test_merged_counts_equal_a_full_recount(spark, data_dir):
     archived = plain.pair_counts(row["value"] for row in plain.table(data_dir, "access_log"))
     shipped = plain.pair_counts(chain.from_iterable(plain.shipped_lines(data_dir).values()))

@@ -26,7 +26,7 @@ def run(spark, tmp_path, odd_data, capsys):
         ("spread {dir}/logs --output {dir}/out --shards 2", "shard"),
         ("analyse {dir}/logs", "daily_average"),
         ("summarise {dir}/logs", "Tuesday"),
-        ("load-requests {data}/access_log.parquet --output {dir}/out", "proxy.example.com"),
+        ("load-requests {dir}/logs --output {dir}/out", "2021-03-02 12:00:00"),
         ("publish-then-consume {dir}/logs --topic {dir}/topic --output {dir}/out", "not_found_years"),
         ("publish-while-consuming {dir}/logs --topic {dir}/topic --output {dir}/out", "Tuesday"),
         ("watch-logs {dir}/logs --output {dir}/out --interval available-now", "a.example.com"),

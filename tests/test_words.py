@@ -66,6 +66,14 @@ def test_equal_lines_of_one_file_spread_evenly(spark, tmp_path, output):
     assert_rows(shards.groupBy("shard").count(), [(shard, 100) for shard in range(5)])
 
 
+def test_many_tiny_files_spread_evenly(spark, tmp_path, output, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", "1k")
+    for number in range(32):
+        (tmp_path / f"{number}.txt").write_text("line")
+    shards = corpus.spread_lines(spark, f"{tmp_path}/*.txt", output)
+    assert_rows(shards.groupBy("shard").count(), [(shard, 4) for shard in range(8)])
+
+
 def test_spreading_loses_no_line(spark, data_dir):
     spread = spread_corpus_lines(spark, data_dir)
     assert_rows(spread.drop("shard"), [tuple(row.values()) for row in plain.table(data_dir, "corpus_lines")])
