@@ -13,7 +13,7 @@ OK = 200
 NOT_FOUND = 404
 
 PATTERN_NAMES = ("host", "timestamp", "request", "status", "content_size")
-REQUEST_GROUPS = {"method": 1, "endpoint": 2, "protocol": 3}
+REQUEST_GROUPS = {"method": 2, "endpoint": 3, "protocol": 4}
 NUMERIC_TYPES = {"status": "int", "content_size": "bigint"}
 
 # Month names as web servers write them.
@@ -22,7 +22,7 @@ MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 
 @dataclass(frozen=True)
 class LogFormat:
-    """Java patterns of one log layout. `request` captures method, endpoint and protocol; the others one group each."""
+    """Java patterns of one log layout. Each captures its text as group 1, and `request` also its three parts."""
 
     host: str
     timestamp: str
@@ -37,7 +37,7 @@ class LogFormat:
 COMMON_LOG = LogFormat(
     host=r"^((?>\S+\.\S{2,}))\s",
     timestamp=r"\[(\d\d/\w{3}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]",
-    request=r'"(\S+)\s(\S+)(?:\s+(\S*))?"',
+    request=r'"((\S+)\s(\S+)(?:\s+(\S*))?)"',
     status=r"\s(\d\d\d)\s",
     content_size=r"\s(\d+)\z",
     size_ends_line=True,
@@ -47,21 +47,35 @@ COMMON_LOG = LogFormat(
 EXTENDED_LOG = LogFormat(
     host=r"^(\S+)\s",
     timestamp=r"\[(\d\d/[A-Za-z]{3}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]",
-    request=r'"([^\s"]+) +([^\s"]+)(?: +([^\s"]+))? *"',
+    request=r'"(([^\s"]+) +([^\s"]+)(?: +([^\s"]+))?) *"',
     status=r'" (\d{3})(?: |\z)',
     content_size=r'" \d{3} (\d+)(?: |\z)',
 )
 
 
+def _where_to_search(name: str, line: Column | str, log_format: LogFormat) -> Column | str:
+    """A size that ends the line lies within its last two tokens, which are far quicker to cut off than to scan to."""
+    return F.substring_index(line, " ", -2) if name == "content_size" and log_format.size_ends_line else line
+
+
+def has_match(pattern_name: str, line: Column | str = "value", log_format: LogFormat = COMMON_LOG) -> Column:
+    """Whether one of the `PATTERN_NAMES` finds anything in a line."""
+    return F.rlike(_where_to_search(pattern_name, line, log_format), F.lit(getattr(log_format, pattern_name)))
+
+
 def log_field(name: str, line: Column | str = "value", log_format: LogFormat = COMMON_LOG) -> Column:
     """One field of a line: null if it is absent, empty or too large for its type."""
-    if name == "content_size" and log_format.size_ends_line:
-        line = F.substring_index(line, " ", -2)
+    line = _where_to_search(name, line, log_format)
     pattern = log_format.request if name in REQUEST_GROUPS else getattr(log_format, name)
     text = F.nullif(F.regexp_extract(line, pattern, REQUEST_GROUPS.get(name, 1)), F.lit(""))
     return text.try_cast(NUMERIC_TYPES[name]) if name in NUMERIC_TYPES else text
 
 
+def request_parts(line: Column | str = "value", log_format: LogFormat = COMMON_LOG) -> Column:
+    """Method, endpoint and, if there is one, protocol as an array. That costs about half of three `log_field`s."""
+    return F.regexp_extract_all(F.regexp_extract(line, log_format.request, 1), F.lit(r"\S+"), 0)
+
+
 def wall_clock_time(timestamp: Column | str) -> Column:
     """The time as written in `dd/Mon/yyyy:HH:mm:ss +zzzz`, its offset ignored; null if no such time exists.
 

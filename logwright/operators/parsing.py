@@ -9,9 +9,11 @@ from logwright.functions.calendar import weekday_name
 from logwright.functions.log_fields import (
     COMMON_LOG,
     NOT_FOUND,
+    REQUEST_GROUPS,
     LogFormat,
     is_not_ok,
     log_field,
+    request_parts,
     wall_clock_time,
 )
 from logwright.functions.rows import evaluated_once
@@ -31,8 +33,12 @@ def parse_lines(
 
     Matching patterns is most of a report's cost, so ask only for the fields that you need.
     """
-    written = dict.fromkeys("timestamp" if name == "time" else name for name in fields)
-    parsed = lines.select(*keep, *(log_field(name, "value", log_format).alias(name) for name in written))
+    written = ["timestamp" if name == "time" else name for name in fields]
+    columns = {name: log_field(name, "value", log_format) for name in written}
+    if REQUEST_GROUPS.keys() <= columns.keys():
+        lines = lines.withColumn("request_parts", request_parts("value", log_format))
+        columns |= {name: F.get("request_parts", index) for index, name in enumerate(REQUEST_GROUPS)}
+    parsed = lines.select(*keep, *(column.alias(name) for name, column in columns.items()))
     if "time" in fields:
         parsed = parsed.withColumn("time", wall_clock_time("timestamp"))
     return parsed.select(*keep, evaluated_once(*fields))

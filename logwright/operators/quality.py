@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwright.functions.log_fields import COMMON_LOG, PATTERN_NAMES, LogFormat, is_usable, log_field
+from logwright.functions.log_fields import COMMON_LOG, PATTERN_NAMES, LogFormat, has_match, is_usable, log_field
 from logwright.operators.parsing import LINE_FIELDS, fill_content_size, parse_lines
 
 
@@ -58,7 +58,7 @@ def null_profile(parsed: DataFrame) -> DataFrame:
 
 def parse_coverage(lines: DataFrame, log_format: LogFormat = COMMON_LOG) -> DataFrame:
     """`pattern, matched, unmatched`: how many lines each field pattern finds something in."""
-    matches = [F.count_if(F.col("value").rlike(getattr(log_format, name))).alias(name) for name in PATTERN_NAMES]
+    matches = [F.count_if(has_match(name, "value", log_format)).alias(name) for name in PATTERN_NAMES]
     counts = lines.agg(F.count("*").alias("lines"), *matches).unpivot("lines", PATTERN_NAMES, "pattern", "matched")
     return counts.select("pattern", "matched", (F.col("lines") - F.col("matched")).alias("unmatched"))
 

@@ -22,6 +22,7 @@ def executed_plan(spark, sample_data, capsys):
 @pytest.mark.parametrize(
     ("query", "patterns"),
     [
+        (parsing.parse_access_log, 5),
         (parsing.not_ok_requests, 4),
         (summary.busiest_endpoint_weekday, 2),
         (traffic.daily_requests_per_host, 2),
@@ -39,7 +40,7 @@ def executed_plan(spark, sample_data, capsys):
 def test_the_log_is_read_once_and_each_field_is_extracted_once(executed_plan, query, patterns):
     plan = executed_plan(query)
     assert plan.count("FileScan") == 1
-    assert plan.count("regexp_extract") == patterns
+    assert plan.count("regexp_extract(") == patterns
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
