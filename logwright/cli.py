@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from logwright.clustering.request_model import RequestModel, fit_request_model
+from logwright.functions.log_fields import LOG_FORMATS
 from logwright.operators.parsing import parse_lines
 from logwright.plans import corpus, log_analysis, log_summary, request_table
 from logwright.plans.endpoint_report import EndpointReport
@@ -26,6 +27,7 @@ ARGUMENTS = {
     "source": {"help": "file or folder to read"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "folder of Parquet tables"},
+    "--format": {"choices": LOG_FORMATS, "default": "common", "help": "layout of the log lines (%(default)s)"},
     "--topic": {"required": True, "help": "kafka://host:port/name, or a folder"},
     "--output": {"required": True, "help": "folder for the job's tables and progress"},
     "--model": {"required": True, "help": "folder of the cluster model"},
@@ -69,17 +71,18 @@ def spread(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Audit an access log and report on sizes, statuses, hosts, endpoints and 404s."""
-    return log_analysis.analyse_log(spark, args.paths).reports
+    return log_analysis.analyse_log(spark, args.paths, LOG_FORMATS[args.format]).reports
 
 
 def summarise(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the busiest endpoint and weekday pairs and the years with fewest 404s."""
-    return log_summary.summarise_logs(spark, args.paths).reports
+    return log_summary.summarise_logs(spark, args.paths, LOG_FORMATS[args.format]).reports
 
 
 def load_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     """Parse log files into a request table by year, setting unusable lines aside."""
-    return request_table.load_request_table(with_line_ids(read_lines(spark, args.paths)), args.output).requests
+    lines = with_line_ids(read_lines(spark, args.paths))
+    return request_table.load_request_table(lines, args.output, LOG_FORMATS[args.format]).requests
 
 
 def start_report(spark: SparkSession, args: Namespace) -> None:
@@ -150,9 +153,9 @@ JOBS: dict[Job, Sequence[str]] = {
     query: ("name", "data_dir"),
     top_words: ("paths", "--words", "--min-length"),
     spread: ("source", "--output", "--shards"),
-    analyse: ("paths",),
-    summarise: ("paths",),
-    load_requests: ("paths", "--output"),
+    analyse: ("paths", "--format"),
+    summarise: ("paths", "--format"),
+    load_requests: ("paths", "--output", "--format"),
     start_report: ("paths", "--output"),
     merge_report: ("paths", "--output"),
     fit_clusters: ("paths", "--model", "--clusters"),

@@ -52,6 +52,8 @@ EXTENDED_LOG = LogFormat(
     content_size=r'" \d{3} (\d+)(?: |\z)',
 )
 
+LOG_FORMATS = {"common": COMMON_LOG, "extended": EXTENDED_LOG}
+
 
 def _where_to_search(name: str, line: Column | str, log_format: LogFormat) -> Column | str:
     """A size that ends the line lies within its last two tokens, which are far quicker to cut off than to scan to."""

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.functions.log_fields import COMMON_LOG, LogFormat
 from logwright.operators import quality, sizes, traffic
 from logwright.operators.parsing import LINE_FIELDS, parse_lines
 from logwright.sources.literals import literal_table
@@ -34,13 +35,13 @@ class MalformedLines(NamedTuple):
     total: int
 
 
-def analyse_log(spark: SparkSession, paths: str | Sequence[str]) -> LogAnalysis:
+def analyse_log(spark: SparkSession, paths: str | Sequence[str], log_format: LogFormat = COMMON_LOG) -> LogAnalysis:
     """Parse plain or gzip log files once, and derive every report from the columns that it needs.
 
     Text files hold a null line as an empty one, so empty lines are what `null_lines` counts.
     """
     lines = read_lines(spark, paths).withColumn("is_null_line", F.col("value") == "")
-    parsed = parse_lines(lines, [*LINE_FIELDS, "time"], keep=["is_null_line"])
+    parsed = parse_lines(lines, [*LINE_FIELDS, "time"], keep=["is_null_line"], log_format=log_format)
     # Of these fields the audits need to know only whether they are there, so their text is not stored.
     presence = {name: F.when(F.isnotnull(name), True) for name in ("timestamp", "method", "protocol")}
     requests = materialize(parsed.withColumns(presence), "requests")

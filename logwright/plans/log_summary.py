@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.functions.log_fields import is_usable
+from logwright.functions.log_fields import COMMON_LOG, LogFormat, is_usable
 from logwright.operators import summary
 from logwright.operators.parsing import parse_lines
 from logwright.sources.literals import literal_table
@@ -28,12 +28,12 @@ class LogSummary(NamedTuple):
     parsed_rows: int
 
 
-def summarise_logs(spark: SparkSession, paths: str | Sequence[str]) -> LogSummary:
+def summarise_logs(spark: SparkSession, paths: str | Sequence[str], log_format: LogFormat = COMMON_LOG) -> LogSummary:
     """Compute both reports and the row counts in a single pass over plain and gzip log files.
 
     The row counts are part of the aggregation and not metrics, which would count twice if a stage ran again.
     """
-    requests = parse_lines(read_lines(spark, paths), summary.SUMMARY_FIELDS)
+    requests = parse_lines(read_lines(spark, paths), summary.SUMMARY_FIELDS, log_format=log_format)
     outcome = F.when(is_usable(), _PARSED).otherwise(_UNREADABLE)
     ranked = summary.rank_summary(summary.summary_counts(requests, outcome)).collect()
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwright.functions.log_fields import is_usable
+from logwright.functions.log_fields import COMMON_LOG, LogFormat, is_usable
 from logwright.operators.parsing import REQUEST_FIELDS, fill_content_size, parse_lines
 from logwright.sources.parquet import replace_table
 
@@ -20,12 +20,12 @@ class LoadedLog(NamedTuple):
     quarantine: DataFrame
 
 
-def load_request_table(lines: DataFrame, output: str) -> LoadedLog:
+def load_request_table(lines: DataFrame, output: str, log_format: LogFormat = COMMON_LOG) -> LoadedLog:
     """Store the usable lines in `<output>/log/part=requests/year=N` and all others in `<output>/log/part=quarantine`.
 
     One write fills both, so the lines are parsed once, and a second run replaces the two parts together.
     """
-    parsed = fill_content_size(parse_lines(lines, keep=["line_id", "value"]))
+    parsed = fill_content_size(parse_lines(lines, keep=["line_id", "value"], log_format=log_format))
     routed = parsed.withColumns(
         {
             "value": F.when(~is_usable(), F.col("value")),

@@ -6,18 +6,22 @@ published so far and returns. With any other, a topic's consumer returns once it
 and a watcher of text files runs until its query is stopped.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from logwright.operators.messages import decode_messages, is_end_marker
 from logwright.sources import filesystem
 from logwright.sources.scratch import runs_on_one_machine
 from logwright.sources.topics import Topic
 
+log = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL = "10 seconds"
 AVAILABLE_NOW = "available-now"
 
@@ -89,16 +93,24 @@ def run_batches(stream: DataFrame, handler: BatchHandler, output: str, interval:
 
 def _await_marker(query: StreamingQuery) -> bool:
     """Wait until a batch with a marker has finished, or return False when the query ends without one."""
-    has_ended, checked_until = False, None
+    for progress in _progress_reports(query):
+        log.info("Batch %d: %d rows in %d ms", progress.batchId, progress.numInputRows, progress.batchDuration)
+        markers = progress.observedMetrics.get(_MARKER_METRIC)
+        if markers and markers.seen:
+            return True
+    return False
+
+
+def _progress_reports(query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
+    """Each of a query's progress reports as it appears, until the query ends."""
+    has_ended, reported = False, set()
     while not has_ended:
         has_ended = query.awaitTermination(_POLL_SECONDS)
         latest = query.lastProgress
-        if latest and latest.timestamp != checked_until:
-            checked_until = latest.timestamp
-            metrics = (progress.observedMetrics.get(_MARKER_METRIC) for progress in query.recentProgress)
-            if any(metric and metric.seen for metric in metrics):
-                return True
-    return False
+        if latest and latest.timestamp not in reported:
+            recent = query.recentProgress
+            yield from (progress for progress in recent if progress.timestamp not in reported)
+            reported = {progress.timestamp for progress in recent}
 
 
 @contextmanager

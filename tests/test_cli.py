@@ -37,6 +37,17 @@ def test_commands_print_their_result(run, command, expected):
     assert expected in run(command)
 
 
+@pytest.mark.parametrize(
+    ("command", "expected"),
+    [("analyse", "localhost"), ("summarise", "not_found_years"), ("load-requests --output {dir}/out", "localhost")],
+)
+def test_the_extended_format_can_be_chosen(run, tmp_path, command, expected):
+    numeric_user = log_line("localhost", status=404).replace("- -", "- 123")
+    (tmp_path / "extended.log").write_text(numeric_user)
+    assert expected not in run(command + " {dir}/extended.log")
+    assert expected in run(command + " {dir}/extended.log --format extended")
+
+
 def test_a_fitted_model_labels_a_log(spark, run, tmp_path):
     run("fit-clusters {dir}/logs --model {dir}/model --clusters 2")
     assert run("label {dir}/logs --model {dir}/model --save {dir}/labels") == ""

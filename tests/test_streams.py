@@ -89,6 +89,14 @@ def test_a_job_waits_for_the_marker_and_keeps_the_lines_that_it_overtook(spark,
     assert_rows(restarted.result(PATIENCE_SECONDS), [(0, 5, 1, 3000)])
 
 
+def test_every_batch_is_logged_once(spark, feed, output, caplog):
+    caplog.set_level("INFO", "logwright")
+    feed.deliver_lines(log_line(), log_line())
+    feed.deliver_lines(log_line())
+    ingest.count_deliveries(spark, feed.topic, output, AVAILABLE_NOW)
+    assert [message.partition(" in ")[0] for message in caplog.messages] == ["Batch 0: 2 rows", "Batch 1: 1 rows"]
+
+
 def test_a_failing_batch_ends_the_job_and_leaves_the_session_as_it_was(spark, feed, output):
     def fail(*_):
         raise OSError("made-up failure")
@@ -184,6 +192,14 @@ def test_clusters_are_learned_from_the_first_requests_and_reused(spark, feed, tm
     assert_rows(spark.read.parquet(f"{output}/not_found_years"), [(2021, 1, 1, 2)])
 
 
+def test_the_cluster_consumer_ends_on_a_marker_before_any_request(spark, feed, tmp_path, output, in_background):
+    feed.deliver_lines(MARKER)
+    model = str(tmp_path / "model")
+    job = in_background(clusters.consume_clusters, spark, feed.topic, model, output, QUICKLY)
+    assert job.result(PATIENCE_SECONDS).isEmpty()
+    assert not RequestModel.is_saved(spark, model)
+
+
 def test_refreshed_clusters_follow_the_traffic(spark, feed, output):
     feed.deliver_lines(*[log_line()] * 8)
     feed.deliver_lines("junk")
