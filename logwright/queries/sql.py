@@ -81,7 +81,7 @@ def summary(requests: str, pairs: int = 10) -> str:
 def visit_lines(requests: str) -> str:
     """A subquery with the lines that have host and time, and the number of the host's `visit` that each belongs to."""
     return f"""(
-        SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY host ORDER BY "time") AS visit
+        SELECT *, sum(if(pause > 1800, 1, 0)) OVER (PARTITION BY host ORDER BY "time") AS visit
         FROM (SELECT *, epoch("time") - lag(epoch("time")) OVER (PARTITION BY host ORDER BY "time") AS pause
               FROM {requests} WHERE host IS NOT NULL AND "time" IS NOT NULL))"""
 
