@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.llm import language_model, packing
-from logwright.llm.tables import fold_of, read_documents
+from logwright.llm import language_model, packing, resharding, vector_search, web_archives, wrappers
+from logwright.llm.batches import or_empty
+from logwright.llm.tables import fold_of, read_corpus_table, read_documents
 from logwright.llm.tokens import tokenizer_path
+from logwright.sources.scratch import materialize, scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+SHARDS = 16
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +22,71 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.place_pieces(digests, packing.pool_count(docs))
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+), resolved AS (
+    SELECT *, CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END
+        AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM resolved
+"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages into ZIP-packaged web archives, and describe each record as it is read back from them."""
+    archives = web_archives.write_archives(read_corpus_table(spark, data_dir, "pages"), scratch_folder(spark, "wacz"))
+    records = web_archives.read_records(web_archives.read_index(archives))
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    digests = materialize(records.withColumns(measures).drop("payload", "url", "date"), "records")
+    return web_archives.resolve_revisits(digests, *measures).select("page_id", *measures, "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, found by comparing it with other pages of its host."""
+    texts = wrappers.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the files of the documents into 16 shards of near equal bytes, and say where each document then lies."""
+    size = F.octet_length(or_empty("text")).cast("long") + 1
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return resharding.reshard(docs, size, [1] * SHARDS, scratch_folder(spark, "shards")).rows.select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(or_empty("text")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS components
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.components, v.components)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 10
+"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten of all others with the greatest inner product."""
+    vectors = vector_search.quantise(read_corpus_table(spark, data_dir, "embeddings"))
+    return vector_search.BitSlicedIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a hidden Markov model that has not seen one fold of seven."""
     docs = read_documents(spark, data_dir)
