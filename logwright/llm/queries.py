@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.llm import language_model, packing, resharding, vector_search, web_archives, wrappers
+from logwright.llm import (
+    decontamination,
+    language_model,
+    near_duplicates,
+    packing,
+    resharding,
+    toxicity,
+    vector_search,
+    web_archives,
+    wrappers,
+)
 from logwright.llm.batches import or_empty
 from logwright.llm.tables import fold_of, read_corpus_table, read_documents
 from logwright.llm.tokens import tokenizer_path
@@ -65,6 +75,30 @@ def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model that has learned from the folder's labels, except for those of fold 0 of five."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.train_toxicity(docs, labels.where(fold_of("doc_id", 5) != 0))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, and whether its label was held out from training."""
+    model = toxicity_model(read_corpus_table(spark, data_dir, "documents"), data_dir)
+    held_out, predicted = fold_of("doc_id", 5) == 0, (F.col("score") >= 0.5).cast("int")
+    scored = model.score(read_documents(spark, data_dir))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's benchmark as questions and answers."""
+    return decontamination.completion_items(read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains an item of the benchmark, and the evidence."""
+    return decontamination.flag_contaminated(read_documents(spark, data_dir), benchmark_items(spark, data_dir))
+
+
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS components
@@ -87,6 +121,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.BitSlicedIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and whether it is the one of that class to keep."""
+    classes = near_duplicates.duplicate_classes(read_documents(spark, data_dir))
+    return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a hidden Markov model that has not seen one fold of seven."""
     docs = read_documents(spark, data_dir)
