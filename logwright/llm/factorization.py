@@ -1,5 +1,6 @@
 """A second-order factorization machine for examples that are sets of features (Rendle, 2010)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,7 @@ from logwright.llm.arrays import list_sums, offsets_of, owners_of, ranges
 _BATCH_EXAMPLES = 256
 _INITIAL_SPREAD = 0.05
 _UNTRAINED_BIAS = -0.01
+_VALIDATION_FOLDS = 5
 _MOMENTUM, _MEMORY = 0.9, 0.99
 
 
@@ -17,19 +19,46 @@ def logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Sets of `features` laid end to end, their `labels` of 0 or 1, and the `importance` of each in the loss."""
+
+    features: np.ndarray
+    offsets: np.ndarray
+    labels: np.ndarray
+    importance: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.labels)
+
+    def take(self, rows: np.ndarray) -> "Examples":
+        """The examples at the given positions."""
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        features = self.features[ranges(self.offsets[rows], lengths)]
+        return Examples(features, offsets_of(lengths), self.labels[rows], self.importance[rows])
+
+
 @dataclass(frozen=True)
 class Training:
-    """How a machine is fitted: the length of its factor vectors, the number and size of steps, and the penalties."""
+    """How a machine is fitted: the length of its factor vectors, the number and size of steps, and the L1 penalties.
+
+    Factors near 0 have next to no gradient. Pairs of features that say nothing alone are therefore found only if the
+    factors go unpenalised for the first share `exploration` of the steps, at the price of fitting more noise.
+    """
 
     rank: int = 8
     steps: int = 400
     learning_rate: float = 0.3
-    factor_learning_rate: float = 0.2
-    weight_penalty: float = 0.002
+    factor_learning_rate: float = 0.08
+    weight_penalty: float = 0.03
     factor_penalty: float = 0.02
+    exploration: float = 0.0
     seed: int = 1
 
 
+CAUTIOUS, EXPLORING = Training(), Training(factor_learning_rate=0.3, exploration=0.4)
+
+
 class _Adam:
     """The running moments of one parameter's gradient (Kingma and Ba, 2015)."""
 
@@ -37,12 +66,14 @@ class _Adam:
         self._mean = self._square = 0.0
         self._steps = 0
 
-    def direction(self, gradient: np.ndarray) -> np.ndarray:
+    def step(self, values: np.ndarray, gradient: np.ndarray, rate: float, penalty: float) -> None:
+        """Move the values against the gradient, and then towards 0 by the penalty on their size, but not past it."""
         self._steps += 1
         self._mean = _MOMENTUM * self._mean + (1 - _MOMENTUM) * gradient
         self._square = _MEMORY * self._square + (1 - _MEMORY) * gradient**2
-        spread = np.sqrt(self._square / (1 - _MEMORY**self._steps))
-        return self._mean / (1 - _MOMENTUM**self._steps) / (spread + 1e-8)
+        stride = rate / (np.sqrt(self._square / (1 - _MEMORY**self._steps)) + penalty + 1e-8)
+        values -= stride * self._mean / (1 - _MOMENTUM**self._steps)
+        values -= np.clip(values, -stride * penalty, stride * penalty)
 
 
 @dataclass(frozen=True)
@@ -64,47 +95,54 @@ class FactorizationMachine:
         return self.bias + list_sums(alone[features], offsets) + 0.5 * (sums**2).sum(axis=1), sums
 
     @classmethod
-    def fit(
-        cls,
-        features: np.ndarray,
-        offsets: np.ndarray,
-        labels: np.ndarray,
-        importance: np.ndarray,
-        scales: np.ndarray,
-        training: Training = Training(),
-    ) -> "FactorizationMachine":
-        """Minimise the logistic loss, weighted by each example's `importance`, in mini-batches.
-
-        A present feature has the value of its scale. The penalty is the same for all, so a small scale makes a feature
-        expensive to rely on. The scales are folded into the result. Without examples the odds are just below even.
+    def fit(cls, examples: Examples, scales: np.ndarray, training: Training = CAUTIOUS) -> "FactorizationMachine":
+        """Minimise the logistic loss in mini-batches.
+
+        A present feature has the value of its scale. The L1 penalty is the same for all, so a small scale makes a
+        feature expensive to rely on, and one that is not needed ends at 0 and cannot add up in a large set. The scales
+        are folded into the result. Without examples the odds are just below even.
         """
-        random, examples = np.random.default_rng(training.seed), len(labels)
+        random, count = np.random.default_rng(training.seed), len(examples)
         scales = scales.astype(np.float32)
         weights = np.zeros(len(scales), np.float32)
         factors = random.normal(0, _INITIAL_SPREAD, (len(scales), training.rank)).astype(np.float32)
-        if not examples:
+        if not count:
             return cls(_UNTRAINED_BIAS, weights, 0 * factors)
-        importance = importance / importance.mean()
-        bias = np.log((importance @ labels + 0.5) / (importance @ (1 - labels) + 0.5))
+        positive = examples.importance @ examples.labels
+        bias = np.log([(positive + 0.5) / (examples.importance.sum() - positive + 0.5)])
         bias_moments, weight_moments, factor_moments = _Adam(), _Adam(), _Adam()
 
-        for step in range(training.steps):
-            batch = random.choice(examples, min(examples, _BATCH_EXAMPLES), replace=False)
-            lengths = offsets[batch + 1] - offsets[batch]
-            present, owner = features[ranges(offsets[batch], lengths)].astype(np.intp), owners_of(lengths)
-            model = cls(bias, weights * scales, factors * scales[:, None])
-            margins, sums = model._forward(present, offsets_of(lengths))
-            errors = importance[batch] * (logistic(margins) - labels[batch]) / len(batch)
-
-            by_weight = np.bincount(present, errors[owner], len(scales))
-            by_factor = -model.factors * by_weight[:, None]
-            for column, pulls in enumerate(sums.T * errors):
-                by_factor[:, column] += np.bincount(present, pulls[owner], len(scales))
-            by_weight = by_weight * scales + training.weight_penalty / examples * weights
-            by_factor = by_factor * scales[:, None] + training.factor_penalty / examples * factors
-
-            decay = 1 - step / training.steps
-            bias -= decay * training.learning_rate * bias_moments.direction(errors.sum())
-            weights -= decay * training.learning_rate * weight_moments.direction(by_weight)
-            factors -= decay * training.factor_learning_rate * factor_moments.direction(by_factor)
-        return cls(float(bias), weights * scales, factors * scales[:, None])
+        for progress in np.arange(training.steps) / training.steps:
+            batch = examples.take(random.choice(count, min(count, _BATCH_EXAMPLES), replace=False))
+            model = cls(bias[0], weights * scales, factors * scales[:, None])
+            by_bias, by_weight, by_factor = model._gradients(batch)
+            rate, factor_rate = (1 - progress) * training.learning_rate, (1 - progress) * training.factor_learning_rate
+            factor_penalty = training.factor_penalty * (progress >= training.exploration)
+            bias_moments.step(bias, by_bias, rate, 0.0)
+            weight_moments.step(weights, by_weight * scales, rate, training.weight_penalty / count)
+            factor_moments.step(factors, by_factor * scales[:, None], factor_rate, factor_penalty / count)
+        return cls(float(bias[0]), weights * scales, factors * scales[:, None])
+
+    def _gradients(self, batch: Examples) -> tuple[float, np.ndarray, np.ndarray]:
+        """The slope of the batch's mean loss by the bias, the weights and the factors."""
+        present, owner = batch.features.astype(np.intp), owners_of(np.diff(batch.offsets))
+        margins, sums = self._forward(present, batch.offsets)
+        errors = batch.importance * (logistic(margins) - batch.labels) / batch.importance.sum()
+        by_weight = np.bincount(present, errors[owner], len(self.weights))
+        by_factor = -self.factors * by_weight[:, None]
+        for column, pulls in enumerate(sums.T * errors):
+            by_factor[:, column] += np.bincount(present, pulls[owner], len(self.weights))
+        return errors.sum(), by_weight, by_factor
+
+
+def choose_training(examples: Examples, scales: np.ndarray, trainings: Sequence[Training]) -> Training:
+    """The first of the trainings whose errors on a held-back fifth lie within two standard errors of the fewest."""
+    is_held_back = np.arange(len(examples)) % _VALIDATION_FOLDS == 0
+    if len(trainings) == 1 or is_held_back.all():
+        return trainings[0]
+    np.random.default_rng(trainings[0].seed).shuffle(is_held_back)
+    learning, held_back = examples.take(np.flatnonzero(~is_held_back)), examples.take(np.flatnonzero(is_held_back))
+    machines = (FactorizationMachine.fit(learning, scales, training) for training in trainings)
+    guesses = [machine.margins(held_back.features, held_back.offsets) >= 0 for machine in machines]
+    errors = np.sum(guesses != held_back.labels, axis=1)
+    return trainings[np.argmax(errors - errors.min() <= 2 * np.sqrt(errors + errors.min()))]

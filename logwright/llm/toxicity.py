@@ -6,6 +6,7 @@ Terms count by presence, so that a few insults are not diluted by a long text.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 
 from logwright.llm.arrays import distinct_pairs, from_binary, mix, offsets_of, owners_of, to_binary
 from logwright.llm.batches import Columns, chunks_of, map_chunks, share_library, unused_name
-from logwright.llm.factorization import FactorizationMachine, Training, logistic
+from logwright.llm.factorization import (
+    CAUTIOUS,
+    EXPLORING,
+    Examples,
+    FactorizationMachine,
+    Training,
+    choose_training,
+    logistic,
+)
 from logwright.llm.words import Words, hash_strings, split_terms
 from logwright.sources.scratch import materialize, temporary_scratch
 
@@ -84,14 +93,14 @@ def train_toxicity(
     max_examples: int = MAX_EXAMPLES,
     telling_terms: int = 4096,
     frequent_terms: int = 1024,
-    training: Training = Training(),
+    trainings: Sequence[Training] = (CAUTIOUS, EXPLORING),
 ) -> ToxicityModel:
     """Fit a model on the rows of `doc_id, text` that have a label in `doc_id, toxic`.
 
     At most `max_examples` are used, up to half of them from each class, chosen by a hash of the id and weighted back to
     the true shares. The features are the `telling_terms` whose rates differ most between the classes, and the
     `frequent_terms`, which may matter only in pairs. Spark finds these, and only the examples' feature numbers are
-    collected for the fit.
+    collected for the fit, by whichever of the `trainings` does best on examples held back.
 
     Null ids and null labels are skipped, and a null text has no terms. Of repeated ids one text counts, toxic if any of
     its labels says so. Other columns are ignored. Without examples every score is just below one half.
@@ -111,8 +120,8 @@ def train_toxicity(
         schema = "doc_id long, toxic int, importance double, features binary"
         encoded = map_chunks(examples, encode, schema, "terms").toArrow().sort_by("doc_id")
     features, offsets = from_binary(encoded["features"].combine_chunks(), _FEATURE)
-    toxic, importance = encoded["toxic"].to_numpy(), encoded["importance"].to_numpy()
-    return ToxicityModel(terms, FactorizationMachine.fit(features, offsets, toxic, importance, scales, training))
+    sample = Examples(features, offsets, encoded["toxic"].to_numpy(), encoded["importance"].to_numpy())
+    return ToxicityModel(terms, FactorizationMachine.fit(sample, scales, choose_training(sample, scales, trainings)))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
