@@ -21,7 +21,7 @@ _HORIZON_MARGIN = 2.0
 
 
 class _Processes(NamedTuple):
-    """Poisson processes over `width` levels each, of which the set reaches the first `reached`, and their next points."""
+    """Poisson processes and their next points. Each covers `width` levels, of which its set reaches `reached`."""
 
     owner: np.ndarray
     width: np.ndarray

@@ -1,7 +1,6 @@
 """Running array code on the rows of a table, a bounded amount at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,19 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logwright.llm.arrays import slices_within
-from logwright.sources.scratch import runs_on_one_machine
+from logwright.sources.scratch import share_library
 
 CHUNK_BYTES = 4 << 20
 
 Columns = list
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let the Python workers of a local session import this library. A cluster gets it by `--py-files`."""
-    if runs_on_one_machine(spark):
-        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

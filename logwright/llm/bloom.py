@@ -37,7 +37,8 @@ class BlockedBloomFilter:
         self.blocks = max(1, math.ceil(min(keys.count() * bits_per_key / 8, max_bytes) / _BLOCK_BYTES))
         words = [F.bit_or(mask).alias(f"word{number}") for number, mask in enumerate(_bit_masks(F.col("hash")))]
         hashes = keys.select(F.xxhash64(key.name).alias("hash"))
-        self._table = materialize(hashes.groupBy(F.pmod("hash", F.lit(self.blocks)).alias("number")).agg(*words), "bloom")
+        blocks = hashes.groupBy(F.pmod("hash", F.lit(self.blocks)).alias("number"))
+        self._table = materialize(blocks.agg(*words), "bloom")
 
     def mark(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add the column `name`: false if the key is surely not listed, true if it may be."""

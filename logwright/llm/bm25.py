@@ -5,6 +5,7 @@ block maxima then shows at once which ranges a query can skip, and WAND runs in
 thousands of queries side by side.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +38,9 @@ class Bm25Index:
     range_count: int
 
     @classmethod
-    def of(cls, terms: np.ndarray, lengths: np.ndarray, term_count: int, block_entries: int = BLOCK_ENTRIES) -> "Bm25Index":
+    def of(
+        cls, terms: np.ndarray, lengths: np.ndarray, term_count: int, block_entries: int = BLOCK_ENTRIES
+    ) -> "Bm25Index":
         """Index entries of the given `lengths`, whose term numbers are laid end to end."""
         postings, frequency = np.unique((terms.astype(np.int64) << 32) | owners_of(lengths), return_counts=True)
         term, entry = postings >> 32, postings & 0xFFFFFFFF
@@ -74,7 +77,7 @@ class Bm25Index:
                 found.append((queries.start + cell // self.range_count, entry, np.minimum(score / _FULL_SCORE, 1)))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
-    def _wand(self, cells: np.ndarray, blocks: np.ndarray, needed: float):
+    def _wand(self, cells: np.ndarray, blocks: np.ndarray, needed: float) -> Iterator[tuple[np.ndarray, ...]]:
         """Move one cursor through each block. A cell is one query in one range, and all cells take a step together.
 
         With a cell's cursors ordered by entry, the pivot is the entry at which their maxima first add up to the

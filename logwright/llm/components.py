@@ -21,14 +21,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     priorities shrink long chains in a logarithmic number of rounds, and keeping them for two rounds finishes any star.
     Neighbours are reduced before they are shuffled, so a node may have any number of them.
     """
+    ends = [F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node in "ab" for other in "ab"]
     labels = None
     for round_number in itertools.count():
-        both_ways = F.array(*(F.struct(F.col(node).alias("node"), F.col(other).alias("other")) for node in "ab" for other in "ab"))
         lowest = F.min_by("other", F.xxhash64("other", F.lit(round_number // 2))).alias("label")
-        step = materialize(links.select(F.inline(both_ways)).groupBy("node").agg(lowest), "contraction")
+        step = materialize(links.select(F.inline(F.array(*ends))).groupBy("node").agg(lowest), "contraction")
         labels = step if labels is None else relabel(labels, "label", step)
         contracted = relabel(relabel(links, "a", step), "b", step).where(F.col("a") != F.col("b"))
-        links = materialize(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+        in_order = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        links = materialize(in_order.distinct(), "links")
         if links.isEmpty():
             break
     least = labels.groupBy("label").agg(F.min("node").alias("least"))

@@ -58,8 +58,8 @@ def completion_items(benchmark: DataFrame) -> DataFrame:
     """`item_id, question, answer` for items that are one `text`: the last third of its words completes the rest."""
     words = F.split(F.trim(or_empty("text")), r"\s+")
     asked = F.ceil(F.size(words) * 2 / 3).cast("int")
-    question, answer = F.slice(words, 1, asked), F.slice(words, asked + 1, F.size(words))
-    return benchmark.select("item_id", F.array_join(question, " ").alias("question"), F.array_join(answer, " ").alias("answer"))
+    parts = {"question": F.slice(words, 1, asked), "answer": F.slice(words, asked + 1, F.size(words))}
+    return benchmark.select("item_id", *(F.array_join(part, " ").alias(name) for name, part in parts.items()))
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,8 @@ class ItemIndex:
         starts, stops = (words.lengths[item] * border // parts[item] for border in (part, part + 1))
         order = np.argsort(stops - starts, kind="stable")
         item, starts, lengths = item[order], starts[order], (stops - starts)[order]
-        entries = Bm25Index.of(words.codes[ranges(words.offsets[item] + starts, lengths)], lengths, len(words.spellings))
+        terms = words.codes[ranges(words.offsets[item] + starts, lengths)]
+        entries = Bm25Index.of(terms, lengths, len(words.spellings))
         return cls(items["item_id"].combine_chunks(), words, split_terms(questions).lengths, item, entries)
 
     def match(self, docs: pa.RecordBatch, min_bm25: float) -> Columns:
@@ -110,7 +111,8 @@ class ItemIndex:
             doc, item = divmod(int(pairs[hits[0]]), 1 << 32)
             covered = self._covered(item, [terms[starts[hit] : stops[hit]] for hit in passage[hits]])
             if covered.any():
-                overlaps = [part.mean() if len(part) else None for part in np.split(covered, [self.question_lengths[item]])]
+                parts = np.split(covered, [self.question_lengths[item]])
+                overlaps = [part.mean() if len(part) else None for part in parts]
                 rows.append((docs["doc_id"][doc], self.item_ids[item], scores[hits].max(), *overlaps, covered.sum()))
         return list(zip(*rows, strict=True)) or [[]] * 6
 
@@ -163,10 +165,11 @@ def find_leaks(
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """`doc_id, contaminated` for every row, and `item_id, bm25` and the overlaps of its largest leak, if it has one.
 
-    Ties go to the smaller `item_id`. Rows are judged by id: those that share one share a verdict, and a null id has none
-    of the leaks.
+    Ties go to the smaller `item_id`. Rows are judged by id: those that share one share a verdict, and a null id is
+    never flagged.
     """
-    evidence = F.struct((-F.col("shared_words")).alias("order"), "item_id", "bm25", "question_overlap", "answer_overlap")
+    largest_first = (-F.col("shared_words")).alias("order")
+    evidence = F.struct(largest_first, "item_id", "bm25", "question_overlap", "answer_overlap")
     largest = find_leaks(docs, items, rule).groupBy("doc_id").agg(F.min(evidence).alias("leak"))
     flagged = docs.select("doc_id").join(largest, "doc_id", "left")
     return flagged.select("doc_id", F.col("leak").isNotNull().alias("contaminated"), "leak.*").drop("order")

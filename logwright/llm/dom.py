@@ -98,8 +98,9 @@ class _TreeBuilder(HTMLParser):
         is_block = tag in PARAGRAPHS or tag in _CONTAINERS
         if is_block:
             self.end_block()
-            while (block := self._stack[self._stack[-1].block_index]).tag == "p" or block.tag in _ENDS_OPEN.get(tag, ()):
-                self._close(block.tag)
+            ended = ("p", *_ENDS_OPEN.get(tag, ()))
+            while (open_block := self._stack[self._stack[-1].block_index].tag) in ended:
+                self._close(open_block)
         parent = self._stack[-1]
         element = self._element_for(tag, dict(attrs), parent, is_block)
         block_index = len(self._stack) if is_block or tag in _UNREAD else parent.block_index
@@ -161,7 +162,8 @@ class _TreeBuilder(HTMLParser):
             return None
         label, is_furniture = tag, tag == "form"
         if attrs:
-            if "hidden" in attrs or attrs.get("role") in _FURNITURE_ROLES or _INVISIBLE.search(attrs.get("style") or ""):
+            is_hidden = "hidden" in attrs or _INVISIBLE.search(attrs.get("style") or "")
+            if is_hidden or attrs.get("role") in _FURNITURE_ROLES:
                 return None
             classes = (attrs.get("class") or "").split()
             names = [name.lower() for name in _NAME_WORDS.findall(" ".join([*classes, attrs.get("id") or ""]))]

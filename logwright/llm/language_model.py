@@ -126,7 +126,8 @@ def tokenize(texts: pa.Array) -> Words:
     """The tokens of each text, the end token included."""
     words = split_words(pc.ascii_lower(texts))
     spellings = pa.concat_arrays([words.spellings, pa.array([END_TOKEN], words.spellings.type)])
-    return Words(spellings, np.insert(words.codes, words.offsets[1:], len(spellings) - 1), offsets_of(words.lengths + 1))
+    codes = np.insert(words.codes, words.offsets[1:], len(spellings) - 1)
+    return Words(spellings, codes, offsets_of(words.lengths + 1))
 
 
 def token_counts(docs: DataFrame) -> DataFrame:

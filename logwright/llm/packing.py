@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from logwright.llm.arrays import offsets_of, owners_of, ranges, to_binary
-from logwright.llm.batches import Columns, map_chunks, share_library, shuffle_width, unused_name
+from logwright.llm.batches import Columns, map_chunks, shuffle_width, unused_name
 from logwright.llm.tokens import encoder_for
+from logwright.sources.scratch import share_library
 
 WINDOW = 4096
 POOL_DOCUMENTS = 4096

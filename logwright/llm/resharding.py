@@ -212,7 +212,8 @@ def _with_slots(table: DataFrame, files: Sequence[ShardFile]) -> DataFrame:
         filled[file.shard] += file.rows
     name = unused_name(table, "file")
     listed = literal_table(table.sparkSession, starts, "path string, shard int, first_slot long")
-    located = table.withColumn(name, F.struct(_path(table).alias("path"), _row(table).alias("row"))).drop("shard", "slot")
+    position = F.struct(_path(table).alias("path"), _row(table).alias("row"))
+    located = table.withColumn(name, position).drop("shard", "slot")
     joined = located.join(F.broadcast(listed), located[name]["path"] == listed["path"])
     slot = listed["first_slot"] + located[name]["row"]
     return joined.select(located["*"], listed["shard"], slot.alias("slot")).drop(name)

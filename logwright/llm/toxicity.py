@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm.arrays import distinct_pairs, from_binary, mix, offsets_of, owners_of, to_binary
-from logwright.llm.batches import Columns, chunks_of, map_chunks, share_library, unused_name
+from logwright.llm.batches import Columns, chunks_of, map_chunks, unused_name
 from logwright.llm.factorization import (
     CAUTIOUS,
     EXPLORING,
@@ -27,7 +27,7 @@ from logwright.llm.factorization import (
     logistic,
 )
 from logwright.llm.words import Words, hash_strings, split_terms
-from logwright.sources.scratch import materialize, temporary_scratch
+from logwright.sources.scratch import materialize, share_library, temporary_scratch
 
 MAX_EXAMPLES = 20_000
 
@@ -77,7 +77,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([[], *(shared.value.probabilities(texts[part]) for part in chunks_of(texts))]))
+            scores = [shared.value.probabilities(texts[part]) for part in chunks_of(texts)]
+            return pa.array(np.concatenate([[], *scores]))
 
         return docs.withColumn(name, toxicity("text"))
 

@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm.arrays import owners_of, ranges
-from logwright.llm.batches import share_library
 from logwright.llm.bit_slices import BitSlicedBlock
 from logwright.operators.ranking import top_rows_per_group
-from logwright.sources.scratch import materialize
+from logwright.sources.scratch import materialize, share_library
 
 BLOCK_ROWS = 8192
 

@@ -46,7 +46,8 @@ def format_record(
         block += payload
         fields = {"WARC-Type": "response"}
     else:
-        fields = {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": record_id(refers_to, digest)}
+        original = record_id(refers_to, digest)
+        fields = {"WARC-Type": "revisit", "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": original}
     fields |= {
         "WARC-Record-ID": record_id(page_id, digest),
         "WARC-Page-ID": page_id,

@@ -10,6 +10,7 @@ import hashlib
 import itertools
 import json
 import posixpath
+import re
 import uuid
 import zipfile
 import zlib
@@ -39,7 +40,7 @@ RECORD_SCHEMA = (
 )
 
 _WARC_MEMBER, _INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
-_INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
+_INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
 _INDEX_ROWS_PER_BATCH = 10_000
 _GAP_WORTH_READING = 64 << 10
 
@@ -171,7 +172,7 @@ def read_index(archives: DataFrame) -> DataFrame:
 def _index_entries(package: pa.NativeFile) -> Iterator[tuple]:
     members = [member for member in read_directory(package) if member.size]
     warcs = {member.name.removeprefix("archive/"): member for member in members if member.name.startswith("archive/")}
-    indexes = [member for member in members if member.name.startswith("indexes/") and member.name.endswith(_INDEX_SUFFIXES)]
+    indexes = [member for member in members if _INDEX_NAME.fullmatch(member.name)]
     if warcs and not indexes:
         raise DamagedArchive("There is no index")
     starts = {name: member.data_offset(package) for name, member in warcs.items() if member.method == STORED}

@@ -147,7 +147,9 @@ class _Content:
         while region.children and not region.blocks:
             inner = max(region.children, key=lambda child: child.prose)
             others = [child.element for child in region.children if child is not inner]
-            continues_text = any(other.tag in PARAGRAPHS or other.label == inner.element.label != "div" for other in others)
+            continues_text = any(
+                other.tag in PARAGRAPHS or other.label == inner.element.label != "div" for other in others
+            )
             loses_title = region.richest("h1") and not inner.richest("h1")
             if continues_text or loses_title or inner.prose < _REGION_SHARE * region.prose:
                 break

@@ -15,7 +15,15 @@ from logwright.llm.tables import SCHEMAS
 from logwright.sources.literals import literal_table
 
 # Deliberately awkward texts, made up for the tests.
-ODD_TEXTS = [None, "", " \t\r\n", "x", "Ünï\u0301code İ\xa0ß 漢字 🙂\x1c\x00", "a\x0bb\x0cc  <|endoftext|> it's", "y" * 20_000]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n",
+    "x",
+    "Ünï\u0301code İ\xa0ß 漢字 🙂\x1c\x00",
+    "a\x0bb\x0cc  <|endoftext|> it's",
+    "y" * 20_000,
+]
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
@@ -47,4 +55,5 @@ def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
+    return list(zip(*table.to_pydict().values(), strict=True))

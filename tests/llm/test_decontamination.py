@@ -48,7 +48,8 @@ def test_block_max_wand_finds_what_exhaustive_scoring_finds(monkeypatch, block_e
     index = bm25.Bm25Index.of(np.concatenate(entries), np.array(list(map(len, entries))), 120, block_entries)
     found = index.search(np.concatenate(passages), offsets_of(list(map(len, passages))), threshold)
     assert len(found[0]) == len(expected) > 0
-    assert {(query, entry): score for query, entry, score in zip(*found, strict=True)} == pytest.approx(expected, abs=1e-5)
+    scores = {(query, entry): score for query, entry, score in zip(*found, strict=True)}
+    assert scores == pytest.approx(expected, abs=1e-5)
 
 
 @pytest.mark.parametrize("max_index_bytes", [1 << 20, 5000])
@@ -62,7 +63,8 @@ def test_leaks_are_found_at_any_position_and_mere_likeness_is_not(spark, max_ind
         ("Q: which river flows through the old town of Exampleton\nAnswer: the Foo.", 2),
         (" ".join(ITEMS[2][1].split()[90:170]), 3),
     ]
-    clean = [*ODD_TEXTS, " ".join(random.Random(1).sample(item.split(), 36)), ITEMS[1][1], "What now? Yes", prose(8, 5000)]
+    shuffled = " ".join(random.Random(1).sample(item.split(), 36))
+    clean = [*ODD_TEXTS, shuffled, ITEMS[1][1], "What now? Yes", prose(8, 5000)]
     docs = documents(spark, enumerate([text for text, _ in leaking] + clean))
     leaks = find_leaks(docs, items_of(spark, ITEMS + ITEMS[:1]), max_index_bytes=max_index_bytes)
     assert_rows(leaks.select("doc_id", "item_id"), [(n, item_id) for n, (_, item_id) in enumerate(leaking)])

@@ -27,14 +27,15 @@ def plain_tokens(text):
 
 def path_probabilities(sequence):
     return {
-        path: CHAIN.start[path[0]] * CHAIN.transitions[path[:-1], path[1:]].prod() * CHAIN.emissions[sequence, path].prod()
+        path: np.prod([CHAIN.start[path[0]], *CHAIN.transitions[path[:-1], path[1:]], *CHAIN.emissions[sequence, path]])
         for path in itertools.product(range(3), repeat=len(sequence))
     }
 
 
 def assert_unigram_columns(row, text, counts):
     tokens, total = plain_tokens(text), counts.total()
-    assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(token in counts for token in tokens), total)
+    assert (row.n_tokens, row.train_tokens) == (len(tokens), total)
+    assert row.n_known == sum(token in counts for token in tokens)
     assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens))
 
 

@@ -81,7 +81,8 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, partner_growth):
 
 def test_one_of_each_class_of_odd_rows_stays(spark):
     long_text = prose(1, 150_000)
-    rows = [*enumerate(ODD_TEXTS), (3, "x"), (10, " X\n"), (11, "x y"), (12, long_text), (13, edited(long_text, 900, 1))]
+    rows = [*enumerate(ODD_TEXTS), (3, "x"), (10, " X\n"), (11, "x y")]
+    rows += [(12, long_text), (13, edited(long_text, 900, 1))]
     own = ["class_id", "size", "bucket", "count", "possible"]
     docs = with_columns_named(documents(spark, [*rows, (None, "x"), (None, "x")]), *own)
     kept = [(doc_id, dict(rows)[doc_id]) for doc_id in (0, 3, 4, 5, 6, 11, 12)] + [(None, "x")] * 2

@@ -16,7 +16,8 @@ def test_each_stage_drops_just_its_own_cases(spark, tmp_path):
 
     docs = with_columns_named(read_corpus_table(spark, data_dir, "documents"), "score", "toxic", "class_id", "offset")
     kept, columns = [*texts, 3], docs.columns
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [range(0, 200, 4), [3, 200, 201, 204], [202]], strict=False):
+    dropped_by_stage = [range(0, 200, 4), [3, 200, 201, 204], [202]]
+    for (name, stage), dropped in zip(corpus_pipeline.STAGES, dropped_by_stage, strict=False):
         docs = materialize(stage(spark, docs, data_dir), name)
         for doc_id in dropped:
             kept.remove(doc_id)

@@ -11,7 +11,8 @@ from tests.support.compare import assert_rows
 
 @pytest.fixture(scope="module")
 def odd_corpus(tmp_path_factory) -> str:
-    vectors = [(n * 25, [n % 3 - 1.0, n % 5 / 7]) for n in range(-8, 30)] + [(1000, None), (1, [None, 1]), (2, [math.inf, 0])]
+    vectors = [(n * 25, [n % 3 - 1.0, n % 5 / 7]) for n in range(-8, 30)]
+    vectors += [(1000, None), (1, [None, 1]), (2, [math.inf, 0])]
     pages = [(n, text and text[:20], text) for n, text in enumerate(ODD_TEXTS * 3)]
     return write_corpus(tmp_path_factory.mktemp("odd"), embeddings=vectors, pages=pages)
 

@@ -20,7 +20,7 @@ def write_shards(spark, folder, row_counts):
     folder.mkdir()
     ids = itertools.count()
     for shard, rows in enumerate(row_counts):
-        pq.write_table(pa.table({"id": pa.array(itertools.islice(ids, rows), pa.int64())}), folder / f"{shard} a.parquet")
+        pq.write_table(pa.table({"id": list(itertools.islice(ids, rows))}), folder / f"{shard} a.parquet")
     return spark.read.parquet(str(folder))
 
 
@@ -102,7 +102,8 @@ def test_odd_rows_keep_all_their_columns(spark, tmp_path, output):
 def test_sample_documents_fill_sixteen_even_shards(spark, sample_data):
     rows = queries.resharded_documents(spark, sample_data).collect()
     texts = stored_rows(sample_data, "documents", "doc_id", "text")
-    assert sorted(row[:3] for row in rows) == [(n, len(text.encode()) + 1, zlib.crc32(text.encode())) for n, text in sorted(texts)]
+    expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in sorted(texts)]
+    assert sorted(row[:3] for row in rows) == expected
     sizes = {shard: sum(row.size for row in members) for shard, members in shard_rows(rows).items()}
     assert sorted(sizes) == list(range(16))
     assert max(abs(size - sum(sizes.values()) / 16) for size in sizes.values()) <= max(row.size for row in rows)

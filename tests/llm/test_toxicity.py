@@ -23,7 +23,9 @@ def test_margins_equal_the_sum_over_all_pairs():
     machine = FactorizationMachine(0.3, draw.normal(size=6), draw.normal(size=(6, 3)))
     examples = [[], [4], [0, 2, 3, 5], [], [1, 2]]
     expected = [
-        0.3 + machine.weights[example].sum() + sum(a @ b for a, b in itertools.combinations(machine.factors[example], 2))
+        0.3
+        + machine.weights[example].sum()
+        + sum(a @ b for a, b in itertools.combinations(machine.factors[example], 2))
         for example in examples
     ]
     assert machine.margins(np.array(sum(examples, [])), np.array([0, 0, 1, 5, 5, 7])) == pytest.approx(expected)

@@ -23,7 +23,7 @@ def test_the_filter_passes_all_keys_and_few_others(spark):
 def test_the_join_removes_the_false_positives_of_an_overfull_filter(spark):
     keys = KeyList(spark.range(0, 3000, 3).selectExpr("nullif(id, 0)"), max_bytes=128)
     numbers = [*range(1, 3000), 3, 4, None]
-    rows = with_columns_named(literal_table(spark, [(n,) for n in numbers], "n int"), "possible", "listed_key", "number")
+    rows = with_columns_named(literal_table(spark, zip(numbers), "n int"), "possible", "listed_key", "number")
     assert keys.filter.blocks == 2 and keys.filter.mark(rows, "n", "hit").where("hit").count() > 2500
     listed = set(range(3, 3000, 3))
     assert_rows(keys.mark(rows, "n", "hit"), [(n, "own", "own", "own", n in listed) for n in numbers])

@@ -114,5 +114,5 @@ def test_only_the_wanted_ranges_of_a_foreign_package_are_parsed(spark, tmp_path)
 def test_one_package_is_read_by_several_tasks(spark, output):
     pages = spark.range(300, numPartitions=1).selectExpr("id AS page_id", "'u' AS url", "string(id) AS html")
     records = web_archives.read_records(web_archives.read_index(web_archives.write_archives(pages, output)), 5000)
-    total, tasks = records.selectExpr("spark_partition_id() AS task").selectExpr("count(*)", "count(DISTINCT task)").first()
-    assert total == 300 and tasks > 3
+    tasks = records.selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 300 and len(set(tasks)) > 3

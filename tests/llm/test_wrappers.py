@@ -28,7 +28,8 @@ def unmarked_page(seed: int) -> str:
     return (
         f"<div><div>Welcome to the Daily Example</div>{'<div><i>Sale now on</i></div>' * (seed % 2)}"
         f"<div class=c{seed}><div><h1>Title {seed}</h1>{paragraphs(story(seed))}<p>Thanks for reading</p></div>"
-        f"<div><p>Weather {seed}</p></div></div><div><a href=x>More {prose(seed, 5)}</a></div><div>{prose(-1, 300)}</div>"
+        f"<div><p>Weather {seed}</p></div></div><div><a href=x>More {prose(seed, 5)}</a></div>"
+        f"<div>{prose(-1, 300)}</div>"
     )
 
 
@@ -57,9 +58,11 @@ def test_copies_of_an_article_do_not_become_template():
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<title>t</title><script>var p='</p>'</script><style>p{}</style><!-- c --><p>a &amp;lt; &#233;\n b", "a &lt; é b"),
+        ("<title>t</title><script>var p='</p>'</script><style>p{}</style><!-- c --><p>a", "a"),
+        ("<p>a &amp;lt; &#233;\n b", "a &lt; é b"),
         ("<header>h</header><nav>n</nav><main>m<aside>s</aside>n<form>f</form></main><footer>f</footer>", "m n"),
-        ("<article><header><h1>T</h1></header><p>un<b>brok</b>en<br>line<p><b>open<p>next</article>x", "T unbroken line open next"),
+        ("<article><header><h1>T</h1></header><p><b>open<p>next</article>x", "T open next"),
+        ("<p>un<b>brok</b>en<br>line", "unbroken line"),
         ("<article><p>a<span class='adSlot'>buy</span></p><div id=comments><article>long reply</article></div>", "a"),
         ("<form><div class=has-sidebar><article>kept</article><div class=sidebar>no</div></div></form>", "kept"),
         ("<p hidden>a<p style='display: none'>b<p class=download>c<p role=banner>d", "c"),
@@ -69,24 +72,26 @@ def test_copies_of_an_article_do_not_become_template():
         ("<![odd x]><p>&#" + "9" * 5000 + ";", "\ufffd"),
         ("".join(f"<div class={'ab'[n % 2] * n}>x</div>" for n in range(1, 300)), " ".join("x" * 299)),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_a_single_page_is_cleaned_by_its_markup(page, text):
     assert main_texts([page]) == [text]
 
 
 PIECES = [f"<{end}{tag}>" for end in ("", "/") for tag in "p div b a li td nav article svg form".split()]
+PIECES += ["x", "y z", "<", "&#", "<!", "<br/>", "<p/>"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*PIECES, "x", "y z", "<", "&#", "<!", "<br/>", "<p/>"]), max_size=30), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30), max_size=4))
 def test_any_tag_soup_gives_tidy_text(pages):
     assert all(text == " ".join(text.split()) for text in main_texts(["".join(page) for page in pages]))
 
 
 def test_odd_rows_and_a_hot_host(spark):
     rows = [(seed, f"https://{'HOT' if seed % 2 else 'hot'}.example/{seed}", unmarked_page(seed)) for seed in range(200)]
-    odd = [(-1, None, None), (-2, "no host", ""), (None, "a://b", "<p>x"), *[(-3, "a://c", "<p>" + "word " * 200_000)] * 2]
+    odd = [(-1, None, None), (-2, "no host", ""), (None, "a://b", "<p>x")]
+    odd += [(-3, "a://c", "<p>" + "word " * 200_000)] * 2
     pages = with_columns_named(literal_table(spark, rows + odd, PAGE_SCHEMA), "host", "group", "groups", "text")
     texts = extract_main_text(pages, pages_per_wrapper=25)
     expected = [(seed, " ".join([f"Title {seed}", *story(seed)])) for seed in range(200)]
