@@ -1,38 +1,79 @@
 """Streams of the files that appear in a folder. Each file is read once, so it must be complete when it is moved in."""
 
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from logwright.sources import filesystem
+from logwright.sources import filesystem, raw_files
+from logwright.sources.scratch import share_library
 
 # By default Spark ignores files a week older than the newest that it has seen, which would lose late shipments.
 _ANY_FILE_AGE = "3650000d"
 
-# One of * ? [ \ ] { } in a URL-encoded name.
-_GLOB_CHARACTER = r"\*|%(3F|5[BCD]|7[BD])"
+_ODD_FILES_PER_TASK = 16
+
+
+class _OddFileReader(DataSourceStreamReader):
+    """An offset is the list of the folder's oddly named files, so a batch is what two offsets differ by."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+
+    def initialOffset(self) -> dict:
+        return {"files": []}
+
+    def latestOffset(self) -> dict:
+        return {"files": raw_files.oddly_named_files(self._folder)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        new = sorted(set(end["files"]) - set(start["files"]))
+        return [InputPartition(new[at : at + _ODD_FILES_PER_TASK]) for at in range(0, len(new), _ODD_FILES_PER_TASK)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return raw_files.text_blocks(raw_files.opened(partition.value))
+
+
+class _OddFiles(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "logwright_odd_files"
+
+    def streamReader(self, schema: StructType) -> _OddFileReader:
+        return _OddFileReader(self.options["folder"])
 
 
 def watch_lines(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The lines of plain and gzip text files, as `value`.
+    """The lines of plain and gzip text files of any name, as `value`. Markers and checksum files are ignored.
 
-    If one file of a batch has a glob character in its name, Spark 4.1 reads the batch's other files twice. The stream
-    fails on such a name instead of counting wrongly, unless every batch is a single file.
+    Spark's file source gets the ordinary names. It would skip some of the others, and one glob character in a batch
+    makes it read the batch's other files twice, so they come from a source of their own. The limit applies to ordinary
+    names only. Both sources remember every file's name.
     """
-    lines = _reader(spark, max_files_per_batch).text(folder)
-    if max_files_per_batch == 1:
-        return lines
-    name = F.col("_metadata.file_name")
-    complaint = F.concat(F.lit("A watched file has a glob character in its name: "), name)
-    return lines.where(F.assert_true(~name.rlike(_GLOB_CHARACTER), complaint).isNull())
+    share_library(spark)
+    spark.dataSource.register(_OddFiles)
+    ordinary = _reader(spark, max_files_per_batch).text(folder, pathGlobFilter=raw_files.ORDINARY_NAME_GLOB)
+    odd_files = spark.readStream.format(_OddFiles.name()).schema(raw_files.BLOCK_SCHEMA)
+    odd = odd_files.load(folder=filesystem.qualified(spark, folder))
+    return ordinary.union(odd.select(F.explode(F.split("block", "\n"))))
 
 
-def watch_parquet(spark: SparkSession, path: str, schema: str, max_files_per_batch: int | None = None) -> DataFrame:
+def watch_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    max_files_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The rows of a folder of Parquet files, or of a single such file."""
     if filesystem.is_file(spark, path):
         # The file source accepts a single file only as a glob.
         path = f"{path[:-1]}[{path[-1]}]"
-    return _reader(spark, max_files_per_batch).schema(schema).parquet(path)
+    return _reader(spark, max_files_per_batch).options(**(options or {})).schema(schema).parquet(path)
 
 
 def _reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:

@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, for any Hadoop file system URI."""
 
-from collections.abc import Collection
+import time
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)]
 
 
+def files_in(spark: SparkSession, uri: str, name_glob: str) -> list[str]:
+    """The URIs of the files in a folder, or of the one given file, whose names match a glob."""
+    filesystem, path = _resolve(spark, uri)
+    return _file_uris(filesystem.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(name_glob)))
+
+
+def files_matching(spark: SparkSession, pattern: str, name_glob: str) -> list[str]:
+    """`files_in` for all the files and folders that a glob finds."""
+    names = spark._jvm.org.apache.hadoop.fs.GlobFilter(name_glob)
+    searches = (_resolve(spark, glob) for glob in (pattern, f"{pattern}/*"))
+    return [uri for filesystem, path in searches for uri in _file_uris(filesystem.globStatus(path, names) or [])]
+
+
+def _file_uris(statuses) -> list[str]:
+    return [status.getPath().toUri().toString() for status in statuses if status.isFile()]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, path = _resolve(spark, folder)
@@ -52,18 +70,27 @@ def touch(spark: SparkSession, uri: str) -> None:
 class OwnFolders:
     """Tracks the folders that this run creates, so that it can remove those and no others."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, retention_seconds: float = 0):
         self._spark = spark
+        self._retention_seconds = retention_seconds
         self._folders: set[str] = set()
+        self._unwanted_since: dict[str, float] = {}
 
     def claim(self, folder: str) -> None:
         """Note a folder that is about to be written, unless it is there already."""
         if not exists(self._spark, folder):
             self._folders.add(folder)
 
+    def adopt(self, folders: Iterable[str]) -> None:
+        """Note folders that this run has just written."""
+        self._folders.update(folders)
+
     def remove(self, keep: Collection[str] = ()) -> None:
-        """Remove the claimed folders, except those to `keep`."""
-        for folder in self._folders.difference(keep):
-            filesystem, path = _resolve(self._spark, folder)
-            filesystem.delete(path, True)
-            self._folders.remove(folder)
+        """Remove the noted folders that have not been among those to `keep` for the retention time."""
+        now, unwanted = time.monotonic(), self._folders.difference(keep)
+        self._unwanted_since = {folder: self._unwanted_since.get(folder, now) for folder in unwanted}
+        for folder, since in self._unwanted_since.items():
+            if now - since >= self._retention_seconds:
+                filesystem, path = _resolve(self._spark, folder)
+                filesystem.delete(path, True)
+                self._folders.remove(folder)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from logwright.sources import filesystem
 from logwright.sources.literals import literal_table
 
+RETENTION_SECONDS = 600
+
 _PIECE_NAME = re.compile(r"updates-(\d+)-(\d+)")
 
 
@@ -18,16 +20,24 @@ class RunningTable:
     Parquet files cannot be changed in place. So each update writes a new piece, `updates-<first>-<last>`, which stands
     for that range of update numbers and counts once Spark has marked it as complete. An update sees only the pieces
     before it. `combine` folds the rows of several pieces into one table; only `append` needs it.
+
+    A piece that newer ones have replaced stays for `retention_seconds`, so a reader has that long to finish. A run
+    removes only pieces that it wrote itself; `superseded` lists what earlier runs left behind.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, combine: Callable[[DataFrame], DataFrame] = lambda df: df
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda df: df,
+        retention_seconds: float = RETENTION_SECONDS,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._combine = combine
-        self._own_pieces = filesystem.OwnFolders(spark)
+        self._own_pieces = filesystem.OwnFolders(spark, retention_seconds)
 
     def last_update(self, before: float = math.inf) -> int | None:
         """The number of the last complete update, if there is one."""
@@ -60,6 +70,21 @@ class RunningTable:
             absorbed.append(earlier)
         self._write(piece, self._combine(rows.unionByName(self._rows(absorbed))) if absorbed else rows)
 
+    def superseded(self) -> list[str]:
+        """The folders of the pieces that neither the table nor a repeat of its last update needs any more."""
+        last = self.last_update() or 0
+        needed = [*self._pieces(last + 1), *self._pieces(last)]
+        return sorted(self._path(piece) for piece in self._stored() if piece[-1] < last and piece not in needed)
+
+    def refuse_if_past(self, update: int) -> None:
+        """Raise if a later update is complete already."""
+        if (self.last_update() or 0) > update:
+            raise ValueError(f"{self._folder} is already past update {update}. Was its checkpoint removed?")
+
+    def _stored(self) -> list[range]:
+        names = filter(None, map(_PIECE_NAME.fullmatch, filesystem.child_names(self._spark, self._folder)))
+        return [range(int(name[1]), int(name[2]) + 1) for name in names]
+
     def _path(self, piece: range) -> str:
         return f"{self._folder}/updates-{piece[0]}-{piece[-1]}"
 
@@ -68,18 +93,15 @@ class RunningTable:
 
     def _pieces(self, before: float) -> list[range]:
         """The complete pieces that together hold all updates before a number, newest first."""
-        names = filter(None, map(_PIECE_NAME.fullmatch, filesystem.child_names(self._spark, self._folder)))
-        stored = [range(int(name[1]), int(name[2]) + 1) for name in names]
         pieces = []
-        for piece in sorted(stored, key=lambda piece: -piece.stop):
+        for piece in sorted(self._stored(), key=lambda piece: -piece.stop):
             if piece.stop <= before and filesystem.exists(self._spark, f"{self._path(piece)}/_SUCCESS"):
                 pieces.append(piece)
                 before = piece.start
         return pieces
 
     def _write(self, piece: range, rows: DataFrame) -> None:
-        if (self.last_update() or 0) > piece[-1]:
-            raise ValueError(f"{self._folder} is already past update {piece[-1]}. Was its checkpoint removed?")
+        self.refuse_if_past(piece[-1])
         self._own_pieces.claim(self._path(piece))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._path(piece), mode="overwrite")

@@ -9,6 +9,7 @@ SCHEMAS = {
     "access_log": "line_id bigint, file_name string, value string",
     "server_log": "line_id bigint, value string",
     "log_messages": MESSAGE_SCHEMA,
+    "drifting_messages": MESSAGE_SCHEMA,
     "log_files": "file_name string, modified_at timestamp, content binary",
     "corpus_lines": "line_id bigint, value string",
     "documents": "doc_id bigint, text string, lang string",

@@ -3,26 +3,67 @@
 LF, CRLF or CR ends a line, the last line needs no ending, and a leading byte order mark is not text.
 """
 
-import gzip
 import io
+import itertools
 import math
+import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-GZIP_SUFFIX = ".gz"
+from logwright.sources import filesystem
+from logwright.sources.literals import literal_table
+from logwright.sources.raw_files import BLOCK_SCHEMA, GZIP_SUFFIX, is_bookkeeping, opened, text_blocks
+from logwright.sources.scratch import scratch_folder, share_library
 
 # Only one task can unpack a file. Beyond this size, it can pay to hand its lines on to many tasks for parsing.
 LARGE_FILE_BYTES = 8 << 20
 
-_BLOCK_CHARACTERS = 1 << 20
+# The names that Spark's batch readers skip or cannot open.
+_UNREADABLE_NAME_GLOB = "{[._]*,*:*}"
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
-def _load(spark: SparkSession, paths: str | Sequence[str], file_format: str) -> DataFrame:
-    return spark.read.load(paths if isinstance(paths, str) else list(paths), file_format)
+@dataclass(frozen=True)
+class _Input:
+    """Some paths as `patterns` for Spark's own readers, and the URIs of the `unreadable` files among or in them."""
+
+    spark: SparkSession
+    patterns: list[str]
+    unreadable: list[str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, paths: str | Sequence[str]) -> "_Input":
+        patterns, unreadable = [], []
+        for path in [paths] if isinstance(paths, str) else paths:
+            is_literal = filesystem.exists(spark, path)
+            search = filesystem.files_in if is_literal else filesystem.files_matching
+            found = search(spark, path, _UNREADABLE_NAME_GLOB)
+            unreadable += [uri for uri in found if not is_bookkeeping(_name_in(uri))]
+            if not (is_literal and found and filesystem.is_file(spark, path)):
+                patterns.append(_GLOB_CHARACTER.sub(r"\\\g<0>", path) if is_literal else path)
+        return cls(spark, patterns, unreadable)
+
+    def load(self, file_format: str) -> DataFrame:
+        rows = self.spark.read.load(self.patterns, file_format)
+        name = F.col("_metadata.file_name")
+        return rows.where(~(name.startswith("_") | name.contains(":"))) if self.unreadable else rows
+
+    def unreadable_table(self) -> DataFrame:
+        return literal_table(self.spark, [(uri,) for uri in self.unreadable], "uri string")
+
+
+def _name_in(uri: str) -> str:
+    return unquote(uri.rpartition("/")[2])
+
+
+def _decoded(name: Column) -> Column:
+    """A name as it is, from its form in a URI, where a plus sign is not a space."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _is_gzip_larger_than(size: int) -> Column:
@@ -33,74 +74,86 @@ def _is_gzip_larger_than(size: int) -> Column:
 def read_lines(spark: SparkSession, paths: str | Sequence[str], large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """`file_name, value` for every line of the given files, folders or globs, repeats included.
 
-    The lines of a large gzip file are shuffled only if it is also more than one core's share of the input; many large
-    files keep a cluster busy as they are. Names that start with a dot or an underscore count as hidden, as in Spark.
+    A path that exists is taken literally. Files count whatever their names, but for markers like `_SUCCESS`, checksums
+    and unfinished copies. The lines of a large gzip file are shuffled only if it is also more than one core's share of
+    the input; many large files keep a cluster busy as they are.
     """
-    text = _load(spark, paths, "text")
-    # Spark reports names as in a URI, where a plus sign is not a space.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    files = _Input.of(spark, paths)
+    if not files.patterns:
+        return read_listed_files(files.unreadable_table())
+    lines = _read_natively(files, large_file_bytes)
+    return lines.union(read_listed_files(files.unreadable_table())) if files.unreadable else lines
+
+
+def _read_natively(files: _Input, large_file_bytes: int) -> DataFrame:
+    text, file_name = files.load("text"), _decoded(F.col("_metadata.file_name"))
     if text.where(_is_gzip_larger_than(large_file_bytes)).isEmpty():
         return text.select(file_name, "value")
 
-    [total_bytes] = _load(spark, paths, "binaryFile").agg(F.sum("length")).first()
-    is_outsized = _is_gzip_larger_than(max(large_file_bytes, total_bytes // spark.sparkContext.defaultParallelism))
+    [total_bytes] = files.load("binaryFile").agg(F.sum("length")).first()
+    share = total_bytes // files.spark.sparkContext.defaultParallelism
+    is_outsized = _is_gzip_larger_than(max(large_file_bytes, share))
     spread = text.where(is_outsized).select(file_name, "value").hint("rebalance")
     return text.where(~is_outsized).select(file_name, "value").unionByName(spread)
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Add a unique `line_id` that rises within each input split. Store the result to keep the ids for later jobs."""
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """`file_name, uri` of the files that `read_lines` would read, without opening any. Empty ones may be missing."""
+    files = _Input.of(spark, paths)
+    uris = files.unreadable_table()
+    if files.patterns:
+        uris = uris.union(files.load("binaryFile").select("_metadata.file_path"))
+    return uris.select(_decoded(F.substring_index("uri", "/", -1)), "uri")
 
 
-def split_by_file(lines: DataFrame, parts: int) -> list[DataFrame]:
-    """The result of `read_lines` in up to `parts` tables, in the order of file names. Each reads only its own files."""
-    if parts == 1:
-        return [lines]
-    names = sorted({unquote(uri.rpartition("/")[2]) for uri in lines.inputFiles()})
-    size = max(1, math.ceil(len(names) / parts))
-    groups = (names[start : start + size] for start in range(0, len(names), size))
-    return [lines.where(F.col("file_name").between(group[0], group[-1])) for group in groups]
+def read_listed_blocks(files: DataFrame) -> DataFrame:
+    """`file_name, block` for a table with the `uri` of each file. One task reads a file, and its blocks in order."""
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return text_blocks(opened(uri for batch in batches for uri in batch["uri"].to_pylist()))
 
-def read_whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """`file_name, content` for each of many small files, as `unpack_lines` takes them."""
-    return _load(spark, paths, "binaryFile").select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    share_library(files.sparkSession)
+    return files.select("uri").mapInArrow(decode, BLOCK_SCHEMA)
 
 
-def unpack_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """`file_name, value` for every line of a table of `file_name, content`. A file without text gives one null line."""
-    is_large = F.octet_length("content") > large_file_bytes
-    blocks = _text_blocks(files.where(~is_large)).unionByName(_text_blocks(files.where(is_large)).hint("rebalance"))
-    return blocks.select("file_name", F.explode_outer(F.split("block", "\n")).alias("value"))
+def read_listed_files(files: DataFrame) -> DataFrame:
+    """`file_name, value` for every line of a table with the `uri` of each of many small files."""
+    return read_listed_blocks(files).select("file_name", F.explode(F.split("block", "\n")).alias("value"))
 
 
-def _text_blocks(files: DataFrame) -> DataFrame:
-    """Decode files into blocks of whole lines, so that no task holds a file's full text. Spark SQL has no gunzip."""
+def unpack_lines(files: DataFrame, spread: bool = False) -> DataFrame:
+    """`file_name, value` for every line of a table of `file_name, content`. A file without text gives one null line.
 
-    def blocks_of(name: str, content: bytes) -> Iterator[str | None]:
-        packed = io.BytesIO(content)
-        plain = gzip.GzipFile(fileobj=packed) if name.endswith(GZIP_SUFFIX) else packed
-        with io.TextIOWrapper(plain, encoding="utf-8-sig", errors="replace") as text:
-            block = text.read(_BLOCK_CHARACTERS)
-            if not block:
-                yield None
-            while block:
-                yield (block + text.readline()).removesuffix("\n")
-                block = text.read(_BLOCK_CHARACTERS)
+    With `spread`, the unpacked text is dealt over all tasks, which pays if a few files hold most of it.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"file_name": pa.string(), "block": pa.string()})
-        rows, characters = [], 0
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-                for block in blocks_of(name, content.as_py()):
-                    rows.append({"file_name": name, "block": block})
-                    characters += len(name) + len(block or "")
-                    if characters >= _BLOCK_CHARACTERS:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, characters = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return files.select("file_name", "content").mapInArrow(decode, "file_name string, block string")
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        return text_blocks((name.as_py(), io.BytesIO(content.as_py())) for name, content in rows)
+
+    share_library(files.sparkSession)
+    blocks = files.select("file_name", "content").mapInArrow(decode, BLOCK_SCHEMA)
+    lines = F.explode_outer(F.split("block", "\n")).alias("value")
+    return (blocks.hint("rebalance") if spread else blocks).select("file_name", lines)
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add a unique `line_id` that rises within each input split. Store the result to keep the ids for later jobs."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def in_instalments(lines: DataFrame, parts: int) -> list[DataFrame]:
+    """The `value`s of `read_lines` in up to `parts` tables, in the order of file names. Each reads only its own files.
+
+    Spark cannot read just a part of a file, so a single file is first cut into several in the scratch folder.
+    """
+    if parts == 1:
+        return [lines.select("value")]
+    if len(lines.inputFiles()) <= 1:
+        folder = scratch_folder(lines.sparkSession, "instalments")
+        lines.select("value").write.option("maxRecordsPerFile", math.ceil(lines.count() / parts)).parquet(folder)
+        lines = lines.sparkSession.read.schema("value string").parquet(folder).select("_metadata.file_name", "value")
+    names = sorted(set(map(_name_in, lines.inputFiles())))
+    size = max(1, math.ceil(len(names) / parts))
+    is_reached = [F.lit(True), *(F.col("file_name") >= name for name in names[size::size]), F.lit(False)]
+    return [lines.where(first & ~following).select("value") for first, following in itertools.pairwise(is_reached)]

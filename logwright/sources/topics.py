@@ -1,7 +1,10 @@
 """Message topics: a Kafka topic, or a folder of Parquet files where there is no broker."""
 
+import json
 import time
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 from urllib.parse import urlsplit
 
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from logwright.functions.rows import position_in_task
 from logwright.sources import filesystem
 from logwright.sources.file_streams import watch_parquet
+from logwright.sources.literals import literal_table
 from logwright.sources.parquet import read_saved
 
 MESSAGE_KEY = ("partition_id", "msg_offset")
@@ -26,7 +30,7 @@ class Topic(Protocol):
         """Publish the binary `value` column, one message without key per row."""
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """A stream of the messages, from the earliest on."""
+        """A stream of the messages, from the starting offsets on."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far."""
@@ -34,26 +38,32 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; needs the `spark-sql-kafka-0-10` package. A retried task sends its messages again."""
+    """A Kafka topic; needs the `spark-sql-kafka-0-10` package. A retried task sends its messages again.
+
+    If `starting_offsets` are given, Kafka needs one for every partition. `options` go to the source and the sink.
+    """
 
     servers: str
     name: str
     max_messages_per_batch: int | None = None
     group_id: str | None = None
-    starting_offsets: str = "earliest"
+    starting_offsets: Mapping[int, int] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def writer_options(self) -> dict[str, str]:
         """Options for Spark's Kafka sink."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def reader_options(self) -> dict[str, str]:
         """Options for Spark's Kafka source."""
+        offsets = dict(self.starting_offsets)
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
+            "startingOffsets": json.dumps({self.name: offsets}) if offsets else "earliest",
             "maxOffsetsPerTrigger": self.max_messages_per_batch,
             "kafka.group.id": self.group_id,
+            **self.options,
         }
         return {key: str(value) for key, value in options.items() if value is not None}
 
@@ -82,11 +92,13 @@ class FolderTopic:
     """Messages kept as Parquet files, which become visible when the job that sends them commits.
 
     Every sending task opens a new partition, numbered from the clock, and counts its offsets from 0. So senders never
-    have to read the topic or wait for each other.
+    have to read the topic or wait for each other. A partition without one of the `starting_offsets` is read whole.
     """
 
     path: str
     max_files_per_batch: int | None = None
+    starting_offsets: Mapping[int, int] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def send(self, payloads: DataFrame) -> None:
         first_partition = (time.time_ns() // 1_000_000) << _TASK_BITS
@@ -101,21 +113,42 @@ class FolderTopic:
     def subscribe(self, spark: SparkSession) -> DataFrame:
         # A consumer may start before the first message is sent.
         filesystem.make_folder(spark, self.path)
-        return watch_parquet(spark, self.path, MESSAGE_SCHEMA, self.max_files_per_batch)
+        return self._from_start(watch_parquet(spark, self.path, MESSAGE_SCHEMA, self.max_files_per_batch, self.options))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_saved(spark, self.path, MESSAGE_SCHEMA)
-
-
-def open_topic(address: str, batch_limit: int | None = None) -> Topic:
+        return self._from_start(read_saved(spark, self.path, MESSAGE_SCHEMA))
+
+    def _from_start(self, messages: DataFrame) -> DataFrame:
+        if not self.starting_offsets:
+            return messages
+        schema = "partition_id bigint, start bigint"
+        starts = literal_table(messages.sparkSession, self.starting_offsets.items(), schema)
+        joined = messages.join(F.broadcast(starts), "partition_id", "left")
+        return joined.where(F.col("start").isNull() | (F.col("msg_offset") >= F.col("start"))).drop("start")
+
+
+def open_topic(
+    address: str,
+    batch_limit: int | None = None,
+    group: str | None = None,
+    starting_offsets: Mapping[int, int] | None = None,
+    options: Mapping[str, str] | None = None,
+) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name`, or else in the folder that the address names.
 
-    `batch_limit` bounds a micro-batch, in messages for Kafka and in files for a folder.
+    `batch_limit` bounds a micro-batch, in messages for Kafka and in files for a folder. `group` is the consumer group
+    that Kafka is told, and `options` are further settings of Spark's Kafka or file source.
     """
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(address, batch_limit)
+        return FolderTopic(address, batch_limit, starting_offsets or {}, options or {})
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError(f"Expected kafka://host:port/topic, got {address!r}")
-    return KafkaTopic(parts.netloc, name, batch_limit)
+    return KafkaTopic(parts.netloc, name, batch_limit, group, starting_offsets or {}, options or {})
+
+
+def offsets_at(messages: DataFrame, instant: datetime) -> dict[int, int]:
+    """Each partition's least offset sent at the instant or later; the offset past its end if there is none."""
+    first_sent = F.min(F.when(F.col("sent_at") >= instant, F.col("msg_offset")))
+    return dict(messages.groupBy("partition_id").agg(F.coalesce(first_sent, F.max("msg_offset") + 1)).collect())

@@ -18,12 +18,12 @@ SENT = datetime(2025, 1, 6, 9, tzinfo=timezone.utc)
 NOON = datetime(2021, 3, 2, 12)
 
 _INSTANT = pa.timestamp("us", "UTC")
+_MESSAGES = pa.schema({"partition_id": pa.int64(), "msg_offset": pa.int64(), "sent_at": _INSTANT, "value": pa.binary()})
 SCHEMAS = {
     "access_log": pa.schema({"line_id": pa.int64(), "file_name": pa.string(), "value": pa.string()}),
     "server_log": pa.schema({"line_id": pa.int64(), "value": pa.string()}),
-    "log_messages": pa.schema(
-        {"partition_id": pa.int64(), "msg_offset": pa.int64(), "sent_at": _INSTANT, "value": pa.binary()}
-    ),
+    "log_messages": _MESSAGES,
+    "drifting_messages": _MESSAGES,
     "log_files": pa.schema({"file_name": pa.string(), "modified_at": _INSTANT, "content": pa.binary()}),
     "corpus_lines": pa.schema({"line_id": pa.int64(), "value": pa.string()}),
     "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()}),

@@ -36,7 +36,7 @@ def test_repeated_and_skipped_updates_count_once(spark, output):
 
 
 def test_appending_folds_pieces_and_leaves_old_ones_alone(spark, output):
-    table = RunningTable(spark, output, SCHEMA, combine=add_up)
+    table = RunningTable(spark, output, SCHEMA, combine=add_up, retention_seconds=0)
     for update in range(7):
         table.append(update, counted(spark, 1))
     assert pieces(output) == ["updates-0-3", "updates-4-5", "updates-6-6"]
@@ -64,7 +64,17 @@ def test_updates_cannot_start_over(spark, output):
 def test_only_pieces_of_the_same_run_are_removed(spark, output):
     RunningTable(spark, output, SCHEMA).replace(0, counted(spark, 0))
     Path(output, "notes").mkdir()
-    table = RunningTable(spark, output, SCHEMA)
+    table = RunningTable(spark, output, SCHEMA, retention_seconds=0)
     for update in range(5):
         table.replace(update, counted(spark, update))
     assert pieces(output) == ["notes", "updates-0-0", "updates-0-3", "updates-0-4"]
+    assert table.superseded() == [f"{output}/updates-0-0"]
+
+
+def test_a_reader_outlives_later_updates(spark, output):
+    table = RunningTable(spark, output, SCHEMA)
+    table.replace(0, counted(spark, 0))
+    early = table.read()
+    for update in range(1, 5):
+        table.replace(update, counted(spark, update))
+    assert_rows(early, [("cat", 0)])

@@ -2,7 +2,7 @@ import gzip
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from logwright.operators.messages import encode_lines, list_payloads
@@ -11,7 +11,7 @@ from logwright.sources import scratch
 from logwright.sources.file_streams import watch_lines
 from logwright.sources.literals import literal_table
 from logwright.sources.parquet import read_saved, replace_batch, save_table
-from logwright.sources.text_files import LARGE_FILE_BYTES, read_lines, split_by_file, unpack_lines
+from logwright.sources.text_files import LARGE_FILE_BYTES, in_instalments, list_files, read_lines, unpack_lines
 from logwright.sources.topics import MESSAGE_SCHEMA, FolderTopic, KafkaTopic, open_topic
 from logwright.streaming.rankings import stream_top_words
 from logwright.streaming.runner import AVAILABLE_NOW
@@ -34,7 +34,7 @@ def log_folder(tmp_path) -> Path:
 def test_read_lines_of_a_folder(spark, log_folder, large_file_bytes):
     lines = read_lines(spark, str(log_folder), large_file_bytes)
     assert_rows(lines, FILE_LINES)
-    assert sum(part.count() for part in split_by_file(lines, 4)) == len(FILE_LINES)
+    assert sum(part.count() for part in in_instalments(lines, 4)) == len(FILE_LINES)
 
 
 def test_read_lines_of_listed_paths(spark, log_folder):
@@ -43,18 +43,18 @@ def test_read_lines_of_listed_paths(spark, log_folder):
     assert_rows(lines, [row for row in FILE_LINES if row[0] in names])
 
 
-@pytest.mark.parametrize("large_file_bytes", [LARGE_FILE_BYTES, 100])
-def test_unpack_lines_of_stored_files(spark, large_file_bytes):
+@pytest.mark.parametrize("spread", [False, True])
+def test_unpack_lines_of_stored_files(spark, spread):
     without_text = [(name, None) for name in ("empty.log", "empty.log.gz", "only-mark.log")]
     files = literal_table(spark, FILES.items(), FILE_SCHEMA)
-    assert_rows(unpack_lines(files, large_file_bytes), FILE_LINES + without_text)
+    assert_rows(unpack_lines(files, spread), FILE_LINES + without_text)
 
 
 def test_a_large_packed_file_is_parsed_by_several_tasks(spark, tmp_path, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     content = gzip.compress("".join(f"é{number}\r\n\r\n" for number in range(500_000)).encode())
     (tmp_path / "large.log.gz").write_bytes(content)
-    stored = unpack_lines(literal_table(spark, [("large.log.gz", content)], FILE_SCHEMA), large_file_bytes=1000)
+    stored = unpack_lines(literal_table(spark, [("large.log.gz", content)], FILE_SCHEMA), spread=True)
     for lines in (stored, read_lines(spark, str(tmp_path), large_file_bytes=1000)):
         tasks = lines.withColumn("task", F.spark_partition_id())
         total, distinct, n_tasks = tasks.agg(F.count("*"), F.count_distinct("value"), F.count_distinct("task")).first()
@@ -82,15 +82,40 @@ def test_log_file_quality(spark, data_dir):
     assert_rows(log_file_quality(spark, data_dir), expected)
 
 
-def test_a_watched_name_with_a_glob_character_never_counts_lines_twice(spark, tmp_path, output):
-    folder = tmp_path / "watched"
-    folder.mkdir()
-    for name in ("plain.log", "odd[1].log"):
-        (folder / name).write_text("cat")
-    with pytest.raises(StreamingQueryException, match="glob character"):
-        stream_top_words(watch_lines(spark, str(folder)), f"{output}/together", AVAILABLE_NOW)
-    one_by_one = watch_lines(spark, str(folder), max_files_per_batch=1)
-    assert_rows(stream_top_words(one_by_one, f"{output}/apart", AVAILABLE_NOW), [("all", "cat", 2, 1)])
+NAMES = ["a1.log", "_a.log", ".b.log.gz", "a[1].log", "12:30.log", "_k=v.log", "{x}*?\\.log", "_%41 é+#", "n" * 240]
+
+
+def write_named_files(folder: Path, names: list[str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name in names:
+        text = f"word{NAMES.index(name)}".encode()
+        (folder / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+    for name in ("_SUCCESS", ".other.log.crc", "late.log._COPYING_"):
+        (folder / name).write_text("bookkeeping")
+    return str(folder)
+
+
+def test_files_of_any_name_are_read_once(spark, tmp_path):
+    folder = write_named_files(tmp_path / "odd names", NAMES)
+    expected = [(name, f"word{number}") for number, name in enumerate(NAMES)]
+    assert_rows(read_lines(spark, folder), expected)
+    assert_rows(list_files(spark, folder).select("file_name"), [(name,) for name in NAMES])
+    assert_rows(read_lines(spark, [f"{folder}/{name}" for name in NAMES[1:]]), expected[1:])
+    assert_rows(read_lines(spark, f"{folder}/12:30.log"), expected[4:5])
+    assert sum(part.count() for part in in_instalments(read_lines(spark, folder), 3)) == len(NAMES)
+
+
+def test_a_glob_finds_hidden_names_too(spark, tmp_path):
+    folder = write_named_files(tmp_path / "logs", NAMES[:3])
+    assert_rows(read_lines(spark, f"{folder}/*.log"), [("a1.log", "word0"), ("_a.log", "word1")])
+    assert read_lines(spark, f"{tmp_path}/lo*").count() == 3
+
+
+def test_watched_files_of_any_name_count_once_across_restarts(spark, tmp_path, output):
+    for arriving in (NAMES[::2], NAMES[1::2], []):
+        folder = write_named_files(tmp_path / "odd names", arriving)
+        lists = stream_top_words(watch_lines(spark, folder, max_files_per_batch=1), output, AVAILABLE_NOW)
+    assert_rows(lists.select("word", "count"), [(f"word{number}", 1) for number in range(len(NAMES))])
 
 
 def test_a_batch_replaces_only_its_own_folder(spark, output):
@@ -157,6 +182,18 @@ def test_kafka_options():
     assert limited.writer_options() == {"kafka.bootstrap.servers": "a:9092", "topic": "logs"}
 
 
+def test_kafka_settings_of_a_consumer_group():
+    topic = open_topic("kafka://a:9092/logs", None, "replay", {0: 5, 1: 7}, {"kafka.security.protocol": "SSL"})
+    assert topic.reader_options() == {
+        "kafka.bootstrap.servers": "a:9092",
+        "subscribe": "logs",
+        "startingOffsets": '{"logs": {"0": 5, "1": 7}}',
+        "kafka.group.id": "replay",
+        "kafka.security.protocol": "SSL",
+    }
+    assert topic.writer_options()["kafka.security.protocol"] == "SSL"
+
+
 def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     messages = KafkaTopic.as_messages(literal_table(spark, [(None, b"line", "logs", 2, 7, made_up.SENT)], schema))
