@@ -14,7 +14,7 @@ NOT_FOUND = 404
 
 PATTERN_NAMES = ("host", "timestamp", "request", "status", "content_size")
 REQUEST_GROUPS = {"method": 2, "endpoint": 3, "protocol": 4}
-NUMERIC_TYPES = {"status": "int", "content_size": "bigint"}
+NUMERIC_TYPES = {"status": "int", "content_size": "bigint", "response_time": "bigint"}
 
 # Month names as web servers write them.
 MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
@@ -33,11 +33,12 @@ class LogFormat:
 
 
 # Common Log Format. A host has an inner dot, the protocol is optional, and the size is the number that ends the line.
-# The host's atomic group and the space before the protocol keep long damaged lines from taking quadratic time.
+# Long damaged lines take linear time: the host is an atomic group, and a request is tried only at a token's first
+# quote, since it matches there if it does at any later one.
 COMMON_LOG = LogFormat(
     host=r"^((?>\S+\.\S{2,}))\s",
     timestamp=r"\[(\d\d/\w{3}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]",
-    request=r'"((\S+)\s(\S+)(?:\s+(\S*))?)"',
+    request=r'\A(?>[^"]*)(?>"\S*[^"]*)*?"(((?>\S+))\s(\S+)(?:\s+(\S*))?)"',
     status=r"\s(\d\d\d)\s",
     content_size=r"\s(\d+)\z",
     size_ends_line=True,
@@ -54,6 +55,10 @@ EXTENDED_LOG = LogFormat(
 
 LOG_FORMATS = {"common": COMMON_LOG, "extended": EXTENDED_LOG}
 
+# What some servers write after the size, in either format.
+TRAILER_GROUPS = {"referrer": 1, "agent": 2, "response_time": 3}
+_TRAILER = r'" \d{3} \S+ "([^"]*)" "([^"]*)"(?: (\d+))?\s*\z'
+
 
 def _where_to_search(name: str, line: Column | str, log_format: LogFormat) -> Column | str:
     """A size that ends the line lies within its last two tokens, which are far quicker to cut off than to scan to."""
@@ -68,8 +73,12 @@ def has_match(pattern_name: str, line: Column | str = "value", log_format: LogFo
 def log_field(name: str, line: Column | str = "value", log_format: LogFormat = COMMON_LOG) -> Column:
     """One field of a line: null if it is absent, empty or too large for its type."""
     line = _where_to_search(name, line, log_format)
-    pattern = log_format.request if name in REQUEST_GROUPS else getattr(log_format, name)
-    text = F.nullif(F.regexp_extract(line, pattern, REQUEST_GROUPS.get(name, 1)), F.lit(""))
+    if name in TRAILER_GROUPS:
+        text = F.nullif(F.regexp_extract(line, _TRAILER, TRAILER_GROUPS[name]), F.lit("-"))
+    else:
+        pattern = log_format.request if name in REQUEST_GROUPS else getattr(log_format, name)
+        text = F.regexp_extract(line, pattern, REQUEST_GROUPS.get(name, 1))
+    text = F.nullif(text, F.lit(""))
     return text.try_cast(NUMERIC_TYPES[name]) if name in NUMERIC_TYPES else text
 
 
@@ -101,6 +110,11 @@ def is_not_ok() -> Column:
     return F.col("status") != OK
 
 
+def is_server_error() -> Column:
+    """Whether the `status` column lies between 500 and 599."""
+    return F.col("status").between(500, 599)
+
+
 def is_usable() -> Column:
     """Whether a parsed line has the time, endpoint and status that make it a request."""
     return F.col("time").isNotNull() & F.col("endpoint").isNotNull() & F.col("status").isNotNull()

@@ -50,10 +50,12 @@ def parse_not_ok(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] =
     return parse_lines(not_ok, fields, keep=[*keep, "status"]).select(*keep, *fields, "status")
 
 
-def parse_not_found(lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def parse_not_found(
+    lines: DataFrame, fields: Sequence[str], keep: Sequence[str] = (), log_format: LogFormat = COMMON_LOG
+) -> DataFrame:
     """The `fields` and `status` of the 404 responses. A plain text search spares most other lines the patterns."""
     candidates = lines.where(F.col("value").contains(str(NOT_FOUND)))
-    return filter_status(parse_lines(candidates, [*fields, "status"], keep), NOT_FOUND)
+    return filter_status(parse_lines(candidates, [*fields, "status"], keep, log_format), NOT_FOUND)
 
 
 def first_lines(lines: DataFrame, n: int = 15) -> DataFrame:

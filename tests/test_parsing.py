@@ -86,3 +86,17 @@ def test_filters_and_fill(spark):
     assert_rows(parsing.filter_not_ok(requests).select("status"), [(201,), (404,)])
     assert_rows(parsing.filter_status(requests, 201).select("line_id"), [(1,)])
     assert_rows(parsing.fill_content_size(requests, -1).select("content_size"), [(10,), (10,), (-1,), (-1,)])
+
+
+def test_the_request_pattern_agrees_with_its_plain_form_on_random_text(spark):
+    chooser = random.Random(7)
+    lines = ["".join(chooser.choices('""" \tab', k=chooser.randrange(16))) for _ in range(30_000)]
+    expected = [(n, one.method, one.endpoint, one.protocol) for n, one in enumerate(map(plain.parse, lines))]
+    assert_rows(requests_table(spark, lines).select("line_id", "method", "endpoint", "protocol"), expected)
+
+
+@pytest.mark.parametrize("junk", ['"', '"a ', 'x"'])
+def test_lines_full_of_quotes_take_linear_time(spark, junk):
+    start = time.monotonic()
+    assert requests_table(spark, [junk * 300_000, f'"{"a " * 300_000}']).select("endpoint").collect()
+    assert time.monotonic() - start < 10
