@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from logwright.clustering import behaviour, kmeans, seeding
+from logwright.clustering import behaviour, kmeans
+from logwright.clustering.behaviour_model import cluster_log_files
 from logwright.clustering.request_model import RequestModel, fit_request_model
 from logwright.queries import clusters
 from logwright.sources.literals import literal_table
@@ -130,6 +131,7 @@ def test_unusual_requests(spark, filled_data):
         clusters.cluster_by_host_time_size,
         clusters.cluster_count_sweep,
         clusters.unusual_requests,
+        clusters.cluster_silhouettes,
     ],
 )
 def test_no_points_give_no_rows(spark, empty_data, query):
@@ -149,20 +151,31 @@ def blobs(spark):
     return points, literal_table(spark, [(*point, 1) for point in points.tolist()], "x double, y double, weight int")
 
 
-def test_the_fit_comes_from_all_points_and_not_from_the_sample(spark, monkeypatch):
-    monkeypatch.setattr(seeding, "SAMPLE_SIZE", 20)
+def test_the_fit_finds_separate_groups(spark):
     points, table = blobs(spark)
     fitted = kmeans.fit(table, k=3, seed=1)
     assert fitted.sizes.tolist() == [500, 500, 500]
     np.testing.assert_allclose(fitted.centres, points.reshape(3, 500, 2).mean(axis=1))
 
 
-def test_a_sample_stays_small_and_keeps_a_heavy_point(spark):
-    points = spark.range(200_000).selectExpr("double(id) AS x", "if(id = 7, 100000, 1) AS weight")
-    sample = seeding.Sample.draw(points, seed=1)
-    assert len(sample.points) < seeding.SAMPLE_SIZE
-    assert [7.0] in sample.points.tolist()
-    assert sample.weights.sum() == pytest.approx(300_000, rel=0.05)
+def test_centres_are_the_means_of_a_pass_over_all_points(spark, monkeypatch):
+    passes, evaluate = [], kmeans.evaluate
+    monkeypatch.setattr(kmeans, "evaluate", lambda *arguments: passes.extend(found := evaluate(*arguments)) or found)
+    for fitted in kmeans.fit_each(blobs(spark)[1], range(2, 9), seed=1):
+        sources = [one for one in passes if sorted(one.means.tolist()) == fitted.centres.tolist()]
+        assert sources and sources[0].sizes.sum() == 1500
+
+
+def test_an_unsettled_fit_raises(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans.fit(blobs(spark)[1], k=8, seed=1)
+
+
+def test_seeding_draws_heavy_and_far_points_from_the_whole_table(spark):
+    points = spark.range(200_000).selectExpr("if(id = 9, 1e12, id) AS x", "if(id = 7, 1e9, 1) AS weight")
+    first = kmeans.add_centres(points, np.empty((0, 1)), 1, seed=1)
+    assert kmeans.add_centres(points, first, 1, seed=1).tolist() == [[7], [1e12]]
 
 
 def test_rare_points_get_their_own_centres_if_there_are_few_points(spark):
@@ -179,3 +192,35 @@ def test_a_refit_replaces_centres_that_have_lost_their_points(spark):
     _, table = blobs(spark)
     fitted = kmeans.fit(table, k=3, seed=1, previous=np.array([[0.0, 0.0], [900.0, 900.0]]))
     assert fitted.sizes.tolist() == [500, 500, 500]
+
+
+def test_silhouettes_equal_those_from_all_pairs(spark, odd_data):
+    line_ids, points = plain.behaviour_points(odd_data)
+    centres = np.array(behaviour.STARTING_CENTRES, dtype=float)
+    for _ in range(20):
+        labels = plain.squared_distances(points, centres).argmin(axis=1)
+        for label in np.unique(labels):
+            centres[label] = points[labels == label].mean(axis=0)
+    distances, requests = plain.squared_distances(points, points), plain.requests_by_id(odd_data, "access_log")
+    expected = []
+    for label in np.unique(labels).tolist():
+        own, members = labels == label, [requests[line_id] for line_id in np.array(line_ids)[labels == label]]
+        within = distances[own][:, own].sum(axis=1) / (own.sum() - 1)
+        between = np.min([distances[own][:, labels == other].mean(axis=1) for other in set(labels) - {label}], axis=0)
+        silhouette = float(((between - within) / np.maximum(within, between)).mean())
+        modes = [int(np.bincount(values).argmax()) for values in zip(*((one.status, one.time.hour) for one in members))]
+        mean_size = sum(one.content_size or 0 for one in members) / len(members)
+        expected.append((label, len(members), silhouette, len({one.host for one in members}), *modes, mean_size))
+    assert_rows(clusters.cluster_silhouettes(spark, odd_data), expected)
+
+
+def test_a_saved_behaviour_model_labels_new_files_without_the_training_log(spark, tmp_path, output):
+    training, new = tmp_path / "training.log", tmp_path / "new.log"
+    training.write_text("\n".join([log_line(status=200)] * 2 + [log_line("b.example", status=500)]))
+    new.write_text("\n".join([log_line("unseen.example", status=500, size="-"), "junk"]))
+    cluster_log_files(spark, str(training), str(new), output)
+    training.unlink()
+    [row] = cluster_log_files(spark, None, str(new), output).collect()
+    assert row[:5] == ("new.log", "unseen.example", NOON, 500, 0)
+    assert row.features == pytest.approx([-5 / 3**0.5, 0, 0, 2 / 3**0.5, 0])
+    assert (row.prediction, row.distance, len(row.centres)) == (0, pytest.approx(3**0.5), 2)
