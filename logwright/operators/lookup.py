@@ -14,12 +14,13 @@ _BYTES_PER_FIELD = 16
 
 
 class Lookup:
-    """A table with one row per string key and fixed-width values. It is read several times, so it should be stored."""
+    """A table with one row per key and fixed-width values. It is read several times, so it should be stored."""
 
     def __init__(self, table: DataFrame, key: str):
         self.table = table
         self.key = key
-        self.size, key_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(key)))).first()
+        key_length = F.octet_length(F.col(key).cast("string"))
+        self.size, key_bytes = table.agg(F.count("*"), F.zeroifnull(F.sum(key_length))).first()
         self._bytes = key_bytes + self.size * len(table.columns) * _BYTES_PER_FIELD
 
     def attach(self, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions.log_fields import COMMON_LOG, PATTERN_NAMES, LogFormat, has_match, is_usable, log_field
+from logwright.operators.lookup import Lookup
 from logwright.operators.parsing import LINE_FIELDS, fill_content_size, parse_lines
+from logwright.sources.scratch import materialize
 
 
 def table_shapes(df: DataFrame, stages: Mapping[str, Sequence[Column]]) -> DataFrame:
@@ -75,9 +77,15 @@ def file_quality(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """`first_line_id, value, copies, n_files` for every non-empty line that occurs more than once."""
+    """`first_line_id, value, copies, n_files` for every non-empty line that occurs more than once.
+
+    Hashes are counted first, so only the text of lines with a repeated hash is grouped.
+    """
+    hashed = lines.where(F.col("value") != "").withColumn("hash", F.xxhash64("value"))
+    repeated = Lookup(materialize(hashed.groupBy("hash").count().where(F.col("count") > 1), "repeated-hashes"), "hash")
     per_file = (
-        lines.where(F.col("value") != "")
+        repeated.attach(hashed)
+        .where(F.col("count").isNotNull())
         .groupBy("value", "file_name")
         .agg(F.min("line_id").alias("first_line_id"), F.count("*").alias("copies"))
     )

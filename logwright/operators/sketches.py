@@ -1,8 +1,10 @@
-"""Estimates from Spark's mergeable sketches, whose size does not depend on the data."""
+"""Estimates from mergeable sketches, whose size does not depend on the data."""
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +15,7 @@ from logwright.operators.parsing import fill_content_size, require
 from logwright.operators.ranking import frequent_items
 from logwright.operators.sizes import PERCENTS
 from logwright.operators.traffic import hosts_and_endpoints
-from logwright.operators.words import top_words, word_counts, word_occurrences
-from logwright.sources.literals import literal_table
+from logwright.operators.words import word_occurrences
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 HOST_SKETCH_PRECISION = 14
@@ -28,14 +29,26 @@ def approx_top_words(
 ) -> DataFrame:
     """`word, estimate` for the `n` most frequent words, off by at most `error` times all occurrences.
 
-    If the text is so even that fewer than `n` words stand out from the error, its words are counted exactly.
+    Each task keeps a Misra-Gries summary of `1 / error` counters, whatever the vocabulary, and the summaries are added
+    up. Counters that have dropped to 0 keep their words, so the list is full even if no word stands out.
     """
-    occurrences = word_occurrences(lines, stop_words).select(F.lit("word").alias("kind"), F.col("word").alias("item"))
-    estimates = frequent_items(occurrences, n, error).select(F.col("item").alias("word"), "estimate")
-    leaders = estimates.collect()
-    if len(leaders) == n:
-        return literal_table(lines.sparkSession, leaders, estimates.schema)
-    return top_words(word_counts(lines, stop_words), n).select("word", F.col("count").alias("estimate"))
+    counters = max(n, math.ceil(1 / error))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = pa.schema({"word": pa.string(), "count": pa.int64()}).empty_table()
+        for batch in batches:
+            both = pa.concat_tables([summary, pa.table(batch["word"].value_counts().flatten(), schema=summary.schema)])
+            sums = both.group_by("word", use_threads=False).aggregate([("count", "sum")])
+            cut = 0
+            if len(sums) > counters:
+                sums = sums.sort_by([("count_sum", "descending")])
+                sums, cut = sums[:counters], sums["count_sum"][counters]
+            summary = pa.table([sums["word"], pc.subtract(sums["count_sum"], cut)], schema=summary.schema)
+        yield from summary.to_batches()
+
+    summaries = word_occurrences(lines, stop_words).select("word").mapInArrow(summarise, "word string, count bigint")
+    estimates = summaries.groupBy("word").agg(F.greatest(F.sum("count"), F.lit(1)).alias("estimate"))
+    return estimates.orderBy(F.desc("estimate"), "word").limit(n)
 
 
 def heavy_hitters(requests: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:

@@ -21,11 +21,12 @@ _DAY_AT_GRAIN = {"day_of_month": F.dayofmonth, "date": calendar_date}
 _HOURS_PER_DAY = 24
 
 
-def status_counts(requests: DataFrame) -> DataFrame:
-    """`status, count, log_count, rank`. Requests without a status form a row of their own."""
+def status_counts(requests: DataFrame, by: Literal["count", "status"] = "count") -> DataFrame:
+    """`status, count, log_count, rank`, most frequent or lowest first. Requests without a status form a row too."""
     # A status has three digits, so the window sees at most 1001 rows.
     rank = F.row_number().over(Window.orderBy(*most_frequent_first("status")))
-    return requests.groupBy("status").count().withColumns({"log_count": F.ln("count"), "rank": rank})
+    counts = requests.groupBy("status").count().withColumns({"log_count": F.ln("count"), "rank": rank})
+    return counts.orderBy({"count": "rank", "status": "status"}[by])
 
 
 def status_totals(requests: DataFrame) -> DataFrame:

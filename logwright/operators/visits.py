@@ -3,8 +3,10 @@
 A proxy can send a third of a log, so no operator here sorts all lines of a host in one task.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ from logwright.sources.scratch import materialize
 
 IDLE_SECONDS = 1800
 
-_LINE_IDS_PER_RUN = 1 << 16
-
 
 def activity_spans(requests: DataFrame, idle_seconds: int = IDLE_SECONDS, extra: Sequence[Column] = ()) -> DataFrame:
     """`host, start_time, end_time, requests` and any `extra` aggregates, per host and slot of `idle_seconds`.
@@ -31,16 +31,24 @@ def activity_spans(requests: DataFrame, idle_seconds: int = IDLE_SECONDS, extra:
     return slots.agg(*bounds, F.count("*").alias("requests"), *extra).drop("slot")
 
 
-def join_spans(spans: DataFrame, idle_seconds: int = IDLE_SECONDS, extra: Sequence[Column] = ()) -> DataFrame:
-    """Join each host's spans that overlap or lie at most `idle_seconds` apart. Visits are spans and can be rejoined."""
-    in_order = Window.partitionBy("host").orderBy("start_time", "end_time")
+def join_spans(
+    spans: DataFrame, idle_seconds: int = IDLE_SECONDS, extra: Sequence[Column] = (), within: Column | None = None
+) -> DataFrame:
+    """Join each host's spans that overlap or lie at most `idle_seconds` apart, and that agree in `within` if given.
+
+    Visits are spans and can be rejoined.
+    """
+    owner = ["host"] if within is None else ["host", "within"]
+    spans = spans if within is None else spans.withColumn("within", within)
+    in_order = Window.partitionBy(owner).orderBy("start_time", "end_time")
     active_until = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     follows_pause = F.col("start_time") - active_until > F.make_dt_interval(secs=F.lit(idle_seconds))
     numbered = spans.withColumn("follows_pause", follows_pause).withColumn(
         "visit", F.count_if("follows_pause").over(in_order)
     )
     bounds = [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")]
-    return numbered.groupBy("host", "visit").agg(*bounds, F.sum("requests").alias("requests"), *extra).drop("visit")
+    visits = numbered.groupBy(*owner, "visit").agg(*bounds, F.sum("requests").alias("requests"), *extra)
+    return visits.drop("within", "visit")
 
 
 def host_sessions(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
@@ -88,35 +96,36 @@ def host_peak_rate(requests: DataFrame, window_seconds: int = 60) -> DataFrame:
     )
 
 
+def with_id_ranges(lines: DataFrame) -> DataFrame:
+    """Add `run`, the number of a range of `line_id`. Ranges hold about equally many lines, however ids are spaced."""
+    ranges = max(2, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    borders = lines.approxQuantile("line_id", [part / ranges for part in range(1, ranges)], 0.1 / ranges)
+    splits = [-math.inf, *sorted({0.0, *borders}), math.inf]
+    return Bucketizer(splits=splits, inputCol="line_id", outputCol="run").transform(lines)
+
+
 def endpoint_steps(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """`from_endpoint, to_endpoint, status` for every two neighbouring lines of a host within one visit.
 
     Even one second of one host can be huge, as when a clock is stuck. So lines are first linked within runs, which
     share host, second and a range of `line_id`. Then only the two ends of each run are put in order across the day.
     """
-    lines = require(requests, "host", "time", "endpoint").select(
-        "host",
-        clock_seconds("time").alias("second"),
-        F.expr(f"line_id div {_LINE_IDS_PER_RUN}").alias("run"),
-        "line_id",
-        "endpoint",
-        "status",
-    )
+    second = clock_seconds("time").alias("second")
+    lines = require(requests, "host", "time", "endpoint").select("host", second, "line_id", "endpoint", "status")
     in_run = Window.partitionBy("host", "second", "run").orderBy("line_id")
-    linked = lines.withColumns(
+    linked = with_id_ranges(materialize(lines, "steps")).withColumns(
         {"before_in_run": F.lag("endpoint").over(in_run), "next_in_run": F.lead("line_id").over(in_run)}
     )
+    within_runs = require(linked, "before_in_run").select("before_in_run", "endpoint", "status")
 
-    # Lines inside a run already have their neighbour, so they stay with their run and out of the day's window.
-    is_inside = F.col("before_in_run").isNotNull() & F.col("next_in_run").isNotNull()
-    in_day = Window.partitionBy("host", "period", F.when(is_inside, F.col("run"))).orderBy("second", "line_id")
+    ends = linked.where(F.col("before_in_run").isNull() | F.col("next_in_run").isNull())
+    in_day = Window.partitionBy("host", "period").orderBy("second", "line_id")
     pause = F.col("second") - F.lag("second").over(in_day)
     before_run = F.when(pause <= idle_seconds, F.lag("endpoint").over(in_day))
-    steps = _in_overlapping_periods(linked, idle_seconds).withColumn(
-        "from_endpoint", F.coalesce("before_in_run", before_run)
-    )
-    own_steps = require(steps.where(~F.col("borrowed")), "from_endpoint")
-    return own_steps.select("from_endpoint", F.col("endpoint").alias("to_endpoint"), "status")
+    ordered = _in_overlapping_periods(ends, idle_seconds).withColumn("before_run", before_run)
+    run_starts = ordered.where(~F.col("borrowed") & F.col("before_in_run").isNull())
+    between_runs = require(run_starts, "before_run").select("before_run", "endpoint", "status")
+    return within_runs.union(between_runs).toDF("from_endpoint", "to_endpoint", "status")
 
 
 def endpoint_transitions(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwright.operators import profiles
+from logwright.operators import directories, profiles
 from logwright.queries import sql
 from logwright.queries.inputs import access_requests
 
@@ -44,3 +44,19 @@ BROKEN_ENDPOINTS_SQL = f"""
     FROM (SELECT *, max("time") FILTER (status = 200) OVER (PARTITION BY endpoint) AS last_ok
           FROM {sql.ACCESS_REQUESTS})
     WHERE endpoint IS NOT NULL AND status = 404 AND "time" > last_ok GROUP BY endpoint, last_ok"""
+
+
+def directory_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests, visitors, 404s and bytes of every directory of the site, its subdirectories included."""
+    return directories.directory_traffic(access_requests(spark, data_dir, "host", "endpoint", "status", "content_size"))
+
+
+DIRECTORY_TRAFFIC_SQL = f"""
+    SELECT array_to_string(parts[1:level], '/') || '/' AS directory, (level - 1)::INT AS depth, count(*) AS requests,
+        count(*) FILTER (level = len(parts) - 1) AS direct_requests, count(DISTINCT parts) AS paths,
+        count(DISTINCT host) AS hosts, count(*) FILTER (status = 404) AS not_found,
+        coalesce(sum(content_size), 0)::DECIMAL(38, 0) AS total_bytes
+    FROM (SELECT *, unnest(range(1, len(parts))) AS level
+          FROM (SELECT *, string_split(split_part(endpoint, '?', 1), '/') AS parts
+                FROM {sql.ACCESS_REQUESTS} WHERE endpoint LIKE '/%'))
+    GROUP BY 1, 2"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwright.operators import trends
+from logwright.operators import outages, trends
 from logwright.queries import sql
 from logwright.queries.inputs import access_requests
 
@@ -63,3 +63,25 @@ NOT_FOUND_TREND_SQL = f"""
     FROM (SELECT log_date, count(*) AS requests, count(*) FILTER (status = 404) AS not_found
           FROM {_DATED} WHERE status IS NOT NULL GROUP BY log_date)
     WINDOW prior AS (ORDER BY log_date RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
+
+
+def server_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which the site mostly answered with server errors, and whom they hit."""
+    return outages.server_outages(access_requests(spark, data_dir, "host", "time", "endpoint", "status"))
+
+
+SERVER_OUTAGES_SQL = f"""
+    WITH lines AS (
+        SELECT *, date_trunc('hour', "time") AS hour, status BETWEEN 500 AND 599 AS error
+        FROM {sql.ACCESS_REQUESTS} WHERE "time" IS NOT NULL AND status IS NOT NULL
+    ), hours AS (
+        SELECT hour, failing, max(if(failing, NULL, hour)) OVER (ORDER BY hour) AS last_healthy
+        FROM (SELECT hour, avg(error::INT) > 0.5 AS failing FROM lines GROUP BY hour)
+    ), failing AS (
+        SELECT *, count(*) OVER (PARTITION BY last_healthy, status) AS alike FROM lines JOIN hours USING (hour)
+        WHERE failing)
+    SELECT min("time") FILTER (error) AS start_time, max("time") FILTER (error) AS end_time,
+        count(DISTINCT hour) AS hours, count(*) AS requests, count(*) FILTER (error) AS errors,
+        count(DISTINCT host) FILTER (error) AS hosts, count(DISTINCT endpoint) FILTER (error) AS endpoints,
+        first(status ORDER BY alike DESC, status) FILTER (error) AS top_status
+    FROM failing GROUP BY last_healthy"""

@@ -9,7 +9,8 @@ from logwright.clustering import request_model
 from logwright.operators import lookup
 from logwright.operators.deliveries import delivery_audit
 from logwright.operators.ranking import most_frequent_first, rank_all
-from logwright.queries import clusters, profiles, quality, visits, words
+from logwright.operators.visits import endpoint_transitions, with_id_ranges
+from logwright.queries import clusters, profiles, quality, trends, visits, words
 from logwright.sources.literals import literal_table
 from logwright.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -29,6 +30,8 @@ def nothing_is_small(monkeypatch, set_conf):
     [
         (profiles.broken_endpoints, profiles.BROKEN_ENDPOINTS_SQL),
         (visits.endpoint_transitions, visits.ENDPOINT_TRANSITIONS_SQL),
+        (quality.repeated_lines, quality.REPEATED_LINES_SQL),
+        (trends.server_outages, trends.SERVER_OUTAGES_SQL),
         (words.word_rank_coverage, words.WORD_RANK_COVERAGE_SQL),
         (clusters.index_methods, clusters.INDEX_METHODS_SQL),
         (clusters.request_features, clusters.REQUEST_FEATURES_SQL),
@@ -64,3 +67,11 @@ def test_ranking_everything_splits_a_run_of_equal_counts(spark):
     ranked = rank_all(literal_table(spark, counts, "word string, count bigint"), most_frequent_first("word"))
     assert_rows(ranked, [(*row, rank, (999 + rank) / 4000) for rank, row in enumerate(counts, start=1)])
     assert largest_task_share(ranked) < 0.45
+
+
+def test_a_stuck_clock_with_sparse_line_ids_is_split_evenly(spark):
+    fields = ["'proxy' AS host", "TIMESTAMP_NTZ '1970-01-01' AS time", "string(id % 2) AS endpoint", "200 AS status"]
+    requests = spark.range(20_001).selectExpr("id * id * id * 100000 AS line_id", *fields)
+    sizes = [size for _, size in with_id_ranges(requests).groupBy("run").count().collect()]
+    assert len(sizes) <= 9 and max(sizes) < 3500
+    assert_rows(endpoint_transitions(requests), [("0", "1", 10_000, 0, 1.0), ("1", "0", 10_000, 0, 1.0)])

@@ -34,7 +34,6 @@ def executed_plan(spark, sample_data, capsys):
         (profiles.host_profiles, 5),
         (visits.host_sessions, 4),
         (visits.host_peak_rate, 2),
-        (quality.repeated_lines, 0),
     ],
 )
 def test_the_log_is_read_once_and_each_field_is_extracted_once(executed_plan, query, patterns):
@@ -64,6 +63,11 @@ def test_scans_get_only_the_needed_column_and_the_404_search(executed_plan):
     assert "ReadSchema: struct<value:string>" in plan
 
 
+def test_only_repeated_lines_are_grouped_by_their_text(executed_plan):
+    plan = executed_plan(quality.repeated_lines)
+    assert plan.index("BroadcastHashJoin") > plan.rindex("Exchange hashpartitioning(value")
+
+
 def test_words_are_cleaned_only_after_they_have_been_counted(executed_plan):
     plan = executed_plan(words.top_words_per_language)
     assert plan.count("regexp_replace") == 1
