@@ -1,13 +1,17 @@
 """A stored endpoint and weekday report that newly shipped log files bring up to date."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.operators.lookup import Lookup
 from logwright.operators.parsing import parse_lines
 from logwright.operators.summary import endpoint_weekday_counts
 from logwright.sources.literals import literal_table
 from logwright.sources.running_table import RunningTable
-from logwright.sources.text_files import unpack_lines
+from logwright.sources.scratch import materialize, temporary_scratch
+from logwright.sources.text_files import list_files, read_listed_files, unpack_lines
 
 _COUNTS_SCHEMA = "weekday string, endpoint string, archived bigint, shipped bigint"
 _LEDGER_SCHEMA = "file_name string"
@@ -16,13 +20,13 @@ _LEDGER_SCHEMA = "file_name string"
 class EndpointReport:
     """The counts of an archive and of all files merged since, with a ledger of those files' names.
 
-    A merge writes the new counts first and its ledger entry last, and only counts that the ledger confirms are read.
+    A merge appends its own counts first and its ledger entry last, and only counts that the ledger confirms are read.
     So a merge that stops halfway has changed nothing and can be run again. Run one merge at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._counts = RunningTable(spark, f"{folder}/counts", _COUNTS_SCHEMA)
+        self._counts = RunningTable(spark, f"{folder}/counts", _COUNTS_SCHEMA, combine=_add_counts)
         self._ledger = RunningTable(spark, f"{folder}/files", _LEDGER_SCHEMA)
 
     def store_archive(self, lines: DataFrame) -> None:
@@ -32,16 +36,31 @@ class EndpointReport:
         self._counts.replace(0, _count_pairs(lines, "archived"))
         self._ledger.append(0, literal_table(self._spark, [], _LEDGER_SCHEMA))
 
+    def merge_paths(self, paths: str | Sequence[str]) -> None:
+        """Add the counts of the files whose names are new. No other file is opened, and only one file of each name."""
+
+        def lines_of(files: DataFrame) -> DataFrame:
+            one_each = files.groupBy("file_name").agg(F.min("uri").alias("uri"))
+            return read_listed_files(one_each.repartition(self._spark.sparkContext.defaultParallelism))
+
+        self._merge(list_files(self._spark, paths), lines_of)
+
     def merge_files(self, files: DataFrame) -> None:
-        """Upsert the counts of those files (`file_name, content`, one row per name) that have not been merged yet."""
+        """`merge_paths` for files that are rows of `file_name, content`."""
+        self._merge(files, lambda new: unpack_lines(new.groupBy("file_name").agg(F.max("content").alias("content"))))
+
+    def superseded(self) -> list[str]:
+        """The folders that earlier merges left behind and that the report no longer needs."""
+        return self._counts.superseded() + self._ledger.superseded()
+
+    def _merge(self, files: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> None:
         update = self._next_update()
-        new_files = files.join(self._ledger.read(), "file_name", "left_anti")
-        if new_files.isEmpty():
-            return
-        both = self._counts.read(before=update).unionByName(_count_pairs(unpack_lines(new_files), "shipped"))
-        sums = [F.sum(source).alias(source) for source in ("archived", "shipped")]
-        self._counts.replace(update, both.groupBy("weekday", "endpoint").agg(*sums))
-        self._ledger.append(update, new_files.select("file_name"))
+        with temporary_scratch(self._spark):
+            names = files.select("file_name").distinct().join(self._ledger.read(), "file_name", "left_anti")
+            new = Lookup(materialize(names.withColumn("is_new", F.lit(True)), "new-files"), "file_name")
+            if new.size:
+                self._counts.append(update, _count_pairs(lines_of(new.attach(files).where("is_new")), "shipped"))
+                self._ledger.append(update, new.table.select("file_name"))
 
     def read(self) -> DataFrame:
         """`weekday, endpoint, count, change`, where `change` compares a pair with the archive."""
@@ -55,6 +74,11 @@ class EndpointReport:
         return 0 if last is None else last + 1
 
 
+def _add_counts(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(source).alias(source) for source in ("archived", "shipped")]
+    return counts.groupBy("weekday", "endpoint").agg(*sums)
+
+
 def _count_pairs(lines: DataFrame, source: str) -> DataFrame:
     counts = endpoint_weekday_counts(parse_lines(lines, ["time", "endpoint"]))
     zero = F.lit(0).cast("bigint")

@@ -1,16 +1,17 @@
 """The full analysis of an access log: its audits and every size, status, host, endpoint and 404 report."""
 
 import logging
+import math
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.functions.log_fields import COMMON_LOG, LogFormat
-from logwright.operators import quality, sizes, traffic
-from logwright.operators.parsing import LINE_FIELDS, parse_lines
+from logwright.functions.log_fields import COMMON_LOG, NOT_FOUND, LogFormat, is_not_found, is_not_ok
+from logwright.operators import quality
+from logwright.operators.parsing import LINE_FIELDS, fill_content_size, parse_lines, require
+from logwright.operators.ranking import top_rows_per_group
 from logwright.sources.literals import literal_table
 from logwright.sources.parquet import save_table
 from logwright.sources.scratch import materialize
@@ -18,6 +19,17 @@ from logwright.sources.text_files import read_lines
 
 log = logging.getLogger(__name__)
 
+# Each ranking's field, the count that it goes by, and its length.
+_RANKINGS = {
+    "top_hosts": ("host", "requests", 10),
+    "not_found_hosts": ("host", "not_found", 20),
+    "top_endpoints": ("endpoint", "requests", 20),
+    "error_endpoints": ("endpoint", "not_ok", 10),
+    "not_found_endpoints": ("endpoint", "not_found", 20),
+}
+_COUNTS = ("requests", "not_ok", "not_found")
+_NULL_LINE_BIT = len(LINE_FIELDS)
+
 
 class LogAnalysis(NamedTuple):
     """All `reports` as rows of `report, label, value`, and what the audits found."""
@@ -36,56 +48,130 @@ class MalformedLines(NamedTuple):
 
 
 def analyse_log(spark: SparkSession, paths: str | Sequence[str], log_format: LogFormat = COMMON_LOG) -> LogAnalysis:
-    """Parse plain or gzip log files once, and derive every report from the columns that it needs.
+    """Reduce plain or gzip log files to three tallies in a single pass, and derive every report from those.
 
     Text files hold a null line as an empty one, so empty lines are what `null_lines` counts.
     """
-    lines = read_lines(spark, paths).withColumn("is_null_line", F.col("value") == "")
-    parsed = parse_lines(lines, [*LINE_FIELDS, "time"], keep=["is_null_line"], log_format=log_format)
-    # Of these fields the audits need to know only whether they are there, so their text is not stored.
-    presence = {name: F.when(F.isnotnull(name), True) for name in ("timestamp", "method", "protocol")}
-    requests = materialize(parsed.withColumns(presence), "requests")
-
-    audit = requests.agg(F.count("*"), F.count_if("is_null_line"), F.count_if(quality.missing_fields() != ""))
-    n_lines, null_lines, malformed_lines = audit.first()
-    log.info("Read %d lines, of which %d are null and %d lack a field", n_lines, null_lines, malformed_lines)
+    tallies = materialize(tally_lines(read_lines(spark, paths), log_format), "tallies")
+    statuses, hours, gaps = _short_tables(tallies)
+
+    def lines_with(bits: int) -> int:
+        return sum(row.requests for row in gaps if row.gaps & bits)
 
-    profile = quality.null_profile(requests)
-    nulls = profile.collect()
-    for row in nulls:
+    n_lines = sum(row.requests for row in gaps)
+    null_lines, malformed_lines = lines_with(1 << _NULL_LINE_BIT), lines_with(~0)
+    log.info("Read %d lines, of which %d are null and %d lack a field", n_lines, null_lines, malformed_lines)
+    nulls = {name: lines_with(1 << bit) for bit, name in enumerate(LINE_FIELDS)}
+    profile = [(name, count, 0 if name == "content_size" else count) for name, count in nulls.items()]
+    for row in profile:
         log.info("%s is missing in %d lines, and in %d once sizes are filled", *row)
-    profile = literal_table(spark, nulls, profile.schema)
 
-    totals = [
-        literal_table(spark, [(n_lines,)], "lines bigint"),
-        traffic.unique_host_count(requests).toDF("hosts"),
-        traffic.status_totals(requests).toDF("statuses", "not_found"),
+    not_found = sum(row.requests for row in statuses if row.status == NOT_FOUND)
+    short_reports = {
+        "nulls": nulls,
+        "size": _size_statistics(statuses),
+        "totals": {"lines": n_lines, "statuses": len(statuses), "not_found": not_found},
+        "status": {"null" if row.status is None else row.status: row.requests for row in statuses},
+        "not_found_hours": {row.hour: row.not_found for row in hours if row.hour is not None and row.not_found},
+    }
+    rows = [
+        (report, str(label), None if value is None else float(value))
+        for report, values in short_reports.items()
+        for label, value in values.items()
     ]
-    daily = traffic.daily_requests_per_host(requests).selectExpr(
-        "string(day) AS label", "total_hosts AS daily_hosts", "avg_reqs AS daily_average"
+    reports = literal_table(spark, rows, "report string, label string, value double").coalesce(1)
+    return LogAnalysis(
+        reports.union(_rankings(tallies)).union(_host_counts(tallies)),
+        literal_table(spark, profile, "field string, nulls_before bigint, nulls_after bigint"),
+        null_lines,
+        malformed_lines,
     )
-    status_label = F.coalesce(F.col("status").cast("string"), F.lit("null"))
-    reports = [
-        _report("nulls", profile, "field", "nulls_before"),
-        _report("size", sizes.describe_content_size(requests), "statistic", "value"),
-        *(_report("totals", total.unpivot([], None, "total", "count"), "total") for total in totals),
-        _report("status", traffic.status_counts(requests), status_label),
-        _report("top_hosts", traffic.top_hosts(requests), "host"),
-        _report("top_endpoints", traffic.top_endpoints(requests), "endpoint"),
-        _report("error_endpoints", traffic.top_error_endpoints(requests), "endpoint"),
-        _report("not_found_endpoints", traffic.top_not_found_endpoints(requests), "endpoint"),
-        _report("not_found_hosts", traffic.top_not_found_hosts(requests), "host"),
-        _report("not_found_hours", traffic.not_found_by_hour(requests), "hour"),
-        daily.unpivot("label", ["daily_hosts", "daily_average"], "report", "value"),
-    ]
-    return LogAnalysis(reduce(DataFrame.unionByName, reports), profile, null_lines, malformed_lines)
 
 
-def _report(name: str, table: DataFrame, label: Column | str, value: str = "count") -> DataFrame:
-    label = F.col(label) if isinstance(label, str) else label
-    return table.select(
-        F.lit(name).alias("report"), label.cast("string").alias("label"), F.col(value).cast("double").alias("value")
+def tally_lines(lines: DataFrame, log_format: LogFormat = COMMON_LOG) -> DataFrame:
+    """Counts and size moments by host and day, by endpoint, and by status, hour and `gaps`, as one table.
+
+    `gaps` has a bit for each missing field and one for an empty line. It is null in the first two tallies.
+    """
+    marked = lines.withColumn("is_null_line", F.col("value") == "")
+    parsed = parse_lines(marked, [*LINE_FIELDS, "time"], keep=["is_null_line"], log_format=log_format)
+    flaws = [*map(F.isnull, LINE_FIELDS), F.col("is_null_line")]
+    gaps = sum(F.shiftleft(flaw.cast("int"), bit) for bit, flaw in enumerate(flaws))
+    keyed = fill_content_size(parsed.withColumns({"day": F.dayofmonth("time"), "hour": F.hour("time"), "gaps": gaps}))
+    keys = [("host", "day"), ("endpoint",), ("status", "hour", "gaps")]
+    return keyed.groupingSets(keys, *(name for key in keys for name in key)).agg(
+        F.count("*").alias("requests"),
+        F.count_if(is_not_ok()).alias("not_ok"),
+        F.count_if(is_not_found()).alias("not_found"),
+        F.min("content_size").alias("least"),
+        F.max("content_size").alias("greatest"),
+        F.avg("content_size").alias("mean"),
+        F.var_pop("content_size").alias("variance"),
+    )
+
+
+def _count_sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
+
+
+def _short_tables(tallies: DataFrame) -> list[list[Row]]:
+    """The sums by status, by hour and by gaps, which have at most 1001, 25 and 256 rows.
+
+    Sizes are summed as deviations from one of their means, so that large sizes with a small spread do not cancel.
+    """
+    cells, keys = require(tallies, "gaps"), ("status", "hour", "gaps")
+    origin = next((row.mean for row in cells.orderBy(F.desc("requests")).select("mean").take(1)), 0.0)
+    deviation = F.col("mean") - origin
+    sums = cells.groupingSets([[key] for key in keys], *keys).agg(
+        *_count_sums(),
+        F.min("least").alias("least"),
+        F.max("greatest").alias("greatest"),
+        F.sum(F.col("requests") * F.col("mean")).alias("bytes"),
+        F.sum(F.col("requests") * deviation).alias("deviations"),
+        F.sum(F.col("requests") * (F.col("variance") + deviation**2)).alias("squares"),
+        F.array(*map(F.grouping, keys)).alias("summed_over"),
+    )
+    rows = sums.collect()
+    return [[row for row in rows if not row.summed_over[index]] for index in range(len(keys))]
+
+
+def _size_statistics(statuses: Sequence[Row]) -> dict[str, float | None]:
+    count, total, deviations, squares = (
+        sum(row[name] for row in statuses) for name in ("requests", "bytes", "deviations", "squares")
     )
+    return {
+        "count": count,
+        "mean": total / count if count else None,
+        "stddev": math.sqrt(max(squares - deviations**2 / count, 0) / (count - 1)) if count > 1 else None,
+        "min": min((row.least for row in statuses), default=None),
+        "max": max((row.greatest for row in statuses), default=None),
+    }
+
+
+def _entry(report: str, label: Column, value: Column) -> Column:
+    return F.struct(F.lit(report).alias("report"), label.cast("string").alias("label"), value.alias("value"))
+
+
+def _rankings(tallies: DataFrame) -> DataFrame:
+    totals = tallies.groupBy("host", "endpoint").agg(*_count_sums())
+    entries = [_entry(report, F.col(field), F.col(count)) for report, (field, count, _) in _RANKINGS.items()]
+    counted = require(totals.select(F.inline(F.array(*entries))), "label").where(F.col("value") > 0)
+    lengths = {report: length for report, (_, _, length) in _RANKINGS.items()}
+    ranked = top_rows_per_group(counted, ["report"], [F.desc("value"), "label"], max(lengths.values()))
+    length = F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))[F.col("report")]
+    return ranked.where(F.col("rank") <= length).drop("rank")
+
+
+def _host_counts(tallies: DataFrame) -> DataFrame:
+    """The different hosts overall, and each day's hosts and requests per host. Day 0 stands for the whole log."""
+    days = tallies.select("host", "requests", F.explode(F.array("day", F.lit(0))).alias("day"))
+    whole_log = literal_table(tallies.sparkSession, [(None, 0, 0)], days.schema.simpleString())
+    totals = require(days, "day").union(whole_log).groupBy("day")
+    totals = totals.agg(F.count_distinct("host").alias("hosts"), F.sum("requests").alias("requests"))
+    day, hosts = F.col("day"), F.col("hosts").cast("double")
+    daily = F.array(_entry("daily_hosts", day, hosts), _entry("daily_average", day, F.try_divide("requests", hosts)))
+    overall = F.array(_entry("totals", F.lit("hosts"), hosts))
+    return totals.select(F.inline(F.when(day == 0, overall).when(hosts > 0, daily)))
 
 
 def save_malformed_lines(lines: DataFrame, output: str) -> MalformedLines:

@@ -7,9 +7,11 @@ import pytest
 
 from logwright.operators.visits import host_sessions
 from logwright.plans.endpoint_report import EndpointReport
-from logwright.plans.log_analysis import analyse_log, save_malformed_lines
+from logwright.plans.log_analysis import analyse_log, save_malformed_lines, tally_lines
+from logwright.plans.log_archive import archive_log_files
 from logwright.plans.log_summary import save_endpoint_weekday_report, summarise_logs
 from logwright.plans.request_table import load_request_table
+from logwright.plans.response_times import save_response_time_reports
 from logwright.queries.summary import merge_endpoint_counts
 from logwright.sources.literals import literal_table
 from logwright.sources.running_table import RunningTable
@@ -131,3 +133,52 @@ def test_a_merge_that_stops_halfway_can_run_again(spark, output, report, monkeyp
 def test_the_archive_is_stored_only_once(spark, report):
     with pytest.raises(FileExistsError):
         report.store_archive(lines_table(spark, LINES))
+
+
+def test_the_analysis_scans_its_lines_once_and_then_only_tallies(spark, tmp_path, capsys):
+    (tmp_path / "access.log").write_bytes(TEXT * 100)
+    tallies = tally_lines(read_lines(spark, str(tmp_path)))
+    tallies.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange"), tallies.count()) == (1, 1, 10)
+    assert all("/tallies-" in name for name in analyse_log(spark, str(tmp_path)).reports.inputFiles())
+
+
+def test_a_merge_counts_a_name_once_and_never_opens_known_files(spark, tmp_path, output):
+    folders = [tmp_path / "east", tmp_path / "west"]
+    for folder in folders:
+        folder.mkdir()
+        (folder / "same.log.gz").write_bytes(gzip.compress(log_line().encode()))
+    EndpointReport(spark, output).merge_paths(list(map(str, folders)))
+    # Corrupted on purpose: reading this file again would fail.
+    (folders[0] / "same.log.gz").write_bytes(b"not gzip")
+    (folders[0] / "_new.log").write_text(log_line())
+    EndpointReport(spark, output).merge_paths(str(folders[0]))
+    assert_rows(EndpointReport(spark, output).read(), [("Tuesday", "/a", 2, "inserted")])
+
+
+def test_an_archive_leaves_out_copies_and_is_replaced_by_the_next_run(spark, tmp_path, output):
+    folder = tmp_path / "shipped"
+    folder.mkdir()
+    text = f"{log_line()}\n\n\ufeffjunk"
+    (folder / "a.log").write_text(text, encoding="utf-8")
+    (folder / "b.log.gz").write_bytes(gzip.compress(f"\ufeff{text}\n".replace("\n", "\r\n").encode()))
+    (folder / "part.log").write_text(log_line())
+    for _ in range(2):
+        archive = archive_log_files(spark, str(folder), output)
+        assert_rows(archive.lines, [("2021-03", log_line())] * 2 + [("unknown", ""), ("unknown", "\ufeffjunk")])
+        assert archive.copies.collect() in ([("a.log", 3)], [("b.log.gz", 3)])
+    assert all(path.suffix == ".gz" for path in Path(output).glob("lines/month=*/part-*"))
+
+
+def test_response_times_by_hand(spark, tmp_path, output):
+    lines = [f'{log_line(status=500)} "-" "robot" {took}' for took in (30_001, 30_000, 7, 2**63)]
+    (tmp_path / "server.log").write_text("\n".join([*lines, f'{log_line(status="099")} "/from" ""', "junk"]))
+    reports = save_response_time_reports(spark, str(tmp_path / "server.log"), output)
+    assert reports.collect() == [
+        ("agent", "robot", 4, 4, 3, 30_000, 30_001, 30_001),
+        ("endpoint", "/a", 5, 4, 3, 30_000, 30_001, 30_001),
+        ("referrer", "/from", 1, 0, 0, None, None, None),
+        ("status", "99", 1, 0, 0, None, None, None),
+        ("status", "500", 4, 4, 3, 30_000, 30_001, 30_001),
+    ]
