@@ -1,13 +1,18 @@
 """Queries that run a streaming job over a stored table, from its first file to its last, and return the result."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logwright.queries import sql
 from logwright.sources.scratch import scratch_folder
 from logwright.sources.tables import read_stop_words, stored_topic, watch_table
-from logwright.streaming import activity, batch_reports, ingest, intervals, rankings
+from logwright.sources.topics import offsets_at
+from logwright.streaming import activity, batch_reports, groups, ingest, intervals, rankings
 from logwright.streaming.runner import AVAILABLE_NOW
 
+REPLAY_FROM = datetime(2025, 1, 6, 9, 1, tzinfo=UTC)
+
 
 def consume_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endpoint and weekday counts that the report consumer saved, added up over its batches."""
@@ -117,3 +122,22 @@ STREAM_TOP_WORDS_SQL = f"""
     SELECT 'all' AS word_list, * FROM ({sql.top(sql.CORPUS_WORDS, "word", 100)})
     UNION ALL
     SELECT 'long', * FROM ({sql.top(sql.CORPUS_WORDS, "word", 100, "length(word) >= 7")})"""
+
+
+def replay_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What two consumer groups receive: `main` the whole topic, and `replay` its offsets from `REPLAY_FROM` on."""
+    topic, output = stored_topic(data_dir), scratch_folder(spark, "groups")
+    main, replay = (
+        groups.consume_as_group(spark, topic.path, group, output, offsets, interval=AVAILABLE_NOW)
+        for group, offsets in (("main", None), ("replay", offsets_at(topic.read(spark), REPLAY_FROM)))
+    )
+    return main.union(replay)
+
+
+REPLAY_TOPIC_JOB_SQL = f"""
+    SELECT consumer_group, partition_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+        count(*) FILTER (value IS DISTINCT FROM 'end_of_file') AS n_lines, count(*) FILTER (status = 404) AS not_found
+    FROM (SELECT *, unnest(['main', 'replay']) AS consumer_group,
+              min(msg_offset) FILTER (epoch(sent_at) >= {REPLAY_FROM.timestamp()}) OVER partitions AS replay_start
+          FROM {sql.MESSAGES} WINDOW partitions AS (PARTITION BY partition_id))
+    WHERE consumer_group = 'main' OR msg_offset >= replay_start GROUP BY 1, 2"""

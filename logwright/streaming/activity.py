@@ -1,77 +1,101 @@
 """Hourly traffic and visits from a stream. Lines may be years late, so there is no watermark, which would drop them."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.functions.calendar import hour_start
-from logwright.functions.log_fields import is_not_found
+from logwright.functions.calendar import SECONDS_PER_DAY, clock_seconds, hour_start
+from logwright.functions.log_fields import COMMON_LOG, LogFormat, is_not_found
 from logwright.operators.parsing import parse_lines, require
 from logwright.operators.visits import IDLE_SECONDS, activity_spans, join_spans
+from logwright.sources.period_table import PeriodTable
 from logwright.sources.running_table import RunningTable
 from logwright.sources.topics import Topic
 from logwright.streaming.runner import DEFAULT_INTERVAL, receive_lines, run_batches
 
+PERIOD_DAYS = 30
+
+_HOUR_COUNTS = ("requests", "hosts", "not_found")
+
+
+def _add_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _HOUR_COUNTS))
+
 
 def hour_table(spark: SparkSession, output: str) -> RunningTable:
     """The table that `stream_hours` keeps."""
     schema = "hour_start timestamp_ntz, requests bigint, hosts bigint, not_found bigint"
-    return RunningTable(spark, f"{output}/hours", schema)
+    return RunningTable(spark, f"{output}/hours", schema, combine=_add_hours)
 
 
-def stream_hours(spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL) -> DataFrame:
+def stream_hours(
+    spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL, log_format: LogFormat = COMMON_LOG
+) -> DataFrame:
     """Keep the requests, exact distinct hosts and 404s of each hour of log time.
 
-    Streams have no distinct count. So the state holds a row per hour and host, which tells whether the host is new in
-    this batch, and a row without host for the hour's totals. The changed hours are upserted into the stored table.
+    Streams have no distinct count. So the state counts the requests of each hour and host, and a host is new to an hour
+    if all of those came in the present batch. Each batch stores only what it adds to the hours that it touches.
     """
     hours = hour_table(spark, output)
-    requests = require(parse_lines(receive_lines(spark, topic), ["host", "time", "status"]), "time")
-    keyed = requests.select(
-        hour_start("time").alias("hour_start"),
-        "host",
-        is_not_found().alias("is_not_found"),
-        # In a stream this is the time at which the batch started, the same for all of its rows.
-        F.current_timestamp().alias("batch_time"),
-    ).withColumn("host", F.explode(F.array_distinct(F.array("host", F.lit(None)))))
-    is_new_host = F.col("host").isNotNull() & (F.min("batch_time") == F.max("batch_time"))
-    state = keyed.groupBy("hour_start", "host").agg(
-        F.count("*").alias("requests"),
-        is_new_host.cast("bigint").alias("hosts"),
-        F.count_if("is_not_found").alias("not_found"),
-    )
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        old_and_new = changed.unionByName(hours.read(before=batch_id))
-        # An hour's new totals are at least its stored ones and those of any single host, so they are the maximum.
-        merged = old_and_new.groupBy("hour_start").agg(
-            F.max("requests").alias("requests"), F.sum("hosts").alias("hosts"), F.max("not_found").alias("not_found")
+    parsed = parse_lines(receive_lines(spark, topic), ["host", "time", "status"], log_format=log_format)
+    requests = require(parsed, "time").select(hour_start("time").alias("hour_start"), "host", "status")
+    so_far = require(requests, "host").groupBy("hour_start", "host").agg(F.count("*").alias("so_far"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        arrived = F.count_if(F.col("so_far").isNull())
+        changes = batch.groupBy("hour_start", "host").agg(
+            arrived.alias("requests"),
+            F.max("so_far").eqNullSafe(arrived).cast("bigint").alias("hosts"),
+            F.count_if(is_not_found()).alias("not_found"),
         )
-        hours.replace(batch_id, merged)
+        hours.append(batch_id, _add_hours(changes))
 
-    run_batches(state.drop("host"), upsert, output, interval, mode="update")
+    run_batches(requests.unionByName(so_far, allowMissingColumns=True), upsert, output, interval, "update", topic)
     return hours.read()
 
 
-def visit_table(spark: SparkSession, output: str, idle_seconds: int = IDLE_SECONDS) -> RunningTable:
-    """The table that `stream_visits` keeps."""
-    schema = "host string, start_time timestamp_ntz, end_time timestamp_ntz, requests bigint"
-    return RunningTable(spark, f"{output}/visits", schema, combine=partial(join_spans, idle_seconds=idle_seconds))
+class VisitTable:
+    """The table that `stream_visits` keeps: the visits within each period of about `period_days`."""
+
+    def __init__(
+        self, spark: SparkSession, output: str, idle_seconds: int = IDLE_SECONDS, period_days: int = PERIOD_DAYS
+    ):
+        self._idle_seconds = idle_seconds
+        # A whole number of activity slots, so that no span lies in two periods.
+        self._length = math.ceil(period_days * SECONDS_PER_DAY / idle_seconds) * idle_seconds
+        self._period = F.floor(clock_seconds("start_time") / self._length)
+        schema = "host string, start_time timestamp_ntz, end_time timestamp_ntz, requests bigint"
+        self._stored = PeriodTable(spark, f"{output}/visits", schema, self._period)
+
+    def add(self, requests: DataFrame, update: int) -> None:
+        """Join requests into the visits of their own periods, leaving all other periods' files as they are."""
+        rejoin = partial(join_spans, idle_seconds=self._idle_seconds, within=self._period)
+        self._stored.upsert(update, activity_spans(requests, self._idle_seconds), rejoin)
+
+    def read(self) -> DataFrame:
+        """All visits. Only those near the edge of a period can go on in the next, so only they are joined again."""
+        visits = self._stored.read()
+        since_start, since_end = (F.pmod(clock_seconds(time), self._length) for time in ("start_time", "end_time"))
+        near_edge = F.least(since_start, self._length - since_end) <= self._idle_seconds
+        return visits.where(~near_edge).unionByName(join_spans(visits.where(near_edge), self._idle_seconds))
 
 
 def stream_visits(
-    spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL, idle_seconds: int = IDLE_SECONDS
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    interval: str = DEFAULT_INTERVAL,
+    idle_seconds: int = IDLE_SECONDS,
+    period_days: int = PERIOD_DAYS,
+    log_format: LogFormat = COMMON_LOG,
 ) -> DataFrame:
-    """Keep every host's visits, those still open included.
+    """Keep every host's visits, those still open included. A late line can connect two of them.
 
-    Each batch adds the visits that its own lines make. They join the stored ones whenever the table's pieces are folded
-    or read, which is how a late line connects two visits without every batch rewriting them all.
+    A batch rewrites the periods that its lines fall into, so choose `period_days` short if traffic is heavy.
     """
-    visits = visit_table(spark, output, idle_seconds)
-
-    def add_visits(requests: DataFrame, batch_id: int) -> None:
-        visits.append(batch_id, join_spans(activity_spans(requests, idle_seconds), idle_seconds))
-
-    run_batches(parse_lines(receive_lines(spark, topic), ["host", "time"]), add_visits, output, interval)
+    visits = VisitTable(spark, output, idle_seconds, period_days)
+    requests = parse_lines(receive_lines(spark, topic), ["host", "time"], log_format=log_format)
+    run_batches(requests, visits.add, output, interval, topic=topic)
     return visits.read()

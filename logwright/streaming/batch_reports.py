@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from logwright.functions.log_fields import COMMON_LOG, LogFormat
 from logwright.operators import summary
 from logwright.operators.counts import add_up
 from logwright.operators.parsing import parse_lines
@@ -12,9 +13,9 @@ from logwright.sources.topics import Topic
 from logwright.streaming.runner import DEFAULT_INTERVAL, receive_lines, run_stream
 
 
-def count_batch(lines: DataFrame) -> DataFrame:
+def count_batch(lines: DataFrame, log_format: LogFormat = COMMON_LOG) -> DataFrame:
     """The `summary_counts` of a batch of log lines."""
-    return summary.summary_counts(parse_lines(lines, summary.SUMMARY_FIELDS))
+    return summary.summary_counts(parse_lines(lines, summary.SUMMARY_FIELDS, log_format=log_format))
 
 
 def save_batch_reports(counts: DataFrame, output: str, batch_id: int, top_pairs: int | None = None) -> None:
@@ -29,15 +30,22 @@ def save_batch_reports(counts: DataFrame, output: str, batch_id: int, top_pairs:
         replace_batch(years, output, summary.NOT_FOUND_YEARS, batch_id)
 
 
-def report_writer(spark: SparkSession, topic: Topic, output: str) -> DataStreamWriter:
+def report_writer(
+    spark: SparkSession, topic: Topic, output: str, log_format: LogFormat = COMMON_LOG
+) -> DataStreamWriter:
     """The consumer, ready to start."""
-    writer = receive_lines(spark, topic).select("value").writeStream
-    return writer.foreachBatch(lambda lines, batch_id: save_batch_reports(count_batch(lines), output, batch_id))
 
+    def report(lines: DataFrame, batch_id: int) -> None:
+        save_batch_reports(count_batch(lines, log_format), output, batch_id)
 
-def consume_reports(spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL) -> DataFrame:
+    return receive_lines(spark, topic).select("value").writeStream.foreachBatch(report)
+
+
+def consume_reports(
+    spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL, log_format: LogFormat = COMMON_LOG
+) -> DataFrame:
     """Run the consumer to its end and return `total_pair_counts`."""
-    run_stream(spark, report_writer(spark, topic, output), output, interval)
+    run_stream(spark, report_writer(spark, topic, output, log_format), output, interval, topic)
     return total_pair_counts(spark, output)
 
 

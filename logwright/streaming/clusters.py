@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.clustering.request_model import CLUSTER_SCHEMA, RequestModel, fit_to_tallies, tally_requests
+from logwright.functions.log_fields import COMMON_LOG, LogFormat
 from logwright.operators.counts import add_up
 from logwright.operators.parsing import parse_lines, require
 from logwright.operators.summary import summary_counts
@@ -20,9 +21,6 @@ LABEL_SCHEMA = (
     "method_index int, prediction int, centre_status double, centre_method double"
 )
 
-# A kind of request whose weight has decayed below this is forgotten.
-_FADED_WEIGHT = 0.001
-
 
 def consume_clusters(
     spark: SparkSession,
@@ -32,6 +30,7 @@ def consume_clusters(
     interval: str = DEFAULT_INTERVAL,
     k: int = 4,
     seed: int = 1,
+    log_format: LogFormat = COMMON_LOG,
 ) -> DataFrame:
     """Label every request with its cluster in `<output>/labels`, and return the labels of all batches.
 
@@ -57,7 +56,8 @@ def consume_clusters(
             save_batch_reports(summary_counts(batch), output, batch_id, top_pairs=1)
 
     fields = ["host", "time", "method", "endpoint", "status"]
-    run_batches(parse_lines(receive_lines(spark, topic), fields, keep=MESSAGE_KEY), label_and_report, output, interval)
+    parsed = parse_lines(receive_lines(spark, topic), fields, MESSAGE_KEY, log_format)
+    run_batches(parsed, label_and_report, output, interval, topic=topic)
     return read_saved(spark, f"{output}/labels", LABEL_SCHEMA)
 
 
@@ -69,12 +69,15 @@ def refresh_clusters(
     k: int = 4,
     seed: int = 1,
     decay: float = 0.8,
+    faded_weight: float = 0.0,
+    log_format: LogFormat = COMMON_LOG,
 ) -> DataFrame:
     """Refit the clusters after every batch that has requests, and return their history by `batch_id`.
 
     With each such batch, earlier requests keep the share `decay` of their weight: 1 remembers everything and 0 only the
     last batch. `size` and `cost` are in these weights. Methods keep their numbers, so centres can be compared over
-    time. Every model is saved in `<output>/models/batch_id=N`, where `RequestModel.load` finds it.
+    time. Every model is saved in `<output>/models/batch_id=N`, where `RequestModel.load` finds it. A kind of request
+    is forgotten once its weight has decayed to `faded_weight`; raise that if junk methods pile up.
     """
     if not 0 <= decay <= 1:
         raise ValueError("decay must lie between 0 and 1")
@@ -84,7 +87,7 @@ def refresh_clusters(
         if requests.isEmpty():
             return
         faded = traffic.read(before=batch_id).withColumn("count", F.col("count") * decay)
-        remembered = faded.where(F.col("count") >= _FADED_WEIGHT)
+        remembered = faded.where(F.col("count") > faded_weight)
         traffic.replace(batch_id, add_up(tally_requests(requests).unionByName(remembered)))
 
         last_fit = traffic.last_update(before=batch_id)
@@ -93,6 +96,6 @@ def refresh_clusters(
         model.save(f"{output}/models/batch_id={batch_id}")
         replace_batch(model.describe(), output, "history", batch_id)
 
-    requests = require(parse_lines(receive_lines(spark, topic), ["status", "method"]), "status", "method")
-    run_batches(requests, refit, output, interval)
+    parsed = parse_lines(receive_lines(spark, topic), ["status", "method"], log_format=log_format)
+    run_batches(require(parsed, "status", "method"), refit, output, interval, topic=topic)
     return read_saved(spark, f"{output}/history", f"batch_id bigint, {CLUSTER_SCHEMA}")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.functions.log_fields import COMMON_LOG, LogFormat
 from logwright.operators.counts import add_up
 from logwright.operators.messages import is_end_marker
 from logwright.operators.parsing import parse_lines
@@ -16,14 +17,16 @@ _BLOCK_KEY = ["partition_id", "block"]
 _MAX_OFFSET_RANGES = 64
 
 
-def stream_requests(spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL) -> DataFrame:
+def stream_requests(
+    spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL, log_format: LogFormat = COMMON_LOG
+) -> DataFrame:
     """Append every delivery, parsed, to the table `<output>/requests`, and return that table.
 
     The file sink lists each batch's files in a log of its own, so readers never see the rows of a failed attempt.
     """
-    requests = parse_lines(receive_lines(spark, topic), keep=MESSAGE_KEY)
+    requests = parse_lines(receive_lines(spark, topic), keep=MESSAGE_KEY, log_format=log_format)
     table = f"{output}/requests"
-    run_stream(spark, requests.writeStream.format("parquet").option("path", table), output, interval)
+    run_stream(spark, requests.writeStream.format("parquet").option("path", table), output, interval, topic)
     return read_saved(spark, table, requests.schema)
 
 
@@ -42,7 +45,7 @@ def count_deliveries(spark: SparkSession, topic: Topic, output: str, interval: s
         F.max("msg_offset").alias("last_offset"),
     )
     table = partition_table(spark, output)
-    run_batches(counts, lambda totals, batch_id: table.replace(batch_id, totals), output, interval, mode="complete")
+    run_batches(counts, lambda totals, batch_id: table.replace(batch_id, totals), output, interval, "complete", topic)
     return table.read()
 
 
@@ -51,7 +54,9 @@ def status_table(spark: SparkSession, output: str) -> RunningTable:
     return RunningTable(spark, f"{output}/status_counts", "status int, count bigint")
 
 
-def count_statuses_once(spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL) -> DataFrame:
+def count_statuses_once(
+    spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL, log_format: LogFormat = COMMON_LOG
+) -> DataFrame:
     """Keep `status, count` current, counting each message once however often and however late it is redelivered.
 
     No offset may ever be forgotten, so offsets are remembered as one bit each, in blocks of 64, where
@@ -69,7 +74,8 @@ def count_statuses_once(spark: SparkSession, topic: Topic, output: str, interval
             totals.replace(batch_id, add_up(new.unionByName(totals.read(before=batch_id))))
             seen.append(batch_id, arrived.groupBy(*_BLOCK_KEY).agg(F.bit_or("arrived").alias("offsets")))
 
-    run_batches(parse_lines(receive_lines(spark, topic), ["status"], keep=MESSAGE_KEY), count_new, output, interval)
+    requests = parse_lines(receive_lines(spark, topic), ["status"], MESSAGE_KEY, log_format)
+    run_batches(requests, count_new, output, interval, topic=topic)
     return totals.read()
 
 

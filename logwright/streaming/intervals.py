@@ -9,14 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.functions.log_fields import COMMON_LOG, LogFormat
 from logwright.operators import summary
 from logwright.operators.counts import add_up
 from logwright.operators.parsing import parse_lines, parse_not_found
 from logwright.operators.ranking import top_rows_per_group
 from logwright.sources.parquet import read_saved, replace_partitions
+from logwright.sources.running_table import RunningTable
 from logwright.sources.scratch import cached
 from logwright.sources.topics import Topic
-from logwright.streaming.runner import DEFAULT_INTERVAL, BatchHandler, receive_lines, run_batches
+from logwright.streaming.runner import DEFAULT_INTERVAL, receive_lines, run_batches
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -24,52 +26,62 @@ _BY = ["interval_id"]
 
 
 def busiest_pair_per_interval(
-    spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL, seconds: int = 10
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    interval: str = DEFAULT_INTERVAL,
+    seconds: int = 10,
+    log_format: LogFormat = COMMON_LOG,
 ) -> DataFrame:
     """`interval_id, weekday, endpoint, count`: the busiest pair within every `seconds` of messages."""
 
     def count(lines: DataFrame) -> DataFrame:
-        return summary.endpoint_weekday_counts(parse_lines(lines, ["time", "endpoint"], keep=_BY), _BY)
+        return summary.endpoint_weekday_counts(parse_lines(lines, ["time", "endpoint"], _BY, log_format), _BY)
 
     def rank(counts: DataFrame) -> DataFrame:
         return summary.busiest_pair_per(counts, "interval_id")
 
-    run_batches(_lines_by_interval(spark, topic, seconds), _reporter(count, rank, output), output, interval)
+    _report_intervals(spark, topic, output, interval, seconds, count, rank)
     return read_saved(spark, f"{output}/report", f"interval_id bigint, {summary.PAIR_SCHEMA}")
 
 
 def not_found_years_per_interval(
-    spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL, seconds: int = 10
+    spark: SparkSession,
+    topic: Topic,
+    output: str,
+    interval: str = DEFAULT_INTERVAL,
+    seconds: int = 10,
+    log_format: LogFormat = COMMON_LOG,
 ) -> DataFrame:
     """`interval_id, year, count, rank`: the ten years with fewest 404s within every `seconds` of messages."""
 
     def count(lines: DataFrame) -> DataFrame:
-        return summary.not_found_year_counts(parse_not_found(lines, ["time"], keep=_BY), _BY)
+        return summary.not_found_year_counts(parse_not_found(lines, ["time"], _BY, log_format), _BY)
 
     def rank(counts: DataFrame) -> DataFrame:
         return top_rows_per_group(counts, _BY, summary.FEWEST_FIRST, summary.REPORT_ROWS)
 
-    run_batches(_lines_by_interval(spark, topic, seconds), _reporter(count, rank, output), output, interval)
+    _report_intervals(spark, topic, output, interval, seconds, count, rank)
     return read_saved(spark, f"{output}/report", f"interval_id bigint, {summary.YEAR_SCHEMA}")
 
 
-def _lines_by_interval(spark: SparkSession, topic: Topic, seconds: int) -> DataFrame:
+def _report_intervals(
+    spark: SparkSession, topic: Topic, output: str, interval: str, seconds: int, count: Step, rank: Step
+) -> None:
     interval_id = F.floor(F.unix_seconds("sent_at") / seconds)
-    return receive_lines(spark, topic).select(interval_id.alias("interval_id"), "value")
-
-
-def _reporter(count: Step, rank: Step, output: str) -> BatchHandler:
-    counts_folder = f"{output}/counts"
-
-    def report(lines: DataFrame, batch_id: int) -> None:
-        with cached(count(lines)) as counts:
-            touched = [row.interval_id for row in counts.select("interval_id").distinct().collect()]
-            if not touched:
+    lines = receive_lines(spark, topic).select(interval_id.alias("interval_id"), "value")
+    schema = count(lines).schema.toDDL()
+    # Stored in order, so that Parquet's statistics let a batch skip the intervals outside its own range.
+    stored = RunningTable(spark, f"{output}/counts", schema, lambda rows: add_up(rows).orderBy(_BY))
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        with cached(count(batch)) as counts:
+            first, last = counts.agg(F.min("interval_id"), F.max("interval_id")).first()
+            if first is None:
                 return
-            filed = counts.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "interval_id")
-            replace_partitions(filed, output, "counts", "interval_id", "batch_id")
-        reader = lines.sparkSession.read.schema(counts.schema).option("basePath", counts_folder)
-        all_batches = reader.parquet(*(f"{counts_folder}/interval_id={interval_id}" for interval_id in touched))
-        replace_partitions(rank(add_up(all_batches.drop("batch_id"))), output, "report", "interval_id")
+            earlier = stored.read(before=batch_id).where(F.col("interval_id").between(first, last))
+            touched = add_up(counts.unionByName(earlier.join(counts.select(_BY).distinct(), _BY, "left_semi")))
+            replace_partitions(rank(touched), output, "report", "interval_id")
+            stored.append(batch_id, counts)
 
-    return report
+    run_batches(lines, report, output, interval, topic=topic)

@@ -7,16 +7,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwright.functions.log_fields import COMMON_LOG, LogFormat
 from logwright.operators import summary
 from logwright.operators.counts import add_up
 from logwright.operators.messages import END_MARKER, encode_lines
 from logwright.sources.literals import literal_table
 from logwright.sources.parquet import replace_table
 from logwright.sources.running_table import RunningTable
-from logwright.sources.text_files import read_lines, split_by_file
+from logwright.sources.text_files import in_instalments, read_lines
 from logwright.sources.topics import Topic
 from logwright.streaming.batch_reports import count_batch, report_writer, total_pair_counts
-from logwright.streaming.runner import AVAILABLE_NOW, receive_lines, run_batches, started
+from logwright.streaming.runner import AVAILABLE_NOW, catch_up, receive_lines, run_batches, started
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +33,16 @@ def publish_log(spark: SparkSession, paths: str | Sequence[str], topic: Topic, i
     """Publish every line of the log files from the executors, and the end marker once all lines are sent.
 
     A folder topic shows messages only when their job commits. With several `instalments`, the files go out in that many
-    jobs in the order of their names, so that a consumer can start on the first.
+    jobs in the order of their names, so that a consumer can start on the first. A single file is cut up for this.
     """
-    for lines in split_by_file(read_lines(spark, paths), instalments):
+    for lines in in_instalments(read_lines(spark, paths), instalments):
         topic.send(encode_lines(lines))
     topic.send(encode_lines(literal_table(spark, [(END_MARKER,)], "value string")))
 
 
-def publish_then_consume(spark: SparkSession, paths: str | Sequence[str], topic: Topic, output: str) -> DataFrame:
+def publish_then_consume(
+    spark: SparkSession, paths: str | Sequence[str], topic: Topic, output: str, log_format: LogFormat = COMMON_LOG
+) -> DataFrame:
     """Publish a whole log, then consume it: as one batch, unless the topic limits its batches.
 
     Saves all endpoint and weekday counts and the yearly 404 report in one folder each. Returns the busiest pair and
@@ -47,9 +50,11 @@ def publish_then_consume(spark: SparkSession, paths: str | Sequence[str], topic:
     """
     publish_log(spark, paths, topic)
     totals = RunningTable(spark, f"{output}/_counts", summary.COUNTS_SCHEMA, combine=add_up)
-    lines = receive_lines(spark, topic)
-    run_batches(lines, lambda batch, batch_id: totals.append(batch_id, count_batch(batch)), output, AVAILABLE_NOW)
 
+    def add_batch(lines: DataFrame, batch_id: int) -> None:
+        totals.append(batch_id, count_batch(lines, log_format))
+
+    run_batches(receive_lines(spark, topic), add_batch, output, AVAILABLE_NOW)
     counts = totals.read()
     replace_table(summary.largest_first(summary.pair_counts_in(counts)), output, summary.ENDPOINT_WEEKDAY)
     replace_table(summary.fewest_not_found_years(summary.year_counts_in(counts)), output, summary.NOT_FOUND_YEARS)
@@ -63,12 +68,14 @@ def publish_while_consuming(
     output: str,
     interval: str = "0 seconds",
     instalments: int = 8,
+    log_format: LogFormat = COMMON_LOG,
 ) -> OverlappedRun:
     """Publish a log while the report consumer saves both summary reports for each batch that arrives."""
     start = time.monotonic()
-    with started(spark, report_writer(spark, topic, output), output, interval) as consumer:
+    consumer = report_writer(spark, topic, output, log_format)
+    with started(spark, consumer, output, interval):
         publish_log(spark, paths, topic, instalments)
-        consumer.processAllAvailable()
+    catch_up(spark, consumer, output)
     seconds = time.monotonic() - start
     log.info("Published and consumed the log in %.1f seconds", seconds)
     return OverlappedRun(total_pair_counts(spark, output), seconds)

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.functions.log_fields import COMMON_LOG, LogFormat
 from logwright.functions.text import ENGLISH_STOP_WORDS
 from logwright.operators import summary
 from logwright.operators.parsing import parse_lines, parse_not_found
@@ -36,7 +37,9 @@ def summary_table(spark: SparkSession, output: str) -> RunningTable:
     return RunningTable(spark, f"{output}/summary", summary.SUMMARY_SCHEMA)
 
 
-def stream_summary(spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL) -> DataFrame:
+def stream_summary(
+    spark: SparkSession, topic: Topic, output: str, interval: str = DEFAULT_INTERVAL, log_format: LogFormat = COMMON_LOG
+) -> DataFrame:
     """Keep the ten busiest endpoint and weekday pairs and the ten years with fewest 404s current."""
     leaders = RunningTable(spark, f"{output}/_leaders", summary.SUMMARY_SCHEMA)
     reports = summary_table(spark, output)
@@ -49,8 +52,8 @@ def stream_summary(spark: SparkSession, topic: Topic, output: str, interval: str
         _refresh(leaders, contenders, changed, batch_id)
         reports.replace(batch_id, summary.rank_summary(leaders.read(before=batch_id + 1)))
 
-    counts = summary.summary_counts(parse_lines(receive_lines(spark, topic), summary.SUMMARY_FIELDS))
-    run_batches(counts, refresh, output, interval, mode="update")
+    requests = parse_lines(receive_lines(spark, topic), summary.SUMMARY_FIELDS, log_format=log_format)
+    run_batches(summary.summary_counts(requests), refresh, output, interval, "update", topic)
     return reports.read()
 
 
@@ -59,14 +62,17 @@ def not_found_table(spark: SparkSession, output: str) -> RunningTable:
     return RunningTable(spark, f"{output}/leaders", "kind string, item string, count bigint, rank int")
 
 
-def stream_not_found_leaders(lines: DataFrame, output: str, interval: str = DEFAULT_INTERVAL, n: int = 20) -> DataFrame:
+def stream_not_found_leaders(
+    lines: DataFrame, output: str, interval: str = DEFAULT_INTERVAL, n: int = 20, log_format: LogFormat = COMMON_LOG
+) -> DataFrame:
     """Keep `kind, item, count, rank` current: the endpoints and the hosts with most 404s in a stream of log lines."""
     leaders = not_found_table(lines.sparkSession, output)
 
     def rank(counts: DataFrame) -> DataFrame:
         return top_rows_per_group(counts, ["kind"], most_frequent_first("item"), n)
 
-    counts = hosts_and_endpoints(parse_not_found(lines, ["host", "endpoint"])).groupBy("kind", "item").count()
+    not_found = parse_not_found(lines, ["host", "endpoint"], log_format=log_format)
+    counts = hosts_and_endpoints(not_found).groupBy("kind", "item").count()
     run_batches(counts, partial(_refresh, leaders, rank), output, interval, mode="update")
     return leaders.read()
 

@@ -2,8 +2,8 @@
 
 Every streaming job takes an `output` folder, which also holds its checkpoint, and an `interval` between batches. Run
 again with the same folder, it resumes where it stopped. With the interval `AVAILABLE_NOW` it processes what has been
-published so far and returns. With any other, a topic's consumer returns once it has seen the end marker and caught up,
-and a watcher of text files runs until its query is stopped.
+published so far and returns. With any other, a topic's consumer does the same once it has seen the end marker, even if
+messages keep coming, and a watcher of text files runs until its query is stopped.
 """
 
 import logging
@@ -17,7 +17,6 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from logwright.operators.messages import decode_messages, is_end_marker
 from logwright.sources import filesystem
-from logwright.sources.scratch import runs_on_one_machine
 from logwright.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -27,11 +26,14 @@ AVAILABLE_NOW = "available-now"
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_CHECKPOINT = "_checkpoint"
 _MARKER_METRIC = "end_markers"
 _POLL_SECONDS = 0.2
 
-# State grows with the distinct keys of the whole stream, so it is kept on disk and only its changes are uploaded.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # Otherwise a Python source limits a catch-up to one batch, which after a failure is just the repeated one.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
+    # State grows with the distinct keys of the whole stream, so it is kept on disk and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,17 +41,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Hadoop's local file system keeps checksums itself, and there the default manager runs shell commands for each rename.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
-# The defaults suit a cluster: 200 state stores per aggregation, and a listing task for every new file.
-_ONE_TASK_PER_CORE = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
-
 
 def receive_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     """A topic's decoded messages as a stream that reports its end markers to `run_stream`."""
@@ -66,39 +57,60 @@ def receive_lines(spark: SparkSession, topic: Topic) -> DataFrame:
 def started(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str) -> Iterator[StreamingQuery]:
     """A query that runs for the length of the block."""
     trigger = {"availableNow": True} if interval == AVAILABLE_NOW else {"processingTime": interval}
-    with _stream_settings(spark, output):
-        query = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    with _stream_settings(spark):
+        query = writer.option("checkpointLocation", f"{output}/{_CHECKPOINT}").trigger(**trigger).start()
         try:
             yield query
         finally:
             query.stop()
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str) -> None:
-    """Run a query to its end. Once a marker has been seen, later runs only catch up, since it will not come again."""
-    marker_note = f"{output}/_END_MARKER_SEEN"
-    if filesystem.exists(spark, marker_note):
-        interval = AVAILABLE_NOW
-    with started(spark, writer, output, interval) as query:
-        if _await_marker(query):
-            filesystem.touch(spark, marker_note)
-            # Order holds only within a partition, so the marker may have overtaken lines of the others.
-            query.processAllAvailable()
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, output: str, interval: str, topic: Topic | None = None
+) -> None:
+    """Run a query to its end.
+
+    Order holds only within a partition, so a marker may have overtaken lines of the others. The timed query is
+    therefore followed by one that takes whatever has been published by then.
+    """
+    if interval != AVAILABLE_NOW and not _resumes_after_marker(spark, output, topic):
+        with started(spark, writer, output, interval) as query:
+            if not any(_markers_per_batch(query)):
+                return
+    catch_up(spark, writer, output)
 
 
-def run_batches(stream: DataFrame, handler: BatchHandler, output: str, interval: str, mode: str = "append") -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
+    """Process what has been published so far, and nothing that comes meanwhile."""
+    with started(spark, writer, output, AVAILABLE_NOW) as query:
+        log.debug("Caught up, past %d end markers", sum(_markers_per_batch(query)))
+
+
+def run_batches(
+    stream: DataFrame,
+    handler: BatchHandler,
+    output: str,
+    interval: str,
+    mode: str = "append",
+    topic: Topic | None = None,
+) -> None:
     """`run_stream` with a handler per micro-batch. After a failure the last batch comes again, with the same id."""
-    run_stream(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handler), output, interval)
+    run_stream(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handler), output, interval, topic)
+
+
+def _resumes_after_marker(spark: SparkSession, output: str, topic: Topic | None) -> bool:
+    """An earlier run may have consumed the marker just before it died, so a restart looks for one in the topic."""
+    if topic is None or not filesystem.exists(spark, f"{output}/{_CHECKPOINT}"):
+        return False
+    return not decode_messages(topic.read(spark)).where(is_end_marker()).isEmpty()
 
 
-def _await_marker(query: StreamingQuery) -> bool:
-    """Wait until a batch with a marker has finished, or return False when the query ends without one."""
+def _markers_per_batch(query: StreamingQuery) -> Iterator[int]:
+    """The number of end markers in each batch as it finishes, until the query ends."""
     for progress in _progress_reports(query):
         log.info("Batch %d: %d rows in %d ms", progress.batchId, progress.numInputRows, progress.batchDuration)
         markers = progress.observedMetrics.get(_MARKER_METRIC)
-        if markers and markers.seen:
-            return True
-    return False
+        yield markers.seen if markers else 0
 
 
 def _progress_reports(query: StreamingQuery) -> Iterator[StreamingQueryProgress]:
@@ -114,16 +126,11 @@ def _progress_reports(query: StreamingQuery) -> Iterator[StreamingQueryProgress]
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession, output: str) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for the length of the block."""
-    wanted = dict(_STATE_SETTINGS)
-    if filesystem.qualified(spark, output).startswith("file:"):
-        wanted |= _LOCAL_DISK_SETTINGS
-    if runs_on_one_machine(spark):
-        wanted |= dict.fromkeys(_ONE_TASK_PER_CORE, str(spark.sparkContext.defaultParallelism))
-    added = [key for key in wanted if spark.conf.get(key, None) is None]
+    added = [key for key in _STREAM_SETTINGS if spark.conf.get(key, None) is None]
     for key in added:
-        spark.conf.set(key, wanted[key])
+        spark.conf.set(key, _STREAM_SETTINGS[key])
     try:
         yield
     finally:

@@ -9,6 +9,15 @@ from tests.support import made_up
 # A zone with daylight saving, so that any dependence on the session's zone shows.
 SESSION_ZONE = "America/New_York"
 
+# On a local disk the default checkpoint manager runs shell commands for each rename, and listing needs few tasks.
+QUICK_LOCAL_STREAMS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +28,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        **QUICK_LOCAL_STREAMS,
     }
     session = build_session("logwright tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -28,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,6 +1,7 @@
 import gzip
 import os
 import threading
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -9,10 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logwright.clustering.request_model import RequestModel
+from logwright.functions.log_fields import EXTENDED_LOG
 from logwright.queries import streams
 from logwright.sources.file_streams import watch_lines
 from logwright.sources.topics import FolderTopic
 from logwright.streaming import activity, batch_reports, clusters, ingest, intervals, publishing, rankings, runner
+from logwright.streaming.groups import consume_as_group
 from logwright.streaming.runner import AVAILABLE_NOW
 from tests.support import made_up, plain
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -89,6 +92,55 @@ def test_a_job_waits_for_the_marker_and_keeps_the_lines_that_it_overtook(spark,
     assert_rows(restarted.result(PATIENCE_SECONDS), [(0, 5, 1, 3000)])
 
 
+def test_the_marker_ends_a_job_although_messages_keep_coming(spark, feed, output, in_background):
+    feed.deliver_lines(log_line(), MARKER, log_line())
+    job = in_background(batch_reports.consume_reports, spark, FolderTopic(feed.topic.path), output, QUICKLY)
+    deadline = time.monotonic() + PATIENCE_SECONDS
+    while not job.done() and time.monotonic() < deadline:
+        feed.deliver_lines(log_line(endpoint="/later"))
+        time.sleep(0.05)
+    assert_rows(job.result(0).where("endpoint = '/a'"), [("Tuesday", "/a", 2)])
+
+
+def test_a_restart_just_after_the_markers_commit_ends_too(spark, feed, output, in_background):
+    feed.deliver_lines(log_line(), MARKER)
+    with runner.started(spark, batch_reports.report_writer(spark, feed.topic, output), output, QUICKLY) as query:
+        query.processAllAvailable()
+    restarted = in_background(batch_reports.consume_reports, spark, feed.topic, output, QUICKLY)
+    assert_rows(restarted.result(PATIENCE_SECONDS), [("Tuesday", "/a", 1)])
+
+
+def test_groups_keep_their_own_start_progress_and_reports(spark, feed, output):
+    def consume(group, offsets=None):
+        return consume_as_group(spark, feed.topic.path, group, output, offsets, interval=AVAILABLE_NOW)
+
+    feed.deliver_lines(log_line(), MARKER, log_line(status=404))
+    assert_rows(consume("main"), [("main", 0, 0, 2, 2, 1)])
+    files_of_main = saved_files(output)
+    assert_rows(consume("replay", {0: 1}), [("replay", 0, 1, 2, 1, 1)])
+    forget_last_commit(f"{output}/group=replay")
+    feed.deliver([(0, 0, made_up.SENT, b"redelivered"), (0, 3, made_up.SENT, None)])
+    assert_rows(consume("replay", {0: 99}), [("replay", 0, 1, 3, 2, 1)])
+    assert files_of_main.items() <= saved_files(output).items()
+    assert plain.saved_column(f"{output}/group=replay/endpoint_weekday/batch_id=0", "count") == [1]
+
+
+def test_a_stream_can_read_the_extended_format(spark, feed, output):
+    feed.deliver_lines(log_line("localhost") + ' "-" "agent" 777')
+    requests = ingest.stream_requests(spark, feed.topic, output, AVAILABLE_NOW, EXTENDED_LOG)
+    assert_rows(requests.select("host", "content_size"), [("localhost", 10)])
+
+
+def test_visits_of_untouched_days_stay_in_their_files_and_join_across_midnight(spark, feed, output):
+    midnight, minute = NOON + timedelta(hours=12), timedelta(minutes=1)
+    feed.deliver_lines(log_line(), log_line(time=midnight - 30 * minute))
+    feed.deliver_lines(log_line(time=midnight), log_line(time=midnight + minute))
+    visits = activity.stream_visits(spark, feed.topic, output, AVAILABLE_NOW, period_days=1)
+    assert_rows(visits.drop("host"), [(NOON, NOON, 1), (midnight - 30 * minute, midnight + minute, 3)])
+    updates = [path.parts[-3] for path in saved_files(output) if "_versions" not in path.parts]
+    assert sorted(updates) == ["update=0", "update=1"]
+
+
 def test_every_batch_is_logged_once(spark, feed, output, caplog):
     caplog.set_level("INFO", "logwright")
     feed.deliver_lines(log_line(), log_line())
@@ -238,7 +290,11 @@ def test_publish_then_consume_saves_each_report_in_one_place(spark, log_folder,
     assert plain.saved_column(f"{output}/not_found_years", "year") == [2021]
 
 
-def test_consuming_overlaps_publishing(spark, log_folder, tmp_path, output, monkeypatch):
+@pytest.mark.parametrize("one_file", [False, True])
+def test_consuming_overlaps_publishing(spark, log_folder, tmp_path, output, monkeypatch, one_file):
+    if one_file:
+        log_folder = str(tmp_path / "only.log")
+        Path(log_folder).write_text("\n".join([log_line(), log_line(), log_line(endpoint="/é")]), encoding="utf-8")
     batch_saved = threading.Event()
     save = batch_reports.save_batch_reports
 
@@ -252,7 +308,8 @@ def test_consuming_overlaps_publishing(spark, log_folder, tmp_path, output, monk
             assert batch_saved.wait(PATIENCE_SECONDS)
 
     monkeypatch.setattr(batch_reports, "save_batch_reports", save_and_signal)
-    run = publishing.publish_while_consuming(spark, log_folder, WaitingTopic(str(tmp_path / "topic")), output)
+    topic = WaitingTopic(str(tmp_path / "topic"))
+    run = publishing.publish_while_consuming(spark, log_folder, topic, output, instalments=2)
     assert_rows(run.pair_counts, [("Tuesday", "/a", 2), ("Tuesday", "/é", 1)])
     assert len(list(Path(output, "endpoint_weekday").iterdir())) == 2
     assert run.seconds > 0
