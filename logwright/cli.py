@@ -1,27 +1,39 @@
 """The command line: one subcommand per whole job. Each prints its result, or saves it with `--save`."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwright.clustering import behaviour_model
 from logwright.clustering.request_model import RequestModel, fit_request_model
 from logwright.functions.log_fields import LOG_FORMATS
 from logwright.operators.parsing import parse_lines
-from logwright.plans import corpus, log_analysis, log_summary, request_table
+from logwright.plans import corpus, log_analysis, log_archive, log_summary, request_table, response_times
 from logwright.plans.endpoint_report import EndpointReport
 from logwright.queries.catalog import all_queries
 from logwright.session import build_session
 from logwright.sources.file_streams import watch_lines
 from logwright.sources.scratch import temporary_scratch
-from logwright.sources.text_files import read_lines, read_whole_files, with_line_ids
-from logwright.sources.topics import open_topic
-from logwright.streaming import activity, batch_reports, clusters, ingest, intervals, publishing, rankings
+from logwright.sources.text_files import read_lines, with_line_ids
+from logwright.sources.topics import Topic, open_topic
+from logwright.streaming import activity, batch_reports, clusters, groups, ingest, intervals, publishing, rankings
 from logwright.streaming.runner import AVAILABLE_NOW, DEFAULT_INTERVAL
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _offsets(text: str) -> dict[int, int]:
+    return {int(partition): int(offset) for partition, offset in dict(json.loads(text)).items()}
+
+
 ARGUMENTS = {
     "paths": {"nargs": "+", "help": "text files, folders or globs, plain or gzip"},
     "source": {"help": "file or folder to read"},
@@ -33,17 +45,21 @@ ARGUMENTS = {
     "--model": {"required": True, "help": "folder of the cluster model"},
     "--interval": {"default": DEFAULT_INTERVAL, "help": f"time between batches (%(default)s), or {AVAILABLE_NOW}"},
     "--batch-limit": {"type": int, "help": "most Kafka messages or files per batch"},
+    "--group": {"required": True, "help": "name of the consumer group"},
+    "--starting-offsets": {"type": _offsets, "help": 'first offset of each partition, like {"0": 120} (earliest)'},
+    "--option": {"type": _setting, "action": "append", "default": [], "help": "KEY=VALUE setting of the topic"},
+    "--train": {"nargs": "+", "help": "log files to learn the model from, unless it is saved already"},
     "--words": {"type": int, "default": 100, "help": "number of words to list (%(default)s)"},
     "--min-length": {"type": int, "default": 1, "help": "least length of a word (%(default)s)"},
     "--shards": {"type": int, "default": 8, "help": "number of shards (%(default)s)"},
     "--clusters": {"type": int, "default": 4, "help": "number of clusters (%(default)s)"},
 }
+TOPIC_ARGUMENTS = ("--topic", "--option")
 STREAM_ARGUMENTS = ("--output", "--interval", "--batch-limit")
 
 TOPIC_CONSUMERS = {
     "consume": (batch_reports.consume_reports, "Save both summary reports for every batch of a topic."),
     "stream-requests": (ingest.stream_requests, "Append a topic's parsed lines to a request table."),
-    "stream-deliveries": (ingest.count_deliveries, "Count a topic's lines and markers per partition."),
     "stream-statuses": (ingest.count_statuses_once, "Keep status counts that ignore redeliveries."),
     "stream-summary": (rankings.stream_summary, "Keep both summary reports over a whole topic."),
     "stream-hours": (activity.stream_hours, "Keep requests, hosts and 404s per hour."),
@@ -54,6 +70,10 @@ TOPIC_CONSUMERS = {
 }
 
 
+def _topic(args: Namespace) -> Topic:
+    return open_topic(args.topic, getattr(args, "batch_limit", None), options=dict(args.option))
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a data folder."""
     return all_queries()[args.name](spark, args.data_dir)
@@ -71,18 +91,18 @@ def spread(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def analyse(spark: SparkSession, args: Namespace) -> DataFrame:
     """Audit an access log and report on sizes, statuses, hosts, endpoints and 404s."""
-    return log_analysis.analyse_log(spark, args.paths, LOG_FORMATS[args.format]).reports
+    return log_analysis.analyse_log(spark, args.paths, args.log_format).reports
 
 
 def summarise(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report the busiest endpoint and weekday pairs and the years with fewest 404s."""
-    return log_summary.summarise_logs(spark, args.paths, LOG_FORMATS[args.format]).reports
+    return log_summary.summarise_logs(spark, args.paths, args.log_format).reports
 
 
 def load_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     """Parse log files into a request table by year, setting unusable lines aside."""
     lines = with_line_ids(read_lines(spark, args.paths))
-    return request_table.load_request_table(lines, args.output, LOG_FORMATS[args.format]).requests
+    return request_table.load_request_table(lines, args.output, args.log_format).requests
 
 
 def start_report(spark: SparkSession, args: Namespace) -> None:
@@ -93,48 +113,81 @@ def start_report(spark: SparkSession, args: Namespace) -> None:
 def merge_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the log files that a stored report has not seen into it."""
     report = EndpointReport(spark, args.output)
-    report.merge_files(read_whole_files(spark, args.paths))
+    report.merge_paths(args.paths)
+    for folder in report.superseded():
+        logging.getLogger(__name__).info("No longer needed: %s", folder)
     return report.read()
 
 
+def response_time(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report load, server errors and slowness per endpoint, status, referrer and agent."""
+    return response_times.save_response_time_reports(spark, args.paths, args.output)
+
+
+def archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Gather small log files into a monthly gzip archive, and list the copies that were left out."""
+    return log_archive.archive_log_files(spark, args.source, args.output).copies
+
+
+def cluster_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Label log files with clusters by host, time, status and size."""
+    return behaviour_model.cluster_log_files(spark, args.train, args.paths, args.model, args.clusters, args.log_format)
+
+
 def fit_clusters(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn request clusters from log files and save the model."""
-    model = fit_request_model(parse_lines(read_lines(spark, args.paths), ["status", "method"]), args.clusters)
+    requests = parse_lines(read_lines(spark, args.paths), ["status", "method"], log_format=args.log_format)
+    model = fit_request_model(requests, args.clusters)
     model.save(args.model)
     return model.describe()
 
 
 def label(spark: SparkSession, args: Namespace) -> DataFrame:
     """Label the requests of log files with a saved model."""
-    requests = parse_lines(read_lines(spark, args.paths), ["host", "status", "method"])
+    requests = parse_lines(read_lines(spark, args.paths), ["host", "status", "method"], log_format=args.log_format)
     return RequestModel.load(spark, args.model).label(requests)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish log files to a topic, followed by the end marker."""
-    publishing.publish_log(spark, args.paths, open_topic(args.topic))
+    publishing.publish_log(spark, args.paths, _topic(args))
 
 
 def publish_then_consume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish log files, then summarise the topic as one batch."""
-    return publishing.publish_then_consume(spark, args.paths, open_topic(args.topic), args.output)
+    return publishing.publish_then_consume(spark, args.paths, _topic(args), args.output, args.log_format)
 
 
 def publish_while_consuming(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish log files while the report consumer runs."""
-    return publishing.publish_while_consuming(spark, args.paths, open_topic(args.topic), args.output).pair_counts
+    run = publishing.publish_while_consuming(spark, args.paths, _topic(args), args.output, log_format=args.log_format)
+    return run.pair_counts
 
 
 def consume_clusters(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn clusters from a topic's first requests, then label and report every batch."""
-    topic = open_topic(args.topic, args.batch_limit)
-    return clusters.consume_clusters(spark, topic, args.model, args.output, args.interval, args.clusters)
+    return clusters.consume_clusters(
+        spark, _topic(args), args.model, args.output, args.interval, args.clusters, log_format=args.log_format
+    )
+
+
+def consume_group(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save both summary reports per batch for one consumer group, from chosen offsets on."""
+    source = {"starting_offsets": args.starting_offsets, "source_options": dict(args.option)}
+    return groups.consume_as_group(
+        spark, args.topic, args.group, args.output, **source, interval=args.interval, log_format=args.log_format
+    )
+
+
+def stream_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count a topic's lines and markers per partition."""
+    return ingest.count_deliveries(spark, _topic(args), args.output, args.interval)
 
 
 def watch_logs(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the top 404 endpoints and hosts of the log files that appear in a folder."""
     lines = watch_lines(spark, args.source, args.batch_limit)
-    return rankings.stream_not_found_leaders(lines, args.output, args.interval)
+    return rankings.stream_not_found_leaders(lines, args.output, args.interval, log_format=args.log_format)
 
 
 def watch_words(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -146,7 +199,7 @@ def watch_words(spark: SparkSession, args: Namespace) -> DataFrame:
 def consume_topic(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the `TOPIC_CONSUMERS`."""
     consumer, _ = TOPIC_CONSUMERS[args.command]
-    return consumer(spark, open_topic(args.topic, args.batch_limit), args.output, args.interval)
+    return consumer(spark, _topic(args), args.output, args.interval, log_format=args.log_format)
 
 
 JOBS: dict[Job, Sequence[str]] = {
@@ -158,14 +211,19 @@ JOBS: dict[Job, Sequence[str]] = {
     load_requests: ("paths", "--output", "--format"),
     start_report: ("paths", "--output"),
     merge_report: ("paths", "--output"),
-    fit_clusters: ("paths", "--model", "--clusters"),
-    label: ("paths", "--model"),
-    publish: ("paths", "--topic"),
-    publish_then_consume: ("paths", "--topic", "--output"),
-    publish_while_consuming: ("paths", "--topic", "--output"),
-    watch_logs: ("source", *STREAM_ARGUMENTS),
+    response_time: ("paths", "--output"),
+    archive: ("source", "--output"),
+    cluster_files: ("paths", "--train", "--model", "--clusters", "--format"),
+    fit_clusters: ("paths", "--model", "--clusters", "--format"),
+    label: ("paths", "--model", "--format"),
+    publish: ("paths", *TOPIC_ARGUMENTS),
+    publish_then_consume: ("paths", *TOPIC_ARGUMENTS, "--output", "--format"),
+    publish_while_consuming: ("paths", *TOPIC_ARGUMENTS, "--output", "--format"),
+    watch_logs: ("source", *STREAM_ARGUMENTS, "--format"),
     watch_words: ("source", "--words", *STREAM_ARGUMENTS),
-    consume_clusters: ("--topic", "--model", "--clusters", *STREAM_ARGUMENTS),
+    consume_clusters: (*TOPIC_ARGUMENTS, "--model", "--clusters", *STREAM_ARGUMENTS, "--format"),
+    consume_group: (*TOPIC_ARGUMENTS, "--group", "--starting-offsets", "--output", "--interval", "--format"),
+    stream_deliveries: (*TOPIC_ARGUMENTS, *STREAM_ARGUMENTS),
 }
 
 
@@ -185,13 +243,14 @@ def build_parser() -> ArgumentParser:
     for job, arguments in JOBS.items():
         add(job.__name__.replace("_", "-"), job.__doc__, job, arguments)
     for name, (_, purpose) in TOPIC_CONSUMERS.items():
-        add(name, purpose, consume_topic, ("--topic", *STREAM_ARGUMENTS))
+        add(name, purpose, consume_topic, (*TOPIC_ARGUMENTS, *STREAM_ARGUMENTS, "--format"))
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     args = build_parser().parse_args(argv)
+    args.log_format = LOG_FORMATS[getattr(args, "format", "common")]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("logwright").setLevel(logging.INFO)
     spark = build_session(f"logwright {args.command}")

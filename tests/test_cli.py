@@ -29,6 +29,14 @@ def run(spark, tmp_path, odd_data, capsys):
         ("load-requests {dir}/logs --output {dir}/out", "2021-03-02 12:00:00"),
         ("publish-then-consume {dir}/logs --topic {dir}/topic --output {dir}/out", "not_found_years"),
         ("publish-while-consuming {dir}/logs --topic {dir}/topic --output {dir}/out", "Tuesday"),
+        ("response-time {dir}/logs --output {dir}/out", "server_errors"),
+        ("archive {dir}/logs --output {dir}/out", "file_name"),
+        ("cluster-files {dir}/logs --train {dir}/logs --model {dir}/model", "prediction"),
+        (
+            "consume-group --topic {data}/log_messages.parquet --group late --output {dir}/out --format extended "
+            '--starting-offsets {{"7":65600}} --option maxFilesPerTrigger=5',
+            "late",
+        ),
         ("watch-logs {dir}/logs --output {dir}/out --interval available-now", "a.example.com"),
         ("watch-words {dir}/logs --output {dir}/out --interval available-now", "http11"),
     ],
