@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from logwright.llm.arrays import from_binary, offsets_of, ranges, to_binary
@@ -12,8 +13,8 @@ from logwright.llm.words import split_words
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_CHARACTERS = 32
+_REMEMBERED_BYTES = 32 << 20
+_KNOWN_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_PER_CALL = 512
 _PROBE = " One  two's,\tthree\n\n4 5.\x0b(é)\x0c!\r? "
 
@@ -34,37 +35,33 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._ignores_spacing = self._encode_text(_PROBE) == b"".join(self._encode_words(_PROBE.split()))
+        self._known = _KNOWN_SCHEMA.empty_table()
+        self._ignores_spacing = self._encode_text(_PROBE) == b"".join(self._encode_words(_PROBE.split()).to_pylist())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts among them. A null text has none."""
         if not self._ignores_spacing:
             return from_binary(pa.array([self._encode_text(text or "") for text in texts.to_pylist()]), TOKEN_ID)
         words = split_words(texts)
-        ids, starts = from_binary(pa.array(self._recall(words.spellings), pa.large_binary()), TOKEN_ID)
+        ids, starts = from_binary(self._recall(words.spellings.cast(pa.string())), TOKEN_ID)
         lengths = np.diff(starts)[words.codes]
         return ids[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
 
-    def _recall(self, spellings: pa.Array) -> list[bytes]:
-        words = spellings.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._known.get, words))
-        missing = [position for position, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, encoded, strict=True) if ids is not None}
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            positions = missing[start : start + _WORDS_PER_CALL]
-            new_words = words[positions].tolist()
-            for position, word, ids in zip(positions, new_words, self._encode_words(new_words), strict=True):
-                encoded[position] = ids
-                if len(word) <= _REMEMBERED_CHARACTERS:
-                    self._known[word] = ids
-        return encoded
-
-    def _encode_words(self, words: list[str]) -> np.ndarray:
+    def _recall(self, spellings: pa.Array) -> pa.Array:
+        """The ids of each spelling. When the memory is full, only the words that are needed now stay in it."""
+        recalled = self._known.filter(pc.is_in(self._known["word"], spellings))
+        new = spellings.filter(pc.invert(pc.is_in(spellings, recalled["word"])))
+        calls = (new.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = pa.chunked_array(map(self._encode_words, calls), pa.binary()).combine_chunks()
+        learned = pa.table([new, new_ids], schema=_KNOWN_SCHEMA)
+        needed = pa.concat_tables([recalled, learned]).combine_chunks()
+        self._known = needed if self._known.nbytes > _REMEMBERED_BYTES else pa.concat_tables([self._known, learned])
+        return needed["ids"].combine_chunks().take(pc.index_in(spellings, needed["word"]))
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return to_binary(np.array(encoding.ids, TOKEN_ID), offsets).to_numpy(zero_copy_only=False)
+        return to_binary(np.array(encoding.ids, TOKEN_ID), offsets)
 
     def _encode_text(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()

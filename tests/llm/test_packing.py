@@ -46,7 +46,7 @@ def test_the_tree_finds_the_window_that_a_scan_finds(window):
 
 @pytest.mark.parametrize("file_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_equals_the_tokenizer_also_after_forgetting_words(file_name, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 700)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 700)
     path = tokens.tokenizer_path(file_name)
     encoder = tokens.TextEncoder(Tokenizer.from_file(path).to_str())
     for texts in ([*ODD_TEXTS, prose(1, 600)], [None], [prose(1, 300), prose(2, 900), *ODD_TEXTS]):
