@@ -1,102 +1,135 @@
 """A BM25 inverted index that finds all entries above a threshold by block-max WAND (Ding and Suel, 2011).
 
 The blocks of all posting lists cover the same ranges of entries (Dimopoulos, Nepomnyachiy and Suel, 2013). Summing
-block maxima then shows at once which ranges a query can skip, and WAND runs in the remaining ones. Both steps handle
-thousands of queries side by side.
+block maxima then shows at once which ranges a query can skip, and WAND runs in the remaining ones. The long lists of
+common terms are never walked, only entered at those ranges. All steps handle thousands of queries side by side.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from logwright.llm.arrays import list_sums, offsets_of, owners_of, ranges, run_starts, slices_within
+from logwright.llm.arrays import find_sorted, list_sums, offsets_of, owners_of, ranges, run_starts, slices_within
 
 K1, B = 1.2, 0.75
 BLOCK_ENTRIES = 4
 
-_CELLS_PER_PASS = 1 << 19
+_BLOCKS_PER_PASS = 1 << 17
+# What a query counts as even without any blocks, which bounds the queries of a pass.
+_BLOCKS_PER_QUERY = 32
 # Scores are kept as whole numbers of this unit, so that a bound is never rounded below the score that it bounds.
 _FULL_SCORE = 1 << 24
+_SCORE_BITS = _FULL_SCORE.bit_length()
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """Postings cut into blocks of one term and one range of entries.
+
+    Term `t` owns the blocks from `of_term[t]` on, and block `b` the postings from `postings[b]` on. The ascending
+    `keys` hold each block's term in their upper half and its range in the lower.
+    """
+
+    of_term: np.ndarray
+    postings: np.ndarray
+    keys: np.ndarray
+    maxima: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, impacts: np.ndarray, term_count: int) -> "_Blocks":
+        firsts = np.flatnonzero(run_starts(keys))
+        of_term = np.searchsorted(keys[firsts], np.arange(term_count + 1) << 32)
+        return cls(of_term, np.append(firsts, len(keys)), keys[firsts], np.maximum.reduceat(impacts, firsts))
 
 
 @dataclass(frozen=True)
 class Bm25Index:
-    """Postings of `entries` and `impacts`, ordered by term and entry, and cut into blocks.
+    """Postings of `entries` and `impacts`, ordered by term and entry, for scores of at least `needed`.
 
-    Term `t` owns the blocks from `term_blocks[t]`, and block `b` the postings from `block_postings[b]`, all within the
-    range `block_ranges[b]` of entries. An entry's impacts are its terms' shares of its BM25 score for its own text, so
-    one threshold between 0 and 1 suits long and short entries alike.
+    An entry's impacts are its terms' shares of its BM25 score for its own text, so one threshold between 0 and 1 suits
+    long and short entries alike. `telling` are the blocks without each entry's most common terms, as far as those add
+    up to no more than half of the threshold.
     """
 
+    needed: int
     entries: np.ndarray
     impacts: np.ndarray
-    term_blocks: np.ndarray
-    block_postings: np.ndarray
-    block_ranges: np.ndarray
-    block_maxima: np.ndarray
-    range_count: int
+    blocks: _Blocks
+    telling: _Blocks
 
     @classmethod
     def of(
-        cls, terms: np.ndarray, lengths: np.ndarray, term_count: int, block_entries: int = BLOCK_ENTRIES
+        cls, terms: np.ndarray, lengths: np.ndarray, term_count: int, threshold: float, block: int = BLOCK_ENTRIES
     ) -> "Bm25Index":
-        """Index entries of the given `lengths`, whose term numbers are laid end to end."""
+        """Index entries of the given `lengths`, whose term numbers are laid end to end, in ranges of `block`."""
         postings, frequency = np.unique((terms.astype(np.int64) << 32) | owners_of(lengths), return_counts=True)
         term, entry = postings >> 32, postings & 0xFFFFFFFF
         spread = np.bincount(term)[term]
         rarity = np.log(1 + (len(lengths) - spread + 0.5) / (spread + 0.5))
         relative_length = lengths[entry] * len(lengths) / max(lengths.sum(), 1)
         weights = rarity * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * relative_length))
-        impacts = np.ceil(_FULL_SCORE * weights / np.bincount(entry, weights)[entry])
-
-        firsts = np.flatnonzero(run_starts(term) | run_starts(entry // block_entries))
-        return cls(
-            entries=entry,
-            impacts=impacts,
-            term_blocks=np.searchsorted(term[firsts], np.arange(term_count + 1)),
-            block_postings=np.append(firsts, len(entry)),
-            block_ranges=entry[firsts] // block_entries,
-            block_maxima=np.maximum.reduceat(impacts, firsts),
-            range_count=max(-(-len(lengths) // block_entries), 1),
-        )
-
-    def search(self, terms: np.ndarray, offsets: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
-        """`query, entry, score` for every score of at least `threshold`. A query is a list of different terms."""
-        needed = max(threshold * _FULL_SCORE, 1)
-        block_counts = np.diff(self.term_blocks)[terms]
+        impacts = np.ceil(_FULL_SCORE * weights / np.bincount(entry, weights)[entry]).astype(np.int64)
+
+        needed = max(math.ceil(threshold * _FULL_SCORE), 1)
+        common_first = np.lexsort((-spread, entry))
+        so_far = offsets_of(impacts[common_first])
+        entry_starts = offsets_of(np.bincount(entry))[entry[common_first]]
+        telling = np.sort(common_first[so_far[1:] - so_far[entry_starts] > needed // 2])
+        keys = (term << 32) | (entry // block)
+        blocks = (_Blocks.of(keys[part], impacts[part], term_count) for part in (slice(None), telling))
+        return cls(needed, entry, impacts, *blocks)
+
+    def search(self, terms: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """`query, entry, score` for every score that reaches the threshold. A query is a list of different terms."""
+        lengths = np.diff(offsets)
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for queries in slices_within(list_sums(block_counts, offsets) + self.range_count, _CELLS_PER_PASS):
-            borders = offsets[queries.start : queries.stop + 1]
-            part = slice(borders[0], borders[-1])
-            blocks = ranges(self.term_blocks[terms[part]], block_counts[part])
-            cells = np.repeat(owners_of(np.diff(borders)) * self.range_count, block_counts[part])
-            cells += self.block_ranges[blocks]
-            live = np.flatnonzero((np.bincount(cells, self.block_maxima[blocks]) >= needed)[cells])
-            for cell, entry, score in self._wand(cells[live], blocks[live], needed):
-                found.append((queries.start + cell // self.range_count, entry, np.minimum(score / _FULL_SCORE, 1)))
+        for queries, live_ranges in self._live_ranges(terms, offsets):
+            cells = owners_of(lengths[queries])
+            keys = (terms[ranges(offsets[queries], lengths[queries])] << 32) | live_ranges[cells]
+            blocks = find_sorted(self.blocks.keys, keys)
+            for cell, entry, score in self._wand(cells[blocks >= 0], blocks[blocks >= 0]):
+                found.append((queries[cell], entry, np.minimum(score / _FULL_SCORE, 1)))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
-    def _wand(self, cells: np.ndarray, blocks: np.ndarray, needed: float) -> Iterator[tuple[np.ndarray, ...]]:
+    def _live_ranges(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a query and a range in which the maxima of its telling blocks make up the other half."""
+        first_blocks = self.telling.of_term[terms]
+        counts = self.telling.of_term[terms + 1] - first_blocks
+        range_count = int(self.entries.max(initial=0)) + 1
+        for queries in slices_within(list_sums(counts, offsets) + _BLOCKS_PER_QUERY, _BLOCKS_PER_PASS):
+            borders = offsets[queries.start : queries.stop + 1]
+            part = slice(borders[0], borders[-1])
+            blocks = ranges(first_blocks[part], counts[part])
+            pairs = np.repeat(owners_of(np.diff(borders)) * range_count, counts[part])
+            pairs += self.telling.keys[blocks] & 0xFFFFFFFF
+            packed = np.sort((pairs << _SCORE_BITS) | self.telling.maxima[blocks])
+            firsts = np.flatnonzero(run_starts(packed >> _SCORE_BITS))
+            bounds = np.add.reduceat(packed & ((1 << _SCORE_BITS) - 1), firsts) + self.needed // 2
+            query, live_ranges = np.divmod(packed[firsts[bounds >= self.needed]] >> _SCORE_BITS, range_count)
+            yield queries.start + query, live_ranges
+
+    def _wand(self, cells: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Move one cursor through each block. A cell is one query in one range, and all cells take a step together.
 
         With a cell's cursors ordered by entry, the pivot is the entry at which their maxima first add up to the
         threshold. No earlier entry can reach it, so lagging cursors skip to the pivot, which is then scored.
         """
-        cursors = self.block_postings[blocks]
+        cursors, needed = self.blocks.postings[blocks], self.needed
         while len(cells):
             order = np.argsort((cells << 32) | self.entries[cursors])
             cells, blocks, cursors = cells[order], blocks[order], cursors[order]
             firsts = np.flatnonzero(run_starts(cells))
             sizes = np.diff(firsts, append=len(cells))
-            bounds = np.concatenate([[0], np.cumsum(self.block_maxima[blocks])])
+            bounds = offsets_of(self.blocks.maxima[blocks])
             at = np.searchsorted(bounds, bounds[firsts] + needed) - 1
             has_pivot = at < firsts + sizes
             pivots, pivot_cells = self.entries[cursors[at[has_pivot]]], cells[firsts[has_pivot]]
             going_on = np.repeat(has_pivot, sizes)
             cells, blocks, cursors, sizes = cells[going_on], blocks[going_on], cursors[going_on], sizes[has_pivot]
 
-            target, last = np.repeat(pivots, sizes), self.block_postings[blocks + 1] - 1
+            target, last = np.repeat(pivots, sizes), self.blocks.postings[blocks + 1] - 1
             while (lagging := (self.entries[cursors] < target) & (cursors < last)).any():
                 cursors += lagging
             reached = self.entries[cursors]

@@ -22,13 +22,13 @@ from logwright.llm.bm25 import Bm25Index
 from logwright.llm.words import Words, run_hashes, split_terms
 from logwright.sources.scratch import materialize
 
-MAX_INDEX_BYTES = 16 << 20
+MAX_INDEX_BYTES = 8 << 20
 
 MATCH_SCHEMA = (
     "doc_id long, item_id long, bm25 double, question_overlap double, answer_overlap double, shared_words long"
 )
 
-_ENTRY_WORDS = 64
+_ENTRY_WORDS = 24
 _RUN_WORDS = 4
 _BYTES_PER_ITEM = 32
 
@@ -37,7 +37,7 @@ _BYTES_PER_ITEM = 32
 class LeakRule:
     """When a retrieved item counts as leaked.
 
-    An item is retrieved if a passage reaches the share `min_bm25` of the item's score for its own text. It has leaked
+    An item is retrieved if a passage reaches the share `min_bm25` of an entry's score for its own text. It has leaked
     if `min_overlap` of both its question and its answer is there, in at least `min_words` words, or if
     `conclusive_words` of it are there in any case. Shorter items are too likely to occur by chance.
     """
@@ -64,7 +64,10 @@ def completion_items(benchmark: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """The words of some items, and a BM25 index in which a long item is several entries of at most 64 words."""
+    """The words of some items, and a BM25 index of their entries.
+
+    A long item is several entries of 24 words that overlap by half, so any 13 consecutive words are most of an entry.
+    """
 
     item_ids: pa.Array
     words: Words
@@ -73,20 +76,21 @@ class ItemIndex:
     entries: Bm25Index
 
     @classmethod
-    def of(cls, items: pa.Table) -> "ItemIndex":
+    def of(cls, items: pa.Table, min_bm25: float) -> "ItemIndex":
         """Index rows of `item_id, question, answer`. Entries are ordered by length, which keeps block maxima tight."""
         questions, answers = items["question"].combine_chunks(), items["answer"].combine_chunks()
         words = split_terms(pc.binary_join_element_wise(questions, answers, pa.scalar(" ", questions.type)))
-        parts = -(-words.lengths // _ENTRY_WORDS)
-        item, part = owners_of(parts), ranges(0, parts)
-        starts, stops = (words.lengths[item] * border // parts[item] for border in (part, part + 1))
-        order = np.argsort(stops - starts, kind="stable")
-        item, starts, lengths = item[order], starts[order], (stops - starts)[order]
+        stride, spare = _ENTRY_WORDS // 2, np.maximum(words.lengths - _ENTRY_WORDS, 0)
+        parts = -(-spare // stride) + (words.lengths > 0)
+        item = owners_of(parts)
+        starts, lengths = np.minimum(ranges(0, parts) * stride, spare[item]), (words.lengths - spare)[item]
+        order = np.argsort(lengths, kind="stable")
+        item, starts, lengths = item[order], starts[order], lengths[order]
         terms = words.codes[ranges(words.offsets[item] + starts, lengths)]
-        entries = Bm25Index.of(terms, lengths, len(words.spellings))
+        entries = Bm25Index.of(terms, lengths, len(words.spellings), min_bm25)
         return cls(items["item_id"].combine_chunks(), words, split_terms(questions).lengths, item, entries)
 
-    def match(self, docs: pa.RecordBatch, min_bm25: float) -> Columns:
+    def match(self, docs: pa.RecordBatch) -> Columns:
         """The columns of `MATCH_SCHEMA` for each document and each retrieved item that shares a run with it.
 
         Passages are twice as long as an entry and overlap by half, so any copy of an entry lies whole in one of them.
@@ -102,7 +106,7 @@ class ItemIndex:
         first, sizes = np.searchsorted(known, starts), np.searchsorted(known, stops) - np.searchsorted(known, starts)
         query, query_terms = distinct_pairs(owners_of(sizes), terms[known][ranges(first, sizes)])
         query_offsets = offsets_of(np.bincount(query, minlength=len(starts)))
-        passage, entry, scores = self.entries.search(query_terms, query_offsets, min_bm25)
+        passage, entry, scores = self.entries.search(query_terms, query_offsets)
 
         pairs = (passage_docs[passage] << 32) | self.entry_items[entry]
         order = np.argsort(pairs)
@@ -153,8 +157,9 @@ def find_leaks(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     def leaks_of(part: int) -> DataFrame:
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex.of(items.where(part_of_item == part).toArrow()))
-        matches = map_chunks(texts, lambda chunk: index.value.match(chunk, rule.min_bm25), MATCH_SCHEMA)
+        indexed = ItemIndex.of(items.where(part_of_item == part).toArrow(), rule.min_bm25)
+        index = docs.sparkSession.sparkContext.broadcast(indexed)
+        matches = map_chunks(texts, lambda chunk: index.value.match(chunk), MATCH_SCHEMA)
         leaks = materialize(matches.where(rule.holds()), "leaks")
         index.destroy()
         return leaks

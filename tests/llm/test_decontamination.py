@@ -31,7 +31,7 @@ def items_of(spark, rows):
 @pytest.mark.parametrize("block_entries", [1, 4, 64])
 @pytest.mark.parametrize("threshold", [0.05, 0.41, 1.0])
 def test_block_max_wand_finds_what_exhaustive_scoring_finds(monkeypatch, block_entries, threshold):
-    monkeypatch.setattr(bm25, "_CELLS_PER_PASS", 3000)
+    monkeypatch.setattr(bm25, "_BLOCKS_PER_PASS", 3000)
     draw = np.random.default_rng(block_entries)
     entries = [draw.zipf(1.4, draw.integers(1, 25)) % 120 for _ in range(90)]
     passages = [np.unique(draw.zipf(1.3, size) % 120) for size in range(60)] + [np.unique(entries[7])]
@@ -45,8 +45,9 @@ def test_block_max_wand_finds_what_exhaustive_scoring_finds(monkeypatch, block_e
             if (score := sum(weights.get(term, 0) for term in passage) / sum(weights.values())) >= threshold - 1e-12:
                 expected[query, number] = score
 
-    index = bm25.Bm25Index.of(np.concatenate(entries), np.array(list(map(len, entries))), 120, block_entries)
-    found = index.search(np.concatenate(passages), offsets_of(list(map(len, passages))), threshold)
+    lengths = np.array(list(map(len, entries)))
+    index = bm25.Bm25Index.of(np.concatenate(entries), lengths, 120, threshold, block_entries)
+    found = index.search(np.concatenate(passages), offsets_of(list(map(len, passages))))
     assert len(found[0]) == len(expected) > 0
     scores = {(query, entry): score for query, entry, score in zip(*found, strict=True)}
     assert scores == pytest.approx(expected, abs=1e-5)
@@ -62,6 +63,7 @@ def test_leaks_are_found_at_any_position_and_mere_likeness_is_not(spark, max_ind
         (f"{prose(7, 400_000)} {item}", 1),
         ("Q: which river flows through the old town of Exampleton\nAnswer: the Foo.", 2),
         (" ".join(ITEMS[2][1].split()[90:170]), 3),
+        *((" ".join(ITEMS[2][1].split()[start : start + 13]), 3) for start in range(30)),
     ]
     shuffled = " ".join(random.Random(1).sample(item.split(), 36))
     clean = [*ODD_TEXTS, shuffled, ITEMS[1][1], "What now? Yes", prose(8, 5000)]
