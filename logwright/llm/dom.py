@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -186,14 +186,23 @@ def parse_page(html: str | None) -> Element:
     builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html or ""))
     builder.close()
     builder.end_block()
-    # A form or a class like `has-sidebar` may wrap the article itself, which shows when nothing else is left.
-    return _pruned(builder.root, "main") or _pruned(builder.root, "main", "article", "h1") or Element("body", "body")
+    tree = _pruned(builder.root, _surely_holds_article) or _pruned(builder.root, _may_hold_article)
+    return tree or Element("body", "body")
 
 
-def _pruned(element: Element, *protected: str) -> Element | None:
-    if element.looks_like_furniture and not element.holds(*protected):
+def _surely_holds_article(element: Element) -> bool:
+    return element.holds("main") or (element.holds("article") and element.holds("h1"))
+
+
+def _may_hold_article(element: Element) -> bool:
+    return element.holds("main", "article", "h1")
+
+
+def _pruned(element: Element, is_protected: Callable[[Element], bool]) -> Element | None:
+    """Drop furniture and empty elements. A form or a class like `has-sidebar` can also wrap the article itself."""
+    if element.looks_like_furniture and not is_protected(element):
         return None
-    children = [kept for child in element.children if (kept := _pruned(child, *protected))]
+    children = [kept for child in element.children if (kept := _pruned(child, is_protected))]
     return Element(element.tag, element.label, False, element.blocks, children) if children or element.blocks else None
 
 

@@ -65,6 +65,7 @@ def test_copies_of_an_article_do_not_become_template():
         ("<p>un<b>brok</b>en<br>line", "unbroken line"),
         ("<article><p>a<span class='adSlot'>buy</span></p><div id=comments><article>long reply</article></div>", "a"),
         ("<form><div class=has-sidebar><article>kept</article><div class=sidebar>no</div></div></form>", "kept"),
+        ("<p>teaser</p><article class=has-comments><h1>kept</h1><p class=comment>no</article>", "kept"),
         ("<p hidden>a<p style='display: none'>b<p class=download>c<p role=banner>d", "c"),
         ("<ul><li>a<li>b<ul><li>c</ul><li>d</ul><p>e<table><tr><td>f<td>g<tr><td>h</table>", "a b c d e f g h"),
         ("<b><p>a</b>b</p></div></span><p>see <a href=x>this link</a>", "ab see this link"),
@@ -72,7 +73,7 @@ def test_copies_of_an_article_do_not_become_template():
         ("<![odd x]><p>&#" + "9" * 5000 + ";", "\ufffd"),
         ("".join(f"<div class={'ab'[n % 2] * n}>x</div>" for n in range(1, 300)), " ".join("x" * 299)),
     ],
-    ids=range(13),
+    ids=range(14),
 )
 def test_a_single_page_is_cleaned_by_its_markup(page, text):
     assert main_texts([page]) == [text]
