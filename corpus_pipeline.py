@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from logwright.llm import decontamination, near_duplicates, packing, queries
-from logwright.llm.tables import read_corpus_table
+from logwright.llm.tables import read_documents
 from logwright.llm.tokens import tokenizer_path
 from logwright.session import build_session
 from logwright.sources.scratch import materialize, temporary_scratch
@@ -46,7 +46,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
