@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from logwright.sources.scratch import materialize
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str | list[str]) -> DataFrame:
+    """Join rows with an aggregate that has one row per key, where one key may hold a third of the rows.
+
+    Straight after the aggregation the join would reuse its partitions, which adaptive execution then cannot split. So
+    the aggregate is stored first.
+    """
+    return rows.join(materialize(groups, "groups"), key)
+
+
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace a column's values by their `label` in a table of `node, label`, where they have one."""
     mapping = labels.select(F.col("node").alias(column), F.col("label").alias("new_label"))
@@ -32,5 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(in_order.distinct(), "links")
         if links.isEmpty():
             break
+    labels = materialize(labels, "contraction")
     least = labels.groupBy("label").agg(F.min("node").alias("least"))
-    return materialize(labels.join(least, "label").select("node", F.col("least").alias("label")), "components")
+    named = join_groups(labels, least, "label").select("node", F.col("least").alias("label"))
+    return materialize(named, "components")

@@ -20,8 +20,8 @@ from logwright.functions.rows import evaluated_once
 from logwright.llm.arrays import list_sums, mix, to_lists
 from logwright.llm.bagminhash import bag_signatures, band_keys
 from logwright.llm.batches import Columns, map_chunks
-from logwright.llm.bloom import KeyList
-from logwright.llm.components import connected_components, relabel
+from logwright.llm.bloom import BlockedBloomFilter, KeyList
+from logwright.llm.components import connected_components, join_groups, relabel
 from logwright.llm.shingles import Bags
 from logwright.operators.ranking import top_rows_per_group
 from logwright.sources.scratch import materialize
@@ -55,12 +55,9 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(_sketches(texts.where(F.col("doc_id").isNotNull()), similarity), "sketches")
-    repeated = sketches.groupBy(_FINGERPRINT).agg(F.min("doc_id").alias("label"), F.max("doc_id").alias("last"))
-    copies = sketches.join(repeated.where(F.col("label") != F.col("last")), _FINGERPRINT).where(F.col("doc_id") != F.col("label"))
-    copies = materialize(copies.groupBy(F.col("doc_id").alias("node")).agg(F.min("label").alias("label")), "copies")
-
-    different = sketches.join(copies, F.col("doc_id") == F.col("node"), "left_anti").dropDuplicates(["doc_id", *_FINGERPRINT])
-    members = _bucket_members(different)
+    copies = _exact_copies(sketches)
+    different = sketches.join(copies, F.col("doc_id") == F.col("node"), "left_anti")
+    members = _bucket_members(different.dropDuplicates(["doc_id", *_FINGERPRINT]))
     bags = materialize(_bags(KeyList(members.select("doc_id")).listed(texts, "doc_id"), similarity), "bags")
     sizes_allow = similarity.is_reached(F.least("size", "pivot_size"), F.col("size"), F.col("pivot_size"))
     stars = members.where((F.col("doc_id") != F.col("pivot")) & sizes_allow)
@@ -80,7 +77,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     special = materialize(classes.where((F.col("doc_id") != F.col("class_id")) | (F.col("count") > 1)), "duplicates")
     kept = KeyList(special.select("doc_id")).unlisted(docs, "doc_id")
     repeated = special.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return kept if repeated.isEmpty() else kept.union(KeyList(repeated).listed(docs, "doc_id").dropDuplicates(["doc_id"]))
+    if repeated.isEmpty():
+        return kept
+    return kept.union(KeyList(repeated).listed(docs, "doc_id").dropDuplicates(["doc_id"]))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -93,7 +92,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return [bags.sizes, *checksums, band_keys(signatures, similarity.bands).ravel()]
 
     def sketch_chunk(chunk: pa.RecordBatch) -> Columns:
-        parts = [sketch(chunk["text"].slice(at, _SIGNATURES_PER_PASS)) for at in range(0, len(chunk), _SIGNATURES_PER_PASS)]
+        starts = range(0, len(chunk), _SIGNATURES_PER_PASS)
+        parts = [sketch(chunk["text"].slice(start, _SIGNATURES_PER_PASS)) for start in starts]
         *fingerprint, buckets = (np.concatenate(column).view(np.int64) for column in zip(*parts, strict=True))
         return [chunk["doc_id"], *fingerprint, to_lists(buckets, np.arange(len(chunk) + 1) * similarity.bands)]
 
@@ -101,6 +101,13 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_chunks(texts, sketch_chunk, schema)
 
 
+def _exact_copies(sketches: DataFrame) -> DataFrame:
+    """`node, label` for each document that has the same bag as one with a smaller id, and the least such id."""
+    groups = sketches.groupBy(_FINGERPRINT).agg(F.min("doc_id").alias("label"), F.max("doc_id").alias("last"))
+    copies = join_groups(sketches, groups.where("label != last"), _FINGERPRINT).where("doc_id != label")
+    return materialize(copies.groupBy(F.col("doc_id").alias("node")).agg(F.min("label").alias("label")), "copies")
+
+
 def _bags(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingle(chunk: pa.RecordBatch) -> Columns:
         bags = Bags.of(chunk["text"], similarity.shingle_words)
@@ -121,13 +128,15 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     """
     entries = sketches.select("doc_id", "size", F.explode("buckets").alias("bucket"))
     crowds = entries.groupBy("bucket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
-    meeting = entries.join(crowds, "bucket").groupBy("doc_id", "size")
-    meeting = materialize(meeting.agg(F.collect_list("bucket").alias("buckets"), F.sum("others").alias("met")), "meeting")
-    members = meeting.select(F.explode("buckets").alias("bucket"), "doc_id", "size", "met")
-    pivots = members.groupBy("bucket").agg(
-        _greatest_by("doc_id", "met", "doc_id").alias("pivot"), _greatest_by("size", "met", "doc_id").alias("pivot_size")
-    )
-    return materialize(members.drop("met").join(pivots, "bucket"), "bucket-members")
+    crowds = materialize(crowds, "crowds")
+    # Most buckets hold a single document, and the filter keeps those out of the second shuffle.
+    possible = BlockedBloomFilter(crowds.select("bucket")).mark(entries, "bucket", "may_meet").where("may_meet")
+    meeting = possible.join(crowds, "bucket").groupBy("doc_id", "size")
+    meeting = meeting.agg(F.collect_list("bucket").alias("buckets"), F.sum("others").alias("met"))
+    members = materialize(meeting, "meeting").select(F.explode("buckets").alias("bucket"), "doc_id", "size", "met")
+    pivot, pivot_size = (_greatest_by(value, "met", "doc_id") for value in ("doc_id", "size"))
+    pivots = members.groupBy("bucket").agg(pivot.alias("pivot"), pivot_size.alias("pivot_size"))
+    return materialize(join_groups(members.drop("met"), pivots, "bucket"), "bucket-members")
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
@@ -144,7 +153,7 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = relabel(members.select("bucket", "doc_id", F.col("doc_id").alias("class_id")), "class_id", labels)
     is_mixed = (F.min("class_id") != F.max("class_id")) & (F.count("doc_id") > 2)
     mixed = labelled.groupBy("bucket").agg(is_mixed.alias("is_mixed")).where("is_mixed")
-    return labelled.join(mixed, "bucket", "left_semi").select("doc_id", "class_id").distinct()
+    return join_groups(labelled, mixed, "bucket").select("doc_id", "class_id").distinct()
 
 
 def _prefixes(unsettled: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
@@ -157,28 +166,38 @@ def _prefixes(unsettled: DataFrame, bags: DataFrame, similarity: Similarity) ->
     entries = chosen.select("doc_id", "class_id", evaluated_once(F.size("bag").alias("size"), "bag"))
     entries = entries.select("doc_id", "class_id", "size", F.explode("bag").alias("shingle"))
     is_shared = F.min("class_id") != F.max("class_id")
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("spread"), is_shared.alias("is_shared")).where("is_shared")
+    shingles = entries.groupBy("shingle").agg(F.count("*").alias("spread"), is_shared.alias("is_shared"))
+    shared = join_groups(entries, shingles.where("is_shared"), "shingle")
     rest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("spread"), "shingle"))
-    ranked = entries.join(shared, "shingle").select("shingle", "doc_id", "class_id", "size", rest.alias("rest"))
+    ranked = shared.select("shingle", "doc_id", "class_id", "size", rest.alias("rest"))
     return ranked.where(similarity.is_reached(F.col("rest"), F.col("size"), F.col("rest")))
 
 
 def _candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """`a, b, bound` for documents of different classes whose prefixes meet early enough.
 
-    Each shingle's largest class stays on one side of the join, so its members never meet each other.
+    The shorter document of a pair must meet the other within a narrower prefix. A shingle's largest class is filed
+    apart and probed only by the other classes, so its members never meet each other, and `a` is never one of them.
     """
     shares = prefixes.groupBy("shingle", "class_id").count()
     largest = shares.groupBy("shingle").agg(_greatest_by("class_id", "count", "class_id").alias("largest"))
-    one = prefixes.join(largest, "shingle").where(F.col("class_id") != F.col("largest"))
-    other = prefixes.select("shingle", *(F.col(name).alias(f"other_{name}") for name in prefixes.columns[1:]))
-    bound = F.least("rest", "other_rest")
+    entries = join_groups(prefixes, largest, "shingle").withColumn("apart", F.col("class_id") == F.col("largest"))
+    entries = materialize(entries, "prefix-entries")
+    filed = entries.where(similarity.is_reached(F.col("rest"), F.col("size"), F.col("size")))
+    probes = entries.withColumn("apart", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("apart")))))
+
+    entry = F.struct("size", "doc_id", "class_id", "rest")
+    shorter, longer = F.col("shorter"), F.col("longer")
+    bound = F.least(shorter["rest"], longer["rest"])
+    ids = F.array(shorter["doc_id"], longer["doc_id"])
+    ids = F.when(F.col("apart"), F.reverse(ids)).otherwise(ids)
     return (
-        one.join(other, "shingle")
-        .where((F.col("other_class_id") == F.col("largest")) | (F.col("other_class_id") < F.col("class_id")))
-        .where(similarity.is_reached(bound, F.col("size"), F.col("other_size")))
-        .groupBy(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))
-        .agg(F.max(bound / (F.col("size") + F.col("other_size"))).alias("bound"))
+        filed.select("shingle", "apart", entry.alias("shorter"))
+        .join(probes.select("shingle", "apart", entry.alias("longer")), ["shingle", "apart"])
+        .where((shorter < longer) & (shorter["class_id"] != longer["class_id"]))
+        .where(similarity.is_reached(bound, shorter["size"], longer["size"]))
+        .groupBy(ids[0].alias("a"), ids[1].alias("b"))
+        .agg(F.max(bound / (shorter["size"] + longer["size"])).alias("bound"))
     )
 
 
@@ -202,7 +221,8 @@ def _remaining_merges(unsettled: DataFrame, bags: DataFrame, similarity: Similar
         links = _verified(tried[-1], bags, similarity)
         if not links.isEmpty():
             classes = prefixes.select(F.col("doc_id").alias("node"), F.col("class_id").alias("label")).distinct()
-            merges.append(connected_components(materialize(relabel(relabel(links, "a", classes), "b", classes), "links")))
+            class_links = materialize(relabel(relabel(links, "a", classes), "b", classes), "links")
+            merges.append(connected_components(class_links))
             prefixes = relabel(prefixes, "class_id", merges[-1])
         if most <= partners:
             return merges
