@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.functions.calendar import month_label
@@ -42,7 +42,7 @@ def archive_log_files(spark: SparkSession, folder: str, archive: str) -> Archive
         chosen = Lookup(materialize(files.groupBy("digest").agg(F.min("id").alias("chosen")), "chosen"), "digest")
         files = chosen.attach(files)
         copies = replace_table(files.where("id != chosen").select("file_name", "n_lines"), archive, "copies")
-        _write_by_month(read_listed_files(files.where("id = chosen")), f"{archive}/lines")
+        _write_by_month(files.where("id = chosen"), f"{archive}/lines")
         shipped, left_out = (table.agg(F.zeroifnull(F.sum("n_lines"))).first()[0] for table in (files, copies))
 
     lines = _read_by_month(spark, f"{archive}/lines")
@@ -54,35 +54,39 @@ def archive_log_files(spark: SparkSession, folder: str, archive: str) -> Archive
 
 
 def _fingerprints(files: DataFrame) -> DataFrame:
-    """`file_name, uri, digest, n_lines`, where the digest covers just the lines."""
+    """Add each file's `digest` of just its lines, `n_lines`, and whether it `has_marks` of byte order in its text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, counts = zip(*map(_digest_lines, batch["uri"].to_pylist()), strict=True)
-            yield batch.append_column("digest", pa.array(digests)).append_column("n_lines", pa.array(counts))
+            yield pa.RecordBatch.from_pylist([file | _describe_lines(file["uri"]) for file in batch.to_pylist()])
 
     share_library(files.sparkSession)
-    return files.mapInArrow(describe, "file_name string, uri string, digest string, n_lines bigint")
+    return files.mapInArrow(describe, "file_name string, uri string, digest string, n_lines bigint, has_marks boolean")
 
 
-def _digest_lines(uri: str) -> tuple[str, int]:
-    digest, lines = hashlib.sha256(), 0
+def _describe_lines(uri: str) -> dict:
+    digest, n_lines, has_marks = hashlib.sha256(), 0, False
     for batch in text_blocks(opened([uri])):
         for block in batch["block"].drop_null().to_pylist():
             digest.update(f"{block}\n".encode())
-            lines += block.count("\n") + 1
-    return digest.hexdigest(), lines
+            n_lines += block.count("\n") + 1
+            has_marks |= _BYTE_ORDER_MARK in block
+    return {"digest": digest.hexdigest(), "n_lines": n_lines, "has_marks": has_marks}
 
 
-def _write_by_month(lines: DataFrame, folder: str) -> None:
+def _write_by_month(files: DataFrame, folder: str) -> None:
     """Readers drop a byte order mark that starts a file. So a line that begins with one gets two, and its own file."""
-    timed = parse_lines(lines, ["time"], keep=["value"])
-    by_month = timed.select(F.coalesce(month_label("time"), F.lit("unknown")).alias("month"), "value")
+
+    def writer(lines: DataFrame) -> DataFrameWriter:
+        timed = parse_lines(lines, ["time"], keep=["value"])
+        by_month = timed.select(F.coalesce(month_label("time"), F.lit("unknown")).alias("month"), "value")
+        return by_month.hint("rebalance", "month").write.partitionBy("month")
+
     has_mark = F.col("value").startswith(_BYTE_ORDER_MARK)
-    by_month = materialize(by_month.hint("rebalance", "month"), "lines-by-month")
-    by_month.where(~has_mark).write.partitionBy("month").mode("overwrite").text(folder, "gzip")
-    marked = by_month.where(has_mark).withColumn("value", F.concat(F.lit(_BYTE_ORDER_MARK), "value"))
-    marked.write.partitionBy("month").mode("append").option("maxRecordsPerFile", 1).text(folder, "gzip")
+    writer(read_listed_files(files).where(~has_mark)).mode("overwrite").text(folder, "gzip")
+    marked = read_listed_files(files.where("has_marks")).where(has_mark)
+    marked_twice = marked.withColumn("value", F.concat(F.lit(_BYTE_ORDER_MARK), "value"))
+    writer(marked_twice).mode("append").option("maxRecordsPerFile", 1).text(folder, "gzip")
 
 
 def _read_by_month(spark: SparkSession, folder: str) -> DataFrame:
