@@ -73,6 +73,11 @@ class RequestModel:
         members = self.label(requests).where(F.col("prediction") == cluster)
         return members.select(*requests.columns, kmeans.matrix_literal(self.centres).alias("centres"))
 
+    def mean_cost(self, tallies: DataFrame) -> float | None:
+        """The mean squared distance of tallied requests from their nearest centre; none without requests."""
+        assigned = kmeans.assign(with_method_index(tallies, self.methods), FEATURES, self.centres)
+        return assigned.agg(F.sum(F.col("count") * F.col("squared_distance")) / F.sum("count")).first()[0]
+
     def save(self, folder: str) -> None:
         """Store the model as two Parquet tables."""
         self.methods.table.write.parquet(f"{folder}/methods", mode="overwrite")

@@ -9,6 +9,7 @@ from logwright.operators.counts import add_up
 from logwright.operators.parsing import parse_lines, require
 from logwright.operators.summary import summary_counts
 from logwright.sources import filesystem
+from logwright.sources.literals import literal_table
 from logwright.sources.parquet import read_saved, replace_batch
 from logwright.sources.running_table import RunningTable
 from logwright.sources.scratch import cached
@@ -20,6 +21,7 @@ LABEL_SCHEMA = (
     "partition_id bigint, msg_offset bigint, host string, status int, method string, in_training boolean, "
     "method_index int, prediction int, centre_status double, centre_method double"
 )
+DRIFT_SCHEMA = "first_model_cost double, previous_model_cost double, refreshed_model_cost double"
 
 
 def consume_clusters(
@@ -84,18 +86,33 @@ def refresh_clusters(
     traffic = RunningTable(spark, f"{output}/_traffic", "status int, method string, count double")
 
     def refit(requests: DataFrame, batch_id: int) -> None:
-        if requests.isEmpty():
-            return
-        faded = traffic.read(before=batch_id).withColumn("count", F.col("count") * decay)
-        remembered = faded.where(F.col("count") > faded_weight)
-        traffic.replace(batch_id, add_up(tally_requests(requests).unionByName(remembered)))
-
-        last_fit = traffic.last_update(before=batch_id)
-        previous = None if last_fit is None else RequestModel.load(spark, f"{output}/models/batch_id={last_fit}")
-        model = fit_to_tallies(traffic.read(before=batch_id + 1), k, seed, previous)
-        model.save(f"{output}/models/batch_id={batch_id}")
-        replace_batch(model.describe(), output, "history", batch_id)
+        with cached(tally_requests(requests)) as tallies:
+            if tallies.isEmpty():
+                return
+            faded = traffic.read(before=batch_id).withColumn("count", F.col("count") * decay)
+            traffic.replace(batch_id, add_up(tallies.unionByName(faded.where(F.col("count") > faded_weight))))
+
+            last_fit = traffic.last_update(before=batch_id)
+            previous = None if last_fit is None else RequestModel.load(spark, f"{output}/models/batch_id={last_fit}")
+            model = fit_to_tallies(traffic.read(before=batch_id + 1), k, seed, previous)
+            model.save(f"{output}/models/batch_id={batch_id}")
+            replace_batch(model.describe(), output, "history", batch_id)
+            if previous is None:
+                model.save(f"{output}/first_model")
+            else:
+                rivals = (RequestModel.load(spark, f"{output}/first_model"), previous, model)
+                costs = [rival.mean_cost(tallies) for rival in rivals]
+                replace_batch(literal_table(spark, [costs], DRIFT_SCHEMA), output, "drift", batch_id)
 
     parsed = parse_lines(receive_lines(spark, topic), ["status", "method"], log_format=log_format)
     run_batches(require(parsed, "status", "method"), refit, output, interval, topic=topic)
     return read_saved(spark, f"{output}/history", f"batch_id bigint, {CLUSTER_SCHEMA}")
+
+
+def cluster_drift(spark: SparkSession, output: str) -> DataFrame:
+    """What `refresh_clusters` has gained, for each batch after its first.
+
+    The costs are the mean squared distances of the batch's own requests under the very first model, under the model
+    from just before the batch, and under the one refitted with it.
+    """
+    return read_saved(spark, f"{output}/drift", f"batch_id bigint, {DRIFT_SCHEMA}")

@@ -261,6 +261,8 @@ def test_refreshed_clusters_follow_the_traffic(spark, feed, output):
     history = clusters.refresh_clusters(spark, feed.topic, output, AVAILABLE_NOW, k=2, decay=0.5)
 
     assert_rows(history, [(0, 0, 200.0, 0.0, 8, 0.0), (2, 0, 203.0, 0.0, 8, 72.0), (2, 1, 500.0, 1.0, 20, 0.0)])
+    stale_cost = (4 * 6**2 + 20 * (300**2 + 1)) / 24
+    assert_rows(clusters.cluster_drift(spark, output), [(2, stale_cost, stale_cost, 4 * 3**2 / 24)])
     held_out = made_up.requests_table(spark, [log_line(status=503, method="POST")])
     assert RequestModel.load(spark, f"{output}/models/batch_id=2").label(held_out).first().centre_status == 500
 
