@@ -6,24 +6,23 @@ from pyspark.sql import functions as F
 from logwright.functions.calendar import clock_seconds
 from logwright.operators.messages import decode_messages
 from logwright.operators.parsing import parse_lines
+from logwright.operators.ranking import with_ranges
 from logwright.sources.scratch import materialize
 
-OFFSETS_PER_BLOCK = 1 << 16
-
 _ALL_ROWS_BEFORE = (Window.unboundedPreceding, -1)
 
 
-def delivery_audit(deliveries: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
+def delivery_audit(deliveries: DataFrame, blocks: int | None = None) -> DataFrame:
     """Per partition: messages, redeliveries, offset gaps, and lines older than one at a smaller offset.
 
-    A partition can hold most of a topic, so it is walked in blocks of offsets. Each block starts from the last offset
-    and the latest time of the blocks before it.
+    A partition can hold most of a topic, so it is walked in evenly filled `blocks` of offsets. Each block starts from
+    the last offset and the latest time of the blocks before it.
     """
     timed = parse_lines(decode_messages(deliveries), ["time"], keep=["partition_id", "msg_offset"])
     messages = timed.groupBy("partition_id", "msg_offset").agg(
         F.count("*").alias("copies"), F.max(clock_seconds("time")).alias("second")
     )
-    messages = materialize(messages, "messages").withColumn("block", F.expr(f"msg_offset div {offsets_per_block}"))
+    messages = with_ranges(materialize(messages, "messages"), "msg_offset", "block", blocks)
 
     earlier_blocks = Window.partitionBy("partition_id").orderBy("block").rowsBetween(*_ALL_ROWS_BEFORE)
     carried = messages.groupBy("partition_id", "block").agg(

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +61,17 @@ def frequent_items(items: DataFrame, n: int, error: float) -> DataFrame:
     return merged.select("kind", leaders, "total")
 
 
+def with_ranges(rows: DataFrame, column: str, name: str, ranges: int | None = None) -> DataFrame:
+    """Number consecutive ranges of a stored column so that they hold about equally many rows, however it is spaced.
+
+    By default there is one range per shuffle partition.
+    """
+    ranges = max(2, ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    borders = rows.approxQuantile(column, [part / ranges for part in range(1, ranges)], 0.1 / ranges) or [0.0]
+    splits = [-math.inf, *sorted(set(borders)), math.inf]
+    return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
+
+
 def rank_all(counts: DataFrame, order: Order) -> DataFrame:
     """Add `rank` from 1 and `coverage`, the share of `count` up to that rank, to a table of any size.
 

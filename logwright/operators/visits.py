@@ -3,10 +3,8 @@
 A proxy can send a third of a log, so no operator here sorts all lines of a host in one task.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from logwright.functions.calendar import SECONDS_PER_DAY, clock_seconds, from_cl
 from logwright.functions.log_fields import is_not_found
 from logwright.operators.lookup import Lookup
 from logwright.operators.parsing import require
+from logwright.operators.ranking import with_ranges
 from logwright.sources.scratch import materialize
 
 IDLE_SECONDS = 1800
@@ -96,14 +95,6 @@ def host_peak_rate(requests: DataFrame, window_seconds: int = 60) -> DataFrame:
     )
 
 
-def with_id_ranges(lines: DataFrame) -> DataFrame:
-    """Add `run`, the number of a range of `line_id`. Ranges hold about equally many lines, however ids are spaced."""
-    ranges = max(2, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    borders = lines.approxQuantile("line_id", [part / ranges for part in range(1, ranges)], 0.1 / ranges)
-    splits = [-math.inf, *sorted({0.0, *borders}), math.inf]
-    return Bucketizer(splits=splits, inputCol="line_id", outputCol="run").transform(lines)
-
-
 def endpoint_steps(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """`from_endpoint, to_endpoint, status` for every two neighbouring lines of a host within one visit.
 
@@ -113,7 +104,7 @@ def endpoint_steps(requests: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Dat
     second = clock_seconds("time").alias("second")
     lines = require(requests, "host", "time", "endpoint").select("host", second, "line_id", "endpoint", "status")
     in_run = Window.partitionBy("host", "second", "run").orderBy("line_id")
-    linked = with_id_ranges(materialize(lines, "steps")).withColumns(
+    linked = with_ranges(materialize(lines, "steps"), "line_id", "run").withColumns(
         {"before_in_run": F.lag("endpoint").over(in_run), "next_in_run": F.lead("line_id").over(in_run)}
     )
     within_runs = require(linked, "before_in_run").select("before_in_run", "endpoint", "status")

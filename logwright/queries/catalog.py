@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +13,19 @@ from logwright import queries
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """Every public function of a module that takes just `(spark, data_dir)`."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_public = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_public and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+            found[name] = function
+    return found
+
+
 def all_queries() -> dict[str, Query]:
-    """Every public function of this package that takes just `(spark, data_dir)`."""
+    """The queries of all modules of this package."""
     found = {}
     for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-            is_public = function.__module__ == listed.name and not name.startswith("_")
-            if is_public and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
-                found[name] = function
+        found |= queries_in(importlib.import_module(listed.name))
     return found

@@ -5,7 +5,6 @@ import re
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logwright.sources import filesystem
 from logwright.sources.literals import literal_table

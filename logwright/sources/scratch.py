@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder that `spark.checkpoint.dir` names."""
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -29,14 +30,18 @@ def share_library(spark: SparkSession) -> None:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logwright-"))
-    return context.getCheckpointDir()
+    return _own_local_folder().name
+
+
+@functools.cache
+def _own_local_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in for a local session that names no folder. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="logwright-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from logwright.clustering import request_model
 from logwright.operators import lookup
 from logwright.operators.deliveries import delivery_audit
-from logwright.operators.ranking import most_frequent_first, rank_all
-from logwright.operators.visits import endpoint_transitions, with_id_ranges
+from logwright.operators.ranking import most_frequent_first, rank_all, with_ranges
+from logwright.operators.visits import endpoint_transitions
 from logwright.queries import clusters, profiles, quality, trends, visits, words
 from logwright.sources.literals import literal_table
 from logwright.sources.tables import read_table
@@ -42,9 +42,9 @@ def test_results_do_not_change(spark, odd_data, query, sql):
     assert_matches_sql(query(spark, odd_data), sql, odd_data)
 
 
-@pytest.mark.parametrize("offsets_per_block", [1, 7])
-def test_delivery_audit_carries_across_blocks(spark, odd_data, offsets_per_block):
-    audit = delivery_audit(read_table(spark, odd_data, "log_messages"), offsets_per_block)
+@pytest.mark.parametrize("blocks", [2000, 200])
+def test_delivery_audit_carries_across_blocks(spark, odd_data, blocks):
+    audit = delivery_audit(read_table(spark, odd_data, "log_messages"), blocks)
     assert_matches_sql(audit, quality.TOPIC_DELIVERY_AUDIT_SQL, odd_data)
 
 
@@ -72,6 +72,6 @@ def test_ranking_everything_splits_a_run_of_equal_counts(spark):
 def test_a_stuck_clock_with_sparse_line_ids_is_split_evenly(spark):
     fields = ["'proxy' AS host", "TIMESTAMP_NTZ '1970-01-01' AS time", "string(id % 2) AS endpoint", "200 AS status"]
     requests = spark.range(20_001).selectExpr("id * id * id * 100000 AS line_id", *fields)
-    sizes = [size for _, size in with_id_ranges(requests).groupBy("run").count().collect()]
-    assert len(sizes) <= 9 and max(sizes) < 3500
+    sizes = [size for _, size in with_ranges(requests, "line_id", "run").groupBy("run").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 3500
     assert_rows(endpoint_transitions(requests), [("0", "1", 10_000, 0, 1.0), ("1", "0", 10_000, 0, 1.0)])
