@@ -1,5 +1,6 @@
 """Forward and backward recursions of a hidden Markov model, for many sequences side by side (Rabiner, 1989)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ class _Lockstep:
 
     order: np.ndarray
     symbols: np.ndarray
-    steps: list[slice]
+    borders: np.ndarray
 
     @classmethod
     def of(cls, symbols: np.ndarray, offsets: np.ndarray) -> "_Lockstep":
@@ -25,8 +26,10 @@ class _Lockstep:
         order = np.argsort(-lengths, kind="stable")
         running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
         positions = offsets[order][ranges(0, running)] + np.repeat(np.arange(len(running)), running)
-        borders = offsets_of(running).tolist()
-        return cls(order, symbols[positions], list(map(slice, borders, borders[1:])))
+        return cls(order, symbols[positions], offsets_of(running))
+
+    def steps(self) -> Iterator[slice]:
+        return map(slice, self.borders, self.borders[1:])
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ class HiddenMarkovModel:
         layout = _Lockstep.of(symbols, offsets)
         totals, ones = np.zeros(len(layout.order)), np.ones(len(self.start))
         predicted = self.start[None]
-        for step in layout.steps:
+        for step in layout.steps():
             forward = self.emissions.take(layout.symbols[step], axis=0)
             forward *= predicted[: len(forward)]
             scale = forward @ ones
@@ -77,19 +80,19 @@ class HiddenMarkovModel:
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The expectation step for non-empty sequences: a row of starts, then the transitions, then the emissions."""
         layout = _Lockstep.of(symbols, offsets)
-        states = len(self.start)
+        states, steps = len(self.start), list(layout.steps())
         transitions, ones = self.transitions.astype(np.float32), np.ones(states, np.float32)
         evidence = self.emissions.astype(np.float32).take(layout.symbols, axis=0)
         posterior = np.empty_like(evidence)
 
         predicted = self.start.astype(np.float32)[None]
-        for step in layout.steps:
+        for step in steps:
             predicted = predicted[: step.stop - step.start]
             evidence[step] /= ((evidence[step] * predicted) @ ones)[:, None]
             predicted = np.multiply(evidence[step], predicted, out=posterior[step]) @ transitions
 
         moves = np.zeros((states, states))
-        for step, following in zip(layout.steps[-2::-1], layout.steps[:0:-1], strict=True):
+        for step, following in zip(steps[-2::-1], steps[:0:-1], strict=True):
             ahead = evidence[following]
             continuing = slice(step.start, step.start + len(ahead))
             moves += posterior[continuing].T @ ahead
@@ -99,4 +102,4 @@ class HiddenMarkovModel:
 
         index = layout.symbols.astype(np.intp)
         emitted = np.column_stack([np.bincount(index, weights, len(self.emissions)) for weights in posterior.T])
-        return np.vstack([posterior[layout.steps[0]].sum(axis=0), moves * self.transitions, emitted])
+        return np.vstack([posterior[steps[0]].sum(axis=0), moves * self.transitions, emitted])

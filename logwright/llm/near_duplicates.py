@@ -1,7 +1,7 @@
 """Near-duplicate classes by BagMinHash, banding and exact multiset overlap.
 
-Two documents are linked if the weighted Jaccard similarity of their shingle multisets reaches the threshold, and a
-class is a connected group. No step compares all pairs of a bucket, which may hold a third of the corpus:
+Two documents are linked if the weighted Jaccard similarity of their shingle multisets reaches the threshold, and
+each connected group is a class. No step compares all pairs of a bucket, which may hold a third of the corpus:
 
 1. Documents with equal multisets are represented by one of them.
 2. Each member of a band's bucket is verified against the bucket's most central member. This joins nearly all classes.
@@ -24,7 +24,8 @@ from logwright.llm.bloom import BlockedBloomFilter, KeyList
 from logwright.llm.components import connected_components, join_groups, relabel
 from logwright.llm.shingles import Bags
 from logwright.operators.ranking import top_rows_per_group
-from logwright.sources.scratch import materialize
+from logwright.sources.parquet import save_table
+from logwright.sources.scratch import materialize, scratch_folder, temporary_scratch
 
 _FINGERPRINT = ["size", "checksum", "second_checksum"]
 _SIGNATURES_PER_PASS = 512
@@ -53,7 +54,23 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     are copies of each other. Ids name documents: a repeated row is returned each time, and a row with a null id takes
     no part and has a null class. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    result = scratch_folder(docs.sparkSession, "duplicate-classes")
+    with temporary_scratch(docs.sparkSession):
+        return save_table(_classes(docs.select(F.col("doc_id").cast("long"), "text"), similarity), result)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each class, that with the least `doc_id`, with all its columns. Rows with a null id all stay."""
+    classes = duplicate_classes(docs, similarity).groupBy("doc_id", "class_id").count()
+    special = materialize(classes.where((F.col("doc_id") != F.col("class_id")) | (F.col("count") > 1)), "duplicates")
+    kept = KeyList(special.select("doc_id")).unlisted(docs, "doc_id")
+    repeated = special.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(KeyList(repeated).listed(docs, "doc_id").dropDuplicates(["doc_id"]))
+
+
+def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(_sketches(texts.where(F.col("doc_id").isNotNull()), similarity), "sketches")
     copies = _exact_copies(sketches)
     different = sketches.join(copies, F.col("doc_id") == F.col("node"), "left_anti")
@@ -71,17 +88,6 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return classes
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, that with the least `doc_id`, with all its columns. Rows with a null id all stay."""
-    classes = duplicate_classes(docs, similarity).groupBy("doc_id", "class_id").count()
-    special = materialize(classes.where((F.col("doc_id") != F.col("class_id")) | (F.col("count") > 1)), "duplicates")
-    kept = KeyList(special.select("doc_id")).unlisted(docs, "doc_id")
-    repeated = special.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    return kept.union(KeyList(repeated).listed(docs, "doc_id").dropDuplicates(["doc_id"]))
-
-
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's number of shingles, two checksums of its bag, and the bucket of each band of its signature."""
 

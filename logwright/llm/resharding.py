@@ -1,8 +1,8 @@
 """Changing the number or the capacities of a Parquet table's shards while moving as few bytes as possible.
 
 Spark measures the files, a minimum-cost flow over the shards decides how many bytes go where, and Spark turns those
-amounts into blocks of consecutive rows and rewrites the files that lose any. The rows are never shuffled. The plan has
-a few entries per file and shard, like the table's own file listing.
+amounts into blocks of consecutive rows and rewrites the files that lose any. The plan has a few entries per file and
+shard, like the table's own file listing. The rows are not shuffled, unless that plan is too large to broadcast.
 """
 
 import math
@@ -12,15 +12,17 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwright.llm.batches import unused_name
 from logwright.llm.flow import FlowNetwork
+from logwright.operators import lookup
 from logwright.sources.literals import literal_table
 from logwright.sources.scratch import materialize, temporary_scratch
 
 _ROWS_PER_RUN = 4096
+_PLAN_BYTES_PER_ENTRY = 100
 
 
 class Move(NamedTuple):
@@ -161,6 +163,15 @@ def _row(table: DataFrame) -> Column:
     return table.metadataColumn("_metadata")["row_index"]
 
 
+def _plan_table(spark: SparkSession, entries: Iterable[tuple], schema: str) -> DataFrame:
+    """Part of the plan as a table, marked for broadcast if it is small enough."""
+    entries = list(entries)
+    paths = (value for entry in entries for value in entry if isinstance(value, str))
+    size = sum(len(path) + _PLAN_BYTES_PER_ENTRY for path in paths)
+    table = literal_table(spark, entries, schema)
+    return F.broadcast(table) if size <= lookup.BROADCAST_BYTES else table
+
+
 def _byte_ranges(files_of: Mapping[int, deque], moves: Iterable[Move]) -> Iterator[tuple]:
     """Serve the moves from each old shard's files in order, so that what stays is the shard's leading part."""
     used = Counter()
@@ -176,11 +187,11 @@ def _cut_blocks(row_sizes: DataFrame, byte_ranges: Iterable[tuple]) -> list[Bloc
     runs = rows.groupBy("path", "run").agg(F.sum("size").alias("size"))
     before_run = F.sum("size").over(Window.partitionBy("path").orderBy("run")) - F.col("size")
     within_run = F.sum("size").over(Window.partitionBy("path", "run").orderBy("row")) - F.col("size") / 2
-    wanted = literal_table(rows.sparkSession, byte_ranges, "path string, start long, stop long, source int, target int")
+    wanted = _plan_table(rows.sparkSession, byte_ranges, "path string, start long, stop long, source int, target int")
     blocks = (
         rows.join(runs.select("path", "run", before_run.alias("before_run")), ["path", "run"])
         .withColumn("middle", F.col("before_run") + within_run)
-        .join(F.broadcast(wanted), "path")
+        .join(wanted, "path")
         .where((F.col("start") <= F.col("middle")) & (F.col("middle") < F.col("stop")))
         .groupBy("path", "source", "target", "start")
         .agg(F.min("row").alias("first_row"), F.count("*").alias("rows"), F.sum("size").alias("size"))
@@ -192,11 +203,11 @@ def _rewrite(table: DataFrame, blocks: Sequence[Block], output: str) -> tuple[Da
     """Write the blocks into a folder per shard, reading only their files. Returns the new table and its files."""
     spark = table.sparkSession
     name, shard = unused_name(table, "block"), unused_name(table, "shard")
-    listed = literal_table(spark, blocks, "path string, first_row long, rows long, size long, source int, target int")
+    listed = _plan_table(spark, blocks, "path string, first_row long, rows long, size long, source int, target int")
     block, position = F.col(name), _row(table) - F.col(name)["first_row"]
     holds_row = (_path(table) == block["path"]) & (position >= 0) & (position < block["rows"])
     affected = table.where(_path(table).isin(list({block.path for block in blocks})))
-    assigned = affected.join(F.broadcast(listed.select(F.struct("*").alias(name))), holds_row)
+    assigned = affected.join(listed.select(F.struct("*").alias(name)), holds_row)
     assigned.withColumn(shard, block["target"]).drop(name).write.parquet(output, partitionBy=shard)
 
     written = spark.read.schema(table.schema).parquet(output, recursiveFileLookup=True)
@@ -211,9 +222,9 @@ def _with_slots(table: DataFrame, files: Sequence[ShardFile]) -> DataFrame:
         starts.append((file.path, file.shard, filled[file.shard]))
         filled[file.shard] += file.rows
     name = unused_name(table, "file")
-    listed = literal_table(table.sparkSession, starts, "path string, shard int, first_slot long")
+    listed = _plan_table(table.sparkSession, starts, "path string, shard int, first_slot long")
     position = F.struct(_path(table).alias("path"), _row(table).alias("row"))
     located = table.withColumn(name, position).drop("shard", "slot")
-    joined = located.join(F.broadcast(listed), located[name]["path"] == listed["path"])
+    joined = located.join(listed, located[name]["path"] == listed["path"])
     slot = listed["first_slot"] + located[name]["row"]
     return joined.select(located["*"], listed["shard"], slot.alias("slot")).drop(name)

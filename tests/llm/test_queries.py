@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from logwright.llm import queries
+from logwright.llm.__main__ import main
 from logwright.llm.tables import SCHEMAS
 from tests.llm.support import ODD_TEXTS, write_corpus
 from tests.support.compare import assert_rows
@@ -40,3 +41,8 @@ def test_query_matches_its_sql(spark, request, corpus, query, sql):
 
 def test_an_empty_table_has_no_shards(spark, empty_corpus):
     assert queries.resharded_documents(spark, empty_corpus).isEmpty()
+
+
+def test_the_command_line_saves_a_result(spark, odd_corpus, output):
+    main(["page_texts", odd_corpus, "--save", output])
+    assert spark.read.parquet(output).count() == 3 * len(ODD_TEXTS)

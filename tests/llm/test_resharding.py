@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logwright.llm import queries
 from logwright.llm.flow import FlowNetwork
 from logwright.llm.resharding import cheapest_moves, reshard
+from logwright.operators import lookup
 from tests.llm.support import ODD_TEXTS, stored_rows
 from tests.support.compare import assert_rows
 
@@ -84,7 +85,10 @@ def test_only_files_that_lose_rows_are_rewritten_and_a_second_run_moves_nothing(
         reshard(table, F.lit(3), [1], output)
 
 
-def test_fewer_shards_of_unequal_capacity(spark, tmp_path, output):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_fewer_shards_of_unequal_capacity(spark, tmp_path, output, monkeypatch, set_conf, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = reshard(write_shards(spark, tmp_path / "old", [10] * 8), F.lit(1), [3, 1], output)
     assert {shard: len(rows) for shard, rows in shard_rows(result.rows.collect()).items()} == {0: 60, 1: 20}
     assert result.moved_bytes == 60

@@ -90,7 +90,7 @@ def test_any_tag_soup_gives_tidy_text(pages):
 
 
 def test_odd_rows_and_a_hot_host(spark):
-    rows = [(seed, f"https://{'HOT' if seed % 2 else 'hot'}.example/{seed}", unmarked_page(seed)) for seed in range(200)]
+    rows = [(seed, f"https://{['hot', 'HOT'][seed % 2]}.example/{seed}", unmarked_page(seed)) for seed in range(200)]
     odd = [(-1, None, None), (-2, "no host", ""), (None, "a://b", "<p>x")]
     odd += [(-3, "a://c", "<p>" + "word " * 200_000)] * 2
     pages = with_columns_named(literal_table(spark, rows + odd, PAGE_SCHEMA), "host", "group", "groups", "text")
