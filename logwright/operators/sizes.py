@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.operators.parsing import fill_content_size, require
+from logwright.operators.percentiles import exact_percentiles
 
 PERCENTS = (50, 90, 99)
 
-# A size class is 0.025% wide, and all 64-bit sizes together fall into fewer than 180,000 classes.
-_CLASSES_PER_E_FOLD = 4096
-
 
 def total_bytes() -> Column:
     """The sum of `content_size` as decimal(38,0), since a few damaged sizes can overflow a bigint."""
@@ -36,35 +34,6 @@ def describe_content_size(requests: DataFrame) -> DataFrame:
 
 
 def content_size_percentiles(requests: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """`status, count, p50, ...`: the sizes at position `ceil(percent * count / 100)`, with nothing interpolated.
-
-    No status is sorted whole. Counts per narrow size class show which classes hold the wanted positions, and only the
-    distinct sizes inside those classes are put in order.
-    """
+    """`status, count, p50, ...`: the exact percentiles of size for each of the at most 1000 statuses."""
     sizes = fill_content_size(require(requests, "status")).groupBy("status", "content_size").count()
-    sizes = sizes.withColumn("size_class", F.floor(F.log1p("content_size") * _CLASSES_PER_E_FOLD))
-
-    classes = sizes.groupBy("status", "size_class").agg(F.sum("count").alias("in_class"))
-    of_status = Window.partitionBy("status")
-    classes = classes.withColumns(
-        {
-            "total": F.sum("in_class").over(of_status),
-            "before": F.sum("in_class").over(of_status.orderBy("size_class")) - F.col("in_class"),
-        }
-    )
-    wanted = (
-        classes.withColumn("percent", F.explode(F.lit(list(percents))))
-        .withColumn("position", F.expr("(percent * total + 99) div 100 - before"))
-        .where(F.col("position").between(1, F.col("in_class")))
-        .withColumnsRenamed({"status": "wanted_status", "size_class": "wanted_class"})
-    )
-
-    # `wanted` has one row per three-digit status and percent. Null-safe keys keep Catalyst from adding a filter to
-    # just this side, so both sides share one scan and shuffle.
-    same_class = F.expr("status <=> wanted_status AND size_class <=> wanted_class")
-    so_far = F.sum("count").over(Window.partitionBy("status", "percent").orderBy("content_size"))
-    reached = sizes.join(F.broadcast(wanted), same_class).withColumn("so_far", so_far).where("so_far >= position")
-    first_reached = [
-        F.min(F.when(F.col("percent") == percent, F.col("content_size"))).alias(f"p{percent}") for percent in percents
-    ]
-    return reached.groupBy("status", F.col("total").alias("count")).agg(*first_reached)
+    return exact_percentiles(sizes, ["status"], "content_size", percents, few_groups=True)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.functions.log_fields import EXTENDED_LOG, is_server_error
 from logwright.operators.parsing import parse_lines, require
+from logwright.operators.percentiles import exact_percentiles
 from logwright.sources.parquet import save_table
 from logwright.sources.scratch import materialize
 from logwright.sources.text_files import read_lines
@@ -15,23 +16,19 @@ REPORTS = ("endpoint", "status", "referrer", "agent")
 PERCENTS = (50, 95)
 
 _KEY = ["report", "label"]
-# All 64-bit times together fall into fewer than 12,000 classes, each 0.4% wide.
-_CLASSES_PER_E_FOLD = 256
 
 
 def response_time_reports(lines: DataFrame) -> DataFrame:
     """`report, label, requests, server_errors, timed, p50, p95, slowest` for every value of each of the `REPORTS`.
 
-    A percentile is the response time at position `ceil(percent * timed / 100)`, and null without timed requests. No
-    label's times are sorted whole: counts per narrow class find the class of each position, and only that is sorted.
+    A percentile is the response time at position `ceil(percent * timed / 100)`, and null without timed requests.
     """
     requests = parse_lines(lines, [*REPORTS, "response_time"], log_format=EXTENDED_LOG)
     requests = requests.withColumns({"is_error": is_server_error(), "status": F.col("status").cast("string")})
     labelled = require(requests.unpivot(["response_time", "is_error"], REPORTS, *_KEY), "label")
     times = labelled.groupBy(*_KEY, "response_time")
     times = times.agg(F.count("*").alias("count"), F.count_if("is_error").alias("errors"))
-    time_class = F.floor(F.log1p("response_time") * _CLASSES_PER_E_FOLD)
-    times = materialize(times.withColumn("time_class", time_class), "response-times")
+    times = materialize(times, "response-times")
 
     totals = times.groupBy(_KEY).agg(
         F.sum("count").alias("requests"),
@@ -39,28 +36,11 @@ def response_time_reports(lines: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("response_time").isNotNull(), F.col("count")).otherwise(0)).alias("timed"),
         F.max("response_time").alias("slowest"),
     )
-    reports = totals.join(_percentiles(require(times, "response_time")), _KEY, "left")
+    percentiles = exact_percentiles(require(times, "response_time"), _KEY, "response_time", PERCENTS)
+    reports = totals.join(percentiles.drop("count"), _KEY, "left")
     return reports.select(*reports.drop("slowest").columns, "slowest")
 
 
-def _percentiles(times: DataFrame) -> DataFrame:
-    of_label = Window.partitionBy(_KEY)
-    classes = times.groupBy(*_KEY, "time_class").agg(F.sum("count").alias("in_class"))
-    before = F.sum("in_class").over(of_label.orderBy("time_class")) - F.col("in_class")
-    wanted = (
-        classes.withColumns({"total": F.sum("in_class").over(of_label), "before": before})
-        .withColumn("percent", F.explode(F.lit(list(PERCENTS))))
-        .withColumn("position", F.expr("(percent * total + 99) div 100 - before"))
-        .where(F.col("position").between(1, F.col("in_class")))
-    )
-    so_far = F.sum("count").over(Window.partitionBy(*_KEY, "time_class", "percent").orderBy("response_time"))
-    reached = times.join(wanted, [*_KEY, "time_class"]).withColumn("so_far", so_far).where("so_far >= position")
-    first_reached = [
-        F.min(F.when(F.col("percent") == percent, F.col("response_time"))).alias(f"p{percent}") for percent in PERCENTS
-    ]
-    return reached.groupBy(_KEY).agg(*first_reached)
-
-
 def save_response_time_reports(spark: SparkSession, paths: str | Sequence[str], output: str) -> DataFrame:
     """Save the reports on log files in `<output>/report=NAME`, statuses in ascending order, and return them so."""
     order = ["report", F.when(F.col("report") == "status", F.col("label").try_cast("int")), "label"]

@@ -11,7 +11,6 @@ from logwright.functions.log_fields import COMMON_LOG, LogFormat, is_not_found
 from logwright.operators.parsing import parse_lines, require
 from logwright.operators.visits import IDLE_SECONDS, activity_spans, join_spans
 from logwright.sources.period_table import PeriodTable
-from logwright.sources.running_table import RunningTable
 from logwright.sources.topics import Topic
 from logwright.streaming.runner import DEFAULT_INTERVAL, receive_lines, run_batches
 
@@ -24,10 +23,10 @@ def _add_hours(counts: DataFrame) -> DataFrame:
     return counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _HOUR_COUNTS))
 
 
-def hour_table(spark: SparkSession, output: str) -> RunningTable:
-    """The table that `stream_hours` keeps."""
+def hour_table(spark: SparkSession, output: str) -> PeriodTable:
+    """The table that `stream_hours` keeps, by year."""
     schema = "hour_start timestamp_ntz, requests bigint, hosts bigint, not_found bigint"
-    return RunningTable(spark, f"{output}/hours", schema, combine=_add_hours)
+    return PeriodTable(spark, f"{output}/hours", schema, F.year("hour_start"))
 
 
 def stream_hours(
@@ -36,7 +35,7 @@ def stream_hours(
     """Keep the requests, exact distinct hosts and 404s of each hour of log time.
 
     Streams have no distinct count. So the state counts the requests of each hour and host, and a host is new to an hour
-    if all of those came in the present batch. Each batch stores only what it adds to the hours that it touches.
+    if all of those came in the present batch. What a batch adds to its hours is upserted into the stored table.
     """
     hours = hour_table(spark, output)
     parsed = parse_lines(receive_lines(spark, topic), ["host", "time", "status"], log_format=log_format)
@@ -50,7 +49,7 @@ def stream_hours(
             F.max("so_far").eqNullSafe(arrived).cast("bigint").alias("hosts"),
             F.count_if(is_not_found()).alias("not_found"),
         )
-        hours.append(batch_id, _add_hours(changes))
+        hours.upsert(batch_id, _add_hours(changes), _add_hours)
 
     run_batches(requests.unionByName(so_far, allowMissingColumns=True), upsert, output, interval, "update", topic)
     return hours.read()
