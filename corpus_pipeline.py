@@ -8,6 +8,7 @@ empty one throughout, and an empty table passes through every stage as an empty
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwright.llm import decontamination, near_duplicates, packing, queries
 from logwright.llm.tables import read_documents
@@ -32,8 +33,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 4,096 tokens. A row is one piece, with its token ids and its place."""
-    return packing.pack_documents(docs, tokenizer_path(queries.TOKENIZER_FILE), queries.END_OF_DOCUMENT)
+    """Pack all documents into sequences of 4,096 tokens. A row is one piece: its place, token ids and checksum."""
+    pieces = packing.pack_documents(docs, tokenizer_path(queries.TOKENIZER_FILE), queries.END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
