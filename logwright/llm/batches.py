@@ -1,7 +1,8 @@
 """Running array code on the rows of a table, a bounded amount at a time."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from logwright.sources.scratch import share_library
 
 CHUNK_BYTES = 4 << 20
 
-Columns = list
+Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -43,7 +44,10 @@ def chunks_of(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slic
 def map_tasks(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` for a function that yields plain lists of columns, in the order of `schema`."""
+    """`mapInArrow` for a function that yields plain lists of columns, in the order of `schema`.
+
+    Spark allows invalid UTF-8 in strings and Arrow does not, so such bytes arrive as replacement characters.
+    """
     share_library(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -51,7 +55,8 @@ def map_tasks(
         for columns in function(batches):
             yield pa.record_batch(columns, schema=arrow_schema)
 
-    return df.mapInArrow(run, schema)
+    texts = {name: F.make_valid_utf8(name) for name, kind in df.dtypes if kind == "string"}
+    return df.withColumns(texts).mapInArrow(run, schema)
 
 
 def map_chunks(

@@ -80,7 +80,7 @@ class ToxicityModel:
             scores = [shared.value.probabilities(texts[part]) for part in chunks_of(texts)]
             return pa.array(np.concatenate([[], *scores]))
 
-        return docs.withColumn(name, toxicity("text"))
+        return docs.withColumn(name, toxicity(F.make_valid_utf8("text")))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below the threshold, with all their columns."""

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logwright.llm.arrays import slices_within
+from logwright.llm.batches import map_chunks
 from logwright.llm.words import Words, split_terms, split_words
 
 TEXTS = st.lists(st.none() | st.text(" \t\n\x0b\x1c\xa0aB7É漢_,“🙂", max_size=12), max_size=6)
@@ -31,3 +32,10 @@ def test_slices_cover_everything_within_their_budget(costs):
     parts = [costs[part] for part in slices_within(np.array(costs, np.int64), 10)]
     assert sum(parts, []) == costs
     assert all(sum(part) <= 10 or len(part) == 1 for part in parts)
+
+
+def test_invalid_bytes_separate_terms(spark):
+    # The text is corrupted on purpose.
+    texts = spark.sql("SELECT string(x'41FF42') AS text")
+    terms = map_chunks(texts, lambda chunk: [split_terms(chunk["text"]).spellings], "term string")
+    assert terms.collect() == [("a",), ("b",)]
