@@ -1,12 +1,23 @@
-"""Forward and backward recursions of a hidden Markov model, for many sequences side by side (Rabiner, 1989)."""
+"""Forward and backward recursions of a hidden Markov model, for many sequences side by side (Rabiner, 1989).
+
+A long sequence is cut into segments, which then run side by side too. Nothing is lost at the cuts: each segment is
+first reduced to one matrix from the state at its start to the state after its end, and chaining these matrices gives
+the exact forward and backward vectors at every border.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from logwright.llm.arrays import offsets_of, ranges
+from logwright.llm.arrays import list_sums, offsets_of, ranges, slices_within
+
+SEGMENT_SYMBOLS = 2048
 
+_EDGE_SYMBOLS = 128
+_SYMBOLS_PER_PASS = 1 << 19
+_ROWS_PER_COPY = 4096
+_ROUNDING_STEPS = 64
 _PRIOR_TRANSITIONS = 0.1
 _BACKGROUND_SHARE = 0.02
 _INITIAL_STAY = 0.9
@@ -14,22 +25,63 @@ _INITIAL_STAY = 0.9
 
 @dataclass(frozen=True)
 class _Lockstep:
-    """Sequences laid out step by step, longest first, so that those still running are always the leading ones."""
+    """The positions of some ranges step by step. The longest come first, so those still running always lead."""
 
-    order: np.ndarray
-    symbols: np.ndarray
+    positions: np.ndarray
     borders: np.ndarray
 
     @classmethod
-    def of(cls, symbols: np.ndarray, offsets: np.ndarray) -> "_Lockstep":
-        lengths = np.diff(offsets)
-        order = np.argsort(-lengths, kind="stable")
-        running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-        positions = offsets[order][ranges(0, running)] + np.repeat(np.arange(len(running)), running)
-        return cls(order, symbols[positions], offsets_of(running))
+    def of(cls, starts: np.ndarray, lengths: np.ndarray) -> "_Lockstep":
+        running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))
+        return cls(starts[ranges(0, running)] + np.repeat(np.arange(len(running)), running), offsets_of(running))
+
+    def steps(self) -> list[slice]:
+        borders = self.borders.tolist()
+        return list(map(slice, borders, borders[1:]))
+
+
+@dataclass(frozen=True)
+class _Segments:
+    """Consecutive ranges of symbols. Sequence `i` consists of those from `of_sequence[i]` on."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    of_sequence: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
+
+    @classmethod
+    def of(cls, offsets: np.ndarray, longest: int) -> "_Segments":
+        counts = -(-np.diff(offsets) // longest)
+        number = ranges(0, counts)
+        starts = np.repeat(offsets[:-1], counts) + number * longest
+        rest = np.repeat(offsets[1:], counts) - starts
+        return cls(starts, np.minimum(rest, longest), offsets_of(counts), number == 0, rest <= longest)
 
-    def steps(self) -> Iterator[slice]:
-        return map(slice, self.borders, self.borders[1:])
+
+def _passes(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, _Lockstep]]:
+    """The numbers and the layout of some ranges, in bounded groups of similar length."""
+    order = np.argsort(-lengths, kind="stable")
+    for part in slices_within(lengths[order], _SYMBOLS_PER_PASS):
+        yield order[part], _Lockstep.of(starts[order[part]], lengths[order[part]])
+
+
+def _normalised(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=-1, keepdims=True)
+
+
+def _has_rank_one(matrices: np.ndarray) -> np.ndarray:
+    """Whether the rows of each matrix are proportional, up to rounding."""
+    rows = _normalised(matrices)
+    return np.isclose(rows, rows[:, :1], rtol=_ROUNDING_STEPS * np.finfo(rows.dtype).eps, atol=0).all(axis=(1, 2))
+
+
+def _transposed(rows: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in parts that fit the processor's cache."""
+    columns = np.empty(rows.shape[::-1], rows.dtype)
+    for start in range(0, len(rows), _ROWS_PER_COPY):
+        columns[:, start : start + _ROWS_PER_COPY] = rows[start : start + _ROWS_PER_COPY].T
+    return columns
 
 
 @dataclass(frozen=True)
@@ -54,52 +106,117 @@ class HiddenMarkovModel:
         A small share of the overall `frequencies` is mixed into every state, so no sequence becomes impossible.
         """
         states = counts.shape[1]
-        moves = counts[: states + 1] + _PRIOR_TRANSITIONS
-        moves /= moves.sum(axis=1, keepdims=True)
+        moves = _normalised(counts[: states + 1] + _PRIOR_TRANSITIONS)
         emitted = counts[states + 1 :] + frequencies[:, None]
         emissions = (1 - _BACKGROUND_SHARE) * emitted / emitted.sum(axis=0) + _BACKGROUND_SHARE * frequencies[:, None]
         return cls(moves[0], moves[1:], emissions)
 
-    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def in_single_precision(self) -> "HiddenMarkovModel":
+        """The same model in 32-bit numbers, which are enough for counting and halve its work."""
+        return HiddenMarkovModel(*(part.astype(np.float32) for part in (self.start, self.transitions, self.emissions)))
+
+    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray, segment: int = SEGMENT_SYMBOLS) -> np.ndarray:
         """The exact likelihood of each sequence, summed over all state paths.
 
         The forward vector is scaled to sum 1 at every step, and the likelihood is the product of the scales.
         """
-        layout = _Lockstep.of(symbols, offsets)
-        totals, ones = np.zeros(len(layout.order)), np.ones(len(self.start))
-        predicted = self.start[None]
-        for step in layout.steps():
-            forward = self.emissions.take(layout.symbols[step], axis=0)
-            forward *= predicted[: len(forward)]
-            scale = forward @ ones
-            totals[: len(scale)] += np.log10(scale)
-            forward /= scale[:, None]
-            predicted = forward @ self.transitions
-        return totals[np.argsort(layout.order)]
-
-    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The expectation step for non-empty sequences: a row of starts, then the transitions, then the emissions."""
-        layout = _Lockstep.of(symbols, offsets)
-        states, steps = len(self.start), list(layout.steps())
-        transitions, ones = self.transitions.astype(np.float32), np.ones(states, np.float32)
-        evidence = self.emissions.astype(np.float32).take(layout.symbols, axis=0)
-        posterior = np.empty_like(evidence)
-
-        predicted = self.start.astype(np.float32)[None]
+        segments = _Segments.of(offsets, segment)
+        entering, _ = self._border_vectors(symbols, segments)
+        totals, ones = np.zeros(len(entering)), np.ones_like(self.start)
+        for chosen, layout in _passes(segments.starts, segments.lengths):
+            seen, predicted, sums = symbols[layout.positions], entering[chosen], np.zeros(len(chosen))
+            for step in layout.steps():
+                forward = self.emissions.take(seen[step], axis=0)
+                forward *= predicted[: len(forward)]
+                scale = forward @ ones
+                sums[: len(scale)] += np.log10(scale)
+                forward /= scale[:, None]
+                predicted = forward @ self.transitions
+            totals[chosen] = sums
+        return list_sums(totals, segments.of_sequence)
+
+    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray, segment: int = SEGMENT_SYMBOLS) -> np.ndarray:
+        """The expectation step over whole sequences: a row of starts, then the transitions, then the emissions."""
+        segments, states = _Segments.of(offsets, segment), len(self.start)
+        entering, beyond = self._border_vectors(symbols, segments)
+        starts, moves, emitted = np.zeros(states), np.zeros((states, states)), np.zeros((states, len(self.emissions)))
+        for chosen, layout in _passes(segments.starts, segments.lengths):
+            seen, steps = symbols[layout.positions].astype(np.intp), layout.steps()
+            posterior, evidence = self._forward(seen, steps, entering[chosen])
+
+            cut = np.flatnonzero(~segments.is_last[chosen])
+            ends, ahead = layout.borders[segments.lengths[chosen[cut]] - 1] + cut, beyond[chosen[cut]]
+            ahead /= ((posterior[ends] @ self.transitions) * ahead).sum(axis=1, keepdims=True)
+            moves += self._step_back(posterior, evidence, ends, ahead)
+            for step, following in zip(steps[-2::-1], steps[:0:-1], strict=True):
+                ahead = evidence[following]
+                moves += self._step_back(posterior, evidence, slice(step.start, step.start + len(ahead)), ahead)
+
+            starts += posterior[steps[0]][segments.is_first[chosen]].sum(axis=0)
+            emitted += [np.bincount(seen, weights, len(self.emissions)) for weights in _transposed(posterior)]
+        return np.vstack([starts, moves * self.transitions, emitted.T])
+
+    def _forward(self, seen: np.ndarray, steps: list[slice], predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scaled forward vector at every position, and the emission probabilities under the same scales."""
+        evidence, ones = self.emissions.take(seen, axis=0), np.ones_like(self.start)
+        forward = np.empty_like(evidence)
         for step in steps:
             predicted = predicted[: step.stop - step.start]
             evidence[step] /= ((evidence[step] * predicted) @ ones)[:, None]
-            predicted = np.multiply(evidence[step], predicted, out=posterior[step]) @ transitions
-
-        moves = np.zeros((states, states))
-        for step, following in zip(steps[-2::-1], steps[:0:-1], strict=True):
-            ahead = evidence[following]
-            continuing = slice(step.start, step.start + len(ahead))
-            moves += posterior[continuing].T @ ahead
-            backward = ahead @ transitions.T
-            posterior[continuing] *= backward
-            evidence[continuing] *= backward
-
-        index = layout.symbols.astype(np.intp)
-        emitted = np.column_stack([np.bincount(index, weights, len(self.emissions)) for weights in posterior.T])
-        return np.vstack([posterior[steps[0]].sum(axis=0), moves * self.transitions, emitted])
+            predicted = np.multiply(evidence[step], predicted, out=forward[step]) @ self.transitions
+        return forward, evidence
+
+    def _step_back(
+        self, posterior: np.ndarray, evidence: np.ndarray, rows: slice | np.ndarray, ahead: np.ndarray
+    ) -> np.ndarray:
+        """Weigh some rows by the evidence that lies ahead of them. Returns their moves, per unit of probability."""
+        moves, backward = posterior[rows].T @ ahead, ahead @ self.transitions.T
+        posterior[rows] *= backward
+        evidence[rows] *= backward
+        return moves
+
+    def _border_vectors(self, symbols: np.ndarray, segments: _Segments) -> tuple[np.ndarray, np.ndarray]:
+        """For each segment, the odds of its first state given all before it, and of all after it by the next state."""
+        entering = np.tile(self.start, (len(segments.starts), 1))
+        beyond = np.ones_like(entering)
+        is_part = ~(segments.is_first & segments.is_last)
+        transfers = self._transfers(symbols, segments.starts[is_part], segments.lengths[is_part])
+        row_of = np.cumsum(is_part) - 1
+
+        cuts = np.maximum(np.diff(segments.of_sequence) - 1, 0)
+        longest_first = np.argsort(-cuts)
+        layout = _Lockstep.of(segments.of_sequence[longest_first], cuts[longest_first])
+        before_cuts = [layout.positions[step] for step in layout.steps()]
+        for before in before_cuts:
+            entering[before + 1] = _normalised(np.einsum("ni,nij->nj", entering[before], transfers[row_of[before]]))
+        for before in reversed(before_cuts):
+            beyond[before] = _normalised(np.einsum("nij,nj->ni", transfers[row_of[before + 1]], beyond[before + 1]))
+        return entering, beyond
+
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each range, the scaled probability of its symbols and then state `j`, given that it starts in state `i`.
+
+        A chain soon forgets where it began, so the matrices of a range's two edges mostly have rank one. Where they do,
+        the symbols between them only change the scale, and need not be multiplied in.
+        """
+        edges = np.minimum(lengths, _EDGE_SYMBOLS)
+        heads, tails = (self._products(symbols, first, edges) for first in (starts, starts + lengths - edges))
+        transfers, remembers = heads @ _normalised(tails), ~(_has_rank_one(heads) & _has_rank_one(tails))
+        transfers[remembers] = self._products(symbols, starts[remembers], lengths[remembers])
+        return transfers
+
+    def _products(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Run the forward recursion over each range from every state at once."""
+        states = len(self.start)
+        matrices = np.empty((len(starts), states, states), self.start.dtype)
+        for chosen, layout in _passes(starts, lengths):
+            seen = symbols[layout.positions]
+            # The ranges lie along the last axis, where NumPy's inner loops are long.
+            products = np.repeat(np.eye(states, dtype=matrices.dtype)[:, :, None], len(chosen), axis=2)
+            for step in layout.steps():
+                running = products[:, :, : step.stop - step.start]
+                evidence = np.ascontiguousarray(self.emissions.take(seen[step], axis=0).T)
+                evidence /= (running[0] * evidence).sum(axis=0)
+                np.matmul(self.transitions.T, running * evidence, out=running)
+            matrices[chosen] = products.transpose(2, 0, 1)
+        return matrices

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwright.llm.arrays import from_binary, list_sums, offsets_of, ranges, slices_within, to_binary, to_lists
-from logwright.llm.batches import Columns, map_chunks, map_tasks
+from logwright.llm.arrays import from_binary, list_sums, offsets_of, to_binary, to_lists
+from logwright.llm.batches import Columns, chunks_of, map_chunks, map_tasks
 from logwright.llm.hmm import HiddenMarkovModel
 from logwright.llm.words import Words, split_words
 from logwright.sources.scratch import materialize, temporary_scratch
@@ -26,8 +26,6 @@ END_TOKEN = ""
 _SYMBOL = np.dtype("<u2")
 _COMMON_TOKEN_BYTES = 64
 _LARGE_CHUNK_BYTES = 8 << 20
-_SEGMENT_TOKENS = 256
-_STEP_TOKENS = 1 << 18
 _COUNT_ROWS_PER_BLOCK = 256
 
 
@@ -197,12 +195,12 @@ def _symbol_sequences(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarray:
-    """The Baum-Welch counts of a column `symbols` of 16-bit sequences, in consecutive segments of 256 symbols.
+    """The Baum-Welch counts of a column `symbols` of whole 16-bit sequences.
 
     Every task adds up one matrix, whose blocks of rows are summed across the tasks by a shuffle. Only the total, of the
     model's own size, is collected.
     """
-    shared = sequences.sparkSession.sparkContext.broadcast(chain)
+    shared = sequences.sparkSession.sparkContext.broadcast(chain.in_single_precision())
     states = len(chain.start)
     shape = (1 + states + len(chain.emissions), states)
     borders = np.append(np.arange(0, shape[0], _COUNT_ROWS_PER_BLOCK), shape[0]) * states
@@ -210,11 +208,8 @@ def expected_counts(sequences: DataFrame, chain: HiddenMarkovModel) -> np.ndarra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros(shape)
         for batch in batches:
-            symbols, offsets = from_binary(batch["symbols"], _SYMBOL)
-            pieces = -(-np.diff(offsets) // _SEGMENT_TOKENS)
-            cuts = np.append(np.repeat(offsets[:-1], pieces) + ranges(0, pieces) * _SEGMENT_TOKENS, len(symbols))
-            for part in slices_within(np.diff(cuts), _STEP_TOKENS):
-                total += shared.value.expected_counts(symbols, cuts[part.start : part.stop + 1])
+            for rows in chunks_of(batch["symbols"], _LARGE_CHUNK_BYTES):
+                total += shared.value.expected_counts(*from_binary(batch["symbols"][rows], _SYMBOL))
         if total.any():
             yield [borders[:-1], to_binary(total.astype(np.float32).ravel(), borders)]
 

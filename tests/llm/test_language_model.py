@@ -44,6 +44,23 @@ def test_the_forward_recursion_sums_over_all_paths():
     assert CHAIN.log10_likelihoods(*FLAT) == pytest.approx(expected, rel=1e-12)
 
 
+@pytest.mark.parametrize("segment", [1, 2, 3, 4])
+def test_cutting_into_segments_changes_neither_likelihoods_nor_counts(segment):
+    assert CHAIN.log10_likelihoods(*FLAT, segment) == pytest.approx(CHAIN.log10_likelihoods(*FLAT), rel=1e-12)
+    assert CHAIN.expected_counts(*FLAT, segment) == pytest.approx(CHAIN.expected_counts(*FLAT), rel=1e-12)
+
+
+@pytest.mark.parametrize("change", [0.2, 1e-3, 1e-12])
+def test_long_sequences_start_once_and_keep_every_transition_however_seldom_states_change(change):
+    sticky = HiddenMarkovModel(CHAIN.start, (1 - 3 * change) * np.eye(3) + change, CHAIN.emissions)
+    lengths = [20_000, 0, 1024, 1025, 7]
+    sequences = np.repeat(np.random.default_rng(1).integers(0, 4, 80), 300)[: sum(lengths)], offsets_of(lengths)
+    counts = sticky.in_single_precision().expected_counts(*sequences)
+    assert (counts[0].sum(), counts[1:4].sum()) == pytest.approx((4, sum(lengths) - 4), rel=1e-4)
+    assert counts == pytest.approx(sticky.expected_counts(*sequences, max(lengths)), rel=1e-3, abs=1e-4)
+    assert sticky.log10_likelihoods(*sequences) == pytest.approx(sticky.log10_likelihoods(*sequences, max(lengths)))
+
+
 def test_counts_across_partitions_equal_those_of_all_paths(spark):
     expected = np.zeros((1 + 3 + 4, 3))
     for sequence in SEQUENCES:
