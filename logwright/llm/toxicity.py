@@ -2,7 +2,8 @@
 
 Besides a weight, each term has a short vector, and the product of two vectors is what the terms add by occurring
 together. So the model can learn that an insult is toxic next to the mention of a group while neither is on its own.
-Terms count by presence, so that a few insults are not diluted by a long text.
+Terms count by presence, so that a few insults are not diluted by a long text. What a passage dwells on has a term of
+its own, since a long text mentions almost anything once.
 """
 
 import math
@@ -32,22 +33,36 @@ from logwright.sources.scratch import materialize, share_library, temporary_scra
 MAX_EXAMPLES = 20_000
 
 _STEM_LETTERS = 5
+_PASSAGE_WORDS = 50
 _FEATURE = np.dtype("<u2")
 _BACKGROUND_SCALE = 0.05
 _EVIDENCE_PER_LOG_TERMS = 0.7
 
 
 def _term_hashes(words: Words) -> np.ndarray:
-    """Two terms for each spelling: the word, and its first letters, which its inflected forms share."""
+    """Three terms for each spelling: the word, its first letters, which its inflected forms share, and their echo."""
     stems = pc.utf8_slice_codeunits(words.spellings, 0, _STEM_LETTERS).dictionary_encode()
-    return np.stack([hash_strings(words.spellings), mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()]])
+    stem_hashes = mix(hash_strings(stems.dictionary))[stems.indices.to_numpy()]
+    return np.stack([hash_strings(words.spellings), stem_hashes, mix(stem_hashes)])
+
+
+def _are_echoes(words: Words, owners: np.ndarray, stems: np.ndarray) -> np.ndarray:
+    """Which words take up the non-negative number of a stem that their passage last had in another form."""
+    numbered = np.flatnonzero(stems >= 0)
+    stem, position = distinct_pairs(stems[numbered], numbered)
+    close = np.flatnonzero((np.diff(stem) == 0) & (np.diff(position) <= _PASSAGE_WORDS))
+    earlier, later = position[close], position[close + 1]
+    echoes = np.zeros(len(stems), bool)
+    echoes[later] = (owners[earlier] == owners[later]) & (words.codes[earlier] != words.codes[later])
+    return echoes
 
 
 def _present(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different non-negative `numbers` of each text's terms, and the offsets of the texts among them."""
-    per_word = numbers.take(words.codes, axis=1)
+    owners, per_word = owners_of(words.lengths), numbers.take(words.codes, axis=1)
     known = per_word >= 0
-    text, number = distinct_pairs(np.broadcast_to(owners_of(words.lengths), known.shape)[known], per_word[known])
+    known[-1] = _are_echoes(words, owners, per_word[-1])
+    text, number = distinct_pairs(np.broadcast_to(owners, known.shape)[known], per_word[known])
     return number, offsets_of(np.bincount(text, minlength=len(words.lengths)))
 
 
@@ -142,8 +157,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
     def hash_terms(chunk: pa.RecordBatch) -> Columns:
         words = split_terms(chunk["text"])
-        hashes, numbers = np.unique(_term_hashes(words), return_inverse=True)
-        present, offsets = _present(words, numbers.reshape(2, -1))
+        of_spellings = _term_hashes(words)
+        hashes, numbers = np.unique(of_spellings, return_inverse=True)
+        present, offsets = _present(words, numbers.astype(np.int32).reshape(of_spellings.shape))
         return [chunk["doc_id"], chunk["toxic"], chunk["importance"], to_binary(hashes[present], offsets)]
 
     one_each = texts.groupBy("doc_id", "toxic", "importance").agg(F.max("text").alias("text"))

@@ -47,6 +47,21 @@ def test_pairs_are_learned_where_no_single_term_tells(spark):
     assert held_out_accuracy(trainings=[Training(rank=0)]) < 0.65
 
 
+def test_a_passage_that_dwells_on_a_stem_differs_from_scattered_mentions(spark):
+    # In these made-up texts, two forms of the invented slur "grobl" are toxic only when they stand close together.
+    def text(seed, is_toxic):
+        parts = [prose(seed, 10, 300), prose(-seed, 90, 300)]
+        between, after = parts if is_toxic else parts[::-1]
+        return f"grobl{seed}s {between} grobl{seed}ish {after}"
+
+    toxic = [int(n % 3 == 0) for n in range(400)]
+    docs = documents(spark, [(n, text(n, label)) for n, label in enumerate(toxic)])
+    model = train_toxicity(docs, labels_of(spark, enumerate(toxic)))
+    neighbours = [f"{prose(1, 100, 300)} grobls", f"groblish {prose(2, 100, 300)}"]
+    scores = model.probabilities(pa.array([text(1000, True), text(1001, False), *neighbours]))
+    assert list(scores >= 0.5) == [True, False, False, False]
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
     # "Nitwit" stands in for an insult in these made-up texts.
     training = [(n, prose(n, 40, 500) + " nitwit" * (n % 5 == 0)) for n in range(100, 700)]
