@@ -23,6 +23,15 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return rows.join(mapping, column, "left").withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
 
 
+def composed(relabellings: list[DataFrame]) -> DataFrame:
+    """One table of `node, label` that does what the given stored ones do in turn. Each of them is relabelled once."""
+    *earlier, result = relabellings
+    for labels in reversed(earlier):
+        both = relabel(labels, "label", result).unionByName(result.join(labels, "node", "left_anti"))
+        result = materialize(both, "labels")
+    return result
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node, label` for every end of the stored links `a, b`, where the label is the least node of the component.
 

@@ -21,7 +21,7 @@ from logwright.llm.arrays import list_sums, mix, to_lists
 from logwright.llm.bagminhash import bag_signatures, band_keys
 from logwright.llm.batches import Columns, map_chunks
 from logwright.llm.bloom import BlockedBloomFilter, KeyList
-from logwright.llm.components import connected_components, join_groups, relabel
+from logwright.llm.components import composed, connected_components, join_groups, relabel
 from logwright.llm.shingles import Bags
 from logwright.operators.ranking import top_rows_per_group
 from logwright.sources.parquet import save_table
@@ -81,11 +81,7 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     stars = stars.select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     merges = [copies, connected_components(_verified(stars, bags, similarity))]
     merges += _remaining_merges(_unsettled(members, merges[-1]), bags, similarity)
-
-    classes = texts.select("doc_id", F.col("doc_id").alias("class_id"))
-    for labels in merges:
-        classes = relabel(classes, "class_id", labels)
-    return classes
+    return relabel(texts.select("doc_id", F.col("doc_id").alias("class_id")), "class_id", composed(merges))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,18 +175,41 @@ def _prefixes(unsettled: DataFrame, bags: DataFrame, similarity: Similarity) ->
     return ranked.where(similarity.is_reached(F.col("rest"), F.col("size"), F.col("rest")))
 
 
-def _candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """`a, b, bound` for documents of different classes whose prefixes meet early enough.
+def _probes(entries: DataFrame) -> DataFrame:
+    """Each entry once for every value of `apart` under which it can meet another class."""
+    return entries.withColumn("apart", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("apart")))))
 
-    The shorter document of a pair must meet the other within a narrower prefix. A shingle's largest class is filed
-    apart and probed only by the other classes, so its members never meet each other, and `a` is never one of them.
+
+def _contested(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The prefix entries that could link two classes, with `apart` true for those of their shingle's largest class.
+
+    An entry's `rest` must suffice for its shortest rival, and some rival's must suffice for it. Aggregates tell that
+    without forming pairs, so texts that fall clearly short of a large class are not compared with all its members.
     """
     shares = prefixes.groupBy("shingle", "class_id").count()
     largest = shares.groupBy("shingle").agg(_greatest_by("class_id", "count", "class_id").alias("largest"))
     entries = join_groups(prefixes, largest, "shingle").withColumn("apart", F.col("class_id") == F.col("largest"))
-    entries = materialize(entries, "prefix-entries")
+    rest, size = F.col("rest"), F.col("size")
+    # Half a shingle more keeps rounding from losing a pair that lies just at the threshold.
+    spare = rest - similarity.threshold * (size - rest) + 0.5
+    sides = _probes(entries).groupBy("shingle", "apart")
+    rivals = sides.agg(F.min(size).alias("least_size"), F.max(spare).alias("most_spare"))
+    contested = (
+        join_groups(entries, rivals, ["shingle", "apart"])
+        .where(similarity.is_reached(rest, F.col("least_size"), size))
+        .where(F.col("most_spare") >= similarity.threshold * size)
+    )
+    return materialize(contested.select(*prefixes.columns, "apart"), "prefix-entries")
+
+
+def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """`a, b, bound` for documents of different classes whose prefixes meet early enough.
+
+    The shorter document of a pair must meet the other within a narrower prefix. A shingle's largest class is filed
+    apart and probed only by the other classes, so its members never meet each other, and `a` is never one of them.
+    """
     filed = entries.where(similarity.is_reached(F.col("rest"), F.col("size"), F.col("size")))
-    probes = entries.withColumn("apart", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("apart")))))
+    probes = _probes(entries)
 
     entry = F.struct("size", "doc_id", "class_id", "rest")
     shorter, longer = F.col("shorter"), F.col("longer")
@@ -211,12 +230,14 @@ def _remaining_merges(unsettled: DataFrame, bags: DataFrame, similarity: Similar
     """Relabellings that join the classes between which any link is left.
 
     A document's most promising candidates are verified first, and more of them in every round until none is left.
-    Candidates whose classes have been joined meanwhile need no verifying.
+    Candidates whose classes have been joined meanwhile need no verifying. Only the shingles of documents that may have
+    more candidates are carried on, and they are stored, so that no relabelling is computed twice.
     """
     prefixes = materialize(_prefixes(unsettled, bags, similarity), "prefixes")
     merges, tried, partners = [], [], _PARTNER_GROWTH
     while True:
-        candidates = _candidates(prefixes, similarity)
+        entries = _contested(prefixes, similarity)
+        candidates = _candidates(entries, similarity)
         for earlier in tried:
             candidates = candidates.join(earlier, ["a", "b"], "left_anti")
         ranked = materialize(top_rows_per_group(candidates, ["a"], [F.desc("bound"), "b"], partners + 1), "candidates")
@@ -225,11 +246,15 @@ def _remaining_merges(unsettled: DataFrame, bags: DataFrame, similarity: Similar
             return merges
         tried.append(ranked.select("a", "b"))
         links = _verified(tried[-1], bags, similarity)
-        if not links.isEmpty():
-            classes = prefixes.select(F.col("doc_id").alias("node"), F.col("class_id").alias("label")).distinct()
+        has_links = not links.isEmpty()
+        if has_links:
+            classes = entries.select(F.col("doc_id").alias("node"), F.col("class_id").alias("label")).distinct()
             class_links = materialize(relabel(relabel(links, "a", classes), "b", classes), "links")
             merges.append(connected_components(class_links))
-            prefixes = relabel(prefixes, "class_id", merges[-1])
         if most <= partners:
             return merges
+        waiting = ranked.where(F.col("rank") > partners).select(F.col("a").alias("doc_id"))
+        shingles = entries.join(waiting, "doc_id", "left_semi").select("shingle").distinct()
+        carried = join_groups(entries.drop("apart"), shingles, "shingle")
+        prefixes = materialize(relabel(carried, "class_id", merges[-1]) if has_links else carried, "prefixes")
         partners *= _PARTNER_GROWTH

@@ -6,11 +6,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from logwright.llm import near_duplicates
+from logwright.llm.components import relabel
 from logwright.llm.tables import SCHEMAS
 from logwright.sources.literals import literal_table
 
@@ -38,6 +41,35 @@ def edited(text: str, changes: int, seed: int) -> str:
     return " ".join(words)
 
 
+def edited_family(copies: int) -> dict[int, str]:
+    """Lightly edited copies of a text by id, and 20 more at a similarity of 0.8 to it, of which ten reach one copy."""
+    words, places, chooser = prose(1, 1000).split(), range(5, 995, 5), random.Random(1)
+    edits = [chooser.sample(places, 3) for _ in range(copies)]
+    edits += [near + chooser.sample([place for place in places if place not in near], 19) for near in edits[:10]]
+    edits += [chooser.sample(places, 22) for _ in range(10)]
+    return {
+        doc_id: " ".join(f"edit{doc_id}x{place}" if place in changed else word for place, word in enumerate(words))
+        for doc_id, changed in enumerate(edits)
+    }
+
+
+def count_relabelled_rows(spark: SparkSession, monkeypatch) -> Accumulator:
+    """From now on, count each row that near-duplicate detection gives a class, as often as Spark computes it."""
+    counter = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    def counting_relabel(rows, column, labels):
+        result = relabel(rows, column, labels)
+        return result.mapInArrow(counted, result.schema) if column == "class_id" else result
+
+    monkeypatch.setattr(near_duplicates, "relabel", counting_relabel)
+    return counter
+
+
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return literal_table(spark, rows, "doc_id long, text string").coalesce(3)
 

@@ -7,11 +7,20 @@ import pyarrow as pa
 import pytest
 
 from logwright.llm import bagminhash, near_duplicates, queries
-from logwright.llm.components import connected_components
-from logwright.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from logwright.llm.components import composed, connected_components
+from logwright.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from logwright.llm.shingles import Bags
 from logwright.sources.literals import literal_table
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, stored_rows, with_columns_named
+from tests.llm.support import (
+    ODD_TEXTS,
+    count_relabelled_rows,
+    documents,
+    edited,
+    edited_family,
+    prose,
+    stored_rows,
+    with_columns_named,
+)
 from tests.support.compare import assert_rows
 
 
@@ -79,6 +88,28 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, partner_growth):
     assert_rows(duplicate_classes(documents(spark, rows.items())), plain_classes(rows))
 
 
+def test_a_large_family_is_not_relabelled_over_and_over(spark, monkeypatch):
+    rows, relabelled = edited_family(80), count_relabelled_rows(spark, monkeypatch)
+    assert_rows(duplicate_classes(documents(spark, rows.items())), plain_classes(rows))
+    assert len(rows) <= relabelled.value <= 3 * Similarity().bands * len(rows)
+
+
+def test_composed_relabellings_do_what_they_do_in_turn(spark):
+    steps = [[(9, 7), (8, 2)], [(7, 5), (5, 5), (6, 5), (8, 1)], [], [(5, 3), (4, 3)]]
+    labels = composed([literal_table(spark, step, "node long, label long") for step in steps])
+    assert_rows(labels, [(9, 3), (8, 2), (7, 3), (6, 3), (5, 3), (4, 3)])
+
+
+def test_only_entries_with_a_possible_partner_are_paired(spark):
+    family = [(shingle, doc_id, 0, 90, 85) for shingle in (1, 2, 3) for doc_id in range(20)]
+    just_short = [(shingle, doc_id, doc_id, 90, 79) for shingle in (2, 3) for doc_id in range(20, 40)]
+    at_threshold = (3, 40, 40, 90, 80)
+    schema = "shingle long, doc_id long, class_id long, size int, rest int"
+    prefixes = literal_table(spark, [*family, *just_short, at_threshold], schema)
+    expected = [*((*entry, True) for entry in family if entry[0] == 3), (*at_threshold, False)]
+    assert_rows(near_duplicates._contested(prefixes, Similarity()), expected)
+
+
 def test_one_of_each_class_of_odd_rows_stays(spark):
     long_text = prose(1, 150_000)
     rows = [*enumerate(ODD_TEXTS), (3, "x"), (10, " X\n"), (11, "x y")]
