@@ -1,7 +1,9 @@
 import corpus_pipeline
+from logwright.llm.near_duplicates import Similarity
 from logwright.llm.tables import read_corpus_table
 from logwright.sources.scratch import materialize
-from tests.llm.support import edited, prose, with_columns_named, write_corpus
+from tests.llm.support import count_relabelled_rows, edited, edited_family, prose, with_columns_named, write_corpus
+from tests.llm.test_near_duplicates import plain_classes
 from tests.support.compare import assert_rows
 
 
@@ -27,5 +29,13 @@ def test_each_stage_drops_just_its_own_cases(spark, tmp_path):
     assert_rows(pieces.where("start + length = doc_tokens").select("doc_id"), [(doc_id,) for doc_id in kept])
 
 
+def test_dropping_a_large_family_relabels_few_rows_per_document(spark, tmp_path, monkeypatch):
+    texts, relabelled = edited_family(50), count_relabelled_rows(spark, monkeypatch)
+    data_dir = write_corpus(tmp_path, documents=texts.items())
+    kept = corpus_pipeline.drop_near_duplicates(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    assert_rows(kept.select("doc_id"), {(class_id,) for _, class_id in plain_classes(texts)})
+    assert len(texts) <= relabelled.value <= 3 * Similarity().bands * len(texts)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
