@@ -3,6 +3,9 @@
 Every stage is written to the shared scratch folder and read again by the next, so a lost executor costs only the tasks
 of the current stage. The first three stages keep or drop whole rows, with all their columns. A null text counts as an
 empty one throughout, and an empty table passes through every stage as an empty table.
+
+All stages send whole texts through the same Python workers, so what one leaves in memory burdens the next. Each of them
+therefore switches the session to small batches, also when it is called by itself. `run` switches it back.
 """
 
 import argparse
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.llm import decontamination, near_duplicates, packing, queries
+from logwright.llm.batches import small_batches, use_small_batches
 from logwright.llm.tables import read_documents
 from logwright.llm.tokens import tokenizer_path
 from logwright.session import build_session
@@ -19,21 +23,25 @@ from logwright.sources.scratch import materialize, temporary_scratch
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's labels rejects. Without labels all of them stay."""
+    use_small_batches(spark)
     return queries.toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates, and one of each repeated row."""
+    use_small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark. Without items all of them stay."""
+    use_small_batches(spark)
     return decontamination.drop_contaminated(docs, queries.benchmark_items(spark, sf_dir))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens. A row is one piece: its place, token ids and checksum."""
+    use_small_batches(spark)
     pieces = packing.pack_documents(docs, tokenizer_path(queries.TOKENIZER_FILE), queries.END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -49,8 +57,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 

@@ -1,4 +1,7 @@
+import pytest
+
 import corpus_pipeline
+from logwright.llm import batches, toxicity
 from logwright.llm.near_duplicates import Similarity
 from logwright.llm.tables import read_corpus_table
 from logwright.sources.scratch import materialize
@@ -6,6 +9,14 @@ from tests.llm.support import count_relabelled_rows, edited, edited_family, pros
 from tests.llm.test_near_duplicates import plain_classes
 from tests.support.compare import assert_rows
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def default_batch_size_afterwards(spark):
+    yield
+    spark.conf.unset(BATCH_BYTES)
+
 
 def test_each_stage_drops_just_its_own_cases(spark, tmp_path):
     # A made-up corpus, in which "nitwit" stands in for an insult.
@@ -39,3 +50,37 @@ def test_dropping_a_large_family_relabels_few_rows_per_document(spark, tmp_path,
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_hands_all_texts_to_python_in_small_batches(spark, tmp_path, monkeypatch, name):
+    texts, chunks_of = [prose(n, 40).replace("w", "w" * 1000) for n in range(80)], batches.chunks_of
+    in_small, in_large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counting_chunks_of(column, *limit):
+        (in_small if column.nbytes < 1_200_000 else in_large).add(len(column))
+        return chunks_of(column, *limit)
+
+    for module in (batches, toxicity):
+        monkeypatch.setattr(module, "chunks_of", counting_chunks_of)
+    data_dir = write_corpus(tmp_path, documents=enumerate(texts))
+    result = dict(corpus_pipeline.STAGES)[name](spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+    assert {row.doc_id for row in result.select("doc_id").collect()} == set(range(len(texts)))
+    assert in_large.value == 0
+    assert in_small.value >= len(texts)
+
+
+@pytest.mark.parametrize(("own_size", "size_in_run"), [(None, "1048576"), ("5000000", "5000000")])
+def test_a_run_leaves_the_batch_size_of_the_session_as_it_was(spark, tmp_path, monkeypatch, own_size, size_in_run):
+    seen = []
+
+    def note_size(spark, docs, data_dir):
+        seen.append(spark.conf.get(BATCH_BYTES))
+        return docs
+
+    if own_size:
+        spark.conf.set(BATCH_BYTES, own_size)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("note", note_size)])
+    corpus_pipeline.run(spark, write_corpus(tmp_path))
+    assert seen == [size_in_run]
+    assert spark.conf.get(BATCH_BYTES, None) == own_size
